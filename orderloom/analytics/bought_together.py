@@ -53,8 +53,8 @@ def checkout_sets(
 
     A set has to be in at least `min_checkouts` checkouts, and in at least one in `one_in`.
     """
-    known = keep_known(orders, *_PURCHASE)
-    checkouts = fill_baskets(known, ["customer_id", "order_timestamp"], "product_name", min_checkouts)
+    *checkout, product = _PURCHASE
+    checkouts = fill_baskets(keep_known(orders, *_PURCHASE), checkout, product, min_checkouts)
     baskets = materialize(
         checkouts.contents.where(F.size("items") > 1)
         .groupBy("items")
@@ -99,6 +99,6 @@ def next_purchase_rank(orders: DataFrame, damping: float = 0.85) -> DataFrame:
         .groupBy(F.col("previous").alias("source"), F.col("product_name").alias("target"))
         .agg(F.count("*").alias("weight"))
     )
-    products = steps.select(F.col("target").alias("node")).distinct()
+    products = steps.select(F.col("target").alias("node"))
     links = steps.where(F.col("source") != F.col("target"))
     return pagerank(products, links, damping).withColumnRenamed("node", "product_name")

@@ -39,13 +39,14 @@ def active_customers(orders: DataFrame, spans: Sequence[int] = (1, 7, 30)) -> Da
     entries = [change(span, 0, 1) for span in spans]
     exits = [change(span, F.least("gap", F.lit(span)), -1) for span in spans]
     columns = {span: f"customers_{span}d" for span in spans}
+    net_changes = (
+        F.sum(F.when(F.col("span") == span, F.col("change"))).alias(column)
+        for span, column in columns.items()
+    )
     return (
         visits.select(F.inline(F.array(*entries, *exits)))
         .groupBy("order_date")
-        .agg(
-            F.bool_or(F.col("change") > 0).alias("has_orders"),
-            *(F.sum(F.when(F.col("span") == s, F.col("change"))).alias(c) for s, c in columns.items()),
-        )
+        .agg(F.bool_or(F.col("change") > 0).alias("has_orders"), *net_changes)
         .withColumns({c: F.sum(c).over(Window.orderBy("order_date")) for c in columns.values()})
         .where("has_orders")
         .drop("has_orders")
@@ -53,7 +54,7 @@ def active_customers(orders: DataFrame, spans: Sequence[int] = (1, 7, 30)) -> Da
 
 
 def cohort_retention(orders: DataFrame) -> DataFrame:
-    """For the customers who began in each month: how many order in later months, and their value."""
+    """Of the customers who began in each month: how many order in later ones, and their value."""
     cohort = Window.partitionBy("cohort_month").orderBy("months_since")
     size = F.first("active_customers").over(cohort)
     months_since = F.months_between("order_month", "cohort_month").cast("int")

@@ -37,7 +37,7 @@ def by_local_day(orders: DataFrame, zone: str) -> DataFrame:
 def month_category_rollup(orders: DataFrame) -> DataFrame:
     """Sales by month and category with all subtotals; `grain` says which columns a row is by.
 
-    Distinct customers are counted anew at each grain, from one row per customer, month and category.
+    Customers are counted anew at each grain, from one row per customer, month and category.
     """
     grains = F.array(*map(F.lit, ("month_category", "month", "category", "total")))
     totals = [F.sum(name).alias(name) for name in ("total_orders", "total_units_sold", "revenue")]
@@ -87,7 +87,7 @@ def unusual_days(orders: DataFrame, factor: float = 2, weeks: int = 4) -> DataFr
     weeks_later = F.col("weeks_later")
     history = F.sort_array(F.array(*(sum_where(weeks_later == n, "earned") for n in lookbacks)))
     revenue, baseline = F.col("daily_revenue"), F.col("baseline")
-    direction = F.when(revenue > baseline * factor, "spike").when(revenue < baseline / factor, "drop")
+    spike, drop = revenue > baseline * factor, revenue < baseline / factor
     return (
         revenue_per_day(orders)
         .withColumnRenamed("daily_revenue", "earned")
@@ -100,7 +100,7 @@ def unusual_days(orders: DataFrame, factor: float = 2, weeks: int = 4) -> DataFr
             sum_where(weeks_later == 0, "earned").alias("daily_revenue"),
             ((history[(weeks - 1) // 2] + history[weeks // 2]) / 2).alias("baseline"),
         )
-        .withColumn("direction", direction)
+        .withColumn("direction", F.when(spike, "spike").when(drop, "drop"))
         .where((baseline > 0) & F.col("direction").isNotNull())
     )
 

@@ -1,108 +1,129 @@
-"""Products that a customer has not bought yet, ranked by what similar baskets contain.
+"""Products that a customer has not bought yet, ranked by what customers of like taste buy.
 
-The model predicts each popular product from all the others by ridge regression, which has a closed
-form in the counts of common buyers (Steck, 2019). Spark counts those; the model itself is one
-square matrix of fixed size, whatever the number of customers and products.
+Customers are sorted into taste groups by a mixture of multinomials, fitted with expectation
+maximization (Dempster, Laird and Rubin, 1977). The model is a table with one row per product, so
+every product is a candidate, and a pass costs the same for each purchase however large its basket.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.operators.baskets import count_items, count_pairs, fill_baskets
+from orderloom.operators.frames import broadcast_if_small, lookup_with, materialize
 from orderloom.operators.quality import keep_known
+from orderloom.operators.running import ranked
 
-MODEL_PRODUCTS = 512
+# Each group starts out as if it had made this many purchases like the shop's as a whole.
+_PRIOR_PURCHASES = 200
+# Sums are rounded before they are compared, so that the order of addition cannot break a tie.
+_DECIMALS = 6
 
-_RIDGE = 300.0
-# Weights on this grid add up without rounding, so no score depends on how rows are batched.
-_WEIGHT_GRID = 2.0**-18
 
+def _first_guess(purchases: DataFrame, tastes: list[str]) -> DataFrame:
+    """Deal the products out to the groups: each purchase is evidence for its product's group."""
+    home = F.pmod(F.xxhash64("product_name"), len(tastes))
+    evidence = (f"if(home = {place}, 2D, 0D) AS {taste}" for place, taste in enumerate(tastes))
+    return purchases.withColumn("home", home).selectExpr("customer_id", *evidence)
 
-def _fit(baskets: DataFrame, customers: int) -> tuple[np.ndarray, np.ndarray]:
-    """Weights from each bought product to each candidate, and every candidate's base score."""
-    singles = count_items(baskets).select("item_no", "item_no", "baskets")
-    counts = count_pairs(baskets).union(singles).toArrow()
-    low, high, buyers = (column.to_numpy() for column in counts.columns)
-    size = int(high.max(initial=-1)) + 1
-    together = np.zeros((size, size))
-    together[low, high] = together[high, low] = buyers
 
-    share = np.diag(together) / max(customers, 1)
-    scatter = together - customers * np.outer(share, share)
-    precision = _inverse(scatter + _RIDGE * np.eye(size))
-    weights = np.eye(size) - precision / np.diag(precision)
-    return _on_grid(weights), _on_grid(share - (share[:, None] * weights).sum(axis=0))
+def _leanings(evidence: DataFrame, tastes: list[str]) -> DataFrame:
+    """Per customer: their `products`, each group's log likelihood and the `best` of those."""
+    sums = (F.expr(f"round(sum({taste}), {_DECIMALS}) AS {taste}") for taste in tastes)
+    customers = evidence.groupBy("customer_id").agg(F.count("*").alias("products"), *sums)
+    return customers.withColumn("best", F.greatest(*tastes))
 
 
-def _inverse(matrix: np.ndarray) -> np.ndarray:
-    """The inverse of a positive definite matrix, by Gauss-Jordan elimination.
+def _fit(purchases: DataFrame, leanings: DataFrame, tastes: list[str]) -> DataFrame:
+    """Per product: its `popularity`, and the log of how much more popular it is in each group.
 
-    `np.linalg.inv` can deadlock in OpenBLAS once a process has forked, as PySpark does to start.
+    A customer's purchases are shared out among the groups by likelihood. They weigh less the more
+    products the customer has, since a shared account says little about anybody's taste.
     """
-    result = matrix.copy()
-    for pivot in range(len(result)):
-        column = result[:, pivot].copy()
-        result[:, pivot] = 0
-        result[pivot, pivot] = 1
-        row = result[pivot] / column[pivot]
-        result -= np.outer(column, row)
-        result[pivot] = row
-    return result
+    shares = (
+        leanings.selectExpr("customer_id", "products", *(f"exp({t} - best) AS {t}" for t in tastes))
+        .withColumn("weight", F.expr(f"1 / (sqrt(products) * ({' + '.join(tastes)}))"))
+        .selectExpr("customer_id", *(f"{taste} * weight AS {taste}" for taste in tastes))
+    )
+    sums = {taste: F.expr(f"sum({taste}) AS {taste}") for taste in tastes}
+    counts, totals = lookup_with(
+        purchases.join(shares.hint("merge"), "customer_id")
+        .groupBy("product_name")
+        .agg(F.count("*").alias("buyers"), *sums.values()),
+        buyers=F.sum("buyers"),
+        **sums,
+    )
+    lifts = (
+        f"ln(({t} / popularity + {_PRIOR_PURCHASES}) / {totals[t] + _PRIOR_PURCHASES}D) AS {t}"
+        for t in tastes
+    )
+    popularity = F.col("buyers") / totals["buyers"]
+    return counts.withColumn("popularity", popularity).selectExpr(
+        "product_name", "popularity", *lifts
+    )
 
 
-def _on_grid(values: np.ndarray) -> np.ndarray:
-    return (np.round(values / _WEIGHT_GRID) * _WEIGHT_GRID).astype(np.float32)
+def _train(purchases: DataFrame, tastes: list[str], passes: int) -> DataFrame:
+    """The model after some passes. Purchases stay where they are; only product totals move."""
+    evidence = _first_guess(purchases.persist(), tastes)
+    try:
+        for _ in range(passes):
+            model = _fit(purchases, _leanings(evidence, tastes), tastes)
+            evidence = purchases.join(model, "product_name")
+    finally:
+        purchases.unpersist()
+    return model
 
 
-def _best_modelled(
-    baskets: DataFrame, weights: np.ndarray, base: np.ndarray, count: int
-) -> DataFrame:
-    """Add `picks`: up to `count` modelled products that are not in `items`, the best first."""
-
-    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            items = batch["items"].flatten().to_numpy()
-            owners = np.repeat(np.arange(len(batch)), batch["items"].value_lengths().to_numpy())
-            modelled = items < len(base)
-            bought = np.zeros((len(batch), len(base)), np.float32)
-            bought[owners[modelled], items[modelled]] = 1
-            scores = np.where(bought > 0, -np.inf, bought @ weights + base)
+def _charts(model: DataFrame, tastes: list[str]) -> DataFrame:
+    """Each product's `place` in each `group`, from 1 for the group's most popular."""
+    listed = model.select(
+        "product_name", "popularity", F.posexplode(F.array(*tastes)).alias("group", "lift")
+    )
+    rarity = F.round(-F.ln("popularity") - F.col("lift"), _DECIMALS).alias("rarity")
+    entries = listed.select("group", "product_name", rarity)
+    return ranked(entries, ["group"], "rarity", "product_name", "place").drop("rarity")
 
-            rows, picks = np.arange(len(batch)), np.empty((len(batch), count), np.int32)
-            for place in range(count):
-                best = scores.argmax(axis=1)
-                picks[:, place] = np.where(scores[rows, best] > -np.inf, best, -1)
-                scores[rows, best] = -np.inf
-            ends = np.append(0, (picks >= 0).sum(axis=1).cumsum())
-            yield batch.append_column("picks", pa.ListArray.from_arrays(ends, picks[picks >= 0]))
 
-    return baskets.mapInArrow(pick, f"{baskets.schema.toDDL()}, picks array<int>")
+def _first_free_places(taken: DataFrame, count: int) -> DataFrame:
+    """Per customer, the `count` lowest places of their group's chart that they have not taken."""
+    in_order = Window.partitionBy("customer_id", "group").orderBy("place")
+    free_before = F.col("place") - F.row_number().over(in_order)
+    picks = (n + F.count_if(F.col("free_before") < n) for n in range(1, count + 1))
+    return (
+        taken.withColumn("free_before", free_before)
+        .groupBy("customer_id", "group")
+        .agg(F.array(*picks).alias("picks"))
+        .select("customer_id", "group", F.posexplode("picks").alias("pick", "place"))
+    )
 
 
 def recommend_products(
-    history: DataFrame, count: int = 5, model_products: int = MODEL_PRODUCTS
+    history: DataFrame, count: int = 5, groups: int = 16, passes: int = 6
 ) -> DataFrame:
-    """For each customer in some cleaned orders, `count` products that they have not bought.
+    """For each customer in some cleaned orders, the `count` best products they have not bought.
 
-    The model covers the `model_products` most ordered products. Someone who has nearly all of
-    those gets the next most ordered ones, so a list is short only if nothing else exists.
+    A list is shorter only if there are no more such products.
     """
+    if groups < 2 or passes < 1:
+        raise ValueError("the model needs at least two groups and one pass")
     known = keep_known(history, "customer_id", "product_name")
-    bought = fill_baskets(known, ["customer_id"], "product_name")
-    modelled = bought.contents.withColumns(
-        {"items": F.filter("items", lambda item_no: item_no < model_products), "copies": F.lit(1)}
+    purchases = materialize(known.select("customer_id", "product_name").distinct())
+    if purchases.isEmpty():
+        return purchases.select("customer_id", F.lit(1).alias("rec_rank"), "product_name")
+
+    tastes = [f"taste_{number}" for number in range(groups)]
+    # No customer has more distinct purchases than the catalogue has products.
+    purchases = purchases.repartition("customer_id").sortWithinPartitions("customer_id")
+    model = _train(purchases, tastes, passes)
+
+    evidence = purchases.join(model, "product_name")
+    group = (F.array_position(F.array(*tastes), F.col("best")) - 1).cast("int").alias("group")
+    members = _leanings(evidence, tastes).select("customer_id", group)
+    charts = broadcast_if_small(_charts(model, tastes))
+    taken = purchases.join(members.hint("merge"), "customer_id").join(
+        charts, ["group", "product_name"]
     )
-    picked = _best_modelled(bought.contents, *_fit(modelled, bought.count), count)
-
-    next_popular = F.sequence(F.lit(model_products), model_products + count + F.size("items"))
-    filled = F.slice(F.concat("picks", F.array_except(next_popular, "items")), 1, count)
-    picks = F.when(F.size("picks") < count, filled).otherwise(F.col("picks"))
     return (
-        picked.select("customer_id", F.posexplode(picks).alias("place", "item_no"))
-        .join(bought.items, "item_no")
-        .select("customer_id", (F.col("place") + 1).alias("rec_rank"), "product_name")
+        _first_free_places(taken, count)
+        .join(charts, ["group", "place"])
+        .select("customer_id", (F.col("pick") + 1).alias("rec_rank"), "product_name")
     )

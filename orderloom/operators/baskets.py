@@ -8,12 +8,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.frames import broadcast_if_small, materialize_with
-from orderloom.operators.running import running
+from orderloom.operators.frames import broadcast_if_small, materialize_with, with_fixed_columns
+from orderloom.operators.running import ranked
 
 TILE_WIDTH = 1024
 
-_TIE_SLICES = 64
 _FEWEST_ENTRIES_PER_SHARD = 25_000
 _MOST_ENTRIES_PER_SHARD = 1_000_000
 
@@ -38,16 +37,9 @@ def fill_baskets(rows: DataFrame, keys: Sequence[str], item: str, min_rows: int
     A basket is a set of integers that is reduced before the shuffle, so its size is bounded by the
     catalogue and not by the number of rows its key has.
     """
-    frequency = rows.groupBy(item).agg((-F.count("*")).alias("rarity"), F.lit(1).alias("one"))
-    among_equals = F.struct("rarity", F.pmod(F.xxhash64(item), _TIE_SLICES).alias("lot"))
-    ranked = running(
-        frequency.where(F.col("rarity") <= -min_rows),
-        keys=[],
-        order=[item],
-        slice_of=among_equals,
-        sums={"rank": "one"},
-    )
-    items = broadcast_if_small(ranked.select(item, (F.col("rank") - 1).cast("int").alias("item_no")))
+    frequency = rows.groupBy(item).agg((-F.count("*")).alias("rarity"))
+    ranks = ranked(frequency.where(F.col("rarity") <= -min_rows), [], "rarity", item, "rank")
+    items = broadcast_if_small(ranks.select(item, (F.col("rank") - 1).cast("int").alias("item_no")))
     contents, measured = materialize_with(
         rows.join(items, item, "left")
         .groupBy(*keys)
@@ -115,16 +107,20 @@ def count_pairs(baskets: DataFrame, min_baskets: int = 1, width: int = TILE_WIDT
             }
         )
 
-    def items_in(block: str) -> Column:
-        return F.filter("items", lambda item_no: _block(item_no, width) == F.col(block))
+    def block_of(item_no: Column) -> Column:
+        return _block(item_no, width)
+
+    def items_in(block: Column) -> Column:
+        return F.filter("items", lambda item_no: block_of(item_no) == block)
 
     baskets = baskets.where(F.size("items") > 1)
-    blocks = F.array_distinct(F.transform("items", lambda item_no: _block(item_no, width)))
+    parts = F.transform(F.array_distinct(F.transform("items", block_of)), items_in)
     tiles = (
-        baskets.withColumns({"blocks": blocks, "lot": F.xxhash64(*baskets.columns)})
-        .select("*", F.posexplode("blocks").alias("place", "high_block"))
-        .withColumn("low_block", F.explode(F.slice("blocks", 1, F.col("place") + 1)))
-        .withColumns({"lows": items_in("low_block"), "highs": items_in("high_block")})
+        with_fixed_columns(baskets, parts=parts, lot=F.xxhash64(*baskets.columns))
+        .select("parts", "lot", "copies", F.posexplode("parts").alias("place", "highs"))
+        .withColumn("lows", F.explode(F.slice("parts", 1, F.col("place") + 1)))
+        .withColumn("low_block", block_of(F.col("lows")[0]))
+        .withColumn("high_block", block_of(F.col("highs")[0]))
         .join(broadcast_if_small(_shards_per_block(baskets, width)), "high_block")
         .withColumn("shard", F.pmod("lot", "shards"))
     )

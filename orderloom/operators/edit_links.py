@@ -26,8 +26,9 @@ def _shared_stretches(stretches: DataFrame, width: int) -> DataFrame:
     new_size = F.least(F.lit(width), size - start)
     after = size - start - new_size
     outside = F.concat_ws(":", "context", size, start, F.left(text, start), F.right(text, after))
+    starts = F.sequence(F.lit(0), size - 1, F.lit(width))
     cut = materialize(
-        stretches.withColumn("start", F.explode(F.sequence(F.lit(0), size - 1, F.lit(width)))).select(
+        stretches.withColumn("start", F.explode(starts)).select(
             "id",
             F.md5(outside).alias("context"),
             F.substring(text, start + 1, F.length(text) - start - after).alias("text"),

@@ -1,15 +1,15 @@
 """Helpers that decide how a DataFrame is computed, reused or joined, not what it holds."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from orderloom.session import shared_folder
-
-BROADCAST_BYTES = 32 * 2**20
+from orderloom.functions.quoting import identifier
+from orderloom.session import broadcast_limit, shared_folder
 
 _WORD_BYTES = 8
 
@@ -20,6 +20,13 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*columns).limit(0)
 
 
+def literal_frame(spark: SparkSession, rows: Sequence[tuple], columns: str) -> DataFrame:
+    """A few rows as a DataFrame. Going through Arrow spares starting Python workers to read it."""
+    schema = StructType.fromDDL(columns)
+    values = {name: [row[place] for row in rows] for place, name in enumerate(schema.names)}
+    return spark.createDataFrame(pa.table(values), schema)
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, with columns matched by name."""
     return reduce(DataFrame.unionByName, frames)
@@ -50,26 +57,43 @@ def materialize_with(rows: DataFrame, **measures: Column) -> tuple[DataFrame, di
     return materialize(rows.observe(observation, *named)), observation.get
 
 
-def _bytes(value: Column, data_type: DataType) -> Column:
-    """Roughly what a value takes up in a row held in memory."""
-    word = F.lit(_WORD_BYTES).cast("long")
+def _bytes(value: str, data_type: DataType) -> str:
+    """SQL for roughly what a value takes up in a row held in memory."""
     if isinstance(data_type, StructType):
-        return sum((_bytes(value[field.name], field.dataType) for field in data_type), word)
-    if isinstance(data_type, ArrayType):
-        items = F.aggregate(value, word, lambda n, item: n + _bytes(item, data_type.elementType))
-        return F.coalesce(items, word)
-    if isinstance(data_type, StringType | MapType):
-        return F.coalesce(word + F.octet_length(value.cast("string")), word)
-    return word
+        fields = (_bytes(f"{value}.{identifier(f.name)}", f.dataType) for f in data_type)
+        content = " + ".join(fields)
+    elif isinstance(data_type, ArrayType):
+        item = _bytes("item", data_type.elementType)
+        content = f"zeroifnull(aggregate({value}, 0L, (size, item) -> size + {item}))"
+    elif isinstance(data_type, StringType | BinaryType | MapType):
+        content = f"zeroifnull(octet_length(string({value})))"
+    else:
+        content = "0"
+    return f"{_WORD_BYTES}L + {content}"
+
+
+def total_bytes(schema: StructType) -> Column:
+    """Aggregate: roughly what the schema's columns take up in memory, over all rows."""
+    row = " + ".join(_bytes(identifier(field.name), field.dataType) for field in schema)
+    return F.expr(f"zeroifnull(sum({_WORD_BYTES} + {row}))")
+
+
+def as_lookup(side: DataFrame, size: int) -> DataFrame:
+    """Mark a frame of `size` bytes as the lookup side of a join whose other side has hot keys.
+
+    Up to the `broadcast_limit` it is broadcast, and the other side is not shuffled at all. Beyond
+    that both are shuffled into a sort-merge join, whose oversized partitions adaptive execution
+    splits.
+    """
+    return side.hint("broadcast" if size <= broadcast_limit(side.sparkSession) else "merge")
 
 
-def broadcast_if_small(side: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Prepare the lookup side of a join whose other side may have hot keys.
+def lookup_with(side: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+    """`broadcast_if_small`, and the values of some aggregates taken in the same pass."""
+    stored, measured = materialize_with(side, _size=total_bytes(side.schema), **measures)
+    return as_lookup(stored, measured.pop("_size")), measured
 
-    The side is materialized and measured. Up to `max_bytes` it is broadcast, and the other side
-    is not shuffled at all. Beyond that both are shuffled straight into the join, which is the
-    shape in which adaptive execution splits oversized partitions.
-    """
-    row = F.struct(*side.columns)
-    stored, measured = materialize_with(side, size=F.sum(_bytes(row, side.schema)))
-    return F.broadcast(stored) if (measured["size"] or 0) <= max_bytes else stored
+
+def broadcast_if_small(side: DataFrame) -> DataFrame:
+    """Materialize and measure a frame, and mark it `as_lookup` by its actual size."""
+    return lookup_with(side)[0]

@@ -5,10 +5,18 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.frames import broadcast_if_small, materialize, materialize_with, stack
+from orderloom.operators.frames import (
+    as_lookup,
+    broadcast_if_small,
+    lookup_with,
+    materialize,
+    materialize_with,
+    stack,
+)
 
 _STEPS_PER_CHECKPOINT = 4
-_JUMP = -1
+_SCORE_BYTES = 24
+_RELAY = -1
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -36,33 +44,38 @@ def connected_components(links: DataFrame) -> DataFrame:
         )
 
 
-def _walk(nodes: DataFrame, links: DataFrame, node_count: int, damping: float) -> DataFrame:
-    """The `chance` of each move from `source` to `target`.
+def _numbered(nodes: DataFrame, links: DataFrame) -> tuple[DataFrame, int]:
+    """Each `node` with an `id` and its `outgoing` weight, and the number of nodes."""
+    weights = links.select(F.col("source").alias("node"), "weight")
+    numbered, measured = lookup_with(
+        weights.unionByName(nodes, allowMissingColumns=True)
+        .groupBy("node")
+        .agg(F.sum("weight").alias("outgoing"))
+        .withColumn("id", F.monotonically_increasing_id()),
+        nodes=F.count("*"),
+    )
+    return numbered, measured["nodes"]
+
 
-    Jumps go by way of one extra node. That keeps the moves as sparse as the links, and makes a step
-    a single join and sum with no total to be shared.
+def _moves(numbered: DataFrame, links: DataFrame, node_count: int, damping: float) -> DataFrame:
+    """What each `target` gets in a step: `chance` times the score of `id`, plus a fixed `jump`.
+
+    Dead ends pass their score to all nodes by way of one extra node. That keeps the moves as sparse
+    as the links and needs no total per step; it scales all final scores by the same factor.
     """
-    totals = broadcast_if_small(links.groupBy("source").agg(F.sum("weight").alias("total")))
-    jump = F.lit(_JUMP).cast("long")
-    sources = nodes.select(F.col("id").alias("source"))
-    with_jump_node = sources.union(nodes.sparkSession.range(1).select(jump))
-    return stack(
-        [
-            links.join(totals, "source").select(
-                "source", "target", (damping * F.col("weight") / F.col("total")).alias("chance")
-            ),
-            with_jump_node.join(totals, "source", "left").select(
-                "source",
-                jump.alias("target"),
-                F.when(F.col("total").isNull(), 1.0).otherwise(1 - damping).alias("chance"),
-            ),
-            nodes.select(
-                jump.alias("source"),
-                F.col("id").alias("target"),
-                F.lit(damping / node_count).alias("chance"),
-            ),
-        ]
+    relay, node, nothing = F.lit(_RELAY).cast("long"), F.col("id"), F.lit(0.0)
+    followed = (
+        links.join(numbered.toDF("source", "outgoing", "id"), "source")
+        .join(numbered.select("node", "id").toDF("target", "target_id"), "target")
+        .select(node, "target_id", damping * F.col("weight") / F.col("outgoing"), nothing)
+    )
+    parts = (
+        followed,
+        numbered.where(F.isnull("outgoing")).select(node, relay, F.lit(damping), nothing),
+        numbered.select(relay, node, *(F.lit(p / node_count) for p in (damping, 1 - damping))),
+        numbered.sparkSession.range(1).select(relay, relay, nothing, nothing),
     )
+    return stack(part.toDF("id", "target", "chance", "jump") for part in parts).hint("rebalance")
 
 
 def pagerank(
@@ -70,39 +83,30 @@ def pagerank(
 ) -> DataFrame:
     """`node` and its weighted PageRank `score`; the scores add up to 1.
 
-    Takes distinct `node` values and links with `source`, `target` and a positive `weight`. A node
-    without outgoing links always jumps. Steps are taken until the scores, all together, move by
-    less than `tolerance`, or until the damping alone guarantees that accuracy.
+    Takes `node` values, and links among them with `source`, `target` and a positive `weight`. A
+    node without outgoing links always jumps. Steps are taken until the scores, all together, move
+    by less than `tolerance`, or until the damping alone guarantees that accuracy.
     """
-    numbered, measured = materialize_with(
-        nodes.withColumn("id", F.monotonically_increasing_id()), nodes=F.count("*")
-    )
-    node_count = measured["nodes"]
+    numbered, node_count = _numbered(nodes, links)
     if not node_count:
-        return nodes.withColumn("score", F.lit(0.0))
-    ids = broadcast_if_small(numbered)
-    for end in ("source", "target"):
-        links = links.withColumnRenamed(end, "node").join(ids, "node")
-        links = links.drop("node").withColumnRenamed("id", end)
-    moves = materialize(_walk(numbered, links, node_count, damping))
-
-    shares = numbered.select(F.col("id").alias("source"), F.lit(1 / node_count).alias("share"))
+        return numbered.select("node", F.lit(0.0).alias("score"))
+    moves = materialize(_moves(numbered, links, node_count, damping))
+    target, inflow = F.expr("target AS id"), F.expr("sum(score * chance + jump) AS score")
+
+    scores = numbered.select("id", F.lit(1 / node_count).alias("score"))
+    scores = scores.union(nodes.sparkSession.range(1).select(F.lit(_RELAY), F.lit(0.0)))
     enough_steps = math.ceil(math.log(tolerance / 2, damping))
     for _ in range(0, enough_steps, _STEPS_PER_CHECKPOINT):
-        before = shares.withColumnRenamed("share", "before")
-        for step in range(1, _STEPS_PER_CHECKPOINT + 1):
-            flows = moves.join(shares, "source").select(
-                F.col("target").alias("source"), (F.col("share") * F.col("chance")).alias("share")
-            )
-            if step == _STEPS_PER_CHECKPOINT:
-                flows = flows.unionByName(before, allowMissingColumns=True)
-            shares = flows.groupBy("source").agg(*(F.sum(c).alias(c) for c in flows.columns[1:]))
-        moved = F.sum(F.abs(F.col("share") - F.zeroifnull("before")))
-        shares, measured = materialize_with(shares, moved=moved)
-        shares = shares.drop("before")
+        before = scores.select("id", F.col("score").alias("before"))
+        for _ in range(_STEPS_PER_CHECKPOINT):
+            lookup = as_lookup(scores.select("id", "score"), (node_count + 1) * _SCORE_BYTES)
+            scores = moves.join(lookup, "id").groupBy(target).agg(inflow)
+        scores, measured = materialize_with(
+            scores.join(before, "id"),
+            moved=F.expr("sum(abs(score - before))"),
+            on_nodes=F.expr(f"sum(if(id = {_RELAY}, 0, score))"),
+        )
         if measured["moved"] < tolerance:
             break
-
-    visits = numbered.join(shares, F.col("id") == F.col("source"))
-    on_nodes = shares.where(F.col("source") != _JUMP).agg(F.sum("share")).first()[0]
-    return visits.select("node", (F.col("share") / on_nodes).alias("score"))
+    score = (F.col("score") / measured["on_nodes"]).alias("score")
+    return numbered.join(scores, "id").select("node", score)

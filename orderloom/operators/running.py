@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 _SLICE = "_slice"
 _SLICES_PER_LOG_UNIT = 1024
+_SLICES_PER_TIE = 64
 
 
 def magnitude(value: Column | str) -> Column:
@@ -68,6 +69,20 @@ def running(
     )
 
 
+def ranked(rows: DataFrame, keys: Sequence[str], value: str, item: str, name: str) -> DataFrame:
+    """Number each group's distinct items from 1, by ascending value.
+
+    Items with equal values take an arbitrary order that is the same in every run, so that even a
+    tie among most of them is numbered in many slices.
+    """
+    lots = rows.withColumn("_lot", F.pmod(F.xxhash64(item), _SLICES_PER_TIE))
+    tie = [*keys, value, "_lot"]
+    sizes = lots.groupBy(*tie).agg(F.count("*").alias("_size"))
+    ends = running(sizes, keys, [value, "_lot"], magnitude(value), sums={"_end": "_size"})
+    from_end = F.row_number().over(Window.partitionBy(*tie).orderBy(item)) - 1
+    return lots.join(ends, tie).select(*rows.columns, (F.col("_end") - from_end).alias(name))
+
+
 def values_at(
     rows: DataFrame,
     keys: Sequence[str],

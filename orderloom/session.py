@@ -11,6 +11,9 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+BROADCAST_LIMIT_SETTING = "spark.orderloom.maxBroadcastBytes"
+
+_DEFAULT_BROADCAST_BYTES = 32 * 2**20
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -49,6 +52,11 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The measured size in bytes up to which the library broadcasts the side of a join."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions at once, so that one's last tasks leave no core idle.
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType
 
-from orderloom.functions.calendar import month_start, utc_date
+from orderloom.functions.calendar import utc_date
 from orderloom.functions.money import order_amount, sum_where
 from orderloom.operators.enrich import with_order_facts
 from orderloom.operators.frames import broadcast_if_small, stack
@@ -22,7 +22,6 @@ from orderloom.operators.quality import (
     gate_report,
     keep_known,
 )
-from orderloom.sources.json_fields import top_level_fields
 from orderloom.sources.schemas import ORDER_FIELDS
 
 PASS = "pass"
@@ -80,8 +79,8 @@ def heavy_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.002) ->
 
     def heavy_in(column: str) -> DataFrame:
         candidates = frequent_candidates(rows, column, share / 2)
-        lookup = broadcast_if_small(candidates.withColumn("key_value", F.col(column).cast("string")))
-        counts = rows.join(lookup, column, "left").groupBy("key_value").count()
+        lookup = candidates.withColumn("key_value", F.col(column).cast("string"))
+        counts = rows.join(broadcast_if_small(lookup), column, "left").groupBy("key_value").count()
         all_rows = F.sum("count").over(Window.partitionBy())
         return (
             counts.withColumn("share", F.col("count") / all_rows)
@@ -150,15 +149,3 @@ def lateness_profile(orders: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("total_orders"), F.sum("total_amount").alias("revenue"))
         .withColumn("cumulative_share", share)
     )
-
-
-def schema_drift(lines: DataFrame) -> DataFrame:
-    """Per landing month, the JSON fields and kinds of value sent, and whether that is new."""
-    month = month_start(utc_date("landed_at")).alias("landing_month")
-    first_month = F.min("landing_month").over(Window.partitionBy("field_name", "value_kind"))
-    return (
-        top_level_fields(lines.select(month, "raw_line"))
-        .groupBy("landing_month", "field_name", "value_kind")
-        .agg(F.count("*").alias("line_count"))
-        .withColumn("is_new", F.col("landing_month") == first_month)
-    )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.audits import feed_health, product_names, reconciliation
+from orderloom.audits import feed_health, landed_files, product_names, reconciliation, report_trust
 from orderloom.operators.enrich import to_silver
 from orderloom.sources.csv_orders import rejected_lines
 from orderloom.sources.datasets import (
@@ -29,7 +29,12 @@ def csv_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and kinds of value that producers sent each month, with the new ones flagged."""
-    return feed_health.schema_drift(read_json_lines(spark, data_dir))
+    return landed_files.schema_drift(read_json_lines(spark, data_dir))
+
+
+def landing_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each landed JSON file adds to bronze and silver, to find the ones that lose orders."""
+    return landed_files.file_outcomes(read_json_lines(spark, data_dir))
 
 
 def order_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +62,21 @@ def arrival_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_health.lateness_profile(read_orders(spark, data_dir))
 
 
+def daily_revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much and how often late orders changed each day's revenue after the day had ended."""
+    return report_trust.restatements(read_orders(spark, data_dir))
+
+
+def redelivery_revenue_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue as reported, without redeliveries, and without outdated versions either."""
+    return report_trust.redelivery_impact(read_orders(spark, data_dir))
+
+
+def split_customer_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers whose lifetime value is split over ids that differ only by case or padding."""
+    return report_trust.split_accounts(read_orders(spark, data_dir))
+
+
 def unmapped_product_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product names in `Other`, and the category of those that miss by case or padding."""
     return product_names.unmapped_products(read_orders(spark, data_dir))

@@ -54,7 +54,9 @@ def order_differences(batch: DataFrame, stream: DataFrame) -> DataFrame:
     batch_copies, stream_copies = F.col("batch_copies"), F.col("stream_copies")
     uneven = (
         rows.groupBy(*ORDER_FIELDS)
-        .agg(F.count_if(in_batch).alias("batch_copies"), F.count_if(~in_batch).alias("stream_copies"))
+        .agg(
+            F.count_if(in_batch).alias("batch_copies"), F.count_if(~in_batch).alias("stream_copies")
+        )
         .where(batch_copies != stream_copies)
     )
     lone_ids = (

@@ -41,7 +41,8 @@ def suggest_categories(rows: DataFrame, rules: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("with_feature"))
         .join(sizes, "category")
     )
-    names = name_counts(rows).join(examples.toDF("product_name", "rule_category"), "product_name", "left")
+    ruled = examples.withColumnRenamed("category", "rule_category")
+    names = name_counts(rows).join(ruled, "product_name", "left")
 
     own_vote = F.col("category").eqNullSafe(F.col("rule_category")).cast("int")
     other_names = measured["names"] - F.col("rule_category").isNotNull().cast("int")

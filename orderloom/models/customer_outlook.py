@@ -28,7 +28,7 @@ _TYPICAL_DAYS = 3
 
 
 def _snapshot(quarters_back: int) -> Column:
-    """Aggregate: what was known of a customer some quarters before the cutoff, and what followed."""
+    """Aggregate: what was known of a customer some quarters back, and what followed."""
     age = F.col("days_before_cutoff") - quarters_back * QUARTER_DAYS
     known_age = F.when(age > 0, age)
     last_year, last_quarter = age.between(1, _YEAR_DAYS), age.between(1, QUARTER_DAYS)
@@ -128,7 +128,9 @@ def value_forecast(orders: DataFrame, cutoff: dt.date) -> DataFrame:
     scored = _predict(
         orders,
         cutoff,
-        GeneralizedLinearRegression(family="poisson", offsetCol="log_usual_days", regParam=_PENALTY),
+        GeneralizedLinearRegression(
+            family="poisson", offsetCol="log_usual_days", regParam=_PENALTY
+        ),
         label=F.col("days_next_quarter"),
         rule_of_thumb=F.exp("log_usual_days"),
     )

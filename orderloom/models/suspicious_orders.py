@@ -27,81 +27,88 @@ _USUAL_SPREAD = {"price": 0.15, "quantity": 0.5, "pace": 0.4}
 _PRIOR_ORDERS = 5
 
 
-def _moments(value: Column) -> list[Column]:
-    return [F.count(value), F.sum(value), F.sum(value * value)]
+def _moments(value: Column, name: str) -> dict[str, Column]:
+    """Aggregates from which the mean and spread of a group follow, with any one value left out."""
+    return {
+        f"{name}_count": F.count(value),
+        f"{name}_sum": F.sum(value),
+        f"{name}_squares": F.sum(value * value),
+    }
 
 
 def _deviation(value: Column, moments: str, signal: str) -> Column:
     """How many spreads a value lies above the others of its group; null if it has no others."""
-    count, total, squares = (F.col(moments)[place] for place in range(3))
-    others = F.nullifzero(count - 1)
-    mean = (total - value) / others
-    scatter = F.greatest(squares - value * value - others * mean * mean, F.lit(0.0))
-    variance = (scatter + _PRIOR_ORDERS * _USUAL_SPREAD[signal] ** 2) / (others + _PRIOR_ORDERS)
-    return (value - mean) / F.sqrt(variance * (1 + 1 / others))
+    count, total, squares = (F.col(f"{moments}_{part}") for part in ("count", "sum", "squares"))
+    count, prior = count.cast("double"), float(_PRIOR_ORDERS)
+    gap = (count * value - total) / F.sqrt(count * (count - 1))
+    scatter = F.greatest(squares - total * total / count - F.pow(gap, 2), F.lit(0.0))
+    variance = (scatter + prior * _USUAL_SPREAD[signal] ** 2) / (count + (prior - 1))
+    return F.when(count > 1, gap / F.sqrt(variance))
+
+
+def _aliased(columns: dict[str, Column]) -> list[Column]:
+    return [column.alias(name) for name, column in columns.items()]
 
 
 def _product_habits(orders: DataFrame) -> DataFrame:
-    by_part = (F.count_if(F.col("day_part") == part) for part in range(_DAY_PARTS))
-    return (
-        keep_known(orders, "product_name")
-        .groupBy("product_name")
-        .agg(
-            F.array(*_moments(F.col("log_price"))).alias("product_prices"),
-            F.array(*_moments(F.col("log_quantity"))).alias("product_quantities"),
-            F.array(*by_part).alias("product_parts"),
-            F.count("day_part").alias("product_timed"),
-        )
-    )
+    """Per product: the moments of price and quantity, and the share of each part of the day."""
+    timed = F.count("day_part") + _DAY_PARTS
+    shares = ((F.count_if(F.col("day_part") == part) + 1) / timed for part in range(_DAY_PARTS))
+    habits = {
+        **_moments(F.col("log_price"), "product_price"),
+        **_moments(F.col("log_quantity"), "product_quantity"),
+        "product_shares": F.array(*shares),
+    }
+    return keep_known(orders, "product_name").groupBy("product_name").agg(*_aliased(habits))
 
 
 def _customer_habits(orders: DataFrame) -> DataFrame:
     """One row per customer and ten-minute slot; the calendar bounds the windows over a customer."""
-    customer = Window.partitionBy("customer_id")
-    same_part = Window.partitionBy("customer_id", "day_part")
-    pace = F.ln(F.col("quantities")[0])
+    in_order = Window.partitionBy("customer_id").orderBy("day_part")
+    all_slots = in_order.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    same_part = in_order.rangeBetween(Window.currentRow, Window.currentRow)
+    quantities = _moments(F.col("log_quantity"), "customer_quantity")
+    totals = {name: F.sum(name) for name in quantities} | _moments(F.col("log_pace"), "pace")
     return (
         keep_known(orders, "customer_id", "slot")
         .groupBy("customer_id", "slot", "day_part")
-        .agg(F.array(*_moments(F.col("log_quantity"))).alias("quantities"))
+        .agg(*_aliased(quantities), F.ln(F.count("*")).alias("log_pace"))
+        .withColumns(
+            {name: total.over(all_slots) for name, total in totals.items()}
+            | {"slots_in_part": F.count("*").over(same_part)}
+        )
         .select(
             "customer_id",
             "slot",
-            pace.alias("log_pace"),
-            F.array(*(moment.over(customer) for moment in _moments(pace))).alias("customer_paces"),
-            F.array(*(F.sum(F.col("quantities")[i]).over(customer) for i in range(3))).alias(
-                "customer_quantities"
-            ),
-            F.count("*").over(same_part).alias("slots_in_part"),
+            *quantities,
+            _deviation(F.col("log_pace"), "pace", "pace").alias("odd_pace"),
+            (F.col("pace_count") - 1).alias("other_slots"),
+            (F.col("slots_in_part") - 1).alias("others_in_part"),
         )
     )
 
 
-def _hour_signal() -> Column:
-    """How much rarer than an even share this part of the day is for the customer, in doublings.
-
-    A customer with little history is judged by when the product usually sells.
-    """
-    product_share = (F.get("product_parts", "day_part") + 1) / (F.col("product_timed") + _DAY_PARTS)
-    expected = F.coalesce(product_share, F.lit(1 / _DAY_PARTS))
-    other_slots = F.zeroifnull(F.col("customer_paces")[0] - 1)
-    others_in_part = F.zeroifnull(F.col("slots_in_part") - 1)
-    share = (others_in_part + _PRIOR_ORDERS * expected) / (other_slots + _PRIOR_ORDERS)
-    return -F.log2(share * _DAY_PARTS)
+def _against_product() -> dict[str, Column]:
+    price = F.col("log_price")
+    odd_price = F.abs(_deviation(price, "product_price", "price"))
+    return {
+        "odd_price": F.when(price.isNull(), MAX_SIGNAL).otherwise(odd_price),
+        "odd_quantity": _deviation(F.col("log_quantity"), "product_quantity", "quantity"),
+        "usual_share": F.coalesce(F.get("product_shares", "day_part"), F.lit(1 / _DAY_PARTS)),
+    }
 
 
 def _signals() -> dict[str, Column]:
-    price, quantity = F.col("log_price"), F.col("log_quantity")
-    odd_price = F.abs(_deviation(price, "product_prices", "price"))
+    # The customer's own share of this part of the day; with little history, the product's.
+    in_part = F.zeroifnull("others_in_part") + _PRIOR_ORDERS * F.col("usual_share")
+    share = in_part / (F.zeroifnull("other_slots") + _PRIOR_ORDERS)
+    for_customer = _deviation(F.col("log_quantity"), "customer_quantity", "quantity")
     return {
-        "price": F.when(price.isNull(), MAX_SIGNAL).otherwise(odd_price),
+        "price": F.col("odd_price"),
         # A large quantity is usual if it is usual for either the product or the customer.
-        "quantity": F.least(
-            _deviation(quantity, "product_quantities", "quantity"),
-            _deviation(quantity, "customer_quantities", "quantity"),
-        ),
-        "hour": _hour_signal(),
-        "pace": _deviation(F.col("log_pace"), "customer_paces", "pace"),
+        "quantity": F.least("odd_quantity", for_customer),
+        "hour": -F.log2(share * _DAY_PARTS),
+        "pace": F.col("odd_pace"),
     }
 
 
@@ -123,17 +130,19 @@ def score_orders(orders: DataFrame, review_score: float = 6.0) -> DataFrame:
         for name, signal in _signals().items()
     )
     signals = (
-        described.join(_customer_habits(described), ["customer_id", "slot"], "left")
-        .join(broadcast_if_small(_product_habits(described)), "product_name", "left")
+        described.join(broadcast_if_small(_product_habits(described)), "product_name", "left")
+        .withColumns(_against_product())
+        .join(_customer_habits(described), ["customer_id", "slot"], "left")
         .select(*ORDER_FIELDS, *clamped)
     )
     scores = {name: F.col(f"{name}_score") for name in SIGNALS}
     combined = F.sqrt(sum(score * score for score in scores.values()))
-    strongest = F.nullifzero(F.greatest(*scores.values()))
+    strongest = F.greatest(*scores.values())
+    main = F.coalesce(*(F.when(score == strongest, name) for name, score in scores.items()))
     return signals.withColumns(
         {
             "suspicion_score": combined,
-            "main_signal": F.coalesce(*(F.when(s == strongest, name) for name, s in scores.items())),
+            "main_signal": F.when(strongest > 0, main),
             "needs_review": combined >= review_score,
         }
     )

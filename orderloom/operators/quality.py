@@ -1,5 +1,6 @@
 """Data quality: rules that drop single rows, and gates that judge a whole table."""
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -23,7 +24,8 @@ ALL_RULES = "all_rules"
 _ROWS = "_rows"
 
 
-def _all_hold(rules: Rules) -> Column:
+def passes(rules: Rules) -> Column:
+    """True where a row passes every rule; false or null elsewhere."""
     return reduce(and_, map(F.expr, rules.values()), F.lit(True))
 
 
@@ -34,12 +36,12 @@ def fails(condition: Column) -> Column:
 
 def keep_valid(rows: DataFrame, rules: Rules = ORDER_RULES) -> DataFrame:
     """The rows that pass every rule. A rule that comes out null fails."""
-    return rows.where(_all_hold(rules))
+    return rows.where(passes(rules))
 
 
 def keep_invalid(rows: DataFrame, rules: Rules = ORDER_RULES) -> DataFrame:
     """The rows that `keep_valid` drops, with the rules they fail in `failed_rules`."""
-    return rows.where(fails(_all_hold(rules))).withColumn("failed_rules", failed_rules(rules))
+    return rows.where(fails(passes(rules))).withColumn("failed_rules", failed_rules(rules))
 
 
 def keep_known(rows: DataFrame, *columns: str) -> DataFrame:
@@ -55,7 +57,7 @@ def failed_rules(rules: Rules = ORDER_RULES) -> Column:
 def count_by_rule(rows: DataFrame, keys: Sequence[str], rules: Rules = ORDER_RULES) -> DataFrame:
     """Per group and rule, and for `all_rules` together: `passed_rows` and `failed_rows`."""
     conditions = {name: F.expr(rule) for name, rule in rules.items()}
-    conditions[ALL_RULES] = _all_hold(rules)
+    conditions[ALL_RULES] = passes(rules)
     return (
         rows.groupBy(*keys)
         .agg(
@@ -91,6 +93,13 @@ NULL_ORDER_ID = Gate.no_nulls("order_id")
 NEGATIVE_AMOUNT = Gate.no_rows("negative_amount", "total_amount < 0")
 
 
+def rule_gates(rules: Rules) -> list[Gate]:
+    """A gate per rule, and `all_rules` for them together, that counts the rows it drops."""
+    together = " AND ".join(f"({rule})" for rule in rules.values()) or "true"
+    named = {**rules, ALL_RULES: together}
+    return [Gate.no_rows(name, f"({rule}) IS NOT TRUE") for name, rule in named.items()]
+
+
 @dataclass(frozen=True)
 class Inspection:
     """A table's row count and the violations of each gate, by the gate's name."""
@@ -109,12 +118,23 @@ class Inspection:
         """The inspection that the computed `aggregates` stand for."""
         return cls(values[_ROWS], {name: n for name, n in values.items() if name != _ROWS})
 
+    def __add__(self, other: "Inspection") -> "Inspection":
+        """The inspection of two loads together, for gates that count rows."""
+        violations = Counter(self.violations)
+        violations.update(other.violations)
+        return Inspection(self.row_count + other.row_count, dict(violations))
+
     @property
     def failures(self) -> dict[str, int]:
         """The violations of the gates that failed."""
         return {name: count for name, count in self.violations.items() if count}
 
 
+def inspect(rows: DataFrame, gates: Sequence[Gate]) -> Inspection:
+    """Count the rows and every gate's violations now, in one pass."""
+    return Inspection.of(rows.agg(*Inspection.aggregates(gates)).first().asDict())
+
+
 def gate_report(rows: DataFrame, gates: Sequence[Gate]) -> DataFrame:
     """One row per gate: `check_name`, `rows_checked`, `violations` and `passed`."""
     return (

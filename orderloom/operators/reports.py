@@ -61,16 +61,17 @@ def customer_ltv(silver: DataFrame, total: Total = F.sum) -> DataFrame:
 
 @dataclass(frozen=True)
 class Report:
-    """A gold table: its name, its aggregate, its key and the measure it is ranked by, if any."""
+    """A gold table: its name, its aggregate, its key and revenue columns, and if it is ranked."""
 
     table: str
     summarize: Callable[[DataFrame, Total], DataFrame]
     key: str
-    ranked_by: str | None = None
+    revenue: str
+    ranked: bool = True
 
     def order(self) -> list[Column]:
-        """The order readers expect: largest measure first, then by key."""
-        ranking = [F.desc(self.ranked_by)] if self.ranked_by else []
+        """The order readers expect: by key, after the largest revenue in a ranked report."""
+        ranking = [F.desc(self.revenue)] if self.ranked else []
         return [*ranking, F.asc(self.key)]
 
     def over(self, silver: DataFrame, total: Total = F.sum) -> DataFrame:
@@ -78,7 +79,9 @@ class Report:
         return self.summarize(silver, total).orderBy(*self.order())
 
 
-DAILY_REVENUE = Report("gold_daily_revenue", daily_revenue, "order_date")
+DAILY_REVENUE = Report(
+    "gold_daily_revenue", daily_revenue, "order_date", "daily_revenue", ranked=False
+)
 CATEGORY_SUMMARY = Report(
     "gold_category_summary", category_summary, "product_category", "total_revenue"
 )

@@ -12,12 +12,14 @@ from orderloom.operators.reports import (
     CATEGORY_SUMMARY,
     CUSTOMER_LTV,
     DAILY_REVENUE,
+    GOLD_REPORTS,
     Report,
     customer_ltv,
 )
 from orderloom.plans import batch_job
 from orderloom.plans.backfill import backfill_daily_revenue, sourced_daily_revenue
 from orderloom.plans.batch_job import BRONZE, SILVER, BatchSettings, GateError
+from orderloom.plans.control_totals import control_totals
 from orderloom.plans.sampling import load_customer_sample
 from orderloom.sources.datasets import read_csv_lines, read_extract, read_feed
 from orderloom.sources.schemas import ORDER_FIELDS, ORDER_SCHEMA
@@ -57,22 +59,24 @@ def batch_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
     namespace = Namespace.scratch(spark)
     with suppress(GateError):
         batch_job.run_batch_job(read_extract(spark, data_dir), namespace)
-    revenue_columns = {
-        DAILY_REVENUE: "daily_revenue",
-        CATEGORY_SUMMARY: "total_revenue",
-        CUSTOMER_LTV: "lifetime_value",
-    }
     return stack(
         _stored_report(namespace, report).select(
             F.lit(report.table).alias("report"),
             F.col(report.key).cast("string").alias("group_key"),
             "total_orders",
-            F.col(revenue).alias("revenue"),
+            F.col(report.revenue).alias("revenue"),
         )
-        for report, revenue in revenue_columns.items()
+        for report in GOLD_REPORTS
     )
 
 
+def layer_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the batch job with gates that only report; return what each table accounts for."""
+    namespace, report_only = Namespace.scratch(spark), BatchSettings(enforce_gates=False)
+    batch_job.run_batch_job(read_extract(spark, data_dir), namespace, report_only)
+    return control_totals(namespace)
+
+
 def bronze_orders_ingest(
     spark: SparkSession, data_dir: str, run_at: dt.datetime | None = RUN_AT
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """A census of the fields in JSON lines, and the schema that holds them all.
 
-Every well-formed line is counted, with no sampling. Only the distinct fields leave the executors.
+Every well-formed line is counted, with no sampling. Lines are first reduced to their outlines, of
+which there are few, and only those are taken apart. Only the distinct fields leave the executors.
 """
 
 import logging
@@ -20,8 +21,8 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from orderloom.operators.frames import with_fixed_columns
-from orderloom.sources.json_orders import STRICT_JSON, lone_value
+from orderloom.operators.frames import materialize, with_fixed_columns
+from orderloom.sources.json_orders import STRICT_JSON, is_lone_value
 
 log = logging.getLogger(__name__)
 
@@ -33,17 +34,33 @@ Census = frozenset[tuple[Path, str]]
 MAX_FIELDS = 10_000
 MAX_DEPTH = 8
 
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_IN_STRING = r'(?:[^"\\]++|\\.)*+'
+_IN_VALID_STRING = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
+# Each match runs from the end of the last one, over whole strings, to the end of the next value.
+_UP_TO_TEXT = rf'\G(?<kept>(?:[^"]++|"{_IN_STRING}"\s*+:)*+"){_IN_VALID_STRING}"'
+_UP_TO_DIGITS = rf'\G(?<kept>(?:[^"\d]++|"{_IN_STRING}")*+)(?:[1-9]\d*+|(?<=\.)\d++|0(?!\d))'
+
 _STRING_MARK = "s"
 
 
+def outline(line: Column | str) -> Column:
+    """A line with its text values emptied and the digits of its numbers replaced by a 1.
+
+    Keys and kinds of value stay as they are, and so does whatever makes a line malformed.
+    """
+    without_texts = F.regexp_replace(line, _UP_TO_TEXT, '${kept}"')
+    return F.regexp_replace(without_texts, _UP_TO_DIGITS, "${kept}1")
+
+
 def _marked_line() -> Column:
     """`raw_line` with a letter put in front of every string, keys included.
 
     Parsed into text, `3` and `"3"` would look the same. With the mark, the first character of a
     value tells its kind.
     """
-    return F.regexp_replace(lone_value(F.col("raw_line")), _JSON_STRING, f'"{_STRING_MARK}$1"')
+    line = F.col("raw_line")
+    marked = F.regexp_replace(line, f'"({_IN_STRING})"', f'"{_STRING_MARK}$1"')
+    return F.when(is_lone_value(line), marked)
 
 
 def _kind(value: Column) -> Column:
@@ -87,14 +104,6 @@ def top_level_fields(lines: DataFrame) -> DataFrame:
     return _members(lines, _marked_line()).drop("marked_value")
 
 
-def _inside_objects(objects: DataFrame) -> DataFrame:
-    return _members(objects, F.col("text")).select(
-        F.array_append("path", F.col("field_name")).alias("path"),
-        F.col("marked_value").alias("text"),
-        "value_kind",
-    )
-
-
 def _one_level_down(values: DataFrame) -> DataFrame:
     """The members of the objects and the items of the lists among some values."""
     text, is_list = F.col("text"), F.col("value_kind") == "array"
@@ -116,9 +125,13 @@ def _one_level_down(values: DataFrame) -> DataFrame:
 
 
 def take_census(lines: DataFrame, max_fields: int = MAX_FIELDS) -> Census:
-    """The kinds of value at every path in the well-formed lines, one pass per level of nesting."""
-    no_path = F.array().cast("array<string>")
-    values = _inside_objects(lines.select(no_path.alias("path"), _marked_line().alias("text")))
+    """The kinds of value at every path in the well-formed lines, from one pass over them."""
+    outlines = lines.select(outline("raw_line").alias("raw_line")).distinct()
+    values = materialize(
+        _members(outlines, _marked_line()).select(
+            F.array("field_name").alias("path"), F.col("marked_value").alias("text"), "value_kind"
+        )
+    )
     census = set()
     for _ in range(MAX_DEPTH):
         found = values.select("path", "value_kind").distinct().take(max_fields + 1)
@@ -135,7 +148,7 @@ def schema_of(census: Census) -> StructType:
     """The narrowest schema that holds every value of a census, with fields in name order.
 
     Integers and decimals together are doubles. Any other mix of kinds is text, and so is a field
-    that was only ever null or an empty object, or that is nested too deeply to be counted.
+    that was only ever null. An object below `MAX_DEPTH` levels of nesting has no fields.
     """
     kinds, steps = defaultdict(set), defaultdict(set)
     for path, kind in census:
@@ -155,7 +168,7 @@ def schema_of(census: Census) -> StructType:
                 return BooleanType()
             case ["array"]:
                 return ArrayType(type_at((*path, None)))
-            case ["object"] if steps[path]:
+            case ["object"]:
                 return StructType(fields_at(path))
         return StringType()
 
@@ -167,7 +180,8 @@ def storable(
 ) -> StructType:
     """A schema that a table can have: no two names that differ only by case, none reserved.
 
-    Fields of the `known` schema come first and win such a clash.
+    Fields of the `known` schema come first and win such a clash. An object without fields becomes
+    text, which keeps its JSON whole.
     """
     return StructType(list(_storable_fields(schema, known, reserved)))
 

@@ -1,5 +1,7 @@
 """Strict parsing of JSON lines that loses no line: what does not fit is kept as text."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -18,8 +20,8 @@ def is_blank(line: Column) -> Column:
     return line.rlike(r"(?U)\A\s*+\z")
 
 
-def lone_value(line: Column) -> Column:
-    """The line if it holds one JSON value and nothing else; otherwise null.
+def is_lone_value(line: Column) -> Column:
+    """Whether a line holds one well-formed JSON value and nothing else.
 
     `from_json` stops after the first value, so it would take two orders that lost the line end
     between them for one good line. Read as the items of a list, whatever follows shows. A line
@@ -29,23 +31,30 @@ def lone_value(line: Column) -> Column:
     def items(ending: str) -> Column:
         return F.json_array_length(F.concat(F.lit("["), line, F.lit(ending)))
 
-    return F.when((items("]") == 1) & (~line.contains("]") | (items(",0]") == 2)), line)
+    return items("]").eqNullSafe(1) & (~line.contains("]") | items(",0]").eqNullSafe(2))
 
 
-def parse_json_lines(lines: DataFrame, schema: StructType = JSON_ORDER_SCHEMA) -> DataFrame:
-    """The schema's fields and `bad_line` for each `raw_line` that is not blank.
+def parse_json_lines(
+    lines: DataFrame, schema: StructType = JSON_ORDER_SCHEMA, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The columns in `keep`, the schema's fields and `bad_line` of each non-blank `raw_line`.
 
     A value of the wrong type makes only its own field null; a line that is not one JSON object
     makes all of them null. In both cases `bad_line` keeps the line. Unknown fields are ignored.
     Takes a table or a stream.
     """
-    line, record = F.col("raw_line"), F.col("_record")
-    parsed = F.from_json(
-        lone_value(line),
+    line, parsed, record = F.col("raw_line"), F.col("_parsed"), F.col("_record")
+    attempt = F.from_json(
+        line,
         StructType([*schema, StructField(BAD_LINE, StringType())]),
         STRICT_JSON | {"columnNameOfCorruptRecord": BAD_LINE},
     )
-    return with_fixed_columns(lines.where(~is_blank(line)), _record=parsed).select(
+    # Nothing can follow an object that was read without complaint up to the line's last character.
+    read_to_end = parsed[BAD_LINE].isNull() & (F.instr(line, "}") == F.length(line))
+    rows = with_fixed_columns(lines.where(~is_blank(line)), _parsed=attempt)
+    rows = with_fixed_columns(rows, _record=F.when(read_to_end | is_lone_value(line), parsed))
+    return rows.select(
+        *keep,
         *(record[name].alias(name) for name in schema.names),
         F.when(record.isNull() | record[BAD_LINE].isNotNull(), line).alias(BAD_LINE),
     )

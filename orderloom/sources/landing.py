@@ -10,6 +10,17 @@ from orderloom.sources.json_fields import schema_of, storable, take_census
 from orderloom.sources.json_orders import BAD_LINE, parse_json_lines
 from orderloom.sources.schemas import FEED_SCHEMA, JSON_ORDER_SCHEMA
 from orderloom.sources.text_files import LINE_OPTIONS, raw_line, read_lines
+from orderloom.tables.partitioned import RESERVED_COLUMNS
+
+
+def bronze_schema(inferred: StructType) -> StructType:
+    """The order fields, followed by all other inferred fields that a table can hold.
+
+    The order fields keep their declared types: one quantity sent as text must not turn the whole
+    column into text.
+    """
+    taken = [*JSON_ORDER_SCHEMA.names, BAD_LINE, *RESERVED_COLUMNS]
+    return StructType([*JSON_ORDER_SCHEMA, *storable(inferred, reserved=taken)])
 
 
 def _file_stream(spark: SparkSession, max_files: int | None) -> DataStreamReader:
@@ -32,16 +43,10 @@ class JsonLanding:
     max_files: int | None = None
 
     def initial_schema(self, spark: SparkSession) -> StructType:
-        """The declared schema, or else the order fields and all others in the files so far.
-
-        The order fields keep their declared types: one quantity sent as text must not turn the
-        whole column into text.
-        """
+        """The declared schema, or else one that holds every field in the files so far."""
         if self.schema is not None:
             return self.schema
-        inferred = schema_of(take_census(read_lines(spark, self.folder)))
-        extras = storable(inferred, reserved=[*JSON_ORDER_SCHEMA.names, BAD_LINE])
-        return StructType([*JSON_ORDER_SCHEMA, *extras])
+        return bronze_schema(schema_of(take_census(read_lines(spark, self.folder))))
 
     def lines(self, spark: SparkSession) -> DataFrame:
         """The stream of `raw_line` values."""

@@ -18,7 +18,7 @@ from orderloom.sources.landing import JsonLanding
 from orderloom.sources.schemas import JSON_ORDER_SCHEMA, ORDER_FIELDS
 from orderloom.streaming.refresh import follow
 from orderloom.tables import Namespace, PartitionedTable, TableSpec
-from orderloom.tables.partitioned import LABEL, by_month, folders_by_label
+from orderloom.tables.partitioned import RESERVED_COLUMNS, by_month, folders_by_label
 
 BRONZE = TableSpec("bronze_orders_evolving", "Raw orders with inferred columns", "bronze")
 SILVER = TableSpec("silver_orders_evolving", "Cleaned orders with inferred columns", "silver")
@@ -37,7 +37,7 @@ def _bronze_table(namespace: Namespace) -> PartitionedTable:
 def _decode(lines: DataFrame, census: Census, bronze: PartitionedTable, batch: int) -> DataFrame:
     version = bronze.current()
     known = version.schema if version else JSON_ORDER_SCHEMA
-    schema = storable(schema_of(census), known, reserved=[BAD_LINE, INGEST_BATCH, LABEL])
+    schema = storable(schema_of(census), known, [BAD_LINE, INGEST_BATCH, *RESERVED_COLUMNS])
     return parse_json_lines(lines, schema).withColumn(INGEST_BATCH, F.lit(batch))
 
 

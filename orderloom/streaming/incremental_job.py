@@ -3,18 +3,22 @@
 Each layer keeps its own progress, so a refresh that is stopped anywhere is finished by the next.
 """
 
-from pyspark.sql import DataFrame
+import logging
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from orderloom.operators.enrich import to_cleaned_silver
-from orderloom.operators.quality import ORDER_RULES, Rules
+from orderloom.operators.enrich import with_order_facts
+from orderloom.operators.quality import ORDER_RULES, Inspection, Rules, keep_valid, rule_gates
 from orderloom.operators.reports import daily_revenue
 from orderloom.sources.json_orders import BAD_LINE
 from orderloom.sources.landing import Landing
-from orderloom.streaming.refresh import append_stream, refresh_summary, sink_stream
+from orderloom.streaming.refresh import follow, refresh_summary, sink_stream
 from orderloom.tables import Namespace, PartitionedTable, TableSpec
 from orderloom.tables.partitioned import by_month
 
+log = logging.getLogger(__name__)
+
 # The job's tables with the comments and quality tags that readers find in the catalog.
 BRONZE = TableSpec("bronze_orders_stream", "Raw orders ingested from source", "bronze")
 SILVER = TableSpec("silver_orders_cleaned", "Cleaned orders with quality constraints", "silver")
@@ -43,17 +47,32 @@ def refresh_bronze(landing: Landing, namespace: Namespace, *, full_refresh: bool
 
 def append_silver(
     orders: DataFrame, namespace: Namespace, rules: Rules = ORDER_RULES, generation: int = 0
-) -> None:
-    """Enrich a stream of orders and append those that pass the rules to silver."""
-    append_stream(to_cleaned_silver(orders, rules), silver_table(namespace), generation)
+) -> Inspection:
+    """Enrich a stream of orders and append those that pass the rules to silver.
+
+    Returns how many new rows were judged and how many each rule dropped.
+    """
+    silver, gates = silver_table(namespace), rule_gates(rules)
+    judged = Inspection(0, {gate.name: 0 for gate in gates})
+
+    def write(rows: DataFrame, bookmark: dict) -> None:
+        nonlocal judged
+        observation = Observation()
+        counted = rows.observe(observation, *Inspection.aggregates(gates))
+        silver.append(keep_valid(counted, rules), bookmark)
+        judged += Inspection.of(observation.get)
+
+    follow(with_order_facts(orders), silver, write, generation)
+    log.info("%s judged %d rows and dropped %s", silver.name, judged.row_count, judged.violations)
+    return judged
 
 
-def refresh_silver(namespace: Namespace, rules: Rules = ORDER_RULES) -> None:
+def refresh_silver(namespace: Namespace, rules: Rules = ORDER_RULES) -> Inspection:
     """Bring silver level with stored bronze, starting over if bronze has."""
     bronze = namespace.table(BRONZE)
     generation = bronze.require().number
     orders = namespace.spark.readStream.table(bronze.name).drop(BAD_LINE)
-    append_silver(orders, namespace, rules, generation)
+    return append_silver(orders, namespace, rules, generation)
 
 
 def refresh_gold(namespace: Namespace) -> None:
@@ -68,8 +87,9 @@ def run_incremental_job(
     rules: Rules = ORDER_RULES,
     *,
     full_refresh: bool = False,
-) -> None:
-    """Take what has landed through all three layers, then stop."""
+) -> Inspection:
+    """Take what has landed through all three layers, then stop. Returns what the rules found."""
     refresh_bronze(landing, namespace, full_refresh=full_refresh)
-    refresh_silver(namespace, rules)
+    judged = refresh_silver(namespace, rules)
     refresh_gold(namespace)
+    return judged

@@ -9,24 +9,16 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.calendar import utc_date
 from orderloom.operators.quality import keep_known, keep_valid
+from orderloom.operators.versions import newest_versions
 from orderloom.sources.schemas import FEED_SCHEMA, ORDER_FIELDS
-from orderloom.streaming.refresh import follow, merge_partitions
+from orderloom.streaming.merging import find_overlap, merge_by_key
+from orderloom.streaming.refresh import follow
 from orderloom.tables import Namespace, PartitionedTable, TableSpec
 from orderloom.tables.partitioned import by_month
 
 DISTINCT_ORDERS = TableSpec("silver_orders_distinct", "Valid orders without redeliveries", "silver")
 CURRENT_ORDERS = TableSpec("silver_orders_current", "The newest version of each order", "silver")
 
-# Of two versions of an order, the one that is greater in these columns wins; null is lowest.
-PRECEDENCE = (
-    "arrived_at",
-    "order_timestamp",
-    "quantity",
-    "unit_price",
-    "customer_id",
-    "product_name",
-)
-
 _ID_RANGE_BITS = 26
 _ID_PARTITIONS = 1024
 
@@ -40,24 +32,19 @@ def refresh_distinct_orders(deliveries: DataFrame, namespace: Namespace) -> None
     table = namespace.partitioned_table(DISTINCT_ORDERS, by_month(utc_date("order_timestamp")))
 
     def write(orders: DataFrame, bookmark: dict) -> None:
-        stored = table.read_partitions(table.labels(orders)).withColumn("seen", F.lit(True))
+        stored = find_overlap(table, orders, "order_id").affected
         unseen = (
-            stored.unionByName(orders.withColumn("seen", F.lit(False)))
+            stored.withColumn("seen", F.lit(True))
+            .unionByName(orders.withColumn("seen", F.lit(False)))
             .groupBy(*ORDER_FIELDS)
             .agg(F.bool_or("seen").alias("seen"))
             .where(~F.col("seen"))
         )
-        table.append(unseen.drop("seen"), bookmark)
+        table.append(table.clustered(unseen.drop("seen")), bookmark)
 
     follow(keep_valid(deliveries).select(*ORDER_FIELDS), table, write)
 
 
-def newest_versions(versions: DataFrame) -> DataFrame:
-    """The winning row of each order id. Any part of the input may be reduced first."""
-    winners = versions.groupBy("order_id").agg(F.max(F.struct(*PRECEDENCE)).alias("winner"))
-    return winners.select("order_id", "winner.*").select(*FEED_SCHEMA.names)
-
-
 def _current_orders(namespace: Namespace) -> PartitionedTable:
     """Ranges of ids are dealt out to a fixed number of partitions.
 
@@ -68,22 +55,19 @@ def _current_orders(namespace: Namespace) -> PartitionedTable:
     return namespace.partitioned_table(CURRENT_ORDERS, label)
 
 
-def _merge_versions(
-    versions: DataFrame, table: PartitionedTable, bookmark: dict | None = None
-) -> None:
-    merge_partitions(versions, table, newest_versions, table.labels(versions), bookmark)
-
-
 def seed_current_orders(extract: DataFrame, namespace: Namespace) -> None:
     """Merge in an extract. Its rows have no arrival time, so any delivery beats them."""
     versions = keep_known(extract, "order_id").select(
         *ORDER_FIELDS, F.lit(None).cast("timestamp").alias("arrived_at")
     )
-    _merge_versions(versions, _current_orders(namespace))
+    merge_by_key(_current_orders(namespace), versions, "order_id", newest_versions)
 
 
 def refresh_current_orders(deliveries: DataFrame, namespace: Namespace) -> None:
     """Insert the new order ids of a stream, and update those for which it has a newer version."""
     table = _current_orders(namespace)
-    versions = keep_known(deliveries, "order_id").select(*FEED_SCHEMA.names)
-    follow(versions, table, lambda rows, bookmark: _merge_versions(rows, table, bookmark))
+
+    def write(versions: DataFrame, bookmark: dict) -> None:
+        merge_by_key(table, versions, "order_id", newest_versions, bookmark)
+
+    follow(keep_known(deliveries, "order_id").select(*FEED_SCHEMA.names), table, write)

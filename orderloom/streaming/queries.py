@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from orderloom.functions.calendar import month_start
 from orderloom.functions.quoting import identifier
-from orderloom.operators.frames import stack
+from orderloom.operators.frames import literal_frame, stack
 from orderloom.sources.datasets import read_extract, read_feed, read_json_lines
 from orderloom.sources.landing import JsonLanding
 from orderloom.sources.saved_schemas import infer_and_save_schema
@@ -151,7 +151,8 @@ def json_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     for scope, folder in zip(("first_load", "all_files"), landed, strict=True):
         schema = infer_and_save_schema(spark, folder, f"{saved.path}/{scope}.json")
         fields += [(scope, f.name, f.dataType.simpleString().partition("<")[0]) for f in schema]
-    return spark.createDataFrame(fields, "inferred_from string, field_name string, data_type string")
+    columns = "inferred_from string, field_name string, data_type string"
+    return literal_frame(spark, fields, columns)
 
 
 def table_catalog_listing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,8 +167,9 @@ def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream 2024 into silver, compact it and stream the rest; return totals per order month."""
     namespace = Namespace.scratch(spark)
     silver = incremental_job.silver_table(namespace)
-    landed = replay_feed(read_feed(spark, data_dir), THREE_REFRESHES)
-    for until, landing in zip([*THREE_REFRESHES, None], landed, strict=True):
+    cutoffs = (dt.date(2024, 5, 1), dt.date(2024, 9, 1), NEW_YEAR_2025)
+    landed = replay_feed(read_feed(spark, data_dir), cutoffs)
+    for until, landing in zip([*cutoffs, None], landed, strict=True):
         incremental_job.append_silver(landing.stream(spark), namespace)
         if until == NEW_YEAR_2025:
             silver.compact()

@@ -6,7 +6,7 @@ it already holds. No watermark is set anywhere: an order counts however late it
 """
 
 import threading
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 
@@ -40,6 +40,10 @@ def progress_folder(table: VersionedTable, generation: int = 0) -> Folder:
     return table.folder / f"_progress/{generation}"
 
 
+def _has_batches(log: Folder) -> bool:
+    return log.count("[0-9]*") > 0
+
+
 def follow(
     stream: DataFrame,
     table: VersionedTable,
@@ -48,14 +52,15 @@ def follow(
 ) -> None:
     """Call `write(rows, bookmark)` for each micro-batch that the table lacks, then stop.
 
-    `write` has to save the bookmark with the rows. `generation` names the life of the source: when
-    it changes, the table starts again from empty with a new checkpoint.
+    `write` has to save the bookmark with the rows. `generation` counts the rebuilds of the source:
+    when it rises, the table starts again from empty with a new checkpoint.
     """
     version = table.current()
-    if version is None or version.bookmark.get("generation", 0) != generation:
+    if version is None or version.bookmark.get("generation", 0) < generation:
         version = table.clear(stream.schema, {"generation": generation})
     progress = progress_folder(table, generation)
-    if "batch" in version.bookmark and not progress.names():
+    other_source = version.bookmark.get("generation", 0) != generation
+    if other_source or ("batch" in version.bookmark and not _has_batches(progress / "offsets")):
         raise MissingProgressError(table)
 
     def on_batch(rows: DataFrame, batch: int) -> None:
@@ -77,9 +82,9 @@ def sink_stream(stream: DataFrame, table: Table) -> None:
     """
     version = table.require()
     progress = progress_folder(table, version.number)
-    has_data = table.data_folder(version).size() > 0
-    has_progress = progress.exists() and progress.size() > 0
-    if has_data and not has_progress:
+    written = _has_batches(table.data_folder(version) / "_spark_metadata")
+    begun, finished = (_has_batches(progress / log) for log in ("offsets", "commits"))
+    if (written and not begun) or (finished and not written):
         raise MissingProgressError(table)
     writer = stream.writeStream.format("parquet").trigger(availableNow=True)
     writer.toTable(table.name, checkpointLocation=progress.path).awaitTermination()
@@ -107,19 +112,6 @@ def merge_stream(stream: DataFrame, table: Table, prepare: Transform, combine: T
     follow(stream, table, write)
 
 
-def merge_partitions(
-    rows: DataFrame,
-    table: PartitionedTable,
-    combine: Transform,
-    labels: Collection[str],
-    bookmark: dict | None = None,
-) -> None:
-    """Fold rows into the partitions they can affect; the others are neither read nor written."""
-    if table.current():
-        rows = table.read_partitions(labels).unionByName(rows)
-    table.replace_partitions(labels, combine(rows), bookmark)
-
-
 def refresh_summary(
     source: PartitionedTable, summary: Table, summarize: Transform, partition: Column
 ) -> None:

@@ -16,6 +16,9 @@ from orderloom.sources.landing import ParquetLanding
 from orderloom.sources.text_files import write_lines
 from orderloom.tables.folder import Folder
 
+# Landed files are read once and whole. Small row groups let many tasks share each of them.
+_ROW_GROUP_BYTES = 4 * 2**20
+
 
 def _periods(rows: DataFrame, arrival: str, cutoffs: Sequence[dt.date]) -> Iterator[DataFrame]:
     for start, end in pairwise([None, *sorted(cutoffs), None]):
@@ -27,7 +30,8 @@ def replay_feed(feed: DataFrame, cutoffs: Sequence[dt.date]) -> Iterator[Parquet
     """Land decoded deliveries by `arrived_at`, yielding the landing after each step."""
     landing = ParquetLanding(Folder.scratch(feed.sparkSession).path, feed.schema)
     for deliveries in _periods(feed, "arrived_at", cutoffs):
-        deliveries.write.mode("append").parquet(landing.folder)
+        writer = deliveries.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+        writer.mode("append").parquet(landing.folder)
         yield landing
 
 

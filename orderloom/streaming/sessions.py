@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from orderloom.functions.calendar import floor_instant, microseconds, month_start, utc_date
 from orderloom.operators.enrich import to_cleaned_silver
 from orderloom.operators.quality import keep_known
-from orderloom.streaming.refresh import follow, merge_partitions
+from orderloom.streaming.merging import merge_by_key
+from orderloom.streaming.refresh import follow
 from orderloom.tables import Namespace, TableSpec
 from orderloom.tables.partitioned import by_month
 
@@ -70,11 +71,11 @@ def _partition() -> Column:
     return F.when(first == last, by_month(first)).otherwise(_ACROSS_MONTHS)
 
 
-def _partitions_in_reach(new_sessions: DataFrame) -> set[str]:
+def _partitions_in_reach() -> Column:
+    """The partitions of all stored sessions that a new order could join."""
     instant, pause = F.unix_micros("session_start"), microseconds(MAX_PAUSE)
     ends = (by_month(utc_date(F.timestamp_micros(instant + shift))) for shift in (-pause, pause))
-    months = new_sessions.select(F.explode(F.array(*ends))).distinct().collect()
-    return {_ACROSS_MONTHS, *(label for (label,) in months)}
+    return F.array(*ends, F.lit(_ACROSS_MONTHS))
 
 
 def refresh_sessions(deliveries: DataFrame, namespace: Namespace) -> None:
@@ -82,6 +83,7 @@ def refresh_sessions(deliveries: DataFrame, namespace: Namespace) -> None:
     table = namespace.partitioned_table(SESSIONS, _partition())
 
     def write(sessions: DataFrame, bookmark: dict) -> None:
-        merge_partitions(sessions, table, merge_sessions, _partitions_in_reach(sessions), bookmark)
+        reach = _partitions_in_reach()
+        merge_by_key(table, sessions, "customer_id", merge_sessions, bookmark, reach)
 
     follow(_as_sessions(deliveries), table, write)

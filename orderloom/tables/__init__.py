@@ -8,6 +8,13 @@ leaves the table as it was and a running reader keeps its files. A table has one
 from orderloom.tables.namespace import Namespace
 from orderloom.tables.partitioned import PartitionedTable
 from orderloom.tables.table import SchemaChangeError, Table
-from orderloom.tables.versions import TableSpec
+from orderloom.tables.versions import MissingTableError, TableSpec
 
-__all__ = ["Namespace", "PartitionedTable", "SchemaChangeError", "Table", "TableSpec"]
+__all__ = [
+    "MissingTableError",
+    "Namespace",
+    "PartitionedTable",
+    "SchemaChangeError",
+    "Table",
+    "TableSpec",
+]

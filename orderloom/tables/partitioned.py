@@ -8,18 +8,20 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from orderloom.functions.quoting import identifier, literal
 from orderloom.operators.frames import empty_frame, stack
 from orderloom.tables.folder import Folder
 from orderloom.tables.versions import TableSpec, Version, VersionedTable
+from orderloom.tables.widening import widening
 
 log = logging.getLogger(__name__)
 
 SMALL_FILE_BYTES = 16 * 2**20
 
 LABEL = "_partition"
+RESERVED_COLUMNS = (LABEL, "_metadata")
 
 
 def by_month(day: Column) -> Column:
@@ -43,6 +45,7 @@ def folders_by_label(version: Version) -> dict[str, list[str]]:
 class Compaction:
     """How many data files a table had before and after it was compacted."""
 
+    table: str
     files_before: int
     files_after: int
 
@@ -59,20 +62,19 @@ class PartitionedTable(VersionedTable):
         super().__init__(name, spec, folder)
         self.partition = partition
 
-    def labels(self, rows: DataFrame) -> set[str]:
-        """The partitions that some rows belong to."""
-        return {label for (label,) in rows.select(self.partition).distinct().collect()}
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """Rows arranged to be written as few, full files, where a shuffle has scattered them.
+
+        The rebalance merges the rows of small partitions and splits those of large ones.
+        """
+        return rows.withColumn(LABEL, self.partition).hint("rebalance", LABEL).drop(LABEL)
 
     def read_partitions(self, labels: Collection[str], version: Version | None = None) -> DataFrame:
         """The rows of some partitions. The files of the others are not even listed."""
         version = version or self.require()
-        parts = [
-            self.spark.read.schema(written)
-            .parquet(*(f"{self.folder.path}/{folder}" for folder in folders))
-            .selectExpr(*_widening(written, version.schema))
-            for written, folders in _by_schema(version, _folders_of(version, labels))
-        ]
-        return stack(parts) if parts else empty_frame(self.spark, version.schema)
+        if not _folders_of(version, labels):
+            return empty_frame(self.spark, version.schema)
+        return self._read_labelled(version, labels).drop(LABEL)
 
     def append(self, rows: DataFrame, bookmark: dict | None = None) -> Version:
         """Add rows. They may have more or wider columns; stored rows are then widened on read."""
@@ -82,7 +84,8 @@ class PartitionedTable(VersionedTable):
         self, labels: Collection[str], rows: DataFrame, bookmark: dict | None = None
     ) -> Version:
         """Drop the stored rows of some partitions and add `rows`, in one step."""
-        return self._rewrite(self.current(), labels, rows, bookmark)
+        labelled = rows.withColumn(LABEL, self.partition)
+        return self._rewrite(self.current(), labels, labelled, bookmark)
 
     def clear(self, schema: StructType, bookmark: dict | None = None) -> Version:
         return self._commit(self.current(), [schema.toNullable().jsonValue()], {}, bookmark)
@@ -90,8 +93,7 @@ class PartitionedTable(VersionedTable):
     def compact(self, small_file_bytes: int = SMALL_FILE_BYTES) -> Compaction:
         """Rewrite the partitions whose files are small on average into fewer, larger ones.
 
-        Rows and bookmark stay the same, so readers and the feeding stream notice nothing. The
-        rebalance merges small partitions' rows and splits those of large ones.
+        Rows and bookmark stay the same, so readers and the feeding stream notice nothing.
         """
         before = self.require()
         crowded = [
@@ -101,41 +103,50 @@ class PartitionedTable(VersionedTable):
         ]
         after = before
         if crowded:
-            rows = self.read_partitions(crowded, before).withColumn(LABEL, self.partition)
-            after = self._rewrite(before, crowded, rows.hint("rebalance", LABEL).drop(LABEL))
-        done = Compaction(self._file_count(before.folders), self._file_count(after.folders))
-        log.info("%s went from %d files to %d", self.name, done.files_before, done.files_after)
-        return done
+            rows = self._read_labelled(before, crowded).hint("rebalance", LABEL)
+            after = self._rewrite(before, crowded, rows)
+        file_counts = [self._file_count(version.folders) for version in (before, after)]
+        log.info("%s went from %d files to %d", self.name, *file_counts)
+        return Compaction(self.spec.name, *file_counts)
 
     def register(self, version: Version) -> None:
         selects = [
-            f"SELECT {', '.join(_widening(written, version.schema))} FROM parquet."
+            f"SELECT {', '.join(widening(written, version.schema))} FROM parquet."
             + identifier(f"{self.folder.path}/{{{','.join(folders)}}}")
             for written, folders in _by_schema(version, version.folders)
         ]
-        no_rows = f"SELECT {', '.join(_widening(StructType(), version.schema))} WHERE false"
+        no_rows = f"SELECT {', '.join(widening(StructType(), version.schema))} WHERE false"
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {self.name} {version.spec.clauses()} "
             f"AS {' UNION ALL '.join(selects) or no_rows}"
         )
 
+    def _read_labelled(self, version: Version, labels: Collection[str]) -> DataFrame:
+        label = "substring_index(substring_index(_metadata.file_path, '=', -1), '/', 1)"
+        return stack(
+            self.spark.read.schema(written)
+            .parquet(*(f"{self.folder.path}/{folder}" for folder in folders))
+            .selectExpr(*widening(written, version.schema), f"{label} AS {LABEL}")
+            for written, folders in _by_schema(version, _folders_of(version, labels))
+        )
+
     def _rewrite(
         self,
         base: Version | None,
         labels: Collection[str],
-        rows: DataFrame,
+        labelled: DataFrame,
         bookmark: dict | None = None,
     ) -> Version:
         schemas, folders = ([*base.schemas], {**base.folders}) if base else ([], {})
         for folder in _folders_of(base, labels) if base else ():
             del folders[folder]
-        schema = rows.schema.toNullable().jsonValue()
+        schema = labelled.drop(LABEL).schema.toNullable().jsonValue()
         if schemas[-1:] != [schema]:
             schemas.append(schema)
 
         name = self._new_data_folder()
         target = self.folder / name
-        rows.withColumn(LABEL, self.partition).write.partitionBy(LABEL).parquet(target.path)
+        labelled.write.partitionBy(LABEL).parquet(target.path)
         folders |= {f"{name}/{part}": len(schemas) - 1 for part in target.names(f"{LABEL}=*")}
         return self._commit(base, schemas, folders, bookmark)
 
@@ -156,33 +167,3 @@ def _by_schema(version: Version, folders: Collection[str]) -> list[tuple[StructT
     for folder in folders:
         groups[version.folders[folder]].append(folder)
     return [(StructType.fromJson(version.schemas[i]), group) for i, group in groups.items()]
-
-
-def _widening(written: StructType, wanted: StructType) -> list[str]:
-    """SQL expressions that present rows written with an older schema in the current one."""
-    types = {field.name: field.dataType for field in written}
-    return [
-        f"{_widened(field, types.get(field.name))} AS {identifier(field.name)}" for field in wanted
-    ]
-
-
-def _widened(field: StructField, written: DataType | None) -> str:
-    column = identifier(field.name)
-    if written == field.dataType:
-        return column
-    wanted = _sql_type(field.dataType)
-    if written is None:
-        return f"CAST(NULL AS {wanted})"
-    was_nested, is_nested = (isinstance(t, StructType | ArrayType) for t in (written, field.dataType))
-    # A cast would match nested fields by position; going through JSON matches them by name.
-    flat = f"to_json({column})" if was_nested else column
-    return f"from_json({flat}, {literal(wanted)})" if is_nested else f"CAST({flat} AS {wanted})"
-
-
-def _sql_type(data_type: DataType) -> str:
-    if isinstance(data_type, ArrayType):
-        return f"array<{_sql_type(data_type.elementType)}>"
-    if isinstance(data_type, StructType):
-        fields = (f"{identifier(field.name)}: {_sql_type(field.dataType)}" for field in data_type)
-        return f"struct<{', '.join(fields)}>"
-    return data_type.simpleString()

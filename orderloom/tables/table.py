@@ -90,7 +90,8 @@ class Table(VersionedTable):
     def clear(self, schema: StructType, bookmark: dict | None = None) -> Version:
         folder = self._new_data_folder()
         (self.folder / folder).create()
-        return self._commit(self.current(), [schema.toNullable().jsonValue()], {folder: 0}, bookmark)
+        schemas = [schema.toNullable().jsonValue()]
+        return self._commit(self.current(), schemas, {folder: 0}, bookmark)
 
     def data_folder(self, version: Version) -> Folder:
         """Where a version's files are."""
@@ -100,10 +101,12 @@ class Table(VersionedTable):
     def register(self, version: Version) -> None:
         location = literal(self.data_folder(version).path)
         if self.spark.catalog.tableExists(self.name):
+            # Dropping a managed table would delete its files, and moving it would hand it ours.
+            if self.spark.catalog.getTable(self.name).tableType != "EXTERNAL":
+                raise ValueError(f"{self.name} is a managed table or a view; choose another schema")
             if self.read().schema == version.schema:
                 self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {location}")
                 return
-            # The table is external, so this forgets the name and touches no file.
             self.spark.sql(f"DROP TABLE {self.name}")
         self.spark.sql(
             f"CREATE TABLE {self.name} ({version.schema.toDDL()}) "

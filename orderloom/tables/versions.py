@@ -14,6 +14,10 @@ _RECORDS = "_versions"
 _DATA_PREFIX = "data"
 
 
+class MissingTableError(LookupError):
+    """A job needs a table that no earlier job has written."""
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """A table's unqualified name, its comment and its layer: bronze, silver or gold."""
@@ -90,7 +94,7 @@ class VersionedTable(ABC):
         """The newest version of a table that has to exist by now."""
         version = self.current()
         if version is None:
-            raise LookupError(f"{self.name} has not been written yet")
+            raise MissingTableError(f"{self.name} has not been written yet")
         return version
 
     def bookmark(self) -> dict:

@@ -1,0 +1,37 @@
+"""Reading rows that were written with fewer or narrower columns than their table has now."""
+
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
+
+from orderloom.functions.quoting import identifier, literal
+
+_NESTED = (StructType, ArrayType)
+
+
+def widening(written: StructType, wanted: StructType) -> list[str]:
+    """SQL expressions that present rows written with an older schema in the current one."""
+    types = {field.name: field.dataType for field in written}
+    return [
+        f"{_widened(field, types.get(field.name))} AS {identifier(field.name)}" for field in wanted
+    ]
+
+
+def _widened(field: StructField, written: DataType | None) -> str:
+    column = identifier(field.name)
+    if written == field.dataType:
+        return column
+    wanted = _sql_type(field.dataType)
+    if written is None:
+        return f"CAST(NULL AS {wanted})"
+    was_nested, is_nested = isinstance(written, _NESTED), isinstance(field.dataType, _NESTED)
+    # A cast would match nested fields by position; going through JSON matches them by name.
+    flat = f"to_json({column})" if was_nested else column
+    return f"from_json({flat}, {literal(wanted)})" if is_nested else f"CAST({flat} AS {wanted})"
+
+
+def _sql_type(data_type: DataType) -> str:
+    if isinstance(data_type, ArrayType):
+        return f"array<{_sql_type(data_type.elementType)}>"
+    if isinstance(data_type, StructType):
+        fields = (f"{identifier(field.name)}: {_sql_type(field.dataType)}" for field in data_type)
+        return f"struct<{', '.join(fields)}>"
+    return data_type.simpleString()

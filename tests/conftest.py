@@ -21,7 +21,7 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[8]", settings)
     yield session
     session.stop()
 

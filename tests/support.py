@@ -3,7 +3,8 @@
 import datetime as dt
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping
+from functools import partial
 from pathlib import Path
 
 import duckdb
@@ -12,9 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from orderloom.registry import Query, expected_sql
+from orderloom.session import run_together
 from orderloom.sources.schemas import FEED_SCHEMA
 
-RAW_TABLES = ("order_feed", "order_extract", "order_json_lines", "order_csv_lines", "category_rules")
+RAW_TABLES = (
+    "order_feed",
+    "order_extract",
+    "order_json_lines",
+    "order_csv_lines",
+    "category_rules",
+)
 
 
 def data_folder(scale: str) -> str:
@@ -106,6 +115,31 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """The result has the column names, types and rows that the SQL gives."""
     expected = run_sql(sql, data_dir)
-    columns = [[(f.name, f.type) for f in s] for s in (to_arrow_schema(result.schema), expected.schema)]
-    assert columns[0] == columns[1], f"{columns[0]} != {columns[1]}"
+    got = [(field.name, field.type) for field in to_arrow_schema(result.schema)]
+    wanted = [(field.name, field.type) for field in expected.schema]
+    assert got == wanted, f"{got} != {wanted}"
     assert_rows(result, rows_of(expected))
+
+
+def for_each_folder(
+    spark: SparkSession, folders: Mapping[str, str], check: Callable[[str], None]
+) -> None:
+    """Run a check on several data folders side by side, naming the one it fails on."""
+
+    def named_check(name: str) -> None:
+        try:
+            check(folders[name])
+        except Exception as error:
+            error.add_note(f"on the {name} tables")
+            raise
+
+    run_together(spark, (partial(named_check, name) for name in folders))
+
+
+def assert_query_matches_sql(spark: SparkSession, query: Query, folders: Mapping[str, str]) -> None:
+    """A query returns what its own SQL gives on each data folder."""
+
+    def check(folder: str) -> None:
+        assert_matches_sql(query(spark, folder), expected_sql(query), folder)
+
+    for_each_folder(spark, folders, check)

@@ -144,7 +144,7 @@ class PartitionedTable(VersionedTable):
         if schemas[-1:] != [schema]:
             schemas.append(schema)
 
-        name = self._new_data_folder()
+        name = self._new_data_folder(base)
         target = self.folder / name
         labelled.write.partitionBy(LABEL).parquet(target.path)
         folders |= {f"{name}/{part}": len(schemas) - 1 for part in target.names(f"{LABEL}=*")}

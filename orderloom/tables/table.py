@@ -56,7 +56,7 @@ class Table(VersionedTable):
         base = self.current()
         if keep_schema and base:
             rows = self._in_stored_schema(rows, base)
-        folder, observation = self._new_data_folder(), Observation()
+        folder, observation = self._new_data_folder(base), Observation()
         observed = rows.observe(observation, *Inspection.aggregates(gates))
         observed.write.parquet(f"{self.folder.path}/{folder}")
         return Staged(base, folder, rows.schema.toNullable(), Inspection.of(observation.get))
@@ -88,10 +88,10 @@ class Table(VersionedTable):
         return self.replace(rows, bookmark)
 
     def clear(self, schema: StructType, bookmark: dict | None = None) -> Version:
-        folder = self._new_data_folder()
+        base = self.current()
+        folder = self._new_data_folder(base)
         (self.folder / folder).create()
-        schemas = [schema.toNullable().jsonValue()]
-        return self._commit(self.current(), schemas, {folder: 0}, bookmark)
+        return self._commit(base, [schema.toNullable().jsonValue()], {folder: 0}, bookmark)
 
     def data_folder(self, version: Version) -> Folder:
         """Where a version's files are."""
@@ -101,9 +101,7 @@ class Table(VersionedTable):
     def register(self, version: Version) -> None:
         location = literal(self.data_folder(version).path)
         if self.spark.catalog.tableExists(self.name):
-            # Dropping a managed table would delete its files, and moving it would hand it ours.
-            if self.spark.catalog.getTable(self.name).tableType != "EXTERNAL":
-                raise ValueError(f"{self.name} is a managed table or a view; choose another schema")
+            self._refuse_managed_table()
             if self.read().schema == version.schema:
                 self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {location}")
                 return

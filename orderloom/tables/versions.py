@@ -113,7 +113,15 @@ class VersionedTable(ABC):
         names = self.folder.names(f"{_DATA_PREFIX}_*")
         return [f"{self.folder.path}/{name}" for name in names if name not in used]
 
-    def _new_data_folder(self) -> str:
+    def _refuse_managed_table(self) -> None:
+        """Dropping somebody's managed table would delete its files, so its name is left alone."""
+        catalog = self.spark.catalog
+        if catalog.tableExists(self.name) and catalog.getTable(self.name).tableType == "MANAGED":
+            raise ValueError(f"{self.name} is a managed table; use a schema without it")
+
+    def _new_data_folder(self, base: Version | None) -> str:
+        if base is None:
+            self._refuse_managed_table()
         return unique_name(_DATA_PREFIX)
 
     def _commit(

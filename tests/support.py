@@ -3,7 +3,8 @@
 import datetime as dt
 import math
 import os
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial
 from pathlib import Path
 
@@ -16,6 +17,7 @@ from pyspark.sql.types import StructType
 from orderloom.registry import Query, expected_sql
 from orderloom.session import run_together
 from orderloom.sources.schemas import FEED_SCHEMA
+from orderloom.tables import Namespace
 
 RAW_TABLES = (
     "order_feed",
@@ -31,6 +33,27 @@ def data_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for a while that the test session otherwise leaves at their defaults."""
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
+def reopened(namespace: Namespace) -> Namespace:
+    """The namespace as a new session finds it, whose catalog has forgotten all tables."""
+    spark = namespace.spark
+    for table in namespace.stored_tables():
+        is_view = spark.catalog.getTable(table.name).tableType == "VIEW"
+        spark.sql(f"DROP {'VIEW' if is_view else 'TABLE'} {table.name}")
+    return Namespace(spark, namespace.catalog, namespace.schema, namespace.root)
+
+
 def at(text: str | None) -> dt.datetime | None:
     """A UTC instant from ISO text."""
     return text and dt.datetime.fromisoformat(text).replace(tzinfo=dt.UTC)

@@ -19,7 +19,7 @@ from orderloom.plans.sampling import load_customer_sample
 from orderloom.registry import named_queries
 from orderloom.session import build_session
 from orderloom.sources.csv_orders import rejected_lines
-from orderloom.sources.landing import JsonLanding, ParquetLanding
+from orderloom.sources.landing import JsonLanding, ParquetLanding, bronze_schema
 from orderloom.sources.saved_schemas import infer_and_save_schema, load_schema
 from orderloom.sources.text_files import read_numbered_lines
 from orderloom.streaming import bursts, live_totals, order_versions, rule_outcomes, sessions

@@ -61,9 +61,14 @@ def category_forecast(orders: DataFrame, cutoff: dt.date, horizon_days: int = 28
     recent = F.col("day").between(-_LEVEL_DAYS, -1)
     level = F.median(F.when(recent, F.try_divide("usable", factor)))
     forecast = level.over(Window.partitionBy("product_category")) * factor
-    return series.join(pattern, "weekday", "left").select(
-        "product_category",
-        F.date_add(F.lit(cutoff), "day").alias("order_date"),
-        F.col("actual").alias("actual_revenue"),
-        F.coalesce(forecast, F.lit(0.0)).alias("forecast_revenue"),
+    return (
+        series.join(pattern, "weekday", "left")
+        .withColumn("forecast_revenue", F.coalesce(forecast, F.lit(0.0)))
+        .where(F.col("day") >= 0)
+        .select(
+            "product_category",
+            F.date_add(F.lit(cutoff), "day").alias("order_date"),
+            F.col("actual").alias("actual_revenue"),
+            "forecast_revenue",
+        )
     )

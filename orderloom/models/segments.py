@@ -17,8 +17,8 @@ from orderloom.session import run_together
 _NO_SPREAD = 1e-12
 
 
-def _standardized(value: Column, mean: float | None, spread: float | None) -> Column:
-    if spread is None or spread < _NO_SPREAD:
+def _standardized(value: Column, mean: float | None, spread: float) -> Column:
+    if spread < _NO_SPREAD:
         return F.lit(0.0)
     return F.coalesce((value - mean) / spread, F.lit(0.0))
 
@@ -37,11 +37,10 @@ def segment_customers(
     logs = [F.log1p(finite(name)) for name in ("recency_days", "total_orders", "lifetime_value")]
     customers, measured = materialize_with(
         profiles,
-        customers=F.count("*"),
         **{f"mean_{i}": F.avg(value) for i, value in enumerate(logs)},
-        **{f"spread_{i}": F.stddev_pop(value) for i, value in enumerate(logs)},
+        **{f"spread_{i}": F.zeroifnull(F.stddev_pop(value)) for i, value in enumerate(logs)},
     )
-    if not measured["customers"]:
+    if all(measured[f"spread_{i}"] < _NO_SPREAD for i in range(len(logs))):
         return customers.withColumn("segment", F.lit(0))
 
     point = [

@@ -31,11 +31,10 @@ def _sql_folder(owner: object) -> Path:
     return Path(inspect.getfile(owner)).parent / "sql"
 
 
-def _with_inputs(statement: Path) -> str:
+def with_inputs(sql: str) -> str:
     """A statement, preceded by the shared inputs in `sources/sql` that it selects from."""
-    sql = statement.read_text(encoding="utf-8")
     inputs = [
-        f"{shared.stem} AS (\n{_with_inputs(shared)})"
+        f"{shared.stem} AS (\n{with_inputs(shared.read_text('utf-8'))})"
         for shared in sorted(_sql_folder(sources).glob("*.sql"))
         if re.search(rf"\b(FROM|JOIN) {shared.stem}\b", sql)
     ]
@@ -45,4 +44,4 @@ def _with_inputs(statement: Path) -> str:
 def expected_sql(query: Query) -> str | None:
     """A query's result stated independently, for DuckDB over the raw tables; None if it is not."""
     statement = _sql_folder(query) / f"{query.__name__}.sql"
-    return _with_inputs(statement) if statement.exists() else None
+    return with_inputs(statement.read_text("utf-8")) if statement.exists() else None

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from orderloom.registry import Query, expected_sql
+from orderloom.registry import Query, expected_sql, with_inputs
 from orderloom.session import run_together
 from orderloom.sources.schemas import FEED_SCHEMA
 from orderloom.tables import Namespace
@@ -116,7 +116,9 @@ def _same(actual, expected) -> bool:
     return actual == expected
 
 
-def assert_rows(result: DataFrame, expected: Iterable[tuple], *, ordered: bool = False) -> None:
+def assert_rows(
+    result: DataFrame | pa.Table, expected: Iterable[tuple], *, ordered: bool = False
+) -> None:
     """The result has exactly these rows, with doubles equal up to rounding noise."""
     actual, expected = rows_of(result), [tuple(row) for row in expected]
     if not ordered:
@@ -135,6 +137,11 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def select(rest: str, data_dir: str) -> list[tuple]:
+    """The rows of `SELECT <rest>`, which may use the shared inputs such as `valid_orders`."""
+    return rows_of(run_sql(with_inputs(f"SELECT {rest}"), data_dir))
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """The result has the column names, types and rows that the SQL gives."""
     expected = run_sql(sql, data_dir)

@@ -14,7 +14,7 @@ from orderloom.plans.sampling import sample_customers
 from orderloom.sources.datasets import read_extract
 from orderloom.tables import SchemaChangeError
 from tests.sample_orders import SAMPLE
-from tests.support import assert_rows, data_folder, day, frame, order, reopened, rows_of, run_sql
+from tests.support import assert_rows, data_folder, day, frame, order, reopened, rows_of, select
 
 SAMPLE_COUNTS = {
     "bronze_orders": 10,
@@ -147,8 +147,8 @@ def test_a_failed_backfill_changes_nothing(spark, published_days):
 
 def test_a_sample_holds_a_tenth_of_the_customers_whole(spark):
     folder = data_folder("sf0.01")
-    everyone = "SELECT customer_id, count(*), sum(quantity * unit_price) FROM order_extract"
-    customers = {row[0]: row for row in rows_of(run_sql(f"{everyone} GROUP BY ALL", folder))}
+    everyone = "customer_id, count(*), sum(total_amount) FROM enriched_extract GROUP BY ALL"
+    customers = {row[0]: row for row in select(everyone, folder)}
     sample = dev_customer_sample(spark, folder)
     chosen = [row[0] for row in rows_of(sample)]
     assert abs(len(chosen) - len(customers) / 10) <= 1.5 * len(customers) ** 0.5 + 1

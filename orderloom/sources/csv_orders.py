@@ -27,11 +27,12 @@ _PLAIN_DECIMAL = r"\A[+-]?(?:\d++\.?\d*|\.\d+)\z"
 _DATE_AND_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 
-def _fields(line: Column, count: int) -> Column:
-    """A line's fields, quotes still on; null unless they are well-formed and `count` in number."""
-    well_formed = line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{count - 1}}}\z")
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(well_formed, F.when(line.contains('"'), quoted).otherwise(F.split(line, ",")))
+def _fields(line: Column) -> Column:
+    """The texts of a line's fields; null if a quote is out of place."""
+    enclosed = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    return F.when(~line.contains('"'), F.split(line, ",")).when(
+        line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), F.transform(enclosed, _unquoted)
+    )
 
 
 def _unquoted(field: Column) -> Column:
@@ -67,20 +68,18 @@ def parse_csv_lines(lines: DataFrame, schema: StructType = ORDER_SCHEMA) -> Data
     `missing_value` and `bad_value` that applies, and `field_name` is the leftmost field it
     applies to. Nothing is trimmed, and times are UTC.
     """
-    split = with_fixed_columns(
-        lines.where(is_record(schema)), _fields=_fields(F.col("raw_line"), len(schema))
-    )
-    written = {field.name: F.get("_fields", i) for i, field in enumerate(schema)}
+    texts, names = F.col("_fields"), F.array(*map(F.lit, schema.names))
+    split = with_fixed_columns(lines.where(is_record(schema)), _fields=_fields(F.col("raw_line")))
     typed = with_fixed_columns(
-        split, **{f.name: _typed(_unquoted(written[f.name]), f.dataType) for f in schema}
+        split, **{f.name: _typed(F.get(texts, i), f.dataType) for i, f in enumerate(schema)}
     )
 
-    broken = F.col("_fields").isNull()
-    missing = F.coalesce(*(F.when(text.isin("", '""'), name) for name, text in written.items()))
-    mistyped = F.coalesce(*(F.when(F.col(name).isNull(), name) for name in written))
+    broken = ~F.array_size(texts).eqNullSafe(len(schema))
+    missing = F.get(names, (F.array_position(texts, "") - 1).cast("int"))
+    mistyped = F.coalesce(*(F.when(F.col(name).isNull(), name) for name in schema.names))
     reason = (
         F.when(broken, "field_count")
-        .when(missing.isNotNull(), "missing_value")
+        .when(F.array_contains(texts, ""), "missing_value")
         .when(mistyped.isNotNull(), "bad_value")
     )
     field_name = F.when(~broken, F.coalesce(missing, mistyped))

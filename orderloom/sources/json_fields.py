@@ -34,22 +34,19 @@ Census = frozenset[tuple[Path, str]]
 MAX_FIELDS = 10_000
 MAX_DEPTH = 8
 
-_IN_STRING = r'(?:[^"\\]++|\\.)*+'
-_IN_VALID_STRING = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
-# Each match runs from the end of the last one, over whole strings, to the end of the next value.
-_UP_TO_TEXT = rf'\G(?<kept>(?:[^"]++|"{_IN_STRING}"\s*+:)*+"){_IN_VALID_STRING}"'
-_UP_TO_DIGITS = rf'\G(?<kept>(?:[^"\d]++|"{_IN_STRING}")*+)(?:[1-9]\d*+|(?<=\.)\d++|0(?!\d))'
-
+_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _STRING_MARK = "s"
 
+# A key of word characters, and a value that is text without escapes or an unsigned number.
+_PLAIN_MEMBER = r'("\w++": ?)(?:(")[ !#-\[\]-￿]*+"|(?:0(?!\d)|[1-9]\d*+)(?:(\.)\d++)?)'
+
 
 def outline(line: Column | str) -> Column:
-    """A line with its text values emptied and the digits of its numbers replaced by a 1.
+    """A line with the values of its plain members replaced by `"11"`, `11` or `1.1`.
 
     Keys and kinds of value stay as they are, and so does whatever makes a line malformed.
     """
-    without_texts = F.regexp_replace(line, _UP_TO_TEXT, '${kept}"')
-    return F.regexp_replace(without_texts, _UP_TO_DIGITS, "${kept}1")
+    return F.regexp_replace(line, _PLAIN_MEMBER, r"$1$2\1$3\1$2")
 
 
 def _marked_line() -> Column:
@@ -59,7 +56,7 @@ def _marked_line() -> Column:
     value tells its kind.
     """
     line = F.col("raw_line")
-    marked = F.regexp_replace(line, f'"({_IN_STRING})"', f'"{_STRING_MARK}$1"')
+    marked = F.regexp_replace(line, _STRING, f'"{_STRING_MARK}$1"')
     return F.when(is_lone_value(line), marked)
 
 

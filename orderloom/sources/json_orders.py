@@ -43,17 +43,13 @@ def parse_json_lines(
     makes all of them null. In both cases `bad_line` keeps the line. Unknown fields are ignored.
     Takes a table or a stream.
     """
-    line, parsed, record = F.col("raw_line"), F.col("_parsed"), F.col("_record")
-    attempt = F.from_json(
-        line,
+    line, record = F.col("raw_line"), F.col("_record")
+    parsed = F.from_json(
+        F.when(is_lone_value(line), line),
         StructType([*schema, StructField(BAD_LINE, StringType())]),
         STRICT_JSON | {"columnNameOfCorruptRecord": BAD_LINE},
     )
-    # Nothing can follow an object that was read without complaint up to the line's last character.
-    read_to_end = parsed[BAD_LINE].isNull() & (F.instr(line, "}") == F.length(line))
-    rows = with_fixed_columns(lines.where(~is_blank(line)), _parsed=attempt)
-    rows = with_fixed_columns(rows, _record=F.when(read_to_end | is_lone_value(line), parsed))
-    return rows.select(
+    return with_fixed_columns(lines.where(~is_blank(line)), _record=parsed).select(
         *keep,
         *(record[name].alias(name) for name in schema.names),
         F.when(record.isNull() | record[BAD_LINE].isNotNull(), line).alias(BAD_LINE),

@@ -53,4 +53,6 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_lines(lines: DataFrame, folder: str) -> None:
     """Add files to a folder from which `read_lines` gives back exactly these `raw_line` values."""
-    lines.select("raw_line").write.mode("append").text(folder, lineSep="\r\n")
+    line = F.col("raw_line")
+    protected = F.when(line.endswith("\r"), F.concat(line, F.lit("\r"))).otherwise(line)
+    lines.select(protected).write.mode("append").text(folder)

@@ -34,15 +34,12 @@ def find_overlap(
 
     `reach` lists the labels of the partitions a row can affect; by default that is its own.
     """
-    version, keys = table.current(), rows.select(key)
-    nothing = empty_frame(rows.sparkSession, rows.schema)
-    if version is None or not version.folders:
-        return Overlap([], nothing, nothing)
-
-    reach = F.array(table.partition) if reach is None else reach
+    keys, reach = rows.select(key), F.array(table.partition) if reach is None else reach
     found = rows.groupBy(reach).agg(total_bytes(keys.schema)).collect()
     labels = sorted({label for reached, _ in found for label in reached})
-    stored = table.read_partitions(labels, version)
+
+    version, nothing = table.current(), empty_frame(rows.sparkSession, rows.schema)
+    stored = table.read_partitions(labels, version) if version else nothing
     if sum(size for _, size in found) > broadcast_limit(table.spark):
         return Overlap(labels, stored, nothing)
     keys = F.broadcast(keys)
@@ -62,5 +59,5 @@ def merge_by_key(
     `combine` must treat each key by itself, and leave rows that it produced earlier as they are.
     """
     overlap = find_overlap(table, rows, key, reach)
-    merged = table.clustered(combine(overlap.affected.unionByName(rows)))
+    merged = table.clustered(combine(overlap.affected.unionByName(rows)), overlap.labels)
     table.replace_partitions(overlap.labels, merged.unionByName(overlap.untouched), bookmark)

@@ -32,15 +32,15 @@ def refresh_distinct_orders(deliveries: DataFrame, namespace: Namespace) -> None
     table = namespace.partitioned_table(DISTINCT_ORDERS, by_month(utc_date("order_timestamp")))
 
     def write(orders: DataFrame, bookmark: dict) -> None:
-        stored = find_overlap(table, orders, "order_id").affected
+        overlap = find_overlap(table, orders, "order_id")
         unseen = (
-            stored.withColumn("seen", F.lit(True))
+            overlap.affected.withColumn("seen", F.lit(True))
             .unionByName(orders.withColumn("seen", F.lit(False)))
             .groupBy(*ORDER_FIELDS)
             .agg(F.bool_or("seen").alias("seen"))
             .where(~F.col("seen"))
         )
-        table.append(table.clustered(unseen.drop("seen")), bookmark)
+        table.append(table.clustered(unseen.drop("seen"), overlap.labels), bookmark)
 
     follow(keep_valid(deliveries).select(*ORDER_FIELDS), table, write)
 

@@ -23,6 +23,8 @@ SMALL_FILE_BYTES = 16 * 2**20
 LABEL = "_partition"
 RESERVED_COLUMNS = (LABEL, "_metadata")
 
+_FILES_PER_TASK = 4
+
 
 def by_month(day: Column) -> Column:
     """Partition label `yyyy-MM` for dates of this century, and `other` for null and all the rest.
@@ -62,11 +64,13 @@ class PartitionedTable(VersionedTable):
         super().__init__(name, spec, folder)
         self.partition = partition
 
-    def clustered(self, rows: DataFrame) -> DataFrame:
-        """Rows arranged to be written as few, full files, where a shuffle has scattered them.
+    def clustered(self, rows: DataFrame, labels: Collection[str]) -> DataFrame:
+        """Shuffled rows of some partitions, arranged so that not every task writes to all of them.
 
         The rebalance merges the rows of small partitions and splits those of large ones.
         """
+        if len(labels) <= _FILES_PER_TASK:
+            return rows
         return rows.withColumn(LABEL, self.partition).hint("rebalance", LABEL).drop(LABEL)
 
     def read_partitions(self, labels: Collection[str], version: Version | None = None) -> DataFrame:

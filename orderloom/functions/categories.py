@@ -20,5 +20,6 @@ def category_of(
     name: Column, categories: Categories = BUILT_IN_CATEGORIES, default: str | None = OTHER
 ) -> Column:
     """The first category that lists exactly this name; `default` for any other name or null."""
+    name = name.cast("string")
     matches = [F.when(name.isin(*names), label) for label, names in categories.items()]
     return F.coalesce(*matches, F.lit(default).cast("string"))

@@ -28,6 +28,8 @@ from orderloom.tables import Namespace, TableSpec
 from orderloom.tables.folder import Folder
 
 RUN_AT = dt.datetime(2025, 7, 8, 13, tzinfo=dt.UTC)
+NEW_YEAR_2025 = dt.datetime(2025, 1, 1, tzinfo=dt.UTC)
+REPORT_ONLY = BatchSettings(enforce_gates=False)
 
 RESTATED_REVENUE = TableSpec(
     "gold_daily_revenue_restated", "Daily revenue with the source of each day", "gold"
@@ -72,11 +74,42 @@ def batch_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the batch job with gates that only report; return what each table accounts for."""
-    namespace, report_only = Namespace.scratch(spark), BatchSettings(enforce_gates=False)
-    batch_job.run_batch_job(read_extract(spark, data_dir), namespace, report_only)
+    namespace = Namespace.scratch(spark)
+    batch_job.run_batch_job(read_extract(spark, data_dir), namespace, REPORT_ONLY)
     return control_totals(namespace)
 
 
+def batch_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every table's rows after a full run, a run that stops after bronze, and its resumption."""
+    namespace, extract = Namespace.scratch(spark), read_extract(spark, data_dir)
+
+    def counts(run_no: int) -> DataFrame:
+        return namespace.row_counts(batch_job.TABLES).select(F.lit(run_no).alias("run_no"), "*")
+
+    last_years = extract.where(F.col("order_timestamp") < NEW_YEAR_2025)
+    batch_job.run_batch_job(last_years, namespace, REPORT_ONLY)
+    after_first = counts(1)
+    batch_job.ingest_bronze(extract, namespace, REPORT_ONLY)
+    after_stop = counts(2)
+    batch_job.resume_batch_job(namespace, REPORT_ONLY)
+    return stack([after_first, after_stop, counts(3)])
+
+
+def environment_isolation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue of production, with all orders, and of development, with the recent ones."""
+    extract = read_extract(spark, data_dir)
+    inputs = {"prod": extract, "dev": extract.where(F.col("order_timestamp") >= NEW_YEAR_2025)}
+    namespaces = {name: Namespace.scratch(spark, name) for name in inputs}
+    for name, orders in inputs.items():
+        batch_job.run_batch_job(orders, namespaces[name], REPORT_ONLY)
+    return stack(
+        namespace.read(DAILY_REVENUE.table).select(
+            F.lit(name).alias("environment"), "order_date", "total_orders", "daily_revenue"
+        )
+        for name, namespace in namespaces.items()
+    )
+
+
 def bronze_orders_ingest(
     spark: SparkSession, data_dir: str, run_at: dt.datetime | None = RUN_AT
 ) -> DataFrame:
@@ -161,7 +194,6 @@ def dev_customer_sample(
 ) -> DataFrame:
     """Load a repeatable sample of customers into development; return their orders and value."""
     development = Namespace.scratch(spark, "dev")
-    settings = BatchSettings(enforce_gates=False)
-    load_customer_sample(read_extract(spark, data_dir), development, fraction, seed, settings)
+    load_customer_sample(read_extract(spark, data_dir), development, fraction, seed, REPORT_ONLY)
     customers = customer_ltv(to_silver(development.read(BRONZE.name)))
     return customers.select("customer_id", "total_orders", "lifetime_value")

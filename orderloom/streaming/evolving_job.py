@@ -18,7 +18,7 @@ from orderloom.sources.landing import JsonLanding
 from orderloom.sources.schemas import JSON_ORDER_SCHEMA, ORDER_FIELDS
 from orderloom.streaming.refresh import follow
 from orderloom.tables import Namespace, PartitionedTable, TableSpec
-from orderloom.tables.partitioned import RESERVED_COLUMNS, by_month, folders_by_label
+from orderloom.tables.partitioned import RESERVED_COLUMNS, by_month
 
 BRONZE = TableSpec("bronze_orders_evolving", "Raw orders with inferred columns", "bronze")
 SILVER = TableSpec("silver_orders_evolving", "Cleaned orders with inferred columns", "silver")
@@ -26,12 +26,15 @@ TABLES = (BRONZE.name, SILVER.name)
 
 INGEST_BATCH = "ingest_batch"
 
+_BATCHES_PER_PARTITION = 100
+
 # The order fields are columns from the start, even before any value has shown their type.
 _NO_VALUES_YET: Census = frozenset(((name,), "json_null") for name in ORDER_FIELDS)
 
 
 def _bronze_table(namespace: Namespace) -> PartitionedTable:
-    return namespace.partitioned_table(BRONZE, F.col(INGEST_BATCH).cast("string"))
+    label = F.floor(F.col(INGEST_BATCH) / _BATCHES_PER_PARTITION).cast("string")
+    return namespace.partitioned_table(BRONZE, label)
 
 
 def _decode(lines: DataFrame, census: Census, bronze: PartitionedTable, batch: int) -> DataFrame:
@@ -71,16 +74,18 @@ def refresh_silver(namespace: Namespace, rules: Rules = ORDER_RULES) -> None:
     """
     bronze = _bronze_table(namespace)
     silver = namespace.partitioned_table(SILVER, by_month(F.col("order_date")))
-    version, done = bronze.require(), silver.bookmark().get("batch", -1)
-    pending = [label for label in folders_by_label(version) if int(label) > done]
-    if pending or silver.current() is None:
-        rows = bronze.read_partitions(pending, version).drop(BAD_LINE, INGEST_BATCH)
-        numbers = {
-            "quantity": _as_number(rows, "quantity"),
-            "unit_price": _as_number(rows, "unit_price").cast("double"),
-        }
-        orders = to_cleaned_silver(rows.withColumns(numbers), rules)
-        silver.append(orders, {"batch": version.bookmark.get("batch", -1)})
+    version = bronze.require()
+    first, last = silver.bookmark().get("batch", -1) + 1, version.bookmark.get("batch", -1)
+    if first > last and silver.current():
+        return
+    labels = range(first // _BATCHES_PER_PARTITION, last // _BATCHES_PER_PARTITION + 1)
+    rows = bronze.read_partitions([*map(str, labels)], version).where(F.col(INGEST_BATCH) >= first)
+    numbers = {
+        "quantity": _as_number(rows, "quantity"),
+        "unit_price": _as_number(rows, "unit_price").cast("double"),
+    }
+    orders = rows.drop(BAD_LINE, INGEST_BATCH).withColumns(numbers)
+    silver.append(to_cleaned_silver(orders, rules), {"batch": last})
 
 
 def run_evolving_job(

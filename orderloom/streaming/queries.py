@@ -89,6 +89,39 @@ def stream_gold_late_correction(spark: SparkSession, data_dir: str) -> DataFrame
     return stack(snapshots)
 
 
+def _stored_counts(namespace: Namespace, refresh_no: int) -> DataFrame:
+    one, none = F.lit(1), F.lit(0)
+    names = ("bronze_rows", "silver_rows", "gold_orders")
+    parts = (
+        namespace.read(BRONZE.name).select(one, none, none),
+        namespace.read(SILVER.name).select(none, one, none),
+        namespace.read(GOLD.name).select(none, none, "total_orders"),
+    )
+    return stack(part.toDF(*names) for part in parts).agg(
+        F.lit(refresh_no).alias("refresh_no"),
+        *(F.zeroifnull(F.sum(name)).alias(name) for name in names),
+    )
+
+
+def stream_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored counts after a refresh, an idle restart, a stop after bronze and a last restart."""
+    namespace = Namespace.scratch(spark)
+    landed = replay_lines(read_json_lines(spark, data_dir), TWO_REFRESHES)
+    landing = JsonLanding(next(landed), JSON_ORDER_SCHEMA)
+    incremental_job.run_incremental_job(landing, namespace)
+    counts = [_stored_counts(namespace, 1)]
+
+    incremental_job.run_incremental_job(landing, namespace.reopened())
+    counts.append(_stored_counts(namespace, 2))
+
+    next(landed)
+    incremental_job.refresh_bronze(landing, namespace)
+    counts.append(_stored_counts(namespace, 3))
+
+    incremental_job.run_incremental_job(landing, namespace.reopened())
+    return stack([*counts, _stored_counts(namespace, 4)])
+
+
 def stream_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the six order fields, then rebuild under a wider schema; return the newer fields."""
     namespace = Namespace.scratch(spark)

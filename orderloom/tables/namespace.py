@@ -51,6 +51,12 @@ class Namespace:
         catalog = spark.catalog.currentCatalog()
         return cls(spark, catalog, unique_name(label), Folder.scratch(spark).path)
 
+    def reopened(self) -> "Namespace":
+        """Drop the catalog's entries and open the namespace from its files, as a restart does."""
+        for table in self.stored_tables():
+            table.unregister()
+        return Namespace(self.spark, self.catalog, self.schema, self.root)
+
     def qualified(self, table: str) -> str:
         """A table's full, quoted name."""
         return identifier(self.catalog, self.schema, _checked(table))

@@ -58,7 +58,7 @@ class PartitionedTable(VersionedTable):
     `partition` gives a row's label: never null, fit for a folder name, and one of a bounded set.
     """
 
-    KIND = "partitioned"
+    KIND = "VIEW"
 
     def __init__(self, name: str, spec: TableSpec, folder: Folder, partition: Column | None = None):
         super().__init__(name, spec, folder)

@@ -47,7 +47,7 @@ class Staged:
 class Table(VersionedTable):
     """An external Parquet table whose location moves to a new folder with each write."""
 
-    KIND = "whole"
+    KIND = "TABLE"
 
     def stage(
         self, rows: DataFrame, gates: Sequence[Gate] = (), *, keep_schema: bool = False
@@ -105,7 +105,7 @@ class Table(VersionedTable):
             if self.read().schema == version.schema:
                 self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {location}")
                 return
-            self.spark.sql(f"DROP TABLE {self.name}")
+            self.unregister()
         self.spark.sql(
             f"CREATE TABLE {self.name} ({version.schema.toDDL()}) "
             f"USING parquet LOCATION {location} {version.spec.clauses()}"

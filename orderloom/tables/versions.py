@@ -70,6 +70,7 @@ def _record_name(number: int) -> str:
 class VersionedTable(ABC):
     """A table whose catalog name follows its newest record."""
 
+    # What the table is to the catalog: `TABLE` or `VIEW`.
     KIND: str
 
     def __init__(self, name: str, spec: TableSpec, folder: Folder):
@@ -113,6 +114,11 @@ class VersionedTable(ABC):
         names = self.folder.names(f"{_DATA_PREFIX}_*")
         return [f"{self.folder.path}/{name}" for name in names if name not in used]
 
+    def unregister(self) -> None:
+        """Take the name out of the catalog. No file is touched."""
+        self._refuse_managed_table()
+        self.spark.sql(f"DROP {self.KIND} IF EXISTS {self.name}")
+
     def _refuse_managed_table(self) -> None:
         """Dropping somebody's managed table would delete its files, so its name is left alone."""
         catalog = self.spark.catalog

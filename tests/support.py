@@ -17,7 +17,6 @@ from pyspark.sql.types import StructType
 from orderloom.registry import Query, expected_sql, with_inputs
 from orderloom.session import run_together
 from orderloom.sources.schemas import FEED_SCHEMA
-from orderloom.tables import Namespace
 
 RAW_TABLES = (
     "order_feed",
@@ -45,15 +44,6 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(name)
 
 
-def reopened(namespace: Namespace) -> Namespace:
-    """The namespace as a new session finds it, whose catalog has forgotten all tables."""
-    spark = namespace.spark
-    for table in namespace.stored_tables():
-        is_view = spark.catalog.getTable(table.name).tableType == "VIEW"
-        spark.sql(f"DROP {'VIEW' if is_view else 'TABLE'} {table.name}")
-    return Namespace(spark, namespace.catalog, namespace.schema, namespace.root)
-
-
 def at(text: str | None) -> dt.datetime | None:
     """A UTC instant from ISO text."""
     return text and dt.datetime.fromisoformat(text).replace(tzinfo=dt.UTC)

@@ -14,7 +14,7 @@ from orderloom.plans.sampling import sample_customers
 from orderloom.sources.datasets import read_extract
 from orderloom.tables import SchemaChangeError
 from tests.sample_orders import SAMPLE
-from tests.support import assert_rows, data_folder, day, frame, order, reopened, rows_of, select
+from tests.support import assert_rows, data_folder, day, frame, order, rows_of, select
 
 SAMPLE_COUNTS = {
     "bronze_orders": 10,
@@ -76,7 +76,7 @@ def test_gates_that_only_report_let_the_run_finish(spark, namespace):
 
 def test_a_resumed_run_does_only_the_tasks_that_are_behind(spark, loaded):
     def resumed_tasks():
-        return [report.task for report in resume_batch_job(reopened(loaded))]
+        return [report.task for report in resume_batch_job(loaded.reopened())]
 
     assert resumed_tasks() == []
     batch_job.ingest_bronze(frame(spark, [order()]), loaded)

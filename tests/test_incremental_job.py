@@ -15,7 +15,7 @@ from orderloom.streaming.evolving_job import run_evolving_job
 from orderloom.streaming.incremental_job import BRONZE, GOLD, SILVER, run_incremental_job
 from orderloom.streaming.refresh import MissingProgressError, progress_folder
 from orderloom.tables import PartitionedTable
-from tests.support import assert_rows, day, reopened, rows_of
+from tests.support import assert_rows, day, rows_of
 
 
 def line(order_id=1, placed="2025-02-01", **changes):
@@ -61,7 +61,7 @@ def test_an_idle_restart_changes_nothing(namespace, land):
     landing = land(line(1), line(1))
     run_incremental_job(landing, namespace)
     versions = [table.require() for table in namespace.stored_tables()]
-    assert run_incremental_job(landing, reopened(namespace)).row_count == 0
+    assert run_incremental_job(landing, namespace.reopened()).row_count == 0
     assert [table.require() for table in namespace.stored_tables()] == versions
     assert stored_counts(namespace) == [2, 2, 1]
 
@@ -102,7 +102,7 @@ def test_a_batch_that_spark_repeats_is_not_added_twice(namespace, land):
     for spec in (BRONZE, SILVER):
         for commit in (checkpoint_of(namespace, spec) / "commits").iterdir():
             commit.unlink()
-    run_incremental_job(land(line(2)), reopened(namespace))
+    run_incremental_job(land(line(2)), namespace.reopened())
     assert stored_counts(namespace) == [2, 2, 1]
 
 
@@ -117,7 +117,7 @@ def test_a_refresh_that_dies_before_publishing_is_finished_by_the_next(
         patch.setattr(PartitionedTable, "_commit", die)
         run_incremental_job(land(line(2)), namespace)
     assert stored_counts(namespace) == [2, 1, 1]
-    run_incremental_job(land(line(3)), reopened(namespace))
+    run_incremental_job(land(line(3)), namespace.reopened())
     assert_rows(namespace.read(SILVER.name).select("order_id"), [(1,), (2,), (3,)])
 
 
@@ -170,7 +170,7 @@ def test_inferred_tables_widen_without_rewriting_their_files(namespace, land):
     run_evolving_job(land(line(2, quantity=1.5, shipping={"by": "air", "fee": 0.5})), namespace)
     landing = land(line(3, quantity="2", tags=["gift"]), line(4, quantity="two"))
     for _ in range(2):
-        run_evolving_job(landing, reopened(namespace))
+        run_evolving_job(landing, namespace.reopened())
 
     bronze, silver = map(namespace.read, evolving_job.TABLES)
     assert_rows(bronze.select("quantity"), [("1",), ("1.5",), ("2",), ("two",)])

@@ -7,7 +7,7 @@ from orderloom.sources.landing import ParquetLanding
 from orderloom.streaming import bursts, live_totals, order_versions, rule_outcomes, sessions
 from orderloom.streaming.incremental_job import SILVER
 from tests.sample_orders import EDGE_CASES
-from tests.support import assert_rows, at, day, frame, order, reopened, session_settings
+from tests.support import assert_rows, at, day, frame, order, session_settings
 
 
 @pytest.fixture
@@ -17,7 +17,7 @@ def deliver(spark, namespace, tmp_path):
     def refresh_after_each(refresh, *loads):
         for orders in loads:
             frame(spark, orders).coalesce(1).write.mode("append").parquet(str(tmp_path))
-            refresh(ParquetLanding(str(tmp_path)).stream(spark), reopened(namespace))
+            refresh(ParquetLanding(str(tmp_path)).stream(spark), namespace.reopened())
 
     return refresh_after_each
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from orderloom.tables import MissingTableError, Namespace, SchemaChangeError, TableSpec
 from orderloom.tables.folder import unique_name
-from tests.support import assert_rows, frame, reopened
+from tests.support import assert_rows, frame
 
 SPEC = TableSpec("numbers", "It's a \\ test", "gold")
 
@@ -41,7 +41,7 @@ def test_a_failed_write_leaves_the_table_whole(spark, namespace):
     table.replace(numbers(spark, 1))
     with pytest.raises(PySparkException):
         table.replace(failing_rows(spark))
-    assert_rows(reopened(namespace).read("numbers"), [(1,)])
+    assert_rows(namespace.reopened().read("numbers"), [(1,)])
 
 
 def test_a_kept_schema_refuses_other_columns_and_names_them(spark, namespace):
@@ -83,7 +83,7 @@ def test_descriptions_survive_writes_and_a_lost_catalog(spark, namespace):
         whole.replace(numbers(spark, value))
         by_tens(namespace).append(numbers(spark, value))
     assert_rows(
-        reopened(namespace).describe(["whole", "numbers"]),
+        namespace.reopened().describe(["whole", "numbers"]),
         [("whole", "Replaced", "bronze", 1), ("numbers", SPEC.comment, "gold", 2)],
     )
 
@@ -102,7 +102,7 @@ def test_schemas_under_one_root_keep_their_files_apart(spark, tmp_path, folder):
 def test_without_a_root_tables_live_in_the_schemas_own_location(spark):
     namespace = Namespace(spark, "spark_catalog", unique_name("own"))
     namespace.table(SPEC).replace(numbers(spark, 1))
-    (file,) = reopened(namespace).read("numbers").inputFiles()
+    (file,) = namespace.reopened().read("numbers").inputFiles()
     assert f"{namespace.schema}.db/numbers/" in file
 
 

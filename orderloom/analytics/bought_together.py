@@ -9,7 +9,7 @@ from orderloom.functions.calendar import HOUR, floor_instant
 from orderloom.operators.baskets import count_items, count_pairs, fill_baskets
 from orderloom.operators.frames import broadcast_if_small, materialize
 from orderloom.operators.graphs import pagerank
-from orderloom.operators.hot_keys import split_hot
+from orderloom.operators.hot_keys import is_hot
 from orderloom.operators.itemsets import frequent_sets
 from orderloom.operators.quality import keep_known
 from orderloom.operators.running import running
@@ -78,12 +78,12 @@ def checkout_sets(
 def _with_previous_product(purchases: DataFrame) -> DataFrame:
     """Each purchase with the product before it in its customer's order of time, then name."""
     order = ["order_timestamp", "product_name"]
-    ordinary, hot = split_hot(purchases, "customer_id")
-    in_one_window = ordinary.withColumn(
+    hot = is_hot(purchases, ["customer_id"])
+    in_one_window = purchases.where(~hot).withColumn(
         "previous", F.lag("product_name").over(Window.partitionBy("customer_id").orderBy(*order))
     )
     hour_by_hour = running(
-        hot.distinct(),
+        purchases.where(hot).distinct(),
         keys=["customer_id"],
         order=order,
         slice_of=floor_instant("order_timestamp", HOUR),

@@ -12,7 +12,7 @@ from orderloom.functions.calendar import HOUR, floor_instant
 from orderloom.functions.categories import BUILT_IN_CATEGORIES, OTHER, Categories
 from orderloom.functions.money import comparable, sum_where
 from orderloom.operators.frames import materialize
-from orderloom.operators.hot_keys import split_hot
+from orderloom.operators.hot_keys import is_hot, join_salted
 from orderloom.operators.quality import keep_known
 from orderloom.operators.running import magnitude, running, values_at
 
@@ -111,7 +111,7 @@ def _running_hour_by_hour(orders: DataFrame) -> DataFrame:
         sums={"orders_so_far": "orders", "value_so_far": "value"},
         previous={"previous_order_at": "order_timestamp"},
     )
-    return orders.join(so_far.drop("orders", "value"), instant)
+    return join_salted(orders, so_far.drop("orders", "value"), instant)
 
 
 def running_value(orders: DataFrame) -> DataFrame:
@@ -121,10 +121,10 @@ def running_value(orders: DataFrame) -> DataFrame:
     """
     columns = ["order_id", "customer_id", "order_timestamp", "total_amount"]
     known = keep_known(orders, "customer_id", "order_timestamp").select(*columns)
-    ordinary, hot = split_hot(known, "customer_id")
+    hot = is_hot(known, ["customer_id"])
     return (
-        _running_in_one_window(ordinary)
-        .unionByName(_running_hour_by_hour(hot))
+        _running_in_one_window(known.where(~hot))
+        .unionByName(_running_hour_by_hour(known.where(hot)))
         .select(*columns, "orders_so_far", "value_so_far", "previous_order_at")
     )
 

@@ -9,8 +9,8 @@ from pyspark.sql.types import DataType, StringType
 from orderloom.functions.calendar import utc_date
 from orderloom.functions.money import order_amount, sum_where
 from orderloom.operators.enrich import with_order_facts
-from orderloom.operators.frames import broadcast_if_small, stack
-from orderloom.operators.hot_keys import frequent_candidates
+from orderloom.operators.frames import stack
+from orderloom.operators.hot_keys import frequent_keys
 from orderloom.operators.quality import (
     NEGATIVE_AMOUNT,
     NOT_EMPTY,
@@ -76,21 +76,21 @@ def heavy_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.002) ->
     A first pass finds at most `2 / share` candidates per column and a second counts just those, so
     memory does not grow with the number of keys, and yet the counts are exact.
     """
-
-    def heavy_in(column: str) -> DataFrame:
-        candidates = frequent_candidates(rows, column, share / 2)
-        lookup = candidates.withColumn("key_value", F.col(column).cast("string"))
-        counts = rows.join(broadcast_if_small(lookup), column, "left").groupBy("key_value").count()
-        all_rows = F.sum("count").over(Window.partitionBy())
-        return (
-            counts.withColumn("share", F.col("count") / all_rows)
-            .where(F.col("key_value").isNotNull() & (F.col("share") >= share))
-            .select(
-                F.lit(column).alias("key_column"), "key_value", F.col("count").alias("approx_rows")
-            )
-        )
-
-    return stack(map(heavy_in, columns))
+    conditions = frequent_keys(rows, [[column] for column in columns], share / 2)
+    candidates = (
+        F.when(is_candidate, F.col(column).cast("string")).alias(column)
+        for column, is_candidate in zip(columns, conditions, strict=True)
+    )
+    all_rows = F.sum("approx_rows").over(Window.partitionBy("key_column"))
+    return (
+        rows.select(*candidates)
+        .unpivot([], columns, "key_column", "key_value")
+        .groupBy("key_column", "key_value")
+        .agg(F.count("*").alias("approx_rows"))
+        .withColumn("share", F.col("approx_rows") / all_rows)
+        .where(F.col("key_value").isNotNull() & (F.col("share") >= share))
+        .drop("share")
+    )
 
 
 def policy_gap(orders: DataFrame, rules: Rules = ORDER_RULES) -> DataFrame:

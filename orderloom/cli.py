@@ -27,6 +27,7 @@ from orderloom.streaming.evolving_job import run_evolving_job
 from orderloom.streaming.incremental_job import GOLD, run_incremental_job
 from orderloom.streaming.refresh import MissingProgressError
 from orderloom.tables import MissingTableError, Namespace, PartitionedTable, SchemaChangeError
+from orderloom.tables.namespace import SESSION_CATALOG
 
 _LIVE_TABLES = {
     "distinct-orders": order_versions.refresh_distinct_orders,
@@ -197,7 +198,7 @@ def _instant(text: str) -> dt.datetime:
 
 
 def _namespace_options(parser: ArgumentParser) -> None:
-    parser.add_argument("--catalog", default="spark_catalog", help="default: %(default)s")
+    parser.add_argument("--catalog", default=SESSION_CATALOG, help="default: %(default)s")
     parser.add_argument("--schema", required=True, help="the environment; created if missing")
     parser.add_argument("--root", help="where tables are stored; default: the schema's location")
 

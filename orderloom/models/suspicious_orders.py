@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.calendar import floor_instant, utc_hour
 from orderloom.functions.money import finite
 from orderloom.operators.frames import broadcast_if_small
+from orderloom.operators.hot_keys import join_salted
 from orderloom.operators.quality import keep_known
 from orderloom.sources.schemas import ORDER_FIELDS
 
@@ -88,26 +89,27 @@ def _customer_habits(orders: DataFrame) -> DataFrame:
     )
 
 
-def _against_product() -> dict[str, Column]:
-    price = F.col("log_price")
-    odd_price = F.abs(_deviation(price, "product_price", "price"))
-    return {
-        "odd_price": F.when(price.isNull(), MAX_SIGNAL).otherwise(odd_price),
-        "odd_quantity": _deviation(F.col("log_quantity"), "product_quantity", "quantity"),
-        "usual_share": F.coalesce(F.get("product_shares", "day_part"), F.lit(1 / _DAY_PARTS)),
-    }
+def _hour_signal() -> Column:
+    """How much rarer than an even share this part of the day is for the customer, in doublings.
+
+    A customer with little history is judged by when the product usually sells.
+    """
+    expected = F.coalesce(F.get("product_shares", "day_part"), F.lit(1 / _DAY_PARTS))
+    in_part = F.zeroifnull("others_in_part") + _PRIOR_ORDERS * expected
+    return -F.log2(_DAY_PARTS * in_part / (F.zeroifnull("other_slots") + _PRIOR_ORDERS))
 
 
 def _signals() -> dict[str, Column]:
-    # The customer's own share of this part of the day; with little history, the product's.
-    in_part = F.zeroifnull("others_in_part") + _PRIOR_ORDERS * F.col("usual_share")
-    share = in_part / (F.zeroifnull("other_slots") + _PRIOR_ORDERS)
-    for_customer = _deviation(F.col("log_quantity"), "customer_quantity", "quantity")
+    price, quantity = F.col("log_price"), F.col("log_quantity")
+    odd_price = F.abs(_deviation(price, "product_price", "price"))
     return {
-        "price": F.col("odd_price"),
+        "price": F.when(price.isNull(), MAX_SIGNAL).otherwise(odd_price),
         # A large quantity is usual if it is usual for either the product or the customer.
-        "quantity": F.least("odd_quantity", for_customer),
-        "hour": -F.log2(share * _DAY_PARTS),
+        "quantity": F.least(
+            _deviation(quantity, "product_quantity", "quantity"),
+            _deviation(quantity, "customer_quantity", "quantity"),
+        ),
+        "hour": _hour_signal(),
         "pace": F.col("odd_pace"),
     }
 
@@ -130,9 +132,8 @@ def score_orders(orders: DataFrame, review_score: float = 6.0) -> DataFrame:
         for name, signal in _signals().items()
     )
     signals = (
-        described.join(broadcast_if_small(_product_habits(described)), "product_name", "left")
-        .withColumns(_against_product())
-        .join(_customer_habits(described), ["customer_id", "slot"], "left")
+        join_salted(described, _customer_habits(described), ["customer_id", "slot"], "left")
+        .join(broadcast_if_small(_product_habits(described)), "product_name", "left")
         .select(*ORDER_FIELDS, *clamped)
     )
     scores = {name: F.col(f"{name}_score") for name in SIGNALS}

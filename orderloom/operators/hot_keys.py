@@ -1,29 +1,54 @@
-"""Finding the keys that hold a large share of a table, in memory that does not grow with it."""
+"""Finding the keys that hold a large share of a table, and keeping them out of single tasks."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.frames import broadcast_if_small
+from orderloom.functions.quoting import identifier
 
 SMALLEST_SHARE = 1e-4
 
 
-def frequent_candidates(rows: DataFrame, column: str, share: float) -> DataFrame:
-    """At most `1 / share` values, among them every value that holds more than `share` of the rows.
+def frequent_keys(rows: DataFrame, keys: Sequence[Sequence[str]], share: float) -> list[Column]:
+    """For each key, a condition that every value meets which holds over `share` of the rows.
+
+    Each condition admits at most `1 / share` hashes of values. They are found in one pass with that
+    many counters per task (Misra and Gries, 1982).
+    """
+    hashes = [f"xxhash64({', '.join(map(identifier, key))})" for key in keys]
+    hashed = rows.selectExpr(*(f"{hash_of} AS key_{n}" for n, hash_of in enumerate(hashes)))
+    candidates = hashed.freqItems(hashed.columns, share).first()
+    return [
+        F.expr(f"{hash_of} IN ({', '.join(map(str, found))})" if found else "false")
+        for hash_of, found in zip(hashes, candidates, strict=True)
+    ]
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def is_hot(rows: DataFrame, key: Sequence[str]) -> Column:
+    """Whether a key's rows may be too many for one task.
 
-    One pass with a fixed number of counters per task (Misra and Gries, 1982).
+    No other key holds more than a quarter of an average shuffle partition, or more than
+    `SMALLEST_SHARE` of the rows if that is more.
     """
-    summary = rows.freqItems([column], share)
-    return summary.select(F.explode(summary[0]).alias(column))
+    (hot,) = frequent_keys(rows, [key], max(0.25 / _shuffle_partitions(rows), SMALLEST_SHARE))
+    return hot
 
 
-def split_hot(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """The rows of ordinary keys, and those of keys that may be too large for one task.
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner or left join with a lookup side that is too large to broadcast.
 
-    No ordinary key holds more than a quarter of an average shuffle partition, or more than
-    `SMALLEST_SHARE` of the rows if that is more. The key must not be null.
+    The rows of a hot key are dealt out by the partition they come from, which also parts identical
+    rows, and each share gets its own copy of that key's lookup rows.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    share = max(0.25 / partitions, SMALLEST_SHARE)
-    hot = broadcast_if_small(frequent_candidates(rows, key, share))
-    return rows.join(hot, key, "left_anti"), rows.join(hot, key, "left_semi")
+    hot, shares = is_hot(rows, key), _shuffle_partitions(rows)
+    salt = F.when(hot, F.spark_partition_id() % shares).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(hot, shares - 1).otherwise(0)))
+    salted, copied = rows.withColumn("_salt", salt), lookup.withColumn("_salt", every_salt)
+    return salted.join(copied, [*key, "_salt"], how).drop("_salt")

@@ -19,7 +19,8 @@ from orderloom.tables.partitioned import by_month
 DISTINCT_ORDERS = TableSpec("silver_orders_distinct", "Valid orders without redeliveries", "silver")
 CURRENT_ORDERS = TableSpec("silver_orders_current", "The newest version of each order", "silver")
 
-_ID_RANGE_BITS = 26
+# Together these span a trillion rising ids before a partition gets its second range.
+_ID_RANGE_BITS = 30
 _ID_PARTITIONS = 1024
 
 

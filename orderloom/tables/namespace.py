@@ -13,6 +13,8 @@ from orderloom.tables.partitioned import PartitionedTable
 from orderloom.tables.table import Table
 from orderloom.tables.versions import TableSpec, VersionedTable, read_version
 
+SESSION_CATALOG = "spark_catalog"
+
 _TABLE_KINDS = {kind.KIND: kind for kind in (Table, PartitionedTable)}
 
 
@@ -23,18 +25,27 @@ def _checked(name: str) -> str:
     return name.lower()
 
 
+def _schema_name(spark: SparkSession, catalog: str, schema: str) -> str:
+    if catalog == SESSION_CATALOG or spark.conf.get(f"spark.sql.catalog.{catalog}", None):
+        return identifier(catalog, schema)
+    return identifier(SESSION_CATALOG, f"{catalog}__{schema}")
+
+
 class Namespace:
     """The tables under `catalog.schema`.
 
     Opening a namespace creates the schema if it is missing and registers the tables stored in
     its folder, so jobs carry on in a new session even if the catalog has forgotten them. The
     folder is `<root>/<catalog>/<schema>`, or without `root` the schema's own location.
+
+    Plain Spark has a single catalog. The tables of a catalog that is not configured are therefore
+    registered in that one, under the schema `<catalog>__<schema>`.
     """
 
     def __init__(self, spark: SparkSession, catalog: str, schema: str, root: str | None = None):
         self.spark = spark
         self.catalog, self.schema, self.root = _checked(catalog), _checked(schema), root
-        self.name = identifier(self.catalog, self.schema)
+        self.name = _schema_name(spark, self.catalog, self.schema)
         create = f"CREATE SCHEMA IF NOT EXISTS {self.name}"
         if root is None:
             spark.sql(create)
@@ -48,8 +59,7 @@ class Namespace:
     @classmethod
     def scratch(cls, spark: SparkSession, label: str = "scratch") -> "Namespace":
         """A new, empty namespace whose files last until the application ends."""
-        catalog = spark.catalog.currentCatalog()
-        return cls(spark, catalog, unique_name(label), Folder.scratch(spark).path)
+        return cls(spark, SESSION_CATALOG, unique_name(label), Folder.scratch(spark).path)
 
     def reopened(self) -> "Namespace":
         """Drop the catalog's entries and open the namespace from its files, as a restart does."""
@@ -59,7 +69,7 @@ class Namespace:
 
     def qualified(self, table: str) -> str:
         """A table's full, quoted name."""
-        return identifier(self.catalog, self.schema, _checked(table))
+        return f"{self.name}.{identifier(_checked(table))}"
 
     def table(self, spec: TableSpec) -> Table:
         """A handle on a table that is replaced as a whole; it need not exist yet."""

@@ -1,7 +1,6 @@
 """A table too large to rewrite: it grows by appends and is replaced partition by partition."""
 
 import logging
-import math
 from collections import defaultdict
 from collections.abc import Collection
 from dataclasses import dataclass
@@ -76,9 +75,10 @@ class PartitionedTable(VersionedTable):
     def read_partitions(self, labels: Collection[str], version: Version | None = None) -> DataFrame:
         """The rows of some partitions. The files of the others are not even listed."""
         version = version or self.require()
-        if not _folders_of(version, labels):
+        folders = _folders_of(version, labels)
+        if not folders:
             return empty_frame(self.spark, version.schema)
-        return self._read_labelled(version, labels).drop(LABEL)
+        return self._read_labelled(version, folders).drop(LABEL)
 
     def append(self, rows: DataFrame, bookmark: dict | None = None) -> Version:
         """Add rows. They may have more or wider columns; stored rows are then widened on read."""
@@ -88,28 +88,29 @@ class PartitionedTable(VersionedTable):
         self, labels: Collection[str], rows: DataFrame, bookmark: dict | None = None
     ) -> Version:
         """Drop the stored rows of some partitions and add `rows`, in one step."""
-        labelled = rows.withColumn(LABEL, self.partition)
-        return self._rewrite(self.current(), labels, labelled, bookmark)
+        base = self.current()
+        replaced = _folders_of(base, labels) if base else ()
+        return self._exchange(base, replaced, rows.withColumn(LABEL, self.partition), bookmark)
 
     def clear(self, schema: StructType, bookmark: dict | None = None) -> Version:
         return self._commit(self.current(), [schema.toNullable().jsonValue()], {}, bookmark)
 
     def compact(self, small_file_bytes: int = SMALL_FILE_BYTES) -> Compaction:
-        """Rewrite the partitions whose files are small on average into fewer, larger ones.
+        """Rewrite each partition's folders of small files into fewer, larger files.
 
-        Rows and bookmark stay the same, so readers and the feeding stream notice nothing.
+        Folders of large files stay as they are. So do the rows and the bookmark, so readers and the
+        feeding stream notice nothing.
         """
-        before = self.require()
-        crowded = [
-            label
-            for label, folders in folders_by_label(before).items()
-            if self._file_count(folders) > math.ceil(self._size(folders) / small_file_bytes)
+        before = after = self.require()
+        scraps = [
+            folder
+            for folders in folders_by_label(before).values()
+            for folder in self._worth_merging(folders, small_file_bytes)
         ]
-        after = before
-        if crowded:
-            rows = self._read_labelled(before, crowded).hint("rebalance", LABEL)
-            after = self._rewrite(before, crowded, rows)
-        file_counts = [self._file_count(version.folders) for version in (before, after)]
+        if scraps:
+            rows = self._read_labelled(before, scraps).hint("rebalance", LABEL)
+            after = self._exchange(before, scraps, rows)
+        file_counts = [sum(map(self._file_count, version.folders)) for version in (before, after)]
         log.info("%s went from %d files to %d", self.name, *file_counts)
         return Compaction(self.spec.name, *file_counts)
 
@@ -125,24 +126,25 @@ class PartitionedTable(VersionedTable):
             f"AS {' UNION ALL '.join(selects) or no_rows}"
         )
 
-    def _read_labelled(self, version: Version, labels: Collection[str]) -> DataFrame:
+    def _read_labelled(self, version: Version, folders: Collection[str]) -> DataFrame:
         label = "substring_index(substring_index(_metadata.file_path, '=', -1), '/', 1)"
         return stack(
             self.spark.read.schema(written)
-            .parquet(*(f"{self.folder.path}/{folder}" for folder in folders))
+            .parquet(*(f"{self.folder.path}/{folder}" for folder in alike))
             .selectExpr(*widening(written, version.schema), f"{label} AS {LABEL}")
-            for written, folders in _by_schema(version, _folders_of(version, labels))
+            for written, alike in _by_schema(version, folders)
         )
 
-    def _rewrite(
+    def _exchange(
         self,
         base: Version | None,
-        labels: Collection[str],
+        replaced: Collection[str],
         labelled: DataFrame,
         bookmark: dict | None = None,
     ) -> Version:
+        """Write labelled rows to new folders, and publish those in place of the `replaced` ones."""
         schemas, folders = ([*base.schemas], {**base.folders}) if base else ([], {})
-        for folder in _folders_of(base, labels) if base else ():
+        for folder in replaced:
             del folders[folder]
         schema = labelled.drop(LABEL).schema.toNullable().jsonValue()
         if schemas[-1:] != [schema]:
@@ -154,11 +156,16 @@ class PartitionedTable(VersionedTable):
         folders |= {f"{name}/{part}": len(schemas) - 1 for part in target.names(f"{LABEL}=*")}
         return self._commit(base, schemas, folders, bookmark)
 
-    def _file_count(self, folders: Collection[str]) -> int:
-        return sum(self.folder.count(f"{folder}/*.parquet") for folder in folders)
+    def _file_count(self, folder: str) -> int:
+        return self.folder.count(f"{folder}/*.parquet")
 
-    def _size(self, folders: Collection[str]) -> int:
-        return sum((self.folder / folder).size() for folder in folders)
+    def _worth_merging(self, folders: Collection[str], small_file_bytes: int) -> list[str]:
+        """The folders whose files are small on average, if fewer files could hold them all."""
+        files = {folder: self._file_count(folder) for folder in folders}
+        needed = {folder: (self.folder / folder).size() / small_file_bytes for folder in folders}
+        small = [folder for folder in folders if files[folder] > needed[folder]]
+        spare_files = sum(files[folder] - needed[folder] for folder in small)
+        return small if spare_files >= 1 else []
 
 
 def _folders_of(version: Version, labels: Collection[str]) -> list[str]:

@@ -1,13 +1,27 @@
 """Tables that merge a stream into what they hold, however late or often an order arrives."""
 
+import random
+
 import pytest
 
+from orderloom.operators.reports import daily_revenue
+from orderloom.registry import expected_sql, named_queries
 from orderloom.session import BROADCAST_LIMIT_SETTING
+from orderloom.sources.datasets import read_extract, read_feed, read_orders
 from orderloom.sources.landing import ParquetLanding
 from orderloom.streaming import bursts, live_totals, order_versions, rule_outcomes, sessions
-from orderloom.streaming.incremental_job import SILVER
+from orderloom.streaming.incremental_job import GOLD, SILVER, append_silver, refresh_gold
 from tests.sample_orders import EDGE_CASES
-from tests.support import assert_rows, at, day, frame, order, session_settings
+from tests.support import assert_rows, at, day, frame, order, rows_of, run_sql, session_settings
+
+# The refresh and the table behind each query.
+LIVE_TABLES = {
+    "stream_dedup_orders": (order_versions.refresh_distinct_orders, order_versions.DISTINCT_ORDERS),
+    "stream_order_upsert": (order_versions.refresh_current_orders, order_versions.CURRENT_ORDERS),
+    "stream_customer_ltv": (live_totals.refresh_customer_ltv, live_totals.CUSTOMER_LTV),
+    "stream_order_bursts": (bursts.refresh_order_bursts, bursts.ALERTS),
+    "stream_shopping_sessions": (sessions.refresh_sessions, sessions.SESSIONS),
+}
 
 
 @pytest.fixture
@@ -28,6 +42,34 @@ def either_load_size(spark, request):
         yield
 
 
+def refresh_daily_revenue(deliveries, namespace):
+    append_silver(deliveries, namespace)
+    refresh_gold(namespace)
+
+
+def scrambled_loads(spark, folder):
+    """The feed in loads of uneven size that pay no heed to when its rows arrived."""
+    rows = rows_of(read_feed(spark, folder))
+    random.Random(5).shuffle(rows)
+    return rows[:900], rows[900:903], [], rows[903:]
+
+
+@pytest.mark.parametrize("name", LIVE_TABLES)
+def test_any_split_into_refreshes_gives_the_same_table(spark, namespace, deliver, folders, name):
+    (refresh, table), folder = LIVE_TABLES[name], folders["extreme"]
+    if table == order_versions.CURRENT_ORDERS:
+        order_versions.seed_current_orders(read_extract(spark, folder), namespace)
+    deliver(refresh, *scrambled_loads(spark, folder))
+    expected = run_sql(expected_sql(named_queries()[name]), folder)
+    assert_rows(namespace.read(table.name), rows_of(expected))
+
+
+def test_any_split_into_refreshes_gives_the_same_daily_revenue(spark, namespace, deliver, folders):
+    deliver(refresh_daily_revenue, *scrambled_loads(spark, folders["extreme"]))
+    in_one_pass = daily_revenue(read_orders(spark, folders["extreme"]))
+    assert_rows(namespace.read(GOLD.name), rows_of(in_one_pass))
+
+
 @pytest.mark.usefixtures("either_load_size")
 def test_copies_are_dropped_but_versions_are_kept(namespace, deliver):
     first = [order(1), order(2, customer=None, placed=None), order(3)]
@@ -39,7 +81,7 @@ def test_copies_are_dropped_but_versions_are_kept(namespace, deliver):
 
 @pytest.mark.usefixtures("either_load_size")
 def test_an_older_version_never_replaces_a_newer_one(spark, namespace, deliver):
-    far_id = 2**40
+    far_id = 2**35
     extract = [order(1), order(2), order(2, quantity=5), order(far_id)]
     order_versions.seed_current_orders(frame(spark, extract), namespace)
     newest = order(1, customer=None, quantity=0, arrived="2025-03-01")

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from orderloom.operators.baskets import count_pairs, fill_baskets
 from orderloom.operators.edit_links import one_edit_links
 from orderloom.operators.graphs import connected_components, pagerank
-from orderloom.operators.hot_keys import split_hot
+from orderloom.operators.hot_keys import is_hot, join_salted
 from orderloom.operators.itemsets import frequent_sets
 from orderloom.operators.running import lower_median, magnitude, percentiles, ranked, running
 from tests import brute_force
-from tests.support import assert_rows, frame, rows_of
+from tests.support import assert_rows, frame, rows_of, session_settings
 
 BASKETS = "items array<int>, copies bigint"
 
@@ -68,12 +68,23 @@ def test_percentiles_and_medians_are_exact(spark, draw):
     )
 
 
-def test_a_hot_key_is_split_off_and_no_row_is_lost(spark):
+def test_a_key_with_a_third_of_the_rows_is_among_the_few_hot_ones(spark):
     rows = spark.range(3000).selectExpr("if(id % 3 = 0, -1, id) AS key")
-    ordinary, hot = split_hot(rows, "key")
+    hot = rows.where(is_hot(rows, ["key"]))
     assert hot.where("key = -1").count() == 1000
-    assert ordinary.count() > 1900
-    assert_rows(ordinary.union(hot), rows_of(rows))
+    assert hot.count() < 1100
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_spreads_identical_rows_and_changes_none(spark, how):
+    key = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key"
+    rows = spark.range(3000, numPartitions=8).selectExpr(key)
+    lookup = spark.range(2000).selectExpr("id AS key", "id * 2 AS value").hint("merge")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        joined = join_salted(rows, lookup, ["key"], how)
+        tasks = Counter(rows_of(joined.select("key", F.spark_partition_id())))
+    assert max(tasks.values()) < 1000
+    assert_rows(joined, rows_of(rows.join(lookup, "key", how)))
 
 
 def test_baskets_number_the_commonest_item_first_and_leave_out_rare_ones(spark):

@@ -99,6 +99,15 @@ def test_schemas_under_one_root_keep_their_files_apart(spark, tmp_path, folder):
     assert {path.name for path in (root / "spark_catalog").iterdir()} == {prod.schema, dev.schema}
 
 
+def test_catalogs_with_the_same_schema_are_separate_environments(spark, tmp_path):
+    schema = unique_name("orders")
+    prod, dev = (Namespace(spark, catalog, schema, str(tmp_path)) for catalog in ("prod", "dev"))
+    prod.table(SPEC).replace(numbers(spark, 1))
+    dev.table(SPEC).replace(numbers(spark, 2))
+    assert_rows(spark.table(f"prod__{schema}.numbers"), [(1,)])
+    assert_rows(dev.reopened().read("numbers"), [(2,)])
+
+
 def test_without_a_root_tables_live_in_the_schemas_own_location(spark):
     namespace = Namespace(spark, "spark_catalog", unique_name("own"))
     namespace.table(SPEC).replace(numbers(spark, 1))
@@ -150,6 +159,17 @@ def test_compaction_keeps_rows_partitions_and_bookmark(spark, namespace):
     assert table.require() == version
 
 
+def test_compaction_leaves_large_files_alone(spark, namespace):
+    table = namespace.partitioned_table(SPEC, F.lit("all"))
+    table.append(spark.range(50_000, numPartitions=1).toDF("n"))
+    large = table.read().inputFiles()
+    for value in (1, 2):
+        table.append(numbers(spark, value))
+    assert table.compact(small_file_bytes=10_000).files_after == 2
+    assert set(large) < set(table.read().inputFiles())
+    assert table.read().count() == 50_002
+
+
 def test_older_rows_are_read_in_the_wider_schema(spark, namespace):
     table = by_tens(namespace)
     table.append(frame(spark, [(1, 5, {"b": 2})], "n bigint, size bigint, box struct<b: bigint>"))

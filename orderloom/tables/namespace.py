@@ -73,12 +73,11 @@ class Namespace:
 
     def table(self, spec: TableSpec) -> Table:
         """A handle on a table that is replaced as a whole; it need not exist yet."""
-        return Table(self.qualified(spec.name), spec, self.folder / _checked(spec.name))
+        return Table(self.name, spec, self.folder / _checked(spec.name))
 
     def partitioned_table(self, spec: TableSpec, partition: Column) -> PartitionedTable:
         """A handle on a table that is kept in partitions; it need not exist yet."""
-        folder = self.folder / _checked(spec.name)
-        return PartitionedTable(self.qualified(spec.name), spec, folder, partition)
+        return PartitionedTable(self.name, spec, self.folder / _checked(spec.name), partition)
 
     def read(self, table: str) -> DataFrame:
         """A table by its name in the catalog."""
@@ -88,7 +87,7 @@ class Namespace:
         """Every table that has been written here, found from the files alone."""
         found = ((name, read_version(self.folder / name)) for name in self.folder.names())
         return [
-            _TABLE_KINDS[version.kind](self.qualified(name), version.spec, self.folder / name)
+            _TABLE_KINDS[version.kind](self.name, version.spec, self.folder / name)
             for name, version in found
             if version
         ]

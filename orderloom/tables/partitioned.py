@@ -1,5 +1,10 @@
-"""A table too large to rewrite: it grows by appends and is replaced partition by partition."""
+"""A table too large to rewrite: it grows by appends and is replaced partition by partition.
 
+Every write adds new partitions to an external Parquet table. Readers use a view of that table which
+selects the partitions that count, so replacing the view publishes a whole write in one step.
+"""
+
+import hashlib
 import logging
 from collections import defaultdict
 from collections.abc import Collection
@@ -9,8 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderloom.functions.quoting import identifier
-from orderloom.operators.frames import empty_frame, stack
+from orderloom.functions.quoting import identifier, literal
 from orderloom.tables.folder import Folder
 from orderloom.tables.versions import TableSpec, Version, VersionedTable
 from orderloom.tables.widening import widening
@@ -19,23 +23,24 @@ log = logging.getLogger(__name__)
 
 SMALL_FILE_BYTES = 16 * 2**20
 
-LABEL = "_partition"
-RESERVED_COLUMNS = (LABEL, "_metadata")
+# The partition columns. A data folder is named `_write=<unique name>/_label=<label>`.
+_WRITE, _LABEL = RESERVED_COLUMNS = ("_write", "_label")
+_FOLDER = f"concat('{_WRITE}=', {_WRITE}, '/{_LABEL}=', {_LABEL})"
 
 _FILES_PER_TASK = 4
 
 
 def by_month(day: Column) -> Column:
-    """Partition label `yyyy-MM` for dates of this century, and `other` for null and all the rest.
+    """Partition label `yyyyMM` for dates of this century, and `other` for null and all the rest.
 
-    However wrong a sender's clock is, a table therefore has at most 1,201 partitions.
+    However wrong a sender's clock is, a table therefore has at most 1,201 labels.
     """
-    in_century = F.year(day).between(2000, 2099)
-    return F.when(in_century, F.substring(day.cast("string"), 1, 7)).otherwise("other")
+    month = (F.year(day) * 100 + F.month(day)).cast("string")
+    return F.when(F.year(day).between(2000, 2099), month).otherwise("other")
 
 
 def folders_by_label(version: Version) -> dict[str, list[str]]:
-    """The data folders of each partition. They change whenever the partition's rows do."""
+    """The data folders of each label, oldest first. They change whenever the label's rows do."""
     partitions = defaultdict(list)
     for folder in version.folders:
         partitions[folder.rpartition("=")[2]].append(folder)
@@ -54,13 +59,17 @@ class Compaction:
 class PartitionedTable(VersionedTable):
     """A view over Parquet folders, each holding one write's rows of one partition.
 
-    `partition` gives a row's label: never null, fit for a folder name, and one of a bounded set.
+    `partition` gives a row's label: letters and digits, never null, and one of a bounded set. Only
+    adding rows needs it.
     """
 
     KIND = "VIEW"
+    DATA_PREFIX = f"{_WRITE}=data"
 
-    def __init__(self, name: str, spec: TableSpec, folder: Folder, partition: Column | None = None):
-        super().__init__(name, spec, folder)
+    def __init__(
+        self, schema_name: str, spec: TableSpec, folder: Folder, partition: Column | None = None
+    ):
+        super().__init__(schema_name, spec, folder)
         self.partition = partition
 
     def clustered(self, rows: DataFrame, labels: Collection[str]) -> DataFrame:
@@ -70,15 +79,12 @@ class PartitionedTable(VersionedTable):
         """
         if len(labels) <= _FILES_PER_TASK:
             return rows
-        return rows.withColumn(LABEL, self.partition).hint("rebalance", LABEL).drop(LABEL)
+        return rows.withColumn(_LABEL, self.partition).hint("rebalance", _LABEL).drop(_LABEL)
 
     def read_partitions(self, labels: Collection[str], version: Version | None = None) -> DataFrame:
         """The rows of some partitions. The files of the others are not even listed."""
         version = version or self.require()
-        folders = _folders_of(version, labels)
-        if not folders:
-            return empty_frame(self.spark, version.schema)
-        return self._read_labelled(version, folders).drop(LABEL)
+        return self.spark.sql(self._query(version, _folders_of(version, labels)))
 
     def append(self, rows: DataFrame, bookmark: dict | None = None) -> Version:
         """Add rows. They may have more or wider columns; stored rows are then widened on read."""
@@ -90,7 +96,7 @@ class PartitionedTable(VersionedTable):
         """Drop the stored rows of some partitions and add `rows`, in one step."""
         base = self.current()
         replaced = _folders_of(base, labels) if base else ()
-        return self._exchange(base, replaced, rows.withColumn(LABEL, self.partition), bookmark)
+        return self._exchange(base, replaced, rows.withColumn(_LABEL, self.partition), bookmark)
 
     def clear(self, schema: StructType, bookmark: dict | None = None) -> Version:
         return self._commit(self.current(), [schema.toNullable().jsonValue()], {}, bookmark)
@@ -108,32 +114,52 @@ class PartitionedTable(VersionedTable):
             for folder in self._worth_merging(folders, small_file_bytes)
         ]
         if scraps:
-            rows = self._read_labelled(before, scraps).hint("rebalance", LABEL)
-            after = self._exchange(before, scraps, rows)
+            labelled = self.spark.sql(self._query(before, scraps, _LABEL))
+            after = self._exchange(before, scraps, labelled.hint("rebalance", _LABEL))
         file_counts = [sum(map(self._file_count, version.folders)) for version in (before, after)]
         log.info("%s went from %d files to %d", self.name, *file_counts)
         return Compaction(self.spec.name, *file_counts)
 
     def register(self, version: Version) -> None:
+        query = self._query(version, version.folders)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} {version.spec.clauses()} AS {query}")
+
+    def unregister(self) -> None:
+        super().unregister()
+        for written in map(StructType.fromJson, self.require().schemas):
+            self.spark.sql(f"DROP TABLE IF EXISTS {self._files_table(written)}")
+
+    def _files_table(self, written: StructType) -> str:
+        """The name of the external table over this table's files of one schema."""
+        digest = hashlib.sha256(f"{self.folder.path} {written.json()}".encode()).hexdigest()
+        return f"{self.schema_name}.{identifier(f'{self.spec.name}_files_{digest[:12]}')}"
+
+    def _register_files(self, written: StructType, folders: Collection[str]) -> str:
+        """Make sure that the catalog knows some folders, and return the table they belong to."""
+        table = self._files_table(written)
+        if not self.spark.catalog.tableExists(table):
+            self.spark.sql(
+                f"CREATE TABLE {table} ({written.toDDL()}) USING parquet "
+                f"PARTITIONED BY ({_WRITE} string, {_LABEL} string) "
+                f"LOCATION {literal(self.folder.path)} "
+                f"COMMENT 'Includes replaced rows; read {self.spec.name} instead'"
+            )
+        known = {folder for (folder,) in self.spark.sql(f"SHOW PARTITIONS {table}").collect()}
+        missing = " ".join(_partition_clause(folder) for folder in folders if folder not in known)
+        if missing:
+            self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {missing}")
+        return table
+
+    def _query(self, version: Version, folders: Collection[str], *more_columns: str) -> str:
+        """SQL for the rows of some folders in the version's schema."""
         selects = [
-            f"SELECT {', '.join(widening(written, version.schema))} FROM parquet."
-            + identifier(f"{self.folder.path}/{{{','.join(folders)}}}")
-            for written, folders in _by_schema(version, version.folders)
+            f"SELECT {', '.join([*widening(written, version.schema), *more_columns])} "
+            f"FROM {self._register_files(written, alike)} "
+            f"WHERE {_FOLDER} IN ({', '.join(map(literal, alike))})"
+            for written, alike in _by_schema(version, folders)
         ]
         no_rows = f"SELECT {', '.join(widening(StructType(), version.schema))} WHERE false"
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.name} {version.spec.clauses()} "
-            f"AS {' UNION ALL '.join(selects) or no_rows}"
-        )
-
-    def _read_labelled(self, version: Version, folders: Collection[str]) -> DataFrame:
-        label = "substring_index(substring_index(_metadata.file_path, '=', -1), '/', 1)"
-        return stack(
-            self.spark.read.schema(written)
-            .parquet(*(f"{self.folder.path}/{folder}" for folder in alike))
-            .selectExpr(*widening(written, version.schema), f"{label} AS {LABEL}")
-            for written, alike in _by_schema(version, folders)
-        )
+        return " UNION ALL ".join(selects) or no_rows
 
     def _exchange(
         self,
@@ -146,14 +172,14 @@ class PartitionedTable(VersionedTable):
         schemas, folders = ([*base.schemas], {**base.folders}) if base else ([], {})
         for folder in replaced:
             del folders[folder]
-        schema = labelled.drop(LABEL).schema.toNullable().jsonValue()
+        schema = labelled.drop(_LABEL).schema.toNullable().jsonValue()
         if schemas[-1:] != [schema]:
             schemas.append(schema)
 
         name = self._new_data_folder(base)
         target = self.folder / name
-        labelled.write.partitionBy(LABEL).parquet(target.path)
-        folders |= {f"{name}/{part}": len(schemas) - 1 for part in target.names(f"{LABEL}=*")}
+        labelled.write.partitionBy(_LABEL).parquet(target.path)
+        folders |= {f"{name}/{part}": len(schemas) - 1 for part in target.names(f"{_LABEL}=*")}
         return self._commit(base, schemas, folders, bookmark)
 
     def _file_count(self, folder: str) -> int:
@@ -168,6 +194,11 @@ class PartitionedTable(VersionedTable):
         return small if spare_files >= 1 else []
 
 
+def _partition_clause(folder: str) -> str:
+    values = (part.split("=") for part in folder.split("/"))
+    return f"PARTITION ({', '.join(f'{column} = {literal(value)}' for column, value in values)})"
+
+
 def _folders_of(version: Version, labels: Collection[str]) -> list[str]:
     partitions = folders_by_label(version)
     return [folder for label in sorted(labels) for folder in partitions.get(label, ())]

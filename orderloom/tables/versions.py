@@ -7,11 +7,10 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from orderloom.functions.quoting import literal
+from orderloom.functions.quoting import identifier, literal
 from orderloom.tables.folder import Folder, unique_name
 
 _RECORDS = "_versions"
-_DATA_PREFIX = "data"
 
 
 class MissingTableError(LookupError):
@@ -72,10 +71,12 @@ class VersionedTable(ABC):
 
     # What the table is to the catalog: `TABLE` or `VIEW`.
     KIND: str
+    DATA_PREFIX = "data"
 
-    def __init__(self, name: str, spec: TableSpec, folder: Folder):
+    def __init__(self, schema_name: str, spec: TableSpec, folder: Folder):
         self.spark = folder.spark
-        self.name = name
+        self.schema_name = schema_name
+        self.name = f"{schema_name}.{identifier(spec.name)}"
         self.spec = spec
         self.folder = folder
 
@@ -111,7 +112,7 @@ class VersionedTable(ABC):
         """Data folders of older versions and failed writes, for a retention job to expire."""
         version = self.current()
         used = {folder.partition("/")[0] for folder in version.folders} if version else set()
-        names = self.folder.names(f"{_DATA_PREFIX}_*")
+        names = self.folder.names(f"{self.DATA_PREFIX}_*")
         return [f"{self.folder.path}/{name}" for name in names if name not in used]
 
     def unregister(self) -> None:
@@ -128,7 +129,7 @@ class VersionedTable(ABC):
     def _new_data_folder(self, base: Version | None) -> str:
         if base is None:
             self._refuse_managed_table()
-        return unique_name(_DATA_PREFIX)
+        return unique_name(self.DATA_PREFIX)
 
     def _commit(
         self,

@@ -88,6 +88,11 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
 
 
+def files_of(stored: DataFrame) -> set[str]:
+    """The files that some stored rows come from."""
+    return {file for (file,) in rows_of(stored.selectExpr("input_file_name()"))}
+
+
 def _sort_key(row: tuple) -> tuple:
     """Orders by the exact values first, so that rounding noise cannot pair the wrong rows."""
     exact = [

@@ -15,7 +15,7 @@ from orderloom.streaming.evolving_job import run_evolving_job
 from orderloom.streaming.incremental_job import BRONZE, GOLD, SILVER, run_incremental_job
 from orderloom.streaming.refresh import MissingProgressError, progress_folder
 from orderloom.tables import PartitionedTable
-from tests.support import assert_rows, day, rows_of
+from tests.support import assert_rows, day, files_of, rows_of
 
 
 def line(order_id=1, placed="2025-02-01", **changes):
@@ -77,9 +77,9 @@ def test_the_job_can_start_before_anything_has_landed(namespace, land, tmp_path)
 
 def test_a_late_order_corrects_its_day_from_its_own_month_alone(namespace, land, tmp_path):
     run_incremental_job(land(line(1, "2024-03-05"), line(2, "2025-02-01")), namespace)
-    # With February's files gone, the next refresh fails if it reads them.
-    for file in incremental_job.silver_table(namespace).read_partitions(["2025-02"]).inputFiles():
-        Path(urlparse(file).path).unlink()
+    # With February's file unreadable, the next refresh fails if it reads it.
+    (february,) = files_of(namespace.read(SILVER.name).where("order_id = 2"))
+    Path(urlparse(february).path).write_text("made-up damage")
     landing = land(line(3, "2024-03-05", quantity=3))
     os.utime(tmp_path / "1.json", (1e9, 1e9))
     run_incremental_job(landing, namespace)
@@ -166,7 +166,7 @@ def test_silver_that_follows_bronze_refuses_another_source(spark, namespace, lan
 
 def test_inferred_tables_widen_without_rewriting_their_files(namespace, land):
     run_evolving_job(land(line(1, shipping={"fee": 2})), namespace)
-    first_files = {name: {*namespace.read(name).inputFiles()} for name in evolving_job.TABLES}
+    first_files = {name: files_of(namespace.read(name)) for name in evolving_job.TABLES}
     run_evolving_job(land(line(2, quantity=1.5, shipping={"by": "air", "fee": 0.5})), namespace)
     landing = land(line(3, quantity="2", tags=["gift"]), line(4, quantity="two"))
     for _ in range(2):
@@ -178,7 +178,7 @@ def test_inferred_tables_widen_without_rewriting_their_files(namespace, land):
         silver.select("order_id", "total_amount", "shipping.by", "shipping.fee", "tags"),
         [(1, 10.0, None, 2.0, None), (2, 15.0, "air", 0.5, None), (3, 20.0, None, None, ["gift"])],
     )
-    assert all(files < {*namespace.read(name).inputFiles()} for name, files in first_files.items())
+    assert all(files < files_of(namespace.read(name)) for name, files in first_files.items())
 
 
 def test_inferred_tables_take_any_field_name_and_change_of_kind(namespace, land):

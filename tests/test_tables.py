@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from orderloom.tables import MissingTableError, Namespace, SchemaChangeError, TableSpec
 from orderloom.tables.folder import unique_name
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, files_of, frame
 
 SPEC = TableSpec("numbers", "It's a \\ test", "gold")
 
@@ -129,10 +129,10 @@ def test_a_table_that_was_never_written_says_so(namespace):
 def test_replacing_partitions_keeps_the_files_of_the_others(spark, namespace):
     table = by_tens(namespace)
     table.append(numbers(spark, 1, 11, 21))
-    kept = set(table.read_partitions(["0"]).inputFiles())
+    kept = files_of(table.read_partitions(["0"]))
     table.replace_partitions(["1", "2"], numbers(spark, 12, 31))
     assert_rows(table.read(), [(1,), (12,), (31,)])
-    assert kept < set(table.read().inputFiles())
+    assert kept < files_of(table.read())
 
 
 def test_a_failed_append_adds_nothing(spark, namespace):
@@ -162,11 +162,11 @@ def test_compaction_keeps_rows_partitions_and_bookmark(spark, namespace):
 def test_compaction_leaves_large_files_alone(spark, namespace):
     table = namespace.partitioned_table(SPEC, F.lit("all"))
     table.append(spark.range(50_000, numPartitions=1).toDF("n"))
-    large = table.read().inputFiles()
+    large = files_of(table.read())
     for value in (1, 2):
         table.append(numbers(spark, value))
     assert table.compact(small_file_bytes=10_000).files_after == 2
-    assert set(large) < set(table.read().inputFiles())
+    assert large < files_of(table.read())
     assert table.read().count() == 50_002
 
 

@@ -70,7 +70,7 @@ def append_silver(
 def refresh_silver(namespace: Namespace, rules: Rules = ORDER_RULES) -> Inspection:
     """Bring silver level with stored bronze, starting over if bronze has."""
     bronze = namespace.table(BRONZE)
-    generation = bronze.require().number
+    generation = bronze.sync().number
     orders = namespace.spark.readStream.table(bronze.name).drop(BAD_LINE)
     return append_silver(orders, namespace, rules, generation)
 

@@ -31,7 +31,7 @@ class MissingProgressError(RuntimeError):
     def __init__(self, table: VersionedTable):
         super().__init__(
             f"the data and the saved progress of {table.name} do not match; "
-            "restore the missing one or rebuild the table with a full refresh"
+            "restore the missing one, or rebuild the table from all landed files"
         )
 
 
@@ -44,6 +44,15 @@ def _has_batches(log: Folder) -> bool:
     return log.count("[0-9]*") > 0
 
 
+def _checked_progress(table: VersionedTable, generation: int, *, has_data: bool) -> str:
+    """The checkpoint's path, unless only one of checkpoint and data has survived."""
+    progress = progress_folder(table, generation)
+    begun, finished = (_has_batches(progress / log) for log in ("offsets", "commits"))
+    if (has_data and not begun) or (finished and not has_data):
+        raise MissingProgressError(table)
+    return progress.path
+
+
 def follow(
     stream: DataFrame,
     table: VersionedTable,
@@ -58,10 +67,9 @@ def follow(
     version = table.current()
     if version is None or version.bookmark.get("generation", 0) < generation:
         version = table.clear(stream.schema, {"generation": generation})
-    progress = progress_folder(table, generation)
-    other_source = version.bookmark.get("generation", 0) != generation
-    if other_source or ("batch" in version.bookmark and not _has_batches(progress / "offsets")):
+    if version.bookmark.get("generation", 0) != generation:
         raise MissingProgressError(table)
+    progress = _checked_progress(table, generation, has_data="batch" in version.bookmark)
 
     def on_batch(rows: DataFrame, batch: int) -> None:
         expected = table.bookmark().get("batch", -1) + 1
@@ -72,7 +80,7 @@ def follow(
 
     with _CALLBACK_SETUP:
         writer = stream.writeStream.foreachBatch(on_batch)
-    writer.trigger(availableNow=True).start(checkpointLocation=progress.path).awaitTermination()
+    writer.trigger(availableNow=True).start(checkpointLocation=progress).awaitTermination()
 
 
 def sink_stream(stream: DataFrame, table: Table) -> None:
@@ -80,14 +88,11 @@ def sink_stream(stream: DataFrame, table: Table) -> None:
 
     This is Spark's own file sink, whose readers see only committed files.
     """
-    version = table.require()
-    progress = progress_folder(table, version.number)
-    written = _has_batches(table.data_folder(version) / "_spark_metadata")
-    begun, finished = (_has_batches(progress / log) for log in ("offsets", "commits"))
-    if (written and not begun) or (finished and not written):
-        raise MissingProgressError(table)
+    version = table.sync()
+    has_data = _has_batches(table.data_folder(version) / "_spark_metadata")
+    progress = _checked_progress(table, version.number, has_data=has_data)
     writer = stream.writeStream.format("parquet").trigger(availableNow=True)
-    writer.toTable(table.name, checkpointLocation=progress.path).awaitTermination()
+    writer.toTable(table.name, checkpointLocation=progress).awaitTermination()
     table.spark.catalog.refreshTable(table.name)
 
 

@@ -54,7 +54,7 @@ class Namespace:
             self.folder = Folder(spark, f"{root}/{self.catalog}/{self.schema}").absolute()
             spark.sql(f"{create} LOCATION {literal(self.folder.path)}")
         for table in self.stored_tables():
-            table.register(table.require())
+            table.sync()
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str = "scratch") -> "Namespace":

@@ -102,7 +102,7 @@ class Table(VersionedTable):
         location = literal(self.data_folder(version).path)
         if self.spark.catalog.tableExists(self.name):
             self._refuse_managed_table()
-            if self.read().schema == version.schema:
+            if self.spark.table(self.name).schema == version.schema:
                 self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {location}")
                 return
             self.unregister()

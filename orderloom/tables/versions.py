@@ -104,8 +104,15 @@ class VersionedTable(ABC):
         version = self.current()
         return version.bookmark if version else {}
 
+    def sync(self) -> Version:
+        """Point the catalog at the newest version, which another session may have written."""
+        version = self.require()
+        self.register(version)
+        return version
+
     def read(self) -> DataFrame:
-        """The table by its catalog name. Later writes do not change the DataFrame."""
+        """The newest version, by its catalog name. Later writes do not change the DataFrame."""
+        self.sync()
         return self.spark.table(self.name)
 
     def unused_folders(self) -> list[str]:

@@ -11,6 +11,7 @@ from orderloom.sources.datasets import read_extract, read_feed, read_orders
 from orderloom.sources.landing import ParquetLanding
 from orderloom.streaming import bursts, live_totals, order_versions, rule_outcomes, sessions
 from orderloom.streaming.incremental_job import GOLD, SILVER, append_silver, refresh_gold
+from orderloom.streaming.refresh import MissingProgressError
 from tests.sample_orders import EDGE_CASES
 from tests.support import assert_rows, at, day, frame, order, rows_of, run_sql, session_settings
 
@@ -121,6 +122,28 @@ def test_lifetime_value_grows_without_the_earlier_files(namespace, deliver, tmp_
     )
 
 
+def test_a_catalog_that_missed_another_sessions_refresh_loses_nothing(
+    spark, namespace, deliver, tmp_path
+):
+    table = namespace.table(live_totals.CUSTOMER_LTV)
+    deliver(live_totals.refresh_customer_ltv, [order()])
+    outdated = table.require()
+    deliver(live_totals.refresh_customer_ltv, [order()])
+    table.register(outdated)
+
+    frame(spark, [order()]).write.mode("append").parquet(str(tmp_path))
+    live_totals.refresh_customer_ltv(ParquetLanding(str(tmp_path)).stream(spark), namespace)
+    assert_rows(table.read().select("total_orders"), [(3,)])
+
+
+def test_progress_without_its_data_is_refused(namespace, deliver):
+    deliver(live_totals.refresh_customer_ltv, [order()])
+    table = namespace.table(live_totals.CUSTOMER_LTV)
+    table.clear(table.require().schema, bookmark={})
+    with pytest.raises(MissingProgressError):
+        deliver(live_totals.refresh_customer_ltv, [order()])
+
+
 def test_orders_over_two_days_late_go_to_the_side_table(namespace, deliver):
     deliver(
         live_totals.refresh_hourly_revenue,

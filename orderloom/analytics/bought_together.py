@@ -51,16 +51,18 @@ def checkout_sets(
 ) -> DataFrame:
     """Sets of 2 to `max_size` products that are often ordered by one customer at one instant.
 
-    A set has to be in at least `min_checkouts` checkouts, and in at least one in `one_in`.
+    A set has to be in at least `min_checkouts` checkouts, and in at least one in `one_in`. Rarer
+    products are left out first; at most `one_in` times the mean checkout's rows can remain.
     """
     *checkout, product = _PURCHASE
-    checkouts = fill_baskets(keep_known(orders, *_PURCHASE), checkout, product, min_checkouts)
+    known = keep_known(orders, *_PURCHASE)
+    needed = max(min_checkouts, math.ceil(known.select(*checkout).distinct().count() / one_in))
+    checkouts = fill_baskets(known, checkout, product, min_rows=needed)
     baskets = materialize(
         checkouts.contents.where(F.size("items") > 1)
         .groupBy("items")
         .agg(F.count("*").alias("copies"))
     )
-    needed = max(min_checkouts, math.ceil(checkouts.count / one_in))
     return (
         frequent_sets(baskets, needed, max_size)
         .withColumn("item_no", F.explode("items"))

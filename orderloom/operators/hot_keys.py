@@ -47,7 +47,7 @@ def join_salted(
     The rows of a hot key are dealt out by the partition they come from, which also parts identical
     rows, and each share gets its own copy of that key's lookup rows.
     """
-    hot, shares = is_hot(rows, key), _shuffle_partitions(rows)
+    hot, shares = is_hot(rows, key), min(_shuffle_partitions(rows), round(1 / SMALLEST_SHARE))
     salt = F.when(hot, F.spark_partition_id() % shares).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(hot, shares - 1).otherwise(0)))
     salted, copied = rows.withColumn("_salt", salt), lookup.withColumn("_salt", every_salt)

@@ -1,7 +1,7 @@
 """Alerts on customers who place many orders within minutes, a sign of retry storms or abuse.
 
 Distinct counts cannot be added up, and a late row may lift an old window over the threshold. So
-the stream is stored in a narrow table by month, and the months that grew are counted again.
+the stream is stored in a narrow table, and a customer's day is counted again whenever it grows.
 """
 
 import datetime as dt
@@ -9,9 +9,11 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.calendar import floor_instant, month_start, utc_date
+from orderloom.functions.calendar import floor_instant, utc_date
+from orderloom.operators.frames import empty_frame, materialize
 from orderloom.operators.quality import keep_known
-from orderloom.streaming.refresh import append_stream, refresh_summary
+from orderloom.streaming.merging import find_overlap, merge_by_key
+from orderloom.streaming.refresh import follow
 from orderloom.tables import Namespace, TableSpec
 from orderloom.tables.partitioned import by_month
 
@@ -23,6 +25,7 @@ STEP = dt.timedelta(minutes=5)
 MIN_ORDERS = 5
 
 _COLUMNS = ("customer_id", "order_id", "order_timestamp")
+_WINDOW = ("customer_id", "window_start")
 
 
 def _window_starts() -> list[Column]:
@@ -30,22 +33,17 @@ def _window_starts() -> list[Column]:
     return [F.timestamp_seconds(F.unix_seconds(latest) - STEP.seconds), latest]
 
 
-def _month(window_start: Column | str) -> Column:
-    return month_start(utc_date(window_start))
-
-
-def _filed_by_month(deliveries: DataFrame) -> DataFrame:
-    """Each row under the month its windows start in: two months in a month's first minutes."""
-    months = F.array_distinct(F.array(*map(_month, _window_starts())))
-    rows = keep_known(deliveries, *_COLUMNS)
-    return rows.select(*_COLUMNS, F.explode(months).alias("window_month"))
+def _filed_by_day(deliveries: DataFrame) -> DataFrame:
+    """Each row under the day its windows start on: two days in a day's first minutes."""
+    days = F.array_distinct(F.array(*map(utc_date, _window_starts())))
+    return keep_known(deliveries, *_COLUMNS).select(*_COLUMNS, F.explode(days).alias("window_day"))
 
 
 def _bursts(activity: DataFrame) -> DataFrame:
     return (
         activity.withColumn("window_start", F.explode(F.array(*_window_starts())))
-        .where(_month("window_start") == F.col("window_month"))
-        .groupBy("customer_id", "window_start")
+        .where(utc_date("window_start") == F.col("window_day"))
+        .groupBy(*_WINDOW)
         .agg(
             F.count_distinct("order_id").alias("distinct_orders"),
             F.min("order_timestamp").alias("first_order_at"),
@@ -55,8 +53,28 @@ def _bursts(activity: DataFrame) -> DataFrame:
     )
 
 
+def _latest_alerts(alerts: DataFrame) -> DataFrame:
+    """One alert per window. A window only gains orders, so its widest alert is its latest."""
+    return alerts.groupBy(*_WINDOW).agg(
+        F.max("distinct_orders").alias("distinct_orders"),
+        F.min("first_order_at").alias("first_order_at"),
+        F.max("last_order_at").alias("last_order_at"),
+    )
+
+
 def refresh_order_bursts(deliveries: DataFrame, namespace: Namespace) -> None:
     """Keep one alert per customer and window with at least `MIN_ORDERS` different order ids."""
-    activity = namespace.partitioned_table(ACTIVITY, by_month(F.col("window_month")))
-    append_stream(_filed_by_month(deliveries), activity)
-    refresh_summary(activity, namespace.table(ALERTS), _bursts, by_month(_month("window_start")))
+    stream = _filed_by_day(deliveries)
+    activity = namespace.partitioned_table(ACTIVITY, by_month(F.col("window_day")))
+    alerts = namespace.partitioned_table(ALERTS, by_month(utc_date("window_start")))
+    if alerts.current() is None:
+        alerts.clear(_bursts(empty_frame(namespace.spark, stream.schema)).schema)
+
+    def write(rows: DataFrame, bookmark: dict) -> None:
+        same_days = find_overlap(activity, rows, ["customer_id", "window_day"]).affected
+        raised = materialize(_bursts(same_days.unionByName(rows)))
+        # Alerts go first: should the batch be repeated, merging them again changes nothing.
+        merge_by_key(alerts, raised, _WINDOW, _latest_alerts)
+        activity.append(rows, bookmark)
+
+    follow(stream, activity, write)

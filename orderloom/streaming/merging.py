@@ -1,11 +1,14 @@
-"""Merging new rows into a partitioned table at a cost that follows the new rows, not the table.
+"""Merging new rows into a partitioned table without shuffling all that it holds.
 
-Partitions that the new rows cannot affect are neither read nor written. Within the others, a small
-load sends its keys to the stored rows, so that only those with the same key are shuffled.
+A load typically has most of its rows in one or two partitions and a thin tail of late ones in many
+others. The tail's keys are sent to the stored rows, so that only those with the same key move.
+Partitions that the load cannot affect are neither read nor written.
 """
 
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +22,7 @@ from orderloom.tables import PartitionedTable
 class Overlap:
     """The partitions that some new rows reach, and those partitions' stored rows in two parts.
 
-    `affected` has at least every row that shares its key with a new one; `untouched` has the rest.
+    `affected` has at least every row that a new one can affect; `untouched` has the rest.
     """
 
     labels: list[str]
@@ -27,29 +30,42 @@ class Overlap:
     untouched: DataFrame
 
 
+def _key_bytes_by_label(rows: DataFrame, key: Sequence[str], reach: Column) -> Counter:
+    sizes = Counter()
+    for labels, size in rows.groupBy(reach).agg(total_bytes(rows.select(*key).schema)).collect():
+        sizes.update(dict.fromkeys(labels, size))
+    return sizes
+
+
 def find_overlap(
-    table: PartitionedTable, rows: DataFrame, key: str, reach: Column | None = None
+    table: PartitionedTable, rows: DataFrame, key: Sequence[str], reach: Column | None = None
 ) -> Overlap:
-    """Look up what new rows can affect. Their key must not be null.
+    """Look up the stored rows that share their key, which must not be null, with new ones.
 
-    `reach` lists the labels of the partitions a row can affect; by default that is its own.
+    `reach` lists the labels of the partitions a row can affect; by default that is its own. Keys
+    are broadcast for the partitions with fewest new rows, as far as the broadcast limit goes. The
+    remaining partitions count as affected throughout.
     """
-    keys, reach = rows.select(key), F.array(table.partition) if reach is None else reach
-    found = rows.groupBy(reach).agg(total_bytes(keys.schema)).collect()
-    labels = sorted({label for reached, _ in found for label in reached})
+    reach = F.array(table.partition) if reach is None else reach
+    sizes = _key_bytes_by_label(rows, key, reach)
+    labels = sorted(sizes, key=sizes.get)
+    if table.current() is None:
+        nothing = empty_frame(table.spark, rows.schema)
+        return Overlap(labels, nothing, nothing)
 
-    version, nothing = table.current(), empty_frame(rows.sparkSession, rows.schema)
-    stored = table.read_partitions(labels, version) if version else nothing
-    if sum(size for _, size in found) > broadcast_limit(table.spark):
-        return Overlap(labels, stored, nothing)
-    keys = F.broadcast(keys)
-    return Overlap(labels, stored.join(keys, key, "left_semi"), stored.join(keys, key, "left_anti"))
+    limit = broadcast_limit(table.spark)
+    fitting = sum(total <= limit for total in accumulate(map(sizes.get, labels)))
+    light, heavy = labels[:fitting], labels[fitting:]
+    in_tail = F.exists(reach, lambda label: label.isin(light))
+    keys, stored = F.broadcast(rows.where(in_tail).select(*key)), table.read_partitions(light)
+    matching, others = (stored.join(keys, [*key], how) for how in ("left_semi", "left_anti"))
+    return Overlap(labels, table.read_partitions(heavy).unionByName(matching), others)
 
 
 def merge_by_key(
     table: PartitionedTable,
     rows: DataFrame,
-    key: str,
+    key: Sequence[str],
     combine: Callable[[DataFrame], DataFrame],
     bookmark: dict | None = None,
     reach: Column | None = None,

@@ -33,7 +33,7 @@ def refresh_distinct_orders(deliveries: DataFrame, namespace: Namespace) -> None
     table = namespace.partitioned_table(DISTINCT_ORDERS, by_month(utc_date("order_timestamp")))
 
     def write(orders: DataFrame, bookmark: dict) -> None:
-        overlap = find_overlap(table, orders, "order_id")
+        overlap = find_overlap(table, orders, ["order_id"])
         unseen = (
             overlap.affected.withColumn("seen", F.lit(True))
             .unionByName(orders.withColumn("seen", F.lit(False)))
@@ -61,7 +61,7 @@ def seed_current_orders(extract: DataFrame, namespace: Namespace) -> None:
     versions = keep_known(extract, "order_id").select(
         *ORDER_FIELDS, F.lit(None).cast("timestamp").alias("arrived_at")
     )
-    merge_by_key(_current_orders(namespace), versions, "order_id", newest_versions)
+    merge_by_key(_current_orders(namespace), versions, ["order_id"], newest_versions)
 
 
 def refresh_current_orders(deliveries: DataFrame, namespace: Namespace) -> None:
@@ -69,6 +69,6 @@ def refresh_current_orders(deliveries: DataFrame, namespace: Namespace) -> None:
     table = _current_orders(namespace)
 
     def write(versions: DataFrame, bookmark: dict) -> None:
-        merge_by_key(table, versions, "order_id", newest_versions, bookmark)
+        merge_by_key(table, versions, ["order_id"], newest_versions, bookmark)
 
     follow(keep_known(deliveries, "order_id").select(*FEED_SCHEMA.names), table, write)

@@ -84,6 +84,6 @@ def refresh_sessions(deliveries: DataFrame, namespace: Namespace) -> None:
 
     def write(sessions: DataFrame, bookmark: dict) -> None:
         reach = _partitions_in_reach()
-        merge_by_key(table, sessions, "customer_id", merge_sessions, bookmark, reach)
+        merge_by_key(table, sessions, ["customer_id"], merge_sessions, bookmark, reach)
 
     follow(_as_sessions(deliveries), table, write)

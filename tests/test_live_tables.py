@@ -3,6 +3,8 @@
 import random
 
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from orderloom.operators.reports import daily_revenue
 from orderloom.registry import expected_sql, named_queries
@@ -11,7 +13,9 @@ from orderloom.sources.datasets import read_extract, read_feed, read_orders
 from orderloom.sources.landing import ParquetLanding
 from orderloom.streaming import bursts, live_totals, order_versions, rule_outcomes, sessions
 from orderloom.streaming.incremental_job import GOLD, SILVER, append_silver, refresh_gold
+from orderloom.streaming.merging import find_overlap
 from orderloom.streaming.refresh import MissingProgressError
+from orderloom.tables import PartitionedTable, TableSpec
 from tests.sample_orders import EDGE_CASES
 from tests.support import assert_rows, at, day, frame, order, rows_of, run_sql, session_settings
 
@@ -60,7 +64,9 @@ def test_any_split_into_refreshes_gives_the_same_table(spark, namespace, deliver
     (refresh, table), folder = LIVE_TABLES[name], folders["extreme"]
     if table == order_versions.CURRENT_ORDERS:
         order_versions.seed_current_orders(read_extract(spark, folder), namespace)
-    deliver(refresh, *scrambled_loads(spark, folder))
+    # This limit holds the keys of some partitions of the last load, but not of all.
+    with session_settings(spark, {BROADCAST_LIMIT_SETTING: "5000"}):
+        deliver(refresh, *scrambled_loads(spark, folder))
     expected = run_sql(expected_sql(named_queries()[name]), folder)
     assert_rows(namespace.read(table.name), rows_of(expected))
 
@@ -155,6 +161,7 @@ def test_orders_over_two_days_late_go_to_the_side_table(namespace, deliver):
     assert_rows(namespace.read(live_totals.LATE_ORDERS.name).select("order_id"), [(2,), (4,)])
 
 
+@pytest.mark.usefixtures("either_load_size")
 def test_a_late_order_raises_an_old_alert_but_a_redelivery_does_not(namespace, deliver):
     rush = [order(minute, placed=f"2025-02-01 00:0{minute}") for minute in range(4)]
     deliver(bursts.refresh_order_bursts, [*rush, rush[0]])
@@ -165,6 +172,28 @@ def test_a_late_order_raises_an_old_alert_but_a_redelivery_does_not(namespace, d
     assert_rows(namespace.read(bursts.ALERTS.name), [alert])
 
 
+def test_a_stop_between_alerts_and_activity_counts_nothing_twice(namespace, deliver, monkeypatch):
+    def die(*_):
+        raise OSError("made-up failure")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(PartitionedTable, "append", die)
+        deliver(bursts.refresh_order_bursts, [order(order_id) for order_id in range(5)])
+    deliver(bursts.refresh_order_bursts, [order(5)])
+    assert_rows(namespace.read(bursts.ALERTS.name).select("distinct_orders"), [(6,), (6,)])
+
+
+def test_only_the_late_rows_partners_move_in_old_partitions(spark, namespace):
+    table = namespace.partitioned_table(TableSpec("ids", "", "gold"), F.expr("string(id div 100)"))
+    table.append(spark.range(300))
+    load = spark.range(200, 250).union(spark.range(7, 8))
+    with session_settings(spark, {BROADCAST_LIMIT_SETTING: "100"}):
+        overlap = find_overlap(table, load, ["id"])
+    assert overlap.labels == ["0", "2"]
+    assert_rows(overlap.affected, [(n,) for n in (7, *range(200, 300))])
+    assert_rows(overlap.untouched, [(n,) for n in range(100) if n != 7])
+
+
 def test_each_row_lands_in_silver_or_in_quarantine(spark, namespace, deliver):
     deliver(rule_outcomes.refresh_quarantine, EDGE_CASES[:5], EDGE_CASES[5:])
     columns = frame(spark, []).columns

@@ -9,7 +9,7 @@ from orderloom.functions.calendar import HOUR, floor_instant
 from orderloom.operators.baskets import count_items, count_pairs, fill_baskets
 from orderloom.operators.frames import broadcast_if_small, materialize
 from orderloom.operators.graphs import pagerank
-from orderloom.operators.hot_keys import is_hot
+from orderloom.operators.hot_keys import find_hot
 from orderloom.operators.itemsets import frequent_sets
 from orderloom.operators.quality import keep_known
 from orderloom.operators.running import running
@@ -51,13 +51,15 @@ def checkout_sets(
 ) -> DataFrame:
     """Sets of 2 to `max_size` products that are often ordered by one customer at one instant.
 
-    A set has to be in at least `min_checkouts` checkouts, and in at least one in `one_in`. Rarer
-    products are left out first; at most `one_in` times the mean checkout's rows can remain.
+    A set has to be in at least `min_checkouts` checkouts, and in at least one in `one_in`. Products
+    far too rare for that are left out first, which bounds their number however many names exist.
     """
     *checkout, product = _PURCHASE
     known = keep_known(orders, *_PURCHASE)
-    needed = max(min_checkouts, math.ceil(known.select(*checkout).distinct().count() / one_in))
-    checkouts = fill_baskets(known, checkout, product, min_rows=needed)
+    # The estimate is off by a few percent, so half of it lies safely below the exact count.
+    at_least = known.agg(F.approx_count_distinct(F.xxhash64(*checkout))).first()[0] // 2
+    checkouts = fill_baskets(known, checkout, product, max(min_checkouts, at_least // one_in))
+    needed = max(min_checkouts, math.ceil(checkouts.count / one_in))
     baskets = materialize(
         checkouts.contents.where(F.size("items") > 1)
         .groupBy("items")
@@ -80,7 +82,7 @@ def checkout_sets(
 def _with_previous_product(purchases: DataFrame) -> DataFrame:
     """Each purchase with the product before it in its customer's order of time, then name."""
     order = ["order_timestamp", "product_name"]
-    hot = is_hot(purchases, ["customer_id"])
+    (hot,) = find_hot(purchases, ["customer_id"])
     in_one_window = purchases.where(~hot).withColumn(
         "previous", F.lag("product_name").over(Window.partitionBy("customer_id").orderBy(*order))
     )

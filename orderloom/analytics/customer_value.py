@@ -12,12 +12,14 @@ from orderloom.functions.calendar import HOUR, floor_instant
 from orderloom.functions.categories import BUILT_IN_CATEGORIES, OTHER, Categories
 from orderloom.functions.money import comparable, sum_where
 from orderloom.operators.frames import materialize
-from orderloom.operators.hot_keys import is_hot, join_salted
+from orderloom.operators.hot_keys import find_hot, join_salted
 from orderloom.operators.quality import keep_known
 from orderloom.operators.running import magnitude, running, values_at
 
 SCORE_LEVELS = 5
 
+_CHECKOUT = ("customer_id", "order_timestamp")
+
 
 def customer_profiles(orders: DataFrame, as_of: dt.date) -> DataFrame:
     """Per known customer: days from their last order to `as_of`, orders and lifetime value."""
@@ -98,9 +100,8 @@ def _running_in_one_window(orders: DataFrame) -> DataFrame:
     )
 
 
-def _running_hour_by_hour(orders: DataFrame) -> DataFrame:
-    instant = ["customer_id", "order_timestamp"]
-    checkouts = orders.groupBy(*instant).agg(
+def _running_hour_by_hour(orders: DataFrame, hot_checkout: Column) -> DataFrame:
+    checkouts = orders.groupBy(*_CHECKOUT).agg(
         F.count("*").alias("orders"), F.sum("total_amount").alias("value")
     )
     so_far = running(
@@ -111,7 +112,7 @@ def _running_hour_by_hour(orders: DataFrame) -> DataFrame:
         sums={"orders_so_far": "orders", "value_so_far": "value"},
         previous={"previous_order_at": "order_timestamp"},
     )
-    return join_salted(orders, so_far.drop("orders", "value"), instant)
+    return join_salted(orders, so_far.drop("orders", "value"), _CHECKOUT, hot_checkout)
 
 
 def running_value(orders: DataFrame) -> DataFrame:
@@ -121,10 +122,10 @@ def running_value(orders: DataFrame) -> DataFrame:
     """
     columns = ["order_id", "customer_id", "order_timestamp", "total_amount"]
     known = keep_known(orders, "customer_id", "order_timestamp").select(*columns)
-    hot = is_hot(known, ["customer_id"])
+    hot_customer, hot_checkout = find_hot(known, ["customer_id"], _CHECKOUT)
     return (
-        _running_in_one_window(known.where(~hot))
-        .unionByName(_running_hour_by_hour(known.where(hot)))
+        _running_in_one_window(known.where(~hot_customer))
+        .unionByName(_running_hour_by_hour(known.where(hot_customer), hot_checkout))
         .select(*columns, "orders_so_far", "value_so_far", "previous_order_at")
     )
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.calendar import floor_instant, utc_hour
 from orderloom.functions.money import finite
 from orderloom.operators.frames import broadcast_if_small
-from orderloom.operators.hot_keys import join_salted
+from orderloom.operators.hot_keys import find_hot, join_salted
 from orderloom.operators.quality import keep_known
 from orderloom.sources.schemas import ORDER_FIELDS
 
@@ -131,8 +131,10 @@ def score_orders(orders: DataFrame, review_score: float = 6.0) -> DataFrame:
         F.least(F.greatest(signal, F.lit(0.0)), F.lit(MAX_SIGNAL)).alias(f"{name}_score")
         for name, signal in _signals().items()
     )
+    visit = ["customer_id", "slot"]
+    (hot,) = find_hot(described, visit)
     signals = (
-        join_salted(described, _customer_habits(described), ["customer_id", "slot"], "left")
+        join_salted(described, _customer_habits(described), visit, hot, "left")
         .join(broadcast_if_small(_product_habits(described)), "product_name", "left")
         .select(*ORDER_FIELDS, *clamped)
     )

@@ -8,7 +8,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.frames import broadcast_if_small, materialize_with, with_fixed_columns
+from orderloom.operators.frames import (
+    broadcast_if_small,
+    materialize,
+    materialize_with,
+    with_fixed_columns,
+)
 from orderloom.operators.running import ranked
 
 TILE_WIDTH = 1024
@@ -38,7 +43,8 @@ def fill_baskets(rows: DataFrame, keys: Sequence[str], item: str, min_rows: int
     catalogue and not by the number of rows its key has.
     """
     frequency = rows.groupBy(item).agg((-F.count("*")).alias("rarity"))
-    ranks = ranked(frequency.where(F.col("rarity") <= -min_rows), [], "rarity", item, "rank")
+    common = materialize(frequency.where(F.col("rarity") <= -min_rows))
+    ranks = ranked(common, [], "rarity", item, "rank")
     items = broadcast_if_small(ranks.select(item, (F.col("rank") - 1).cast("int").alias("item_no")))
     contents, measured = materialize_with(
         rows.join(items, item, "left")

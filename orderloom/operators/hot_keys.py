@@ -29,25 +29,24 @@ def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def is_hot(rows: DataFrame, key: Sequence[str]) -> Column:
-    """Whether a key's rows may be too many for one task.
+def find_hot(rows: DataFrame, *keys: Sequence[str]) -> list[Column]:
+    """For each key, the condition that a value's rows may be too many for one task.
 
-    No other key holds more than a quarter of an average shuffle partition, or more than
+    No other value holds more than a quarter of an average shuffle partition, or more than
     `SMALLEST_SHARE` of the rows if that is more.
     """
-    (hot,) = frequent_keys(rows, [key], max(0.25 / _shuffle_partitions(rows), SMALLEST_SHARE))
-    return hot
+    return frequent_keys(rows, keys, max(0.25 / _shuffle_partitions(rows), SMALLEST_SHARE))
 
 
 def join_salted(
-    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner"
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], hot: Column, how: str = "inner"
 ) -> DataFrame:
     """An inner or left join with a lookup side that is too large to broadcast.
 
-    The rows of a hot key are dealt out by the partition they come from, which also parts identical
-    rows, and each share gets its own copy of that key's lookup rows.
+    The rows of a `hot` key are dealt out by the partition they come from, which also parts
+    identical rows, and each share gets its own copy of that key's lookup rows.
     """
-    hot, shares = is_hot(rows, key), min(_shuffle_partitions(rows), round(1 / SMALLEST_SHARE))
+    shares = min(_shuffle_partitions(rows), round(1 / SMALLEST_SHARE))
     salt = F.when(hot, F.spark_partition_id() % shares).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(hot, shares - 1).otherwise(0)))
     salted, copied = rows.withColumn("_salt", salt), lookup.withColumn("_salt", every_salt)

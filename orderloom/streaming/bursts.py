@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.calendar import floor_instant, utc_date
-from orderloom.operators.frames import empty_frame, materialize
+from orderloom.operators.frames import empty_frame
 from orderloom.operators.quality import keep_known
-from orderloom.streaming.merging import find_overlap, merge_by_key
+from orderloom.streaming.merging import find_overlap
 from orderloom.streaming.refresh import follow
 from orderloom.tables import Namespace, TableSpec
 from orderloom.tables.partitioned import by_month
@@ -66,15 +66,15 @@ def refresh_order_bursts(deliveries: DataFrame, namespace: Namespace) -> None:
     """Keep one alert per customer and window with at least `MIN_ORDERS` different order ids."""
     stream = _filed_by_day(deliveries)
     activity = namespace.partitioned_table(ACTIVITY, by_month(F.col("window_day")))
-    alerts = namespace.partitioned_table(ALERTS, by_month(utc_date("window_start")))
+    alerts = namespace.table(ALERTS)
     if alerts.current() is None:
         alerts.clear(_bursts(empty_frame(namespace.spark, stream.schema)).schema)
 
     def write(rows: DataFrame, bookmark: dict) -> None:
         same_days = find_overlap(activity, rows, ["customer_id", "window_day"]).affected
-        raised = materialize(_bursts(same_days.unionByName(rows)))
+        raised = _bursts(same_days.unionByName(rows))
         # Alerts go first: should the batch be repeated, merging them again changes nothing.
-        merge_by_key(alerts, raised, _WINDOW, _latest_alerts)
+        alerts.replace(_latest_alerts(alerts.read().unionByName(raised)), keep_schema=True)
         activity.append(rows, bookmark)
 
     follow(stream, activity, write)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from orderloom.operators.baskets import count_pairs, fill_baskets
 from orderloom.operators.edit_links import one_edit_links
 from orderloom.operators.graphs import connected_components, pagerank
-from orderloom.operators.hot_keys import is_hot, join_salted
+from orderloom.operators.hot_keys import find_hot, join_salted
 from orderloom.operators.itemsets import frequent_sets
 from orderloom.operators.running import lower_median, magnitude, percentiles, ranked, running
 from tests import brute_force
@@ -70,7 +70,7 @@ def test_percentiles_and_medians_are_exact(spark, draw):
 
 def test_a_key_with_a_third_of_the_rows_is_among_the_few_hot_ones(spark):
     rows = spark.range(3000).selectExpr("if(id % 3 = 0, -1, id) AS key")
-    hot = rows.where(is_hot(rows, ["key"]))
+    hot = rows.where(*find_hot(rows, ["key"]))
     assert hot.where("key = -1").count() == 1000
     assert hot.count() < 1100
 
@@ -81,7 +81,7 @@ def test_a_salted_join_spreads_identical_rows_and_changes_none(spark, how):
     rows = spark.range(3000, numPartitions=8).selectExpr(key)
     lookup = spark.range(2000).selectExpr("id AS key", "id * 2 AS value").hint("merge")
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        joined = join_salted(rows, lookup, ["key"], how)
+        joined = join_salted(rows, lookup, ["key"], *find_hot(rows, ["key"]), how)
         tasks = Counter(rows_of(joined.select("key", F.spark_partition_id())))
     assert max(tasks.values()) < 1000
     assert_rows(joined, rows_of(rows.join(lookup, "key", how)))

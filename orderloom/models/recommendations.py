@@ -14,7 +14,7 @@ from orderloom.operators.running import ranked
 
 # Each group starts out as if it had made this many purchases like the shop's as a whole.
 _PRIOR_PURCHASES = 200
-# Sums are rounded before they are compared, so that the order of addition cannot break a tie.
+# Scores are compared to this many decimals, so that the order of addition cannot break a tie.
 _DECIMALS = 6
 
 
@@ -27,7 +27,7 @@ def _first_guess(purchases: DataFrame, tastes: list[str]) -> DataFrame:
 
 def _leanings(evidence: DataFrame, tastes: list[str]) -> DataFrame:
     """Per customer: their `products`, each group's log likelihood and the `best` of those."""
-    sums = (F.expr(f"round(sum({taste}), {_DECIMALS}) AS {taste}") for taste in tastes)
+    sums = (F.expr(f"sum({taste}) AS {taste}") for taste in tastes)
     customers = evidence.groupBy("customer_id").agg(F.count("*").alias("products"), *sums)
     return customers.withColumn("best", F.greatest(*tastes))
 
@@ -73,13 +73,22 @@ def _train(purchases: DataFrame, tastes: list[str], passes: int) -> DataFrame:
     return model
 
 
+def _members(purchases: DataFrame, model: DataFrame, tastes: list[str]) -> DataFrame:
+    """Each customer's likeliest `group`."""
+    best_group = " ".join(
+        f"WHEN {taste} > best - 1E-{_DECIMALS} THEN {group}" for group, taste in enumerate(tastes)
+    )
+    leanings = _leanings(purchases.join(model, "product_name"), tastes)
+    return leanings.select("customer_id", F.expr(f"CASE {best_group} ELSE 0 END").alias("group"))
+
+
 def _charts(model: DataFrame, tastes: list[str]) -> DataFrame:
     """Each product's `place` in each `group`, from 1 for the group's most popular."""
     listed = model.select(
         "product_name", "popularity", F.posexplode(F.array(*tastes)).alias("group", "lift")
     )
     rarity = F.round(-F.ln("popularity") - F.col("lift"), _DECIMALS).alias("rarity")
-    entries = listed.select("group", "product_name", rarity)
+    entries = materialize(listed.select("group", "product_name", rarity))
     return ranked(entries, ["group"], "rarity", "product_name", "place").drop("rarity")
 
 
@@ -115,13 +124,9 @@ def recommend_products(
     purchases = purchases.repartition("customer_id").sortWithinPartitions("customer_id")
     model = _train(purchases, tastes, passes)
 
-    evidence = purchases.join(model, "product_name")
-    group = (F.array_position(F.array(*tastes), F.col("best")) - 1).cast("int").alias("group")
-    members = _leanings(evidence, tastes).select("customer_id", group)
+    members = _members(purchases, model, tastes).hint("merge")
     charts = broadcast_if_small(_charts(model, tastes))
-    taken = purchases.join(members.hint("merge"), "customer_id").join(
-        charts, ["group", "product_name"]
-    )
+    taken = purchases.join(members, "customer_id").join(charts, ["group", "product_name"])
     return (
         _first_free_places(taken, count)
         .join(charts, ["group", "place"])

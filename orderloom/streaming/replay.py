@@ -5,13 +5,15 @@ the rest. Running a job after every step reproduces its history.
 """
 
 import datetime as dt
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.calendar import midnight
+from orderloom.session import run_together
 from orderloom.sources.landing import ParquetLanding
 from orderloom.sources.text_files import write_lines
 from orderloom.tables.folder import Folder
@@ -26,18 +28,28 @@ def _periods(rows: DataFrame, arrival: str, cutoffs: Sequence[dt.date]) -> Itera
         yield period.where(F.col(arrival) < midnight(end)) if end else period
 
 
+def _land_in_steps(
+    loads: Sequence[DataFrame], write: Callable[[DataFrame, str], None]
+) -> Iterator[str]:
+    """Write all loads side by side under names that Spark ignores, then reveal them one by one."""
+    landing = Folder.scratch(loads[0].sparkSession)
+    writes = (partial(write, rows, f"{landing.path}/_load_{n}") for n, rows in enumerate(loads))
+    run_together(landing.spark, writes)
+    for n in range(len(loads)):
+        landing.reveal(f"_load_{n}")
+        yield landing.path
+
+
+def _write_deliveries(deliveries: DataFrame, folder: str) -> None:
+    deliveries.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder)
+
+
 def replay_feed(feed: DataFrame, cutoffs: Sequence[dt.date]) -> Iterator[ParquetLanding]:
     """Land decoded deliveries by `arrived_at`, yielding the landing after each step."""
-    landing = ParquetLanding(Folder.scratch(feed.sparkSession).path, feed.schema)
-    for deliveries in _periods(feed, "arrived_at", cutoffs):
-        writer = deliveries.write.option("parquet.block.size", _ROW_GROUP_BYTES)
-        writer.mode("append").parquet(landing.folder)
-        yield landing
+    for folder in _land_in_steps([*_periods(feed, "arrived_at", cutoffs)], _write_deliveries):
+        yield ParquetLanding(folder, feed.schema)
 
 
 def replay_lines(lines: DataFrame, cutoffs: Sequence[dt.date]) -> Iterator[str]:
     """Land `raw_line` values as text files by `landed_at`, yielding the folder after each step."""
-    folder = Folder.scratch(lines.sparkSession).path
-    for landed in _periods(lines, "landed_at", cutoffs):
-        write_lines(landed, folder)
-        yield folder
+    return _land_in_steps([*_periods(lines, "landed_at", cutoffs)], write_lines)

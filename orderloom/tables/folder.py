@@ -65,6 +65,11 @@ class Folder:
         """The bytes in all files below the folder."""
         return self._files.getContentSummary(self._location).getLength()
 
+    def reveal(self, hidden: str) -> None:
+        """Drop the leading underscore that keeps Spark from seeing an entry."""
+        if not self._files.rename(self._child(hidden), self._child(hidden.removeprefix("_"))):
+            raise OSError(f"could not rename {self.path}/{hidden}")
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._child(name))

@@ -252,6 +252,13 @@ def test_a_name_is_judged_without_its_own_rule(spark):
         assert_rows(suggested, [("Grey Mouse", 1, "Pets", suggestion)])
 
 
+def test_few_orders_need_review_but_nearly_all_with_a_wild_price_do(spark):
+    scored = on_shared_tables(spark, queries.suspicious_order_scores)
+    ratio = scored.unit_price / scored.groupby("product_name").unit_price.transform("median")
+    assert scored.needs_review[(ratio > 10) | (ratio < 0.1)].mean() >= 0.9
+    assert scored.needs_review.mean() <= 0.02
+
+
 def test_planted_oddities_score_highest_each_for_its_own_reason(spark):
     usual = [
         order(0, f"C{n % 10}", price=10 + n % 3 / 10, placed=f"2025-03-{n // 10 + 1:02} 13:00")

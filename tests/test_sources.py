@@ -94,6 +94,14 @@ def test_only_mistyped_numbers_and_malformed_lines_are_lost(spark):
     )
 
 
+def test_a_mistyped_nested_field_costs_no_field_after_it(spark):
+    schema = StructType.fromDDL("order_id bigint, shipping struct<fee: double>, tags array<bigint>")
+    wrong = ["text", "", 7, [{"fee": [1]}, "x"], {"fee": {"order_id": 0}, "more": []}]
+    lines = [json.dumps({name: v, "order_id": 1}) for name in ("shipping", "tags") for v in wrong]
+    parsed = parse_json_lines(lines_of(spark, lines), schema)
+    assert_rows(parsed.select("order_id", "bad_line"), [(1, line) for line in lines])
+
+
 def test_very_long_values_are_read_whole(spark):
     name = 'a "b", \\' * 50_000
     json_line = json.dumps({"product_name": name, "sizes": [*range(20_000)]})

@@ -1,5 +1,6 @@
 WITH orders AS (
-    SELECT *, date_trunc('month', min(order_date) OVER (PARTITION BY customer_id))::DATE AS cohort_month
+    SELECT *, date_trunc('month', min(order_date) OVER (PARTITION BY customer_id))::DATE
+           AS cohort_month
     FROM valid_orders WHERE customer_id IS NOT NULL AND order_date IS NOT NULL
 ), sizes AS (
     SELECT cohort_month, count(DISTINCT customer_id) AS cohort_size FROM orders GROUP BY ALL

@@ -1,7 +1,8 @@
 WITH daily AS (
     SELECT order_date, sum(total_amount) AS revenue FROM valid_orders GROUP BY ALL
 ), calendar AS (
-    SELECT unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY))::DATE AS order_date
+    SELECT unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY))::DATE
+           AS order_date
     FROM daily
 ), filled AS (
     SELECT order_date, coalesce(revenue, 0) AS daily_revenue

@@ -1,5 +1,6 @@
 WITH RECURSIVE lines AS (
-    SELECT DISTINCT dense_rank() OVER (ORDER BY customer_id, order_timestamp) AS checkout, product_name
+    SELECT DISTINCT dense_rank() OVER (ORDER BY customer_id, order_timestamp) AS checkout,
+           product_name
     FROM valid_orders
     WHERE customer_id IS NOT NULL AND product_name IS NOT NULL AND order_timestamp IS NOT NULL
 ), subsets AS (

@@ -1,7 +1,8 @@
 WITH customers AS (
     SELECT list_sort(list(order_date)) AS dates FROM customer_days GROUP BY customer_id
 ), durations AS (
-    SELECT (coalesce(dates[2], (SELECT max(order_date) FROM customer_days)) - dates[1])::INTEGER AS days,
+    SELECT (coalesce(dates[2], (SELECT max(order_date) FROM customer_days)) - dates[1])::INTEGER
+           AS days,
            len(dates) > 1 AS repeated
     FROM customers
 ), steps AS (

@@ -14,7 +14,8 @@ WITH orders AS (
     GROUP BY name
 ), checks AS (
     SELECT name AS source_table,
-           unnest(['not_empty', 'null_order_id', 'negative_amount', 'required_fields']) AS check_name,
+           unnest(['not_empty', 'null_order_id', 'negative_amount', 'required_fields'])
+               AS check_name,
            rows_checked,
            unnest([(rows_checked = 0)::BIGINT, null_ids, negative, incomplete]) AS violations
     FROM counted

@@ -11,7 +11,7 @@ SMALLEST_SHARE = 1e-4
 
 
 def frequent_keys(rows: DataFrame, keys: Sequence[Sequence[str]], share: float) -> list[Column]:
-    """For each key, a condition that every value meets which holds over `share` of the rows.
+    """For each key, a condition that is true for all values with over `share` of the rows.
 
     Each condition admits at most `1 / share` hashes of values. They are found in one pass with that
     many counters per task (Misra and Gries, 1982).

@@ -38,7 +38,7 @@ _STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _STRING_MARK = "s"
 
 # A key of word characters, and a value that is text without escapes or an unsigned number.
-_PLAIN_MEMBER = r'("\w++": ?)(?:(")[ !#-\[\]-￿]*+"|(?:0(?!\d)|[1-9]\d*+)(?:(\.)\d++)?)'
+_PLAIN_MEMBER = r'("\w++": ?)(?:(")[ !#-\[\]-\uffff]*+"|(?:0(?!\d)|[1-9]\d*+)(?:(\.)\d++)?)'
 
 
 def outline(line: Column | str) -> Column:

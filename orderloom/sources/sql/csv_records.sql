@@ -6,7 +6,8 @@ WITH split AS (
                 FOR f IN regexp_extract_all(raw_line || ',', '("([^"]|"")*"|[^",]*),', 1)]
            END AS fields
     FROM order_csv_lines
-    WHERE raw_line NOT IN ('', 'order_id,customer_id,product_name,quantity,unit_price,order_timestamp')
+    WHERE raw_line
+        NOT IN ('', 'order_id,customer_id,product_name,quantity,unit_price,order_timestamp')
 ), typed AS (
     SELECT *,
            try_cast(regexp_extract(fields[1], '^[+-]?\d+$') AS BIGINT) AS order_id,

@@ -1,5 +1,6 @@
 WITH windowed AS (
-    SELECT *, to_timestamp(floor(epoch(order_timestamp) / 300) * 300 - unnest([0, 300])) AS window_start
+    SELECT *, to_timestamp(floor(epoch(order_timestamp) / 300) * 300 - unnest([0, 300]))
+           AS window_start
     FROM order_feed
     WHERE order_id IS NOT NULL AND customer_id IS NOT NULL AND order_timestamp IS NOT NULL
 )

@@ -1,6 +1,7 @@
 """A folder on any file system that Spark can reach, for listings and small records."""
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -50,16 +51,21 @@ class Folder:
         self._files.mkdirs(self._location)
         return self
 
-    def _matching(self, pattern: str) -> list:
-        return list(self._files.globStatus(self._child(pattern)) or [])
+    def _matching(self, pattern: str) -> Sequence:
+        return self._files.globStatus(self._child(pattern)) or []
 
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of the entries that match a glob; none if the folder is missing."""
         return sorted(entry.getPath().getName() for entry in self._matching(pattern))
 
+    def last_name(self, pattern: str = "*") -> str | None:
+        """The last of `names`, without fetching the others; Hadoop returns matches sorted."""
+        matches = self._matching(pattern)
+        return matches[-1].getPath().getName() if matches else None
+
     def count(self, pattern: str = "*") -> int:
         """How many entries match a glob."""
-        return len(self._files.globStatus(self._child(pattern)) or [])
+        return len(self._matching(pattern))
 
     def size(self) -> int:
         """The bytes in all files below the folder."""

@@ -52,20 +52,16 @@ class Version:
         return StructType.fromJson(self.schemas[-1])
 
 
-def read_version(table_folder: Folder, number: int | None = None) -> Version | None:
-    """The record with that number, or else the newest; None if the table was never written."""
+def read_version(table_folder: Folder) -> Version | None:
+    """The newest record; None if the table was never written. Older ones are not needed."""
     records = table_folder / _RECORDS
-    number = number or records.count("*.json")
-    if not number:
+    newest = records.last_name("*.json")
+    if newest is None:
         return None
-    record = json.loads(records.read_text(_record_name(number)))
+    record = json.loads(records.read_text(newest))
     return Version(**record | {"spec": TableSpec(**record["spec"])})
 
 
-def _record_name(number: int) -> str:
-    return f"{number:010d}.json"
-
-
 class VersionedTable(ABC):
     """A table whose catalog name follows its newest record."""
 
@@ -118,9 +114,11 @@ class VersionedTable(ABC):
     def unused_folders(self) -> list[str]:
         """Data folders of older versions and failed writes, for a retention job to expire."""
         version = self.current()
-        used = {folder.partition("/")[0] for folder in version.folders} if version else set()
-        names = self.folder.names(f"{self.DATA_PREFIX}_*")
-        return [f"{self.folder.path}/{name}" for name in names if name not in used]
+        used, unused = {*version.folders} if version else set(), []
+        for write in self.folder.names(f"{self.DATA_PREFIX}_*"):
+            partitions = {f"{write}/{name}" for name in (self.folder / write).names("*=*")}
+            unused += (partitions if partitions & used else {write}) - used
+        return [f"{self.folder.path}/{folder}" for folder in sorted(unused)]
 
     def unregister(self) -> None:
         """Take the name out of the catalog. No file is touched."""
@@ -150,6 +148,6 @@ class VersionedTable(ABC):
             bookmark = base.bookmark if base else {}
         number = base.number + 1 if base else 1
         version = Version(number, self.KIND, self.spec, schemas, folders, bookmark)
-        (self.folder / _RECORDS).write_text(_record_name(number), json.dumps(asdict(version)))
+        (self.folder / _RECORDS).write_text(f"{number:010d}.json", json.dumps(asdict(version)))
         self.register(version)
         return version

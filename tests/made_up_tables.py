@@ -20,13 +20,13 @@ _PRODUCTS = {
     "Mouse": 20.0,
     "Headset": 60.0,
     "laptop": 900.0,
-    " Mouse ": 20.0,
+    " Mouse\u00a0": 20.0,
     "Mose": 20.0,
     'Cable, 6" long': 5.25,
-    "Café Hub": 30.0,
-    "Café Hub": 30.0,
+    "Caf\u00e9 Hub": 30.0,
+    "Cafe\u0301 Hub": 30.0,
     "\U0001f5b1 Pad": 8.5,
-    "Ｍ Pad": 8.5,
+    "\uff2d Pad": 8.5,
     "": 1.0,
     "Dock " * 300: 75.0,
 }
@@ -140,7 +140,7 @@ ODD_RULES = [
     (1, None, "Nameless"),
     (2, "Laptop", "Computing"),
     (4, "Laptop", "Computing"),
-    (5, "Café Hub", "Networking"),
+    (5, "Caf\u00e9 Hub", "Networking"),
     (6, "Never sold", "Storage"),
     (8, "", "Blank"),
 ]

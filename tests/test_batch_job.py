@@ -99,7 +99,7 @@ def test_csv_lines_are_accepted_rejected_or_skipped(namespace, tmp_path):
     # A made-up line with a word for its quantity.
     bad = "2,C1,Mouse,two,2.50,2025-02-01 09:00:00"
     (tmp_path / "a.csv").write_text(f"{header}\r\n{good}\r\n\r\n{good}")
-    (tmp_path / "b.csv").write_text(f"﻿{header}\n{bad}\n")
+    (tmp_path / "b.csv").write_text(f"\ufeff{header}\n{bad}\n")
 
     ingest, _, gold = batch_job.run_csv_job(str(tmp_path), namespace)
     assert ingest.row_counts == {"bronze_orders": 2, "bronze_orders_rejects": 1}

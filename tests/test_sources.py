@@ -155,7 +155,7 @@ def test_csv_can_be_checked_against_any_declared_schema(spark):
 
 
 def test_written_lines_are_read_back_unchanged(spark, tmp_path):
-    lines = ["plain", "", " ", "inner\rreturn", "last\r", " é\U0001f5b1", "plain"]
+    lines = ["plain", "", " ", "inner\rreturn", "last\r", "\u2028\u00e9\U0001f5b1", "plain"]
     write_lines(lines_of(spark, lines), str(tmp_path))
     assert_rows(read_lines(spark, str(tmp_path)).select("raw_line"), [(line,) for line in lines])
 

@@ -67,6 +67,16 @@ def test_the_second_of_two_overlapping_writers_is_refused(spark, namespace):
     assert [Path(folder).name for folder in table.unused_folders()] == [second.folder]
 
 
+def test_only_the_newest_of_many_records_is_needed(spark, tmp_path):
+    namespace = Namespace(spark, "spark_catalog", unique_name("old"), str(tmp_path))
+    table = namespace.table(SPEC)
+    for value in range(12):
+        table.replace(numbers(spark, value))
+    for record in sorted(tmp_path.rglob("*.json"))[:3]:
+        record.unlink()
+    assert_rows(namespace.reopened().read("numbers"), [(11,)])
+
+
 def test_somebody_elses_managed_table_is_not_touched(spark, namespace):
     name = namespace.qualified("numbers")
     numbers(spark, 7).write.saveAsTable(name)
@@ -133,6 +143,7 @@ def test_replacing_partitions_keeps_the_files_of_the_others(spark, namespace):
     table.replace_partitions(["1", "2"], numbers(spark, 12, 31))
     assert_rows(table.read(), [(1,), (12,), (31,)])
     assert kept < files_of(table.read())
+    assert [Path(folder).name for folder in table.unused_folders()] == ["_label=1", "_label=2"]
 
 
 def test_a_failed_append_adds_nothing(spark, namespace):

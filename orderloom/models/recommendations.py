@@ -8,7 +8,12 @@ every product is a candidate, and a pass costs the same for each purchase howeve
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.operators.frames import broadcast_if_small, lookup_with, materialize
+from orderloom.operators.frames import (
+    broadcast_if_small,
+    lookup_with,
+    materialize,
+    materialize_with,
+)
 from orderloom.operators.quality import keep_known
 from orderloom.operators.running import ranked
 
@@ -16,6 +21,7 @@ from orderloom.operators.running import ranked
 _PRIOR_PURCHASES = 200
 # Scores are compared to this many decimals, so that the order of addition cannot break a tie.
 _DECIMALS = 6
+_PURCHASES_PER_TASK = 2_000_000
 
 
 def _first_guess(purchases: DataFrame, tastes: list[str]) -> DataFrame:
@@ -115,13 +121,17 @@ def recommend_products(
     if groups < 2 or passes < 1:
         raise ValueError("the model needs at least two groups and one pass")
     known = keep_known(history, "customer_id", "product_name")
-    purchases = materialize(known.select("customer_id", "product_name").distinct())
-    if purchases.isEmpty():
+    purchases, measured = materialize_with(
+        known.select("customer_id", "product_name").distinct(), count=F.count("*")
+    )
+    if not measured["count"]:
         return purchases.select("customer_id", F.lit(1).alias("rec_rank"), "product_name")
 
     tastes = [f"taste_{number}" for number in range(groups)]
+    cores = history.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, measured["count"] // _PURCHASES_PER_TASK)
     # No customer has more distinct purchases than the catalogue has products.
-    purchases = purchases.repartition("customer_id").sortWithinPartitions("customer_id")
+    purchases = purchases.repartition(tasks, "customer_id").sortWithinPartitions("customer_id")
     model = _train(purchases, tastes, passes)
 
     members = _members(purchases, model, tastes).hint("merge")

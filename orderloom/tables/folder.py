@@ -71,10 +71,14 @@ class Folder:
         """The bytes in all files below the folder."""
         return self._files.getContentSummary(self._location).getLength()
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry another name in the same folder."""
+        if not self._files.rename(self._child(name), self._child(new_name)):
+            raise OSError(f"could not rename {self.path}/{name}")
+
     def reveal(self, hidden: str) -> None:
         """Drop the leading underscore that keeps Spark from seeing an entry."""
-        if not self._files.rename(self._child(hidden), self._child(hidden.removeprefix("_"))):
-            raise OSError(f"could not rename {self.path}/{hidden}")
+        self.rename(hidden, hidden.removeprefix("_"))
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""

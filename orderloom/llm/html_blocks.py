@@ -3,7 +3,7 @@
 import re
 from collections import defaultdict
 from collections.abc import Iterable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from html import unescape
 
 # Elements that start a new block of text. All others are inline and stay out of the paths.
@@ -12,8 +12,12 @@ BLOCK_TAGS = frozenset(
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p pre
     section summary table tbody td tfoot th thead tr ul""".split()
 )
+# Those of them that lay out a page, as opposed to structuring a text.
+LAYOUT_TAGS = frozenset("article aside body dialog div footer form header main nav td".split())
 # Inline elements whose text is no part of the page's prose.
 CONTROL_TAGS = frozenset("audio button canvas label object select svg template video".split())
+# Words that mark a span as no part of the sentence around it.
+_SKIPPED_SPANS = frozenset("ad ads advert advertisement hidden sponsored".split())
 # For a start tag: the open elements that it ends, and those beyond which it does not look for them.
 _IMPLIED_ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -35,6 +39,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_STATE_CLASS = re.compile(r"\b(?:has|no|with|without)[-_]\S*")
 _LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -59,12 +64,15 @@ class Block:
 
 
 def _naming_words(attributes: str) -> frozenset[str]:
-    """The words of an element's class, id and role, and `hidden` if it is not shown."""
+    """The words of an element's class, id and role, and `hidden` if it is not shown.
+
+    A class such as `has-sidebar` says what an element holds, not what it is, and is left out.
+    """
     words = set()
     for name, *quoted in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(quoted)
         if name in ("class", "id", "role"):
-            words.update(map(str.lower, _NAME_PART.findall(value)))
+            words.update(map(str.lower, _NAME_PART.findall(_STATE_CLASS.sub("", value))))
         elif name == "hidden" or (name == "style" and _INVISIBLE.search(value)):
             words.add("hidden")
     return frozenset(words)
@@ -74,8 +82,18 @@ def _naming_words(attributes: str) -> frozenset[str]:
 class Page:
     """A page's `blocks` in order, and its `paths`, each after its parent."""
 
-    blocks: list[Block] = field(default_factory=list)
-    paths: list[TagPath] = field(default_factory=lambda: [TagPath(None, "body", elements=1)])
+    blocks: list[Block]
+    paths: list[TagPath]
+
+
+@dataclass(eq=False)
+class _Element:
+    """A block element or control, and the number of blocks and line breaks below it."""
+
+    parent: "_Element | None"
+    tag: str
+    words: frozenset[str] = frozenset()
+    lines: int = 0
 
 
 def _decode(raw: str) -> str:
@@ -87,19 +105,20 @@ class _Reader:
     """Follows the open elements much as a browser would, in constant time per tag."""
 
     def __init__(self):
-        self.page, self.known_paths = Page(), {}
-        self.open, self.depths = [self.page.paths[0]], defaultdict(list)
-        self.pieces, self.linked, self.link_depth = [], 0, 0
+        self.elements, self.texts = [_Element(None, "body")], []
+        self.open, self.depths = [*self.elements], defaultdict(list)
+        self.pieces, self.linked, self.link_depth, self.skipped_spans = [], 0, 0, 0
 
     def add_text(self, raw: str) -> None:
-        self.pieces.append(_decode(raw))
-        if self.link_depth:
-            self.linked += len(self.pieces[-1].strip())
+        if not self.skipped_spans:
+            self.pieces.append(_decode(raw))
+            self.linked += len(self.pieces[-1].strip()) if self.link_depth else 0
 
     def end_block(self) -> None:
         if text := " ".join("".join(self.pieces).split()):
-            self.page.blocks.append(Block(self.open[-1], text, min(self.linked, len(text))))
-        self.pieces, self.linked = [], 0
+            self.texts.append((self.open[-1], text, min(self.linked, len(text))))
+            self.open[-1].lines += 1
+        self.pieces, self.linked, self.skipped_spans = [], 0, 0
 
     def _innermost(self, tags: Iterable[str]) -> int:
         return max([self.depths[tag][-1] for tag in tags if self.depths[tag]], default=0)
@@ -117,13 +136,37 @@ class _Reader:
             self.close(["p"], CONTROL_TAGS)
         if tag in _IMPLIED_ENDS:
             self.close(*_IMPLIED_ENDS[tag])
-        step = (self.open[-1], tag, _naming_words(attributes))
-        if step not in self.known_paths:
-            self.known_paths[step] = TagPath(*step)
-            self.page.paths.append(self.known_paths[step])
         self.depths[tag].append(len(self.open))
-        self.open.append(self.known_paths[step])
-        self.open[-1].elements += 1
+        self.open.append(_Element(self.open[-1], tag, _naming_words(attributes)))
+        self.elements.append(self.open[-1])
+
+    def pass_inline(self, tag: str, attributes: str, is_end: bool) -> None:
+        if tag == "a":
+            self.link_depth = len(self.open) if "href" in attributes.lower() else 0
+        elif tag in ("br", "hr"):
+            self.add_text(" ")
+            self.open[-1].lines += 1
+        elif tag == "span" and self.skipped_spans:
+            self.skipped_spans += -1 if is_end else 1
+        elif tag == "span" and not is_end and _naming_words(attributes) & _SKIPPED_SPANS:
+            self.skipped_spans = 1
+
+    def page(self) -> Page:
+        """Elements with the same steps share a path.
+
+        Nothing but its place tells one nameless box from the next, so each that has several lines
+        gets a path of its own.
+        """
+        for element in reversed(self.elements[1:]):
+            element.parent.lines += element.lines
+        by_step, path_of = {}, {None: None}
+        for element in self.elements:
+            step = (path_of[element.parent], element.tag, element.words)
+            apart = element.tag in LAYOUT_TAGS and not element.words and element.lines > 1
+            path_of[element] = by_step.setdefault(element if apart else step, TagPath(*step))
+            path_of[element].elements += 1
+        blocks = [Block(path_of[element], text, linked) for element, text, linked in self.texts]
+        return Page(blocks, [*by_step.values()])
 
 
 def read_page(html: str) -> Page:
@@ -143,11 +186,8 @@ def read_page(html: str) -> Page:
                 reader.close([tag])
             elif not markup["attributes"].endswith("/"):
                 reader.start(tag, markup["attributes"])
-        elif tag == "a":
-            is_link = not markup["slash"] and "href" in markup["attributes"].lower()
-            reader.link_depth = len(reader.open) if is_link else 0
-        elif tag in ("br", "hr"):
-            reader.add_text(" ")
+        elif tag:
+            reader.pass_inline(tag, markup["attributes"], is_end=bool(markup["slash"]))
     reader.add_text(html[position:])
     reader.end_block()
-    return reader.page
+    return reader.page()

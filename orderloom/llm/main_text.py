@@ -14,13 +14,11 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from orderloom.llm.html_blocks import CONTROL_TAGS, Page, TagPath, read_page
+from orderloom.llm.html_blocks import CONTROL_TAGS, LAYOUT_TAGS, Block, Page, TagPath, read_page
 from orderloom.llm.tasks import map_texts
 
 _PUNCTUATION = re.compile("[.,;:!?…、。，；：！？،؟।]")
 
-# Elements that lay out a page, as opposed to those that structure a text.
-_LAYOUT_TAGS = frozenset("body main article div td aside nav header footer form dialog".split())
 # Elements, and words of a class, id or role, by which a page marks what surrounds its article.
 _FURNITURE_TAGS = CONTROL_TAGS | frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_WORDS = frozenset(
@@ -71,8 +69,8 @@ def _aggregate(page: Page) -> dict[TagPath, _Totals]:
 def _furniture(page: Page, totals: dict[TagPath, _Totals]) -> set[TagPath]:
     """The paths at or below an element that is marked as no part of the article.
 
-    A mark is void on a wrapper, such as a form or `has-sidebar` around the whole page: an element
-    that holds `main`, or the page's only headline together with most of its paragraphs and text.
+    A mark is void on a wrapper, such as a form around the whole page: an element that holds
+    `main`, or the page's only headline together with most of its paragraphs and text.
     """
     length, inside = Counter(), defaultdict(Counter)
     for path in reversed(page.paths):
@@ -98,7 +96,7 @@ def _boxes(page: Page) -> dict[TagPath, TagPath]:
     """For each path, the innermost layout element on it."""
     boxes = {}
     for path in page.paths:
-        boxes[path] = path if path.tag in _LAYOUT_TAGS else boxes[path.parent]
+        boxes[path] = path if path.tag in LAYOUT_TAGS else boxes[path.parent]
     return boxes
 
 
@@ -137,20 +135,26 @@ def _smoothed(page: Page, scores: Counter, boxes: dict[TagPath, TagPath]) -> Cou
     return scores
 
 
+def _is_menu_entry(block: Block, on_path: _Totals) -> bool:
+    """Whether a block is mostly a link, and so is the text on its path as a whole."""
+    return min(block.linked / len(block.text), on_path.linked / on_path.length) > _MAX_LINKED_SHARE
+
+
 def main_text(html: str, threshold: float = 0.5) -> str:
     """The blocks, joined by spaces, on paths that score at least `threshold` times the best."""
     page = read_page(html)
     totals = _aggregate(page)
     furniture, boxes = _furniture(page, totals), _boxes(page)
-    prose = {
-        path: found
-        for path, found in totals.items()
-        if path not in furniture and found.linked <= _MAX_LINKED_SHARE * found.length
-    }
+    prose = {path: found for path, found in totals.items() if path not in furniture}
     scores = _smoothed(page, _pooled(page, prose, boxes), boxes)
     bar = threshold * max(scores.values(), default=0)
-    content = {path for path in prose if scores[boxes[path]] >= bar}
-    return " ".join(block.text for block in page.blocks if block.path in content)
+    bars = {"h1": bar / _HEADLINE_BONUS}
+    content = {path for path in prose if scores[boxes[path]] >= bars.get(path.tag, bar)}
+    return " ".join(
+        block.text
+        for block in page.blocks
+        if block.path in content and not _is_menu_entry(block, prose[block.path])
+    )
 
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:

@@ -64,6 +64,29 @@ def _lay_out_columns(origins: Sequence[int], used: set[int]) -> tuple[dict[int,
     return places, spans
 
 
+def _fill_table(
+    origins: Sequence[int], reachable: set[int], places: Mapping[int, int], spans: Sequence[int]
+) -> tuple[np.ndarray, dict[int, int], set[int]]:
+    """The bits of the reachable states, the offset of each one's row, and the idle gadgets.
+
+    A gadget is idle, and adds no arc, if earlier merges never leave its two tokens side by side.
+    """
+    table, rows, idle = bytearray(), {}, set()
+    lineage = [(0, (1 << spans[0]) - 1)]
+    for state in _depth_first(origins):
+        while lineage[-1][0] != origins[state]:
+            lineage.pop()
+        inherited = lineage[-1][1]
+        cleared = ((1 << spans[state]) - 1) << places[state] if state else 0
+        lineage.append((state, bits := inherited & ~cleared))
+        if bits == inherited:
+            idle.add(state)
+        if state in reachable:
+            rows[state] = len(table)
+            table += bits.to_bytes(spans[0] // 8 + 1, "little")
+    return np.frombuffer(table, np.uint8), rows, idle
+
+
 class _LabelTrie:
     """Finds the labels that a text continues with. A node keeps its children as a set of bits."""
 
@@ -122,23 +145,17 @@ class TokenAutomaton:
         targets, columns, state_origins, column_origins = _apply_gadgets(list(symbols), merges)
         places, spans = _lay_out_columns(column_origins, set(columns.values()))
 
-        reachable, rows, table = {0, *targets.values()}, {}, bytearray()
-        lineage = [(0, (1 << spans[0]) - 1)]
-        for state in _depth_first(state_origins):
-            while lineage[-1][0] != state_origins[state]:
-                lineage.pop()
-            cleared = ((1 << spans[state]) - 1) << places[state] if state else 0
-            lineage.append((state, bits := lineage[-1][1] & ~cleared))
-            if state in reachable:
-                rows[state] = len(table)
-                table += bits.to_bytes(spans[0] // 8 + 1, "little")
-        self._table = np.frombuffer(table, np.uint8)
+        self._table, rows, idle = _fill_table(state_origins, {0, *targets.values()}, places, spans)
+        unused = set()
+        for gadget, (left, right) in enumerate(merges, start=1):
+            if gadget in idle or left in unused or right in unused:
+                unused.add(left + right)
 
         # The extra, last entry serves NO_TOKEN: it leads to the start state and labels no arc.
         arcs = np.tile([0, spans[0], 0], (max(ids.values()) + 2, 1))
-        for label, token in ids.items():
-            length = len(spellings.get(token, b""))
-            arcs[token] = rows[targets[label]], places[columns[label]], length
+        for label in ids.keys() - unused:
+            length = len(spellings.get(ids[label], b""))
+            arcs[ids[label]] = rows[targets[label]], places[columns[label]], length
         self._target_rows, self._columns, self._lengths = arcs.T.copy()
         self._labels = _LabelTrie(spellings, len(arcs))
 

@@ -18,11 +18,9 @@ def pack(rows: DataFrame, **working: Column) -> DataFrame:
 
 def unpack(packed: DataFrame, **results: Column) -> DataFrame:
     """The columns that `pack` put away, then the results, which replace any of the same name."""
-    own = (name for name in packed.schema["row"].dataType.names if name.lower() not in results)
-    return packed.select(
-        *(F.col("row")[name].alias(name) for name in own),
-        *(column.alias(name) for name, column in results.items()),
-    )
+    own = [name for name in packed.schema["row"].dataType.names if name.lower() not in results]
+    values = packed.select(*(F.col("row")[name] for name in own), *results.values())
+    return values.toDF(*own, *results)
 
 
 def content_key(*columns: Column | str) -> Column:

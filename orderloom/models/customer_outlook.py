@@ -1,11 +1,12 @@
 """What each customer will do in the quarter after a cutoff: whether they order, and for how much.
 
-Both models learn from the same question asked one to four quarters earlier, where the answer lies
-wholly before the cutoff. A full year of such snapshots evens out the seasons, and orders from the
-cutoff on never reach a feature or a model.
+Both models learn from the same question asked at every earlier quarter, and a few weeks before the
+cutoff for the time that was then left. Those answers lie wholly before the cutoff, so later orders
+never reach a feature or a model. All history is used, and counts for less as it ages.
 """
 
 import datetime as dt
+import math
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -13,131 +14,135 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.money import finite, sum_where
-from orderloom.operators.frames import materialize_with
+from orderloom.operators.frames import materialize_with, with_fixed_columns
 from orderloom.operators.quality import keep_known
 
 QUARTER_DAYS = 91
+HALF_LIFE_DAYS = 364
 
-_YEAR_DAYS = 4 * QUARTER_DAYS
-_TRAINING_QUARTERS = 4
-# With fewer past examples of either outcome, nothing is fitted and a rule of thumb is used.
-_MIN_EXAMPLES = 10
+_SHORT_HORIZONS = [14, 28, 56]
 _PENALTY = 1e-4
 # A customer's own spend per order day is blended with this many days at the typical spend.
 _TYPICAL_DAYS = 3
 
 
-def _snapshot(quarters_back: int) -> Column:
-    """Aggregate: what was known of a customer some quarters back, and what followed."""
-    age = F.col("days_before_cutoff") - quarters_back * QUARTER_DAYS
-    known_age = F.when(age > 0, age)
-    last_year, last_quarter = age.between(1, _YEAR_DAYS), age.between(1, QUARTER_DAYS)
-    next_quarter = age.between(1 - QUARTER_DAYS, 0)
-    return F.struct(
-        F.lit(quarters_back > 0).alias("is_example"),
-        F.min(known_age).alias("recency_days"),
-        F.least(F.max(known_age), F.lit(_YEAR_DAYS)).alias("tenure_days"),
-        F.count_if(last_year).alias("days_last_year"),
-        F.count_if(last_quarter).alias("days_last_quarter"),
-        F.count_if(next_quarter).alias("days_next_quarter"),
-    )
+def _fading(age: Column, half_life_days: float) -> Column:
+    return F.pow(0.5, age / half_life_days)
 
 
-def _snapshots(orders: DataFrame, cutoff: dt.date) -> tuple[DataFrame, bool]:
-    """One row per customer and snapshot at which they were known, and whether a fit is possible."""
-    age = F.col("days_before_cutoff")
-    example, ordered = F.col("is_example"), F.col("days_next_quarter") > 0
-    snapshots, measured = materialize_with(
+def _snapshots(orders: DataFrame, cutoff: dt.date, half_life_days: float) -> DataFrame:
+    """Each customer as known at the cutoff and some `days_back` before it, and what followed."""
+    age, back = F.col("age"), F.col("days_back")
+    spend_weight = F.when((age > 0) & finite("spend").isNotNull(), _fading(age, half_life_days))
+    customers = (
         keep_known(orders, "customer_id", "order_date")
-        .groupBy("customer_id", F.datediff(F.lit(cutoff), "order_date").alias("days_before_cutoff"))
+        .groupBy("customer_id", F.datediff(F.lit(cutoff), "order_date").alias("age"))
         .agg(F.sum("total_amount").alias("spend"))
         .groupBy("customer_id")
         .agg(
             sum_where(age.between(1, QUARTER_DAYS), "spend").alias("previous_value"),
             sum_where(age.between(1 - QUARTER_DAYS, 0), "spend").alias("actual_value"),
-            F.avg(F.when(age.between(1, _YEAR_DAYS), finite("spend"))).alias("spend_per_day"),
-            F.array(*map(_snapshot, range(_TRAINING_QUARTERS + 1))).alias("snapshots"),
+            F.try_divide(F.sum(spend_weight * F.col("spend")), F.sum(spend_weight)).alias("spend"),
+            F.sort_array(F.collect_list(age)).alias("ages"),
+            F.max(age).alias("oldest"),
         )
-        .select("*", F.inline("snapshots"))
-        .where(F.col("recency_days").isNotNull())
-        .drop("snapshots"),
-        stayed=F.count_if(example & ordered),
-        left=F.count_if(example & ~ordered),
-        typical_spend=F.exp(F.avg(F.when(~example, F.ln("spend_per_day")))),
+        .where("oldest > 0")
+    )
+    quarters = F.sequence(F.lit(0), "oldest", F.lit(QUARTER_DAYS))
+    each = customers.withColumn("days_back", F.explode(F.concat(quarters, F.lit(_SHORT_HORIZONS))))
+    known = F.transform(F.filter("ages", lambda day: day > back), lambda day: day - back)
+    horizon = F.when(back.between(1, QUARTER_DAYS), back).otherwise(QUARTER_DAYS)
+    faded_days = F.aggregate("known", F.lit(0.0), lambda n, day: n + _fading(day, half_life_days))
+    following = F.filter("ages", lambda day: (day <= back) & (day > back - horizon))
+    return with_fixed_columns(each.where("days_back < oldest"), known=known).select(
+        "customer_id",
+        "previous_value",
+        "actual_value",
+        "spend",
+        "days_back",
+        horizon.alias("horizon_days"),
+        F.array_min("known").alias("recency_days"),
+        F.array_max("known").alias("tenure_days"),
+        faded_days.alias("order_days"),
+        F.size(F.filter("known", lambda day: day <= QUARTER_DAYS)).alias("days_last_quarter"),
+        F.size(following).alias("days_following"),
+    )
+
+
+def _predict(orders: DataFrame, cutoff: dt.date, half_life_days: float, family: str) -> DataFrame:
+    """The customers at the cutoff, with a `prediction` of their order days or of having any.
+
+    The regression corrects what a customer's own pace gives over the horizon. That pace also enters
+    as one example's worth of evidence, so a history too short for any real example predicts by it.
+    """
+    now = F.col("days_back") == 0
+    snapshots, measured = materialize_with(
+        _snapshots(orders, cutoff, half_life_days),
+        customers=F.count_if(now),
+        typical_spend=F.exp(F.avg(F.when(now, F.ln("spend")))),
+    )
+    tenure, silence = (
+        (1 - _fading(F.col(days), half_life_days)) * half_life_days / math.log(2)
+        for days in ("tenure_days", "recency_days")
     )
-    daily_rate = (F.col("days_last_year") + 0.5) / (F.col("tenure_days") + 30)
+    daily_rate = (F.col("order_days") + 0.5) / (tenure + 30)
     features = F.array(
-        F.log1p("recency_days"),
-        F.least("recency_days", F.lit(_YEAR_DAYS)) / QUARTER_DAYS,
-        F.log1p("tenure_days"),
-        F.log1p("days_last_year"),
+        F.log1p(silence),
+        silence / QUARTER_DAYS,
+        F.log1p(tenure),
+        F.log1p("order_days"),
         F.log1p("days_last_quarter"),
-        F.log1p(F.col("recency_days") * daily_rate),
+        F.log1p(silence * daily_rate),
     )
-    described = snapshots.withColumns(
+    at_own_pace, observed = daily_rate * F.col("horizon_days"), F.col("days_following")
+    label = F.when(now, at_own_pace).otherwise(observed)
+    if family == "binomial":
+        label = F.when(now, at_own_pace / (1 + at_own_pace)).otherwise(F.signum(observed))
+    weight = _fading(F.col("days_back"), half_life_days) * F.col("horizon_days") / QUARTER_DAYS
+    examples = snapshots.withColumns(
         {
             "features": array_to_vector(features),
-            "churned": ~ordered,
-            "log_usual_days": F.ln(daily_rate * QUARTER_DAYS),
+            "label": label,
+            "offset": F.ln(at_own_pace),
+            "weight": F.when(now, 1 / max(measured["customers"], 1)).otherwise(weight),
             "typical_spend": F.lit(measured["typical_spend"] or 0.0),
         }
     )
-    return described, min(measured["stayed"], measured["left"]) >= _MIN_EXAMPLES
+    if not measured["customers"]:
+        return examples.withColumnRenamed("label", "prediction")
+    regression = GeneralizedLinearRegression(
+        family=family, offsetCol="offset", weightCol="weight", regParam=_PENALTY
+    )
+    return regression.fit(examples).transform(examples.where(now))
 
 
-def _predict(
-    orders: DataFrame,
-    cutoff: dt.date,
-    regression: GeneralizedLinearRegression,
-    label: Column,
-    rule_of_thumb: Column,
+def churn_scores(
+    orders: DataFrame, cutoff: dt.date, half_life_days: float = HALF_LIFE_DAYS
 ) -> DataFrame:
-    """The customers known at the cutoff, with a `prediction` of the label."""
-    snapshots, can_fit = _snapshots(orders, cutoff)
-    customers = snapshots.where(~F.col("is_example"))
-    if not can_fit:
-        return customers.withColumn("prediction", rule_of_thumb)
-    examples = snapshots.where("is_example").withColumn("label", label.cast("double"))
-    return regression.fit(examples).transform(customers)
-
-
-def churn_scores(orders: DataFrame, cutoff: dt.date) -> DataFrame:
     """Each customer's probability of not ordering in the quarter, beside whether they did not.
 
     A logistic regression on how recently, how long and how often they have been ordering.
     """
-    recency = F.col("recency_days")
-    scored = _predict(
-        orders,
-        cutoff,
-        GeneralizedLinearRegression(family="binomial", regParam=_PENALTY),
-        label=F.col("churned"),
-        rule_of_thumb=recency / (recency + QUARTER_DAYS),
-    )
-    return scored.select(
-        "customer_id", recency, "churned", F.col("prediction").alias("churn_probability")
+    return _predict(orders, cutoff, half_life_days, "binomial").selectExpr(
+        "customer_id",
+        "recency_days",
+        "days_following = 0 AS churned",
+        "1 - prediction AS churn_probability",
     )
 
 
-def value_forecast(orders: DataFrame, cutoff: dt.date) -> DataFrame:
+def value_forecast(
+    orders: DataFrame, cutoff: dt.date, half_life_days: float = HALF_LIFE_DAYS
+) -> DataFrame:
     """Each customer's forecast spend in the quarter, beside the last quarter's and the actual one.
 
-    A Poisson regression corrects the number of order days that their own pace suggests. Those days
-    are priced at their own spend per day, pulled towards the typical one if they have few.
+    A Poisson regression gives the number of order days. Those days are priced at the customer's own
+    spend per day, pulled towards the typical one if they have few.
     """
-    scored = _predict(
-        orders,
-        cutoff,
-        GeneralizedLinearRegression(
-            family="poisson", offsetCol="log_usual_days", regParam=_PENALTY
-        ),
-        label=F.col("days_next_quarter"),
-        rule_of_thumb=F.exp("log_usual_days"),
-    )
-    days, typical = F.col("days_last_year"), F.col("typical_spend")
-    own_spend = F.coalesce("spend_per_day", typical) * days
+    days, typical = F.col("order_days"), F.col("typical_spend")
+    own_spend = F.coalesce("spend", typical) * days
     spend_per_day = (own_spend + typical * _TYPICAL_DAYS) / (days + _TYPICAL_DAYS)
     predicted = F.least("prediction", F.lit(QUARTER_DAYS)) * spend_per_day
-    return scored.select(
+    return _predict(orders, cutoff, half_life_days, "poisson").select(
         "customer_id", "previous_value", "actual_value", predicted.alias("predicted_value")
     )

@@ -3,6 +3,7 @@
 Customers are sorted into taste groups by a mixture of multinomials, fitted with expectation
 maximization (Dempster, Laird and Rubin, 1977). The model is a table with one row per product, so
 every product is a candidate, and a pass costs the same for each purchase however large its basket.
+A customer with very many products is dealt into lots, so that no task holds all of them.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -15,26 +16,36 @@ from orderloom.operators.frames import (
     materialize_with,
 )
 from orderloom.operators.quality import keep_known
-from orderloom.operators.running import ranked
+from orderloom.operators.running import ranked, running
 
 # Each group starts out as if it had made this many purchases like the shop's as a whole.
 _PRIOR_PURCHASES = 200
 # Scores are compared to this many decimals, so that the order of addition cannot break a tie.
 _DECIMALS = 6
 _PURCHASES_PER_TASK = 2_000_000
+_LOT = ["customer_id", "lot"]
+
+
+def _in_lots(purchases: DataFrame, lot_size: int) -> DataFrame:
+    """Add the `lot` of each purchase: its `number`, and `of` how many the customer has."""
+    sizes = purchases.groupBy("customer_id").agg(F.ceil(F.count("*") / lot_size).alias("lots"))
+    lots = F.coalesce("lots", F.lit(1))
+    lot = F.struct(F.pmod(F.hash("product_name"), lots).alias("number"), lots.alias("of"))
+    dealt = purchases.join(broadcast_if_small(sizes.where("lots > 1")), "customer_id", "left")
+    return dealt.select("customer_id", lot.alias("lot"), "product_name")
 
 
 def _first_guess(purchases: DataFrame, tastes: list[str]) -> DataFrame:
     """Deal the products out to the groups: each purchase is evidence for its product's group."""
     home = F.pmod(F.xxhash64("product_name"), len(tastes))
     evidence = (f"if(home = {place}, 2D, 0D) AS {taste}" for place, taste in enumerate(tastes))
-    return purchases.withColumn("home", home).selectExpr("customer_id", *evidence)
+    return purchases.withColumn("home", home).selectExpr(*_LOT, *evidence)
 
 
 def _leanings(evidence: DataFrame, tastes: list[str]) -> DataFrame:
-    """Per customer: their `products`, each group's log likelihood and the `best` of those."""
+    """Per lot: its `products`, each group's log likelihood and the `best` of those."""
     sums = (F.expr(f"sum({taste}) AS {taste}") for taste in tastes)
-    customers = evidence.groupBy("customer_id").agg(F.count("*").alias("products"), *sums)
+    customers = evidence.groupBy(*_LOT).agg(F.count("*").alias("products"), *sums)
     return customers.withColumn("best", F.greatest(*tastes))
 
 
@@ -45,13 +56,13 @@ def _fit(purchases: DataFrame, leanings: DataFrame, tastes: list[str]) -> DataFr
     products the customer has, since a shared account says little about anybody's taste.
     """
     shares = (
-        leanings.selectExpr("customer_id", "products", *(f"exp({t} - best) AS {t}" for t in tastes))
-        .withColumn("weight", F.expr(f"1 / (sqrt(products) * ({' + '.join(tastes)}))"))
-        .selectExpr("customer_id", *(f"{taste} * weight AS {taste}" for taste in tastes))
+        leanings.selectExpr(*_LOT, "products", *(f"exp({t} - best) AS {t}" for t in tastes))
+        .withColumn("weight", F.expr(f"1 / (sqrt(products * lot.of) * ({' + '.join(tastes)}))"))
+        .selectExpr(*_LOT, *(f"{taste} * weight AS {taste}" for taste in tastes))
     )
     sums = {taste: F.expr(f"sum({taste}) AS {taste}") for taste in tastes}
     counts, totals = lookup_with(
-        purchases.join(shares.hint("merge"), "customer_id")
+        purchases.join(shares.hint("merge"), _LOT)
         .groupBy("product_name")
         .agg(F.count("*").alias("buyers"), *sums.values()),
         buyers=F.sum("buyers"),
@@ -80,12 +91,17 @@ def _train(purchases: DataFrame, tastes: list[str], passes: int) -> DataFrame:
 
 
 def _members(purchases: DataFrame, model: DataFrame, tastes: list[str]) -> DataFrame:
-    """Each customer's likeliest `group`."""
+    """For each lot, the `group` that is likeliest for its customer as a whole."""
     best_group = " ".join(
         f"WHEN {taste} > best - 1E-{_DECIMALS} THEN {group}" for group, taste in enumerate(tastes)
     )
     leanings = _leanings(purchases.join(model, "product_name"), tastes)
-    return leanings.select("customer_id", F.expr(f"CASE {best_group} ELSE 0 END").alias("group"))
+    customer = Window.partitionBy("customer_id")
+    return (
+        leanings.withColumns({taste: F.sum(taste).over(customer) for taste in tastes})
+        .withColumn("best", F.greatest(*tastes))
+        .select(*_LOT, F.expr(f"CASE {best_group} ELSE 0 END").alias("group"))
+    )
 
 
 def _charts(model: DataFrame, tastes: list[str]) -> DataFrame:
@@ -98,13 +114,20 @@ def _charts(model: DataFrame, tastes: list[str]) -> DataFrame:
     return ranked(entries, ["group"], "rarity", "product_name", "place").drop("rarity")
 
 
-def _first_free_places(taken: DataFrame, count: int) -> DataFrame:
+def _first_free_places(taken: DataFrame, count: int, lot_size: int) -> DataFrame:
     """Per customer, the `count` lowest places of their group's chart that they have not taken."""
     in_order = Window.partitionBy("customer_id", "group").orderBy("place")
-    free_before = F.col("place") - F.row_number().over(in_order)
-    picks = (n + F.count_if(F.col("free_before") < n) for n in range(1, count + 1))
+    in_one_window = taken.where("lot.of = 1").withColumn("so_far", F.row_number().over(in_order))
+    slice_by_slice = running(
+        taken.where("lot.of > 1").withColumn("one", F.lit(1)),
+        keys=["customer_id"],
+        order=["place"],
+        slice_of=F.floor(F.col("place") / lot_size),
+        sums={"so_far": "one"},
+    )
+    picks = (n + F.count_if(F.col("place") - F.col("so_far") < n) for n in range(1, count + 1))
     return (
-        taken.withColumn("free_before", free_before)
+        in_one_window.unionByName(slice_by_slice.drop("one"))
         .groupBy("customer_id", "group")
         .agg(F.array(*picks).alias("picks"))
         .select("customer_id", "group", F.posexplode("picks").alias("pick", "place"))
@@ -112,7 +135,7 @@ def _first_free_places(taken: DataFrame, count: int) -> DataFrame:
 
 
 def recommend_products(
-    history: DataFrame, count: int = 5, groups: int = 16, passes: int = 6
+    history: DataFrame, count: int = 5, groups: int = 16, passes: int = 6, lot_size: int = 1000
 ) -> DataFrame:
     """For each customer in some cleaned orders, the `count` best products they have not bought.
 
@@ -130,15 +153,14 @@ def recommend_products(
     tastes = [f"taste_{number}" for number in range(groups)]
     cores = history.sparkSession.sparkContext.defaultParallelism
     tasks = max(cores, measured["count"] // _PURCHASES_PER_TASK)
-    # No customer has more distinct purchases than the catalogue has products.
-    purchases = purchases.repartition(tasks, "customer_id").sortWithinPartitions("customer_id")
+    purchases = _in_lots(purchases, lot_size).repartition(tasks, *_LOT).sortWithinPartitions(*_LOT)
     model = _train(purchases, tastes, passes)
 
     members = _members(purchases, model, tastes).hint("merge")
     charts = broadcast_if_small(_charts(model, tastes))
-    taken = purchases.join(members, "customer_id").join(charts, ["group", "product_name"])
+    taken = purchases.join(members, _LOT).join(charts, ["group", "product_name"])
     return (
-        _first_free_places(taken, count)
+        _first_free_places(materialize(taken.drop("product_name")), count, lot_size)
         .join(charts, ["group", "place"])
         .select("customer_id", (F.col("pick") + 1).alias("rec_rank"), "product_name")
     )

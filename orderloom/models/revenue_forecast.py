@@ -1,21 +1,19 @@
 """Daily revenue per category, forecast as the category's recent level times a weekday pattern.
 
-Both parts are medians, so a closed day, a sale or one mistyped price does not move the forecast.
-After the first aggregate there is one row per category and day.
+Both parts are medians over all history, weighted towards recent days, so a closed day, a sale or
+one mistyped price does not move the forecast. After the first aggregate there is one row per
+category and day.
 """
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.money import finite
 from orderloom.operators.frames import materialize
 from orderloom.operators.quality import keep_known
 
-_PATTERN_DAYS = 52 * 7
-_LEVEL_DAYS = 8 * 7
-
 
 def _daily_series(orders: DataFrame, cutoff: dt.date, horizon_days: int) -> DataFrame:
     """Revenue per category and `day`, counted from the cutoff, with 0 on days without orders."""
@@ -24,7 +22,7 @@ def _daily_series(orders: DataFrame, cutoff: dt.date, horizon_days: int) -> Data
         .groupBy("product_category", F.datediff("order_date", F.lit(cutoff)).alias("day"))
         .agg(F.sum("total_amount").alias("actual"), F.sum(finite("total_amount")).alias("usable"))
     )
-    days = F.sequence(F.greatest("first_day", F.lit(-_PATTERN_DAYS)), F.lit(horizon_days - 1))
+    days = F.sequence("first_day", F.lit(horizon_days - 1))
     return materialize(
         totals.groupBy("product_category")
         .agg(F.min("day").alias("first_day"))
@@ -41,34 +39,46 @@ def _daily_series(orders: DataFrame, cutoff: dt.date, horizon_days: int) -> Data
     )
 
 
-def category_forecast(orders: DataFrame, cutoff: dt.date, horizon_days: int = 28) -> DataFrame:
+def _fading_median(days: DataFrame, key: str, value: Column, half_life_days: float) -> DataFrame:
+    """Per key, the `median` of a value over past days, whose weight halves with every half-life."""
+    weight = F.pow(0.5, -F.col("day") / half_life_days)
+    group = Window.partitionBy(key)
+    past_the_middle = 2 * F.sum(weight).over(group.orderBy("value")) >= F.sum(weight).over(group)
+    return (
+        keep_known(days.withColumn("value", value), "value")
+        .select(key, F.when(past_the_middle, F.col("value")).alias("value"))
+        .groupBy(key)
+        .agg(F.min("value").alias("median"))
+    )
+
+
+def category_forecast(
+    orders: DataFrame,
+    cutoff: dt.date,
+    horizon_days: int = 28,
+    level_half_life_days: float = 28,
+    pattern_half_life_days: float = 364,
+) -> DataFrame:
     """Forecast and actual revenue per category for the days from `cutoff` on.
 
     Only orders before the cutoff are learned from. The weekday pattern is the whole shop's, which
     is far less noisy than any one category's.
     """
     series = _daily_series(orders, cutoff, horizon_days)
-    past = series.where(F.col("day") < 0)
+    shop = series.where("day < 0").groupBy("day", "weekday").agg(F.sum("usable").alias("usable"))
     week_mean = F.avg("usable").over(Window.partitionBy(F.floor(F.col("day") / 7)))
-    pattern = (
-        past.groupBy("day", "weekday")
-        .agg(F.sum("usable").alias("usable"))
-        .withColumn("factor", F.try_divide("usable", week_mean))
-        .groupBy("weekday")
-        .agg(F.median("factor").alias("factor"))
-    )
-    factor = F.coalesce("factor", F.lit(1.0))
-    recent = F.col("day").between(-_LEVEL_DAYS, -1)
-    level = F.median(F.when(recent, F.try_divide("usable", factor)))
-    forecast = level.over(Window.partitionBy("product_category")) * factor
+    in_week = F.try_divide("usable", week_mean)
+    pattern = _fading_median(shop, "weekday", in_week, pattern_half_life_days)
+    days = series.join(pattern.toDF("weekday", "factor"), "weekday", "left").fillna({"factor": 1.0})
+    level = F.try_divide("usable", "factor")
+    levels = _fading_median(days.where("day < 0"), "product_category", level, level_half_life_days)
     return (
-        series.join(pattern, "weekday", "left")
-        .withColumn("forecast_revenue", F.coalesce(forecast, F.lit(0.0)))
-        .where(F.col("day") >= 0)
+        days.where("day >= 0")
+        .join(levels, "product_category", "left")
         .select(
             "product_category",
             F.date_add(F.lit(cutoff), "day").alias("order_date"),
             F.col("actual").alias("actual_revenue"),
-            "forecast_revenue",
+            F.zeroifnull(F.col("median") * F.col("factor")).alias("forecast_revenue"),
         )
     )

@@ -18,7 +18,6 @@ from orderloom.operators.quality import keep_known
 from orderloom.sources.schemas import ORDER_FIELDS
 
 SIGNALS = ("price", "quantity", "hour", "pace")
-MAX_SIGNAL = 50.0
 
 _SLOT = dt.timedelta(minutes=10)
 _DAY_PARTS = 6
@@ -101,9 +100,8 @@ def _hour_signal() -> Column:
 
 def _signals() -> dict[str, Column]:
     price, quantity = F.col("log_price"), F.col("log_quantity")
-    odd_price = F.abs(_deviation(price, "product_price", "price"))
     return {
-        "price": F.when(price.isNull(), MAX_SIGNAL).otherwise(odd_price),
+        "price": F.abs(_deviation(price, "product_price", "price")),
         # A large quantity is usual if it is usual for either the product or the customer.
         "quantity": F.least(
             _deviation(quantity, "product_quantity", "quantity"),
@@ -117,8 +115,9 @@ def _signals() -> dict[str, Column]:
 def score_orders(orders: DataFrame, review_score: float = 6.0) -> DataFrame:
     """Every cleaned order with its four signals, their combined score and the strongest one.
 
-    Signals run from 0, for usual or unknown, to `MAX_SIGNAL`. `suspicion_score` is their Euclidean
-    length, and `needs_review` is true from `review_score` on.
+    Signals start at 0, for usual or unknown, and have no upper limit. `suspicion_score` is their
+    Euclidean length. `needs_review` is true from `review_score` on, and for an `unusable_price`:
+    NaN or infinity, which no signal can measure.
     """
     described = orders.select(
         *ORDER_FIELDS,
@@ -127,16 +126,13 @@ def score_orders(orders: DataFrame, review_score: float = 6.0) -> DataFrame:
         floor_instant("order_timestamp", _SLOT).alias("slot"),
         (utc_hour("order_timestamp") * _DAY_PARTS / 24).cast("int").alias("day_part"),
     )
-    clamped = (
-        F.least(F.greatest(signal, F.lit(0.0)), F.lit(MAX_SIGNAL)).alias(f"{name}_score")
-        for name, signal in _signals().items()
-    )
+    excesses = (F.greatest(z, F.lit(0.0)).alias(f"{name}_score") for name, z in _signals().items())
     visit = ["customer_id", "slot"]
     (hot,) = find_hot(described, visit)
     signals = (
         join_salted(described, _customer_habits(described), visit, hot, "left")
         .join(broadcast_if_small(_product_habits(described)), "product_name", "left")
-        .select(*ORDER_FIELDS, *clamped)
+        .select(*ORDER_FIELDS, *excesses, F.isnull("log_price").alias("unusable_price"))
     )
     scores = {name: F.col(f"{name}_score") for name in SIGNALS}
     combined = F.sqrt(sum(score * score for score in scores.values()))
@@ -146,6 +142,6 @@ def score_orders(orders: DataFrame, review_score: float = 6.0) -> DataFrame:
         {
             "suspicion_score": combined,
             "main_signal": F.when(strongest > 0, main),
-            "needs_review": combined >= review_score,
+            "needs_review": (combined >= review_score) | F.col("unusable_price"),
         }
     )

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from orderloom.functions.calendar import midnight
 from orderloom.models import queries
 from orderloom.models.category_suggestions import suggest_categories
+from orderloom.models.customer_outlook import churn_scores, value_forecast
 from orderloom.models.recommendations import recommend_products
 from orderloom.models.suspicious_orders import score_orders
 from orderloom.operators.enrich import to_cleaned_silver
 from orderloom.session import run_together
-from orderloom.sources.datasets import read_feed
+from orderloom.sources.datasets import read_feed, read_orders
 from orderloom.sources.schemas import CATEGORY_RULES_SCHEMA
 from tests.made_up_tables import write_tables
 from tests.support import (
@@ -64,7 +65,7 @@ FACTS = {
     ),
     queries.suspicious_order_scores: (
         "suspicion_score",
-        100,
+        math.inf,
         "order_id, customer_id, product_name, quantity, unit_price, order_timestamp "
         "FROM valid_orders",
     ),
@@ -133,17 +134,22 @@ def test_later_orders_do_not_change_a_prediction(spark, tmp_path, query, cutoff,
     assert_rows(changed.drop(outcome), rows_of(real.drop(outcome)))
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
-def test_churn_ranks_as_well_as_recency_and_is_calibrated(spark, scale):
-    scored = on_shared_tables(spark, queries.customer_churn_scores, scale)
+@pytest.fixture(params=[("sf0.01", "1900-01-01"), ("sf0.1", "1900-01-01"), ("sf0.1", "2025-01-01")])
+def history(spark, request):
+    """The shared orders, whole or from only 90 days before the cutoff on."""
+    scale, start = request.param
+    return read_orders(spark, data_folder(scale)).where(F.col("order_date") >= start)
+
+
+def test_churn_ranks_as_well_as_recency_and_is_calibrated(history):
+    scored = churn_scores(history, day("2025-04-01")).toArrow().to_pandas()
     baseline = area_under_roc(scored.recency_days, scored.churned)
     assert area_under_roc(scored.churn_probability, scored.churned) >= baseline - 0.02
     assert scored.churn_probability.mean() == pytest.approx(scored.churned.mean(), abs=0.1)
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
-def test_the_value_forecast_beats_repeating_the_last_quarter(spark, scale):
-    scored = on_shared_tables(spark, queries.customer_value_forecast, scale)
+def test_the_value_forecast_beats_repeating_the_last_quarter(history):
+    scored = value_forecast(history, day("2025-04-01")).toArrow().to_pandas()
     errors = scored[["predicted_value", "previous_value"]].sub(scored.actual_value, axis=0).abs()
     assert errors.predicted_value.mean() < errors.previous_value.mean()
     assert scored.predicted_value.sum() == pytest.approx(scored.actual_value.sum(), rel=0.25)
@@ -224,6 +230,23 @@ def test_a_niche_customer_is_offered_the_rest_of_their_niche(spark):
     assert {*recommendations(recommend_products(orders, count=2))["new"]} == {"Cards", "Chips"}
 
 
+def test_a_customer_dealt_into_lots_is_offered_exactly_what_they_lack(spark):
+    history = [order(customer="shared", product=f"P{n}") for n in range(300)]
+    history += [order(customer="other", product=f"P{n}") for n in range(295, 303)]
+    orders = to_cleaned_silver(frame(spark, history))
+    lists = recommendations(recommend_products(orders, lot_size=16))
+    assert sorted(lists["shared"]) == ["P300", "P301", "P302"]
+
+
+def test_wilder_prices_keep_scoring_higher_and_unusable_ones_are_flagged(spark):
+    prices = {"A": 1e6, "B": 1e9, "C": math.inf}
+    usual = [order(0, product=product) for product in prices for _ in range(50)]
+    planted = [order(1, product=product, price=price) for product, price in prices.items()]
+    scored = score_orders(to_cleaned_silver(frame(spark, usual + planted))).where("needs_review")
+    wild, wilder, unusable = rows_of(scored.sort("product_name")["price_score", "unusable_price"])
+    assert 50 < wild[0] < wilder[0] and unusable == (0.0, True)
+
+
 def test_suggestions_agree_with_most_rules_they_did_not_see(spark):
     names = on_shared_tables(spark, queries.category_suggestions)
     ruled = names[names.rule_category.notna()]

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.calendar import HOUR, floor_instant
-from orderloom.operators.baskets import count_items, count_pairs, fill_baskets
-from orderloom.operators.frames import broadcast_if_small, materialize
+from orderloom.operators.baskets import count_pairs_by_key, fill_baskets, number_items
+from orderloom.operators.frames import materialize
 from orderloom.operators.graphs import pagerank
 from orderloom.operators.hot_keys import find_hot
 from orderloom.operators.itemsets import frequent_sets
@@ -23,16 +23,13 @@ def affinity_pairs(orders: DataFrame, min_buyers: int = 5) -> DataFrame:
     Every customer counts, however many products they bought.
     """
     known = keep_known(orders, "customer_id", "product_name")
-    bought = fill_baskets(known, ["customer_id"], "product_name", min_rows=min_buyers)
-    baskets = bought.contents.withColumn("copies", F.lit(1))
-    product = F.struct(F.col("product_name").alias("name"), F.col("baskets").alias("buyers"))
-    products = broadcast_if_small(
-        count_items(baskets).join(bought.items, "item_no").select("item_no", product)
-    )
+    bought = materialize(known.select("customer_id", "product_name").distinct())
+    items = number_items(bought, "product_name", min_rows=min_buyers)
+    products = items.selectExpr("item_no", "struct(product_name AS name, rows AS buyers)")
     a, b = F.least("one", "other"), F.greatest("one", "other")
-    by_chance = a["buyers"] / bought.count * b["buyers"]
+    by_chance = a["buyers"] / bought.select("customer_id").distinct().count() * b["buyers"]
     return (
-        count_pairs(baskets, min_buyers)
+        count_pairs_by_key(bought.join(items, "product_name"), "customer_id", min_buyers)
         .join(products.toDF("low", "one"), "low")
         .join(products.toDF("high", "other"), "high")
         .select(

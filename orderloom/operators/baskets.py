@@ -1,7 +1,9 @@
 """Baskets of numbered items, and exact counts of the items that share a basket."""
 
-from collections.abc import Sequence
+import zlib
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -36,16 +38,20 @@ class Baskets:
     count: int
 
 
+def number_items(rows: DataFrame, item: str, min_rows: int = 1) -> DataFrame:
+    """The items with at least `min_rows` rows: their `rows`, and `item_no` from 0 by frequency."""
+    frequency = rows.groupBy(item).agg((-F.count("*")).alias("rarity"))
+    common = materialize(frequency.where(F.col("rarity") <= -min_rows))
+    ranks = ranked(common, [], "rarity", item, "rank")
+    return broadcast_if_small(ranks.selectExpr(item, "int(rank - 1) AS item_no", "-rarity AS rows"))
+
+
 def fill_baskets(rows: DataFrame, keys: Sequence[str], item: str, min_rows: int = 1) -> Baskets:
     """Gather each key's distinct items, leaving out those that have fewer than `min_rows` rows.
 
-    A basket is a set of integers that is reduced before the shuffle, so its size is bounded by the
-    catalogue and not by the number of rows its key has.
+    A basket is one row, so choose `min_rows` as a share of the rows, which bounds the items.
     """
-    frequency = rows.groupBy(item).agg((-F.count("*")).alias("rarity"))
-    common = materialize(frequency.where(F.col("rarity") <= -min_rows))
-    ranks = ranked(common, [], "rarity", item, "rank")
-    items = broadcast_if_small(ranks.select(item, (F.col("rank") - 1).cast("int").alias("item_no")))
+    items = number_items(rows, item, min_rows).drop("rows")
     contents, measured = materialize_with(
         rows.join(items, item, "left")
         .groupBy(*keys)
@@ -55,64 +61,84 @@ def fill_baskets(rows: DataFrame, keys: Sequence[str], item: str, min_rows: int
     return Baskets(items, contents, measured["baskets"])
 
 
-def count_items(baskets: DataFrame) -> DataFrame:
-    """`item_no` and `baskets`, from rows of `items` and the `copies` there are of that basket."""
-    entries = baskets.select(F.explode("items").alias("item_no"), "copies")
-    return entries.groupBy("item_no").agg(F.sum("copies").alias("baskets"))
+def _block(item_no: Column, width: int) -> Column:
+    return (item_no / width).cast("int")
 
 
-def _shards_per_block(baskets: DataFrame, width: int) -> DataFrame:
-    """How many tasks share the baskets that have items in a block."""
-    cores = baskets.sparkSession.sparkContext.defaultParallelism
-    entries = F.count("*")
+def _sharded(tiles: DataFrame, width: int) -> DataFrame:
+    """Add each row's `tile`, the number of `shards` that share that tile, and its `shard`."""
+    cores, entries = tiles.sparkSession.sparkContext.defaultParallelism, F.sum(F.size("highs"))
     shards = F.greatest(
         F.ceil(entries / _MOST_ENTRIES_PER_SHARD),
         F.least(F.ceil(entries / _FEWEST_ENTRIES_PER_SHARD), F.lit(cores)),
     )
-    return (
-        baskets.select(F.explode("items").alias("item_no"))
-        .groupBy(_block(F.col("item_no"), width).alias("high_block"))
-        .agg(shards.alias("shards"))
-    )
+    blocks = (_block(F.col(side)[0], width) for side in ("lows", "highs"))
+    placed = tiles.withColumn("tile", F.array(*blocks))
+    sizes = broadcast_if_small(placed.groupBy("tile").agg(shards.alias("shards")))
+    return placed.join(sizes, "tile").withColumn("shard", F.pmod("lot", "shards"))
 
 
-def _block(item_no: Column, width: int) -> Column:
-    return (item_no / width).cast("int")
-
-
-def count_pairs(baskets: DataFrame, min_baskets: int = 1, width: int = TILE_WIDTH) -> DataFrame:
-    """`low` < `high` and `baskets`, for the item pairs that share at least `min_baskets` baskets.
+def _count_tiles(tiles: DataFrame, min_baskets: int, width: int) -> DataFrame:
+    """The frequent pairs, from rows with a basket's `lows` and `highs` in two blocks of items.
 
-    Takes rows of `items` and `copies`. The counts are the product of the basket-by-item matrix with
-    its transpose, computed in square tiles, so a basket's pairs are never written out as rows. A
-    huge basket is spread over many tiles, and a tile of popular items over many tasks. Each task
-    holds one tile of counters, and a tile that needs only one task drops rare pairs on the spot.
+    The counts are the product of the basket-by-item matrix with its transpose, computed in square
+    tiles. A tile of popular items is shared among tasks by each basket's `lot`. The tasks pass on
+    compressed counters, which are added up, so only a frequent pair ever becomes a row.
     """
 
-    def count_tile(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        low_block, high_block, shards, _ = (part.as_py() for part in key)
+    def count_shard(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        (low_block, high_block), shards, _ = (part.as_py() for part in key)
         lows, highs = rows["lows"].combine_chunks(), rows["highs"].combine_chunks()
-        copies = rows["copies"].to_numpy()
+        copies, needed = rows["copies"].to_numpy(), min_baskets if shards == 1 else 1
         columns = highs.flatten().to_numpy() % width
         by_column = highs.value_parent_indices().to_numpy()[np.argsort(columns)]
-        present, sizes = np.unique(columns, return_counts=True)
+        ends = np.cumsum(sizes := np.bincount(columns, minlength=width))
+        support = np.bincount(np.sort(columns), copies[by_column], width)
 
-        tile = np.zeros((width, width), np.int64)
-        for column, holders in zip(present, np.split(by_column, sizes.cumsum()[:-1]), strict=True):
+        counters = np.zeros((width, width), np.int64)
+        for column in np.flatnonzero(support >= needed):
+            holders = by_column[ends[column] - sizes[column] : ends[column]]
             others = lows.take(holders)
             weights = np.repeat(copies[holders], others.value_lengths().to_numpy())
-            tile[column] = np.bincount(others.flatten().to_numpy() % width, weights, width)
+            counters[column] = np.bincount(others.flatten().to_numpy() % width, weights, width)
+        packed = zlib.compress(counters, 1) if support.max() >= needed else None
+        tile = pa.array([[low_block, high_block]], pa.list_(pa.int32()))
+        return pa.table({"tile": tile, "counters": pa.array([packed], pa.binary())})
+
+    def add_up(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        (low_block, high_block), total = key[0].as_py(), np.zeros((width, width), np.int64)
+        for packed in chain.from_iterable(batch["counters"] for batch in batches):
+            total += np.frombuffer(zlib.decompress(packed.as_py()), np.int64).reshape(total.shape)
         if low_block == high_block:
-            tile = np.tril(tile, -1)
-        high, low = np.nonzero(tile >= (min_baskets if shards == 1 else 1))
-        return pa.table(
+            total = np.tril(total, -1)
+        high, low = np.nonzero(total >= min_baskets)
+        yield pa.record_batch(
             {
                 "low": (low + low_block * width).astype(np.int32),
                 "high": (high + high_block * width).astype(np.int32),
-                "baskets": tile[high, low],
+                "baskets": total[high, low],
             }
         )
 
+    return (
+        _sharded(tiles.select("lot", "lows", "highs", "copies"), width)
+        .drop("lot")
+        .groupBy("tile", "shards", "shard")
+        .applyInArrow(count_shard, "tile array<int>, counters binary")
+        .where("counters IS NOT NULL")
+        .groupBy("tile")
+        .applyInArrow(add_up, "low int, high int, baskets bigint")
+    )
+
+
+def count_pairs(baskets: DataFrame, min_baskets: int = 1, width: int = TILE_WIDTH) -> DataFrame:
+    """`low` < `high` and `baskets`, for the item pairs that share at least `min_baskets` baskets.
+
+    Takes rows of ascending `items` and the `copies` there are of that basket.
+    """
+
     def block_of(item_no: Column) -> Column:
         return _block(item_no, width)
 
@@ -125,17 +151,31 @@ def count_pairs(baskets: DataFrame, min_baskets: int = 1, width: int = TILE_WIDT
         with_fixed_columns(baskets, parts=parts, lot=F.xxhash64(*baskets.columns))
         .select("parts", "lot", "copies", F.posexplode("parts").alias("place", "highs"))
         .withColumn("lows", F.explode(F.slice("parts", 1, F.col("place") + 1)))
-        .withColumn("low_block", block_of(F.col("lows")[0]))
-        .withColumn("high_block", block_of(F.col("highs")[0]))
-        .join(broadcast_if_small(_shards_per_block(baskets, width)), "high_block")
-        .withColumn("shard", F.pmod("lot", "shards"))
     )
-    task = ["low_block", "high_block", "shards", "shard"]
-    return (
-        tiles.select(*task, "lows", "highs", "copies")
-        .groupBy(*task)
-        .applyInArrow(count_tile, "low int, high int, baskets bigint")
-        .groupBy("low", "high")
-        .agg(F.sum("baskets").alias("baskets"))
-        .where(F.col("baskets") >= min_baskets)
+    return _count_tiles(tiles, min_baskets, width)
+
+
+def count_pairs_by_key(
+    entries: DataFrame, key: str, min_baskets: int = 1, width: int = TILE_WIDTH
+) -> DataFrame:
+    """`count_pairs` for baskets of any size, from distinct rows of a `key` and an `item_no`.
+
+    A basket is never gathered whole. Its parts hold one block of items each, and each part meets
+    the later ones in a task of its own.
+    """
+    parts = materialize(
+        entries.groupBy(key, _block(F.col("item_no"), width).alias("block")).agg(
+            F.collect_list("item_no").alias("items")
+        )
+    )
+    earlier = F.explode(F.slice("blocks", 1, F.col("place") + 1)).alias("low_block")
+    tiles = (
+        parts.groupBy(key)
+        .agg(F.sort_array(F.collect_list("block")).alias("blocks"))
+        .select("*", F.posexplode("blocks").alias("place", "high_block"))
+        .select(key, earlier, "high_block")
+        .join(parts.toDF(key, "low_block", "lows"), [key, "low_block"])
+        .join(parts.toDF(key, "high_block", "highs"), [key, "high_block"])
+        .select(F.xxhash64(key).alias("lot"), "lows", "highs", F.lit(1).alias("copies"))
     )
+    return _count_tiles(materialize(tiles), min_baskets, width)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from orderloom.operators.baskets import count_pairs, fill_baskets
+from orderloom.operators.baskets import count_pairs, count_pairs_by_key, fill_baskets
 from orderloom.operators.edit_links import one_edit_links
 from orderloom.operators.graphs import connected_components, pagerank
 from orderloom.operators.hot_keys import find_hot, join_salted
@@ -104,6 +104,15 @@ def test_pair_counts_are_exact_across_tiles_and_shards(spark, draw, width, baske
     assert {(a, b): n for a, b, n in pairs} == brute_force.frequent_sets(baskets, needed, 2)
 
 
+def test_a_basket_of_fifty_thousand_frequent_items_counts_in_every_pair(spark):
+    items = spark.range(50_000).selectExpr("int(id) AS item_no")
+    twos = items.selectExpr("item_no", "explode(sequence(0, 3)) AS copy")
+    entries = twos.selectExpr("item_no", "item_no div 2 * 4 + copy AS basket")
+    entries = entries.union(items.selectExpr("item_no", "-1"))
+    pairs = count_pairs_by_key(entries, "basket", min_baskets=5)
+    assert_rows(pairs, [(low, low + 1, 5) for low in range(0, 50_000, 2)])
+
+
 def test_frequent_sets_are_exact_up_to_their_size(spark, draw):
     baskets = [(sorted(draw.sample(range(14), draw.randint(1, 7))), 1) for _ in range(150)]
     baskets.append(([*range(5, 17)], 4))

@@ -16,19 +16,19 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from orderloom.functions.numbers import parse_number
 from orderloom.operators.frames import with_fixed_columns
 from orderloom.sources.schemas import ORDER_SCHEMA
 
-# A field is enclosed in quotes, inside which a quote is doubled, or has no quote or comma at all.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+# A field that starts with a quote is enclosed, and quotes inside it are doubled. Any other field
+# runs to the next comma, and a quote in it is an ordinary character, as in `27" Monitor`.
+_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 
-_INTEGER = r"\A[+-]?\d+\z"
-_PLAIN_DECIMAL = r"\A[+-]?(?:\d++\.?\d*|\.\d+)\z"
 _DATE_AND_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 
 def _fields(line: Column) -> Column:
-    """The texts of a line's fields; null if a quote is out of place."""
+    """The texts of a line's fields; null if an enclosed field does not end with its quote."""
     enclosed = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
     return F.when(~line.contains('"'), F.split(line, ",")).when(
         line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), F.transform(enclosed, _unquoted)
@@ -45,11 +45,8 @@ def _typed(text: Column, data_type: DataType) -> Column:
     match data_type:
         case StringType():
             return text
-        case IntegralType():
-            return F.when(text.rlike(_INTEGER), text.try_cast(data_type))
-        case DoubleType():
-            number = F.when(text.rlike(_PLAIN_DECIMAL), text.try_cast(data_type))
-            return F.when(F.abs(number) < float("inf"), number)
+        case IntegralType() | DoubleType():
+            return parse_number(text, data_type)
         case TimestampType():
             in_utc = F.concat(text, F.lit("Z"))
             return F.when(text.rlike(_DATE_AND_TIME), in_utc.try_cast(data_type))

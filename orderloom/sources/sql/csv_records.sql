@@ -1,9 +1,9 @@
 -- Every CSV line that is neither empty nor a header: its fields, and their values where they fit.
 WITH split AS (
     SELECT file_name, line_no,
-           CASE WHEN regexp_full_match(raw_line || ',', '(("([^"]|"")*"|[^",]*),){6}') THEN
+           CASE WHEN regexp_full_match(raw_line || ',', '(("([^"]|"")*"|([^",][^,]*)?),){6}') THEN
                [CASE WHEN f[1] = '"' THEN replace(f[2:-2], '""', '"') ELSE f END
-                FOR f IN regexp_extract_all(raw_line || ',', '("([^"]|"")*"|[^",]*),', 1)]
+                FOR f IN regexp_extract_all(raw_line || ',', '("([^"]|"")*"|([^",][^,]*)?),', 1)]
            END AS fields
     FROM order_csv_lines
     WHERE raw_line

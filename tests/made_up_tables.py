@@ -115,6 +115,9 @@ ODD_CSV_LINES = [
     '1,C1,Mouse,1,"2,50",2024-01-01 10:00:00',
     '1,C1,"Mouse,1,2.50,2024-01-01 10:00:00',
     '"1","C1","Mouse","1","2.50","2024-01-01 10:00:00"',
+    '1,C1,The "Big" One,1,2.50,2024-01-01 10:00:00',
+    '1,C1,27" Monitor,1,2.50,2024-01-01 10:00:00',
+    '1,C1,"Big" One,1,2.50,2024-01-01 10:00:00',
     '1,"",Mouse,two,2.50,2024-01-01 10:00:00',
     "1, C1 ,\\Mouse\t,0,0,2024-02-29 23:59:59",
     "1,C1,Mouse,-1,-2.50,1970-01-01 00:00:00",

@@ -11,6 +11,8 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.functions.categories import BUILT_IN_CATEGORIES
+from orderloom.operators.enrich import Categorization
 from orderloom.plans import batch_job
 from orderloom.plans.backfill import backfill_daily_revenue
 from orderloom.plans.batch_job import BatchSettings, GateError
@@ -23,8 +25,14 @@ from orderloom.sources.landing import JsonLanding, ParquetLanding, bronze_schema
 from orderloom.sources.saved_schemas import infer_and_save_schema, load_schema
 from orderloom.sources.text_files import read_numbered_lines
 from orderloom.streaming import bursts, live_totals, order_versions, rule_outcomes, sessions
+from orderloom.streaming.erasure import (
+    UnfinishedRefreshError,
+    erase_dormant_customers,
+    refresh_retained_orders,
+)
 from orderloom.streaming.evolving_job import run_evolving_job
 from orderloom.streaming.incremental_job import GOLD, run_incremental_job
+from orderloom.streaming.recovery import recover_orders
 from orderloom.streaming.refresh import MissingProgressError
 from orderloom.tables import MissingTableError, Namespace, PartitionedTable, SchemaChangeError
 from orderloom.tables.namespace import SESSION_CATALOG
@@ -38,8 +46,17 @@ _LIVE_TABLES = {
     "sessions": sessions.refresh_sessions,
     "rule-metrics": rule_outcomes.refresh_rule_metrics,
     "quarantine": rule_outcomes.refresh_quarantine,
+    "retained-orders": refresh_retained_orders,
 }
 
+_REFUSALS = (
+    GateError,
+    MissingProgressError,
+    MissingTableError,
+    SchemaChangeError,
+    UnfinishedRefreshError,
+)
+
 
 def _spark(args: Arguments) -> SparkSession:
     return SparkSession.getActiveSession() or build_session(args.master)
@@ -54,12 +71,18 @@ def _orders(args: Arguments) -> DataFrame:
     return reader.table(args.source) if args.format == "table" else reader.parquet(args.source)
 
 
+def _categories(args: Arguments) -> Categorization:
+    rules = args.category_rules
+    return _spark(args).read.parquet(rules) if rules else BUILT_IN_CATEGORIES
+
+
 def _settings(args: Arguments) -> BatchSettings:
     return BatchSettings(
         run_at=args.run_at,
         require_fields=not args.allow_nulls,
         enforce_gates=not args.report_only,
         exact_money=args.exact_money,
+        categories=_categories(args),
     )
 
 
@@ -123,13 +146,15 @@ def _refresh(args: Arguments) -> None:
         landing = ParquetLanding(args.landing, max_files=args.max_files)
     else:
         schema = args.schema_file and bronze_schema(load_schema(_spark(args), args.schema_file))
-        landing = JsonLanding(args.landing, schema, args.max_files)
-    _print_reports([run_incremental_job(landing, _namespace(args), full_refresh=args.full_refresh)])
+        landing = JsonLanding(args.landing, schema, args.max_files, args.text_numbers)
+    options = {"categories": _categories(args), "full_refresh": args.full_refresh}
+    _print_reports([run_incremental_job(landing, _namespace(args), **options)])
 
 
 def _evolve(args: Arguments) -> None:
     """Ingest newly landed JSON files, widening bronze and silver to fit them."""
-    run_evolving_job(JsonLanding(args.landing, max_files=args.max_files), _namespace(args))
+    landing = JsonLanding(args.landing, max_files=args.max_files)
+    run_evolving_job(landing, _namespace(args), categories=_categories(args))
 
 
 def _seed(args: Arguments) -> None:
@@ -145,9 +170,19 @@ def _follow(args: Arguments) -> None:
 
 def _backfill(args: Arguments) -> None:
     """Restate a range of days of the stream-fed daily revenue from other orders."""
-    table = _namespace(args).table(GOLD)
-    days = backfill_daily_revenue(table, _orders(args), args.source, args.first, args.last)
-    print(json.dumps({GOLD.name: days}))
+    namespace = _namespace(args)
+    backfill_daily_revenue(namespace, _orders(args), args.source, args.first, args.last)
+    print(json.dumps({GOLD.name: namespace.read(GOLD.name).count()}))
+
+
+def _recover(args: Arguments) -> None:
+    """Repair quarantined orders from an extract and release them to silver."""
+    _print_reports([recover_orders(_orders(args), _namespace(args))])
+
+
+def _erase(args: Arguments) -> None:
+    """Erase from the retained orders the ids of customers with no delivery since a date."""
+    _print_reports([erase_dormant_customers(_namespace(args), args.retention_date)])
 
 
 def _compact(args: Arguments) -> None:
@@ -208,7 +243,12 @@ def _source_options(parser: ArgumentParser, *more_formats: str) -> None:
     parser.add_argument("--format", choices=["parquet", "table", *more_formats], default="parquet")
 
 
+def _category_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--category-rules", help="Parquet rules to replace the built-in mapping")
+
+
 def _batch_options(parser: ArgumentParser) -> None:
+    _category_options(parser)
     parser.add_argument("--run-at", type=_instant, help="ISO instant to stamp rows with")
     parser.add_argument("--allow-nulls", action="store_true", help="require only order_id")
     parser.add_argument("--report-only", action="store_true", help="go on after a failed gate")
@@ -248,12 +288,13 @@ def build_parser() -> ArgumentParser:
     sample.add_argument("--seed", type=int, default=1, help="default: %(default)s")
     command(_totals, _namespace_options, _output_options)
 
-    refresh = command(_refresh, _landing_options, _namespace_options)
+    refresh = command(_refresh, _landing_options, _namespace_options, _category_options)
     decoding = refresh.add_mutually_exclusive_group()
     decoding.add_argument("--parquet", action="store_true", help="the files are Parquet, not JSON")
     decoding.add_argument("--schema-file", help="a saved schema, for a first or full refresh")
+    decoding.add_argument("--text-numbers", action="store_true", help="infer order fields too")
     refresh.add_argument("--full-refresh", action="store_true", help="rebuild from all files")
-    command(_evolve, _landing_options, _namespace_options)
+    command(_evolve, _landing_options, _namespace_options, _category_options)
     command(_seed, _source_options, _namespace_options)
     follow = command(_follow, _landing_options, _namespace_options)
     follow.add_argument("--table", choices=_LIVE_TABLES, required=True)
@@ -261,6 +302,9 @@ def build_parser() -> ArgumentParser:
     backfill = command(_backfill, _source_options, _namespace_options)
     for end in ("--first", "--last"):
         backfill.add_argument(end, type=dt.date.fromisoformat, required=True, help="inclusive")
+    command(_recover, _source_options, _namespace_options)
+    erase = command(_erase, _namespace_options)
+    erase.add_argument("--retention-date", type=dt.date.fromisoformat, required=True)
     command(_compact, _namespace_options)
     command(_tables, _namespace_options, _output_options)
     command(_unused, _namespace_options)
@@ -283,7 +327,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("orderloom").setLevel(logging.INFO)
     try:
         args.run(args)
-    except (GateError, MissingProgressError, MissingTableError, SchemaChangeError) as error:
+    except _REFUSALS as error:
         if isinstance(error, GateError):
             _print_reports(error.reports)
         print(f"orderloom: {error}", file=sys.stderr)

@@ -1,19 +1,34 @@
-"""From raw orders to bronze and silver rows. Plain projections: nothing here shuffles."""
+"""From raw orders to bronze and silver rows: plain projections, and at most a lookup of rules."""
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, TimestampType
+from pyspark.sql.types import (
+    DataType,
+    FractionalType,
+    IntegralType,
+    NumericType,
+    StringType,
+    StructType,
+    TimestampType,
+)
 
 from orderloom.functions.calendar import utc_date, utc_hour, written_date
 from orderloom.functions.categories import BUILT_IN_CATEGORIES, Categories, category_of
 from orderloom.functions.money import order_amount
+from orderloom.functions.numbers import parse_number
 from orderloom.operators.quality import ORDER_RULES, Rules, keep_valid
+from orderloom.operators.rule_table import with_category_by_rules
 from orderloom.sources.schemas import ORDER_SCHEMA
 
+# How products get their category: by a mapping, or by a table of ordered rules.
+Categorization = Categories | DataFrame
 
-def _stamp(run_at: dt.datetime | None) -> Column:
+
+def stamp(run_at: dt.datetime | None) -> Column:
+    """The instant that a run marks its rows with: the given one, or else the clock's."""
     return F.current_timestamp() if run_at is None else F.lit(run_at)
 
 
@@ -23,6 +38,26 @@ def _order_date(orders: DataFrame) -> Column:
     return written_date(F.col("order_timestamp").cast("string"))
 
 
+def _without_loss(value: Column, given: DataType, wanted: DataType) -> Column:
+    """The value in another type; null if that does not hold it. A cast alone cuts fractions off."""
+    if isinstance(given, FractionalType) and isinstance(wanted, IntegralType):
+        return F.when(value.try_cast(wanted) == value, value.try_cast(wanted))
+    return value.try_cast(wanted)
+
+
+def _with_category(orders: DataFrame, categories: Categorization) -> DataFrame:
+    if isinstance(categories, DataFrame):
+        return with_category_by_rules(orders, categories)
+    return orders.withColumn("product_category", category_of(F.col("product_name"), categories))
+
+
+def with_numbers(orders: DataFrame, types: Mapping[str, NumericType]) -> DataFrame:
+    """Turn those of some columns that are text into numbers; null where one is not written so."""
+    texts = [name for name in types if isinstance(orders.schema[name].dataType, StringType)]
+    numbers = {name: parse_number(F.col(name), types[name], exponent=True) for name in texts}
+    return orders.withColumns(numbers) if numbers else orders
+
+
 def to_bronze(
     orders: DataFrame, run_at: dt.datetime | None = None, schema: StructType = ORDER_SCHEMA
 ) -> DataFrame:
@@ -33,46 +68,43 @@ def to_bronze(
     missing = [name for name in schema.names if name not in orders.columns]
     if missing:
         raise ValueError(f"the orders lack the required columns {', '.join(missing)}")
+    given = {field.name: field.dataType for field in orders.schema}
     return orders.select(
-        *(F.col(field.name).try_cast(field.dataType).alias(field.name) for field in schema),
-        _stamp(run_at).alias("ingestion_timestamp"),
+        *(_without_loss(F.col(f.name), given[f.name], f.dataType).alias(f.name) for f in schema),
+        stamp(run_at).alias("ingestion_timestamp"),
     )
 
 
 def to_silver(
     bronze: DataFrame,
     run_at: dt.datetime | None = None,
-    categories: Categories = BUILT_IN_CATEGORIES,
+    categories: Categorization = BUILT_IN_CATEGORIES,
 ) -> DataFrame:
     """Batch silver: every row, with amount, UTC date and hour, category and a processing stamp."""
-    return bronze.drop("ingestion_timestamp").withColumns(
+    dated = bronze.drop("ingestion_timestamp").withColumns(
         {
             "total_amount": order_amount(),
             "order_date": utc_date("order_timestamp"),
             "order_hour": utc_hour("order_timestamp"),
-            "product_category": category_of(F.col("product_name"), categories),
-            "processing_timestamp": _stamp(run_at),
         }
     )
+    return _with_category(dated, categories).withColumn("processing_timestamp", stamp(run_at))
 
 
-def with_order_facts(orders: DataFrame, categories: Categories = BUILT_IN_CATEGORIES) -> DataFrame:
+def with_order_facts(
+    orders: DataFrame, categories: Categorization = BUILT_IN_CATEGORIES
+) -> DataFrame:
     """A table or stream of orders with `total_amount`, `order_date` and `product_category` added.
 
     `order_timestamp` may be an instant, whose UTC date counts, or text as JSON carries it, whose
     date counts as written.
     """
-    return orders.withColumns(
-        {
-            "total_amount": order_amount(),
-            "order_date": _order_date(orders),
-            "product_category": category_of(F.col("product_name"), categories),
-        }
-    )
+    dated = orders.withColumns({"total_amount": order_amount(), "order_date": _order_date(orders)})
+    return _with_category(dated, categories)
 
 
 def to_cleaned_silver(
-    orders: DataFrame, rules: Rules = ORDER_RULES, categories: Categories = BUILT_IN_CATEGORIES
+    orders: DataFrame, rules: Rules = ORDER_RULES, categories: Categorization = BUILT_IN_CATEGORIES
 ) -> DataFrame:
     """Cleaned silver: the enriched orders that pass the rules, which may use the added columns."""
     return keep_valid(with_order_facts(orders, categories), rules)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.categories import OTHER
+from orderloom.functions.quoting import identifier
 from orderloom.operators.frames import broadcast_if_small
 from orderloom.operators.quality import keep_known
 
@@ -28,3 +29,10 @@ def categorize(rows: DataFrame, rules: DataFrame) -> DataFrame:
     lookup = broadcast_if_small(winning_rules(rules))
     matched = rows.drop("product_category").join(lookup, "product_name", "left")
     return matched.fillna({"product_category": OTHER})
+
+
+def with_category_by_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
+    """A table or stream with the `product_category` of `categorize` after its own columns."""
+    columns = (identifier(name) for name in rows.columns if name != "product_category")
+    packed = rows.select("product_name", F.struct(*columns).alias("row"))
+    return categorize(packed, rules).select("row.*", "product_category")

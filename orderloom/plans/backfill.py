@@ -1,4 +1,4 @@
-"""Restating a range of days in a daily revenue table from another source of orders."""
+"""Restating a range of days of the stream-fed daily revenue from another source of orders."""
 
 import datetime as dt
 
@@ -6,29 +6,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.calendar import midnight
-from orderloom.operators.enrich import to_cleaned_silver
-from orderloom.operators.reports import daily_revenue
-from orderloom.tables import Table
-
-
-def sourced_daily_revenue(orders: DataFrame, source: str) -> DataFrame:
-    """The daily report over the valid raw orders, with their source's name in `source_table`."""
-    return daily_revenue(to_cleaned_silver(orders)).withColumn("source_table", F.lit(source))
+from orderloom.operators.enrich import to_bronze, to_cleaned_silver
+from orderloom.streaming.incremental_job import GOLD, refresh_gold, silver_table
+from orderloom.streaming.restatements import (
+    Restatement,
+    in_force,
+    record_restatement,
+    restatements,
+)
+from orderloom.tables import Namespace
 
 
 def backfill_daily_revenue(
-    table: Table, orders: DataFrame, source: str, first: dt.date, last: dt.date
-) -> int:
-    """Replace the days from `first` to `last` by the totals of `orders`; return the row count.
+    namespace: Namespace, orders: DataFrame, source: str, first: dt.date, last: dt.date
+) -> None:
+    """Replace gold's days from `first` to `last` by the totals of the valid raw `orders`.
 
-    A day in the range that the orders lack disappears. The table keeps its columns, so the source
-    is recorded only if it has `source_table`. A failed backfill changes nothing.
+    A day in the range that the orders lack disappears. The restatement outlasts restarts, refreshes
+    and compaction; an order that arrives later is added to its day unless a restated order has its
+    id. A backfill that fails leaves gold as it was.
     """
     if first > last:
         raise ValueError(f"the first date {first} lies after the last date {last}")
     # Bounds on the stored timestamp, unlike bounds on the derived date, reach the scan.
     placed = F.col("order_timestamp")
     in_range = (placed >= midnight(first)) & (placed < midnight(last + dt.timedelta(days=1)))
-    restated = sourced_daily_revenue(orders.where(in_range), source)
-    columns = table.require().schema.names
-    return table.replace_where(F.col("order_date").between(first, last), restated.select(*columns))
+    streamed_up_to = silver_table(namespace).require().number
+    restatement = Restatement(first.isoformat(), last.isoformat(), source, streamed_up_to)
+    record_restatement(namespace, restatement, to_cleaned_silver(to_bronze(orders).where(in_range)))
+    refresh_gold(namespace)
+
+
+def sourced_daily_revenue(namespace: Namespace, stream_source: str) -> DataFrame:
+    """The stored daily revenue, with the source of each day's orders in `source_table`."""
+    ranges = restatements(namespace)
+    source = F.coalesce(in_force(ranges, [r.source for r in ranges]), F.lit(stream_source))
+    return namespace.read(GOLD.name).withColumn("source_table", source)

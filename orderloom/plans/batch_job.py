@@ -13,13 +13,13 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from orderloom.functions.categories import BUILT_IN_CATEGORIES, Categories
+from orderloom.functions.categories import BUILT_IN_CATEGORIES
 from orderloom.functions.money import exact_sum
-from orderloom.operators.enrich import to_bronze, to_silver
+from orderloom.operators.enrich import Categorization, stamp, to_bronze, to_silver
 from orderloom.operators.quality import NEGATIVE_AMOUNT, NOT_EMPTY, Gate
 from orderloom.operators.reports import GOLD_REPORTS, Report
 from orderloom.session import run_together
-from orderloom.sources.csv_orders import accepted_records, is_record, rejected_lines
+from orderloom.sources.csv_orders import is_record, parse_csv_lines
 from orderloom.sources.schemas import ORDER_FIELDS
 from orderloom.sources.text_files import read_lines
 from orderloom.tables import Namespace, Table, TableSpec
@@ -44,14 +44,14 @@ class BatchSettings:
     require_fields: whether a null in any order field fails the load, or only a null id.
     enforce_gates: whether a failed gate stops the run, or is only reported.
     exact_money: whether gold totals repeat to the last bit, at four decimals per amount.
-    categories: the mapping from product name to category.
+    categories: the mapping from product name to category, or a table of category rules.
     """
 
     run_at: dt.datetime | None = None
     require_fields: bool = True
     enforce_gates: bool = True
     exact_money: bool = False
-    categories: Categories = field(default_factory=lambda: BUILT_IN_CATEGORIES)
+    categories: Categorization = field(default_factory=lambda: BUILT_IN_CATEGORIES)
 
 
 DEFAULTS = BatchSettings()
@@ -96,7 +96,7 @@ def ingest_bronze(
 ) -> TaskReport:
     """Replace bronze by the typed and stamped orders, unless they are empty or lack values."""
     bronze = namespace.table(BRONZE)
-    staged = _stage_bronze(orders, bronze, settings)
+    staged = bronze.stage(to_bronze(orders, settings.run_at), _bronze_gates(settings))
     return _publish_if_passed(TaskReport(INGEST, PASSED), bronze, staged, settings)
 
 
@@ -104,18 +104,21 @@ def ingest_csv(folder: str, namespace: Namespace, settings: BatchSettings = DEFA
     """Replace bronze by the orders in a folder of CSV files.
 
     Lines that break the order schema replace the rejects table, even if a gate then fails. Empty
-    lines and headers are skipped and counted.
+    lines and headers are skipped and counted. The files are read and parsed once.
     """
     bronze, rejects = namespace.table(BRONZE), namespace.table(REJECTS)
     lines, skipped = read_lines(namespace.spark, folder), Observation()
-    counted_lines = lines.observe(skipped, F.count_if(~is_record()).alias("lines"))
-    staged, rejected = run_together(
-        namespace.spark,
-        [
-            partial(_stage_bronze, accepted_records(lines), bronze, settings),
-            partial(rejects.replace, rejected_lines(counted_lines)),
-        ],
+    parsed = parse_csv_lines(lines.observe(skipped, F.count_if(~is_record()).alias("lines")))
+    accepted = F.isnull("reason")
+    sorted_out = parsed.select(
+        *ORDER_FIELDS,
+        stamp(settings.run_at).alias("ingestion_timestamp"),
+        F.when(~accepted, F.struct(*lines.columns, "reason", "field_name")).alias("reject"),
+        accepted.alias("accepted"),
     )
+    columns = [*ORDER_FIELDS, "ingestion_timestamp"]
+    staged, others = bronze.stage_where(sorted_out, "accepted", columns, _bronze_gates(settings))
+    rejected = rejects.replace(others.select("reject.*"))
     report = TaskReport(INGEST, PASSED, {REJECTS.name: rejected}, {}, skipped.get["lines"])
     return _publish_if_passed(report, bronze, staged, settings)
 
@@ -184,10 +187,9 @@ def _built_from(source: Table) -> dict:
     return {source.spec.name: source.require().number}
 
 
-def _stage_bronze(orders: DataFrame, bronze: Table, settings: BatchSettings) -> Staged:
+def _bronze_gates(settings: BatchSettings) -> list[Gate]:
     required = ORDER_FIELDS if settings.require_fields else ("order_id",)
-    gates = [NOT_EMPTY, *map(Gate.no_nulls, required)]
-    return bronze.stage(to_bronze(orders, settings.run_at), gates)
+    return [NOT_EMPTY, *map(Gate.no_nulls, required)]
 
 
 def _publish_if_passed(

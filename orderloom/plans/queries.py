@@ -2,10 +2,12 @@
 
 import datetime as dt
 from contextlib import suppress
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.functions.money import sum_where
 from orderloom.operators.enrich import to_silver
 from orderloom.operators.frames import empty_frame, stack
 from orderloom.operators.reports import (
@@ -21,19 +23,19 @@ from orderloom.plans.backfill import backfill_daily_revenue, sourced_daily_reven
 from orderloom.plans.batch_job import BRONZE, SILVER, BatchSettings, GateError
 from orderloom.plans.control_totals import control_totals
 from orderloom.plans.sampling import load_customer_sample
-from orderloom.sources.datasets import read_csv_lines, read_extract, read_feed
+from orderloom.sources.datasets import read_category_rules, read_csv_lines, read_extract, read_feed
+from orderloom.sources.landing import ParquetLanding
 from orderloom.sources.schemas import ORDER_FIELDS, ORDER_SCHEMA
 from orderloom.sources.text_files import write_lines
-from orderloom.tables import Namespace, TableSpec
+from orderloom.streaming import incremental_job
+from orderloom.streaming.replay import replay_feed
+from orderloom.tables import Namespace
 from orderloom.tables.folder import Folder
 
 RUN_AT = dt.datetime(2025, 7, 8, 13, tzinfo=dt.UTC)
 NEW_YEAR_2025 = dt.datetime(2025, 1, 1, tzinfo=dt.UTC)
 REPORT_ONLY = BatchSettings(enforce_gates=False)
-
-RESTATED_REVENUE = TableSpec(
-    "gold_daily_revenue_restated", "Daily revenue with the source of each day", "gold"
-)
+YEAR_END_2024 = (dt.date(2024, 11, 1), dt.date(2024, 12, 31))
 
 
 def _stored_report(namespace: Namespace, report: Report) -> DataFrame:
@@ -171,22 +173,63 @@ def csv_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_report(namespace, CUSTOMER_LTV)
 
 
+def _stream_to_gold(landing: ParquetLanding, namespace: Namespace) -> None:
+    incremental_job.append_silver(landing.stream(namespace.spark), namespace)
+    incremental_job.refresh_gold(namespace)
+
+
 def daily_revenue_backfill(
-    spark: SparkSession,
-    data_dir: str,
-    first: dt.date = dt.date(2024, 11, 1),
-    last: dt.date = dt.date(2024, 12, 31),
+    spark: SparkSession, data_dir: str, days: tuple[dt.date, dt.date] = YEAR_END_2024
 ) -> DataFrame:
-    """Publish the feed's daily revenue, then restate a range of days from the extract."""
-    table = Namespace.scratch(spark).table(RESTATED_REVENUE)
-    from_feed = sourced_daily_revenue(read_feed(spark, data_dir), "order_feed")
-    table.replace(
-        from_feed.select(
-            "order_date", "source_table", "total_orders", "daily_revenue", "unique_customers"
-        )
+    """Stream the feed to daily revenue, then restate a range of days from the extract."""
+    namespace = Namespace.scratch(spark)
+    _stream_to_gold(next(replay_feed(read_feed(spark, data_dir), [])), namespace)
+    backfill_daily_revenue(namespace, read_extract(spark, data_dir), "order_extract", *days)
+    return sourced_daily_revenue(namespace, "order_feed").select(
+        "order_date", "source_table", "total_orders", "daily_revenue", "unique_customers"
+    )
+
+
+def backfill_then_refresh(
+    spark: SparkSession, data_dir: str, days: tuple[dt.date, dt.date] = YEAR_END_2024
+) -> DataFrame:
+    """Stream-fed daily revenue after a refresh, a backfill, a compaction and a further refresh."""
+    namespace, gold = Namespace.scratch(spark), incremental_job.GOLD.name
+    landed = replay_feed(read_feed(spark, data_dir), [dt.date(2024, 12, 1)])
+    _stream_to_gold(landing := next(landed), namespace)
+    steps = [namespace.read(gold)]
+
+    backfill_daily_revenue(namespace, read_extract(spark, data_dir), "order_extract", *days)
+    steps.append(namespace.read(gold))
+
+    incremental_job.silver_table(namespace).compact()
+    _stream_to_gold(landing, namespace.reopened())
+    steps.append(namespace.read(gold))
+
+    _stream_to_gold(next(landed), namespace)
+    steps.append(namespace.read(gold))
+    return stack(rows.select(F.lit(n).alias("step_no"), "*") for n, rows in enumerate(steps, 1))
+
+
+def shared_category_mapping_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run both jobs with the category rules; return each product as the two silvers hold it."""
+    namespace, rules = Namespace.scratch(spark), read_category_rules(spark, data_dir)
+    settings = replace(REPORT_ONLY, categories=rules)
+    batch_job.run_batch_job(read_extract(spark, data_dir), namespace, settings)
+    for landing in replay_feed(read_feed(spark, data_dir), [NEW_YEAR_2025.date()]):
+        incremental_job.run_incremental_job(landing, namespace, categories=rules)
+
+    product, in_batch = ("product_name", "product_category"), F.col("in_batch")
+    silvers = stack(
+        namespace.read(spec.name).select(*product, "total_amount").withColumn("in_batch", side)
+        for spec, side in ((SILVER, F.lit(True)), (incremental_job.SILVER, F.lit(False)))
+    )
+    return silvers.groupBy(*product).agg(
+        F.count_if(in_batch).alias("batch_orders"),
+        F.count_if(~in_batch).alias("stream_orders"),
+        sum_where(in_batch).alias("batch_revenue"),
+        sum_where(~in_batch).alias("stream_revenue"),
     )
-    backfill_daily_revenue(table, read_extract(spark, data_dir), "order_extract", first, last)
-    return table.read()
 
 
 def dev_customer_sample(

@@ -1,12 +1,13 @@
 """A census of the fields in JSON lines, and the schema that holds them all.
 
 Every well-formed line is counted, with no sampling. Lines are first reduced to their outlines, of
-which there are few, and only those are taken apart. Only the distinct fields leave the executors.
+which there are few, and only those are taken apart. Only the fields that get a place in the
+schema leave the executors; any others are kept in maps, so nothing is lost.
 """
 
-import logging
-from collections import defaultdict
-from collections.abc import Collection, Iterator
+from collections import Counter, defaultdict
+from collections.abc import Collection
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,29 +17,37 @@ from pyspark.sql.types import (
     DataType,
     DoubleType,
     LongType,
+    MapType,
     StringType,
     StructField,
     StructType,
 )
 
-from orderloom.operators.frames import materialize, with_fixed_columns
-from orderloom.sources.json_orders import STRICT_JSON, is_lone_value
-
-log = logging.getLogger(__name__)
+from orderloom.operators.frames import literal_frame, materialize, with_fixed_columns
+from orderloom.sources.json_orders import (
+    RESCUED,
+    STRICT_JSON,
+    STRING_MARK,
+    is_lone_value,
+    mark_strings,
+)
 
 # The way to a value: the names of the fields around it, with None for "an item of this list".
 Path = tuple[str | None, ...]
-# Which kinds of value were seen at which paths. Censuses are merged by set union.
+# Which kinds of value were seen at which paths.
 Census = frozenset[tuple[Path, str]]
 
-MAX_FIELDS = 10_000
-MAX_DEPTH = 8
+# The most fields that get a name of their own in a schema, on each level of nesting.
+MAX_NAMED_FIELDS = 1000
 
-_STRING = r'"((?:[^"\\]++|\\.)*+)"'
-_STRING_MARK = "s"
+_NESTED = ("object", "array")
+_OVERFLOW = ((), "map")
+_TEXT_MAP = MapType(StringType(), StringType())
 
 # A key of word characters, and a value that is text without escapes or an unsigned number.
-_PLAIN_MEMBER = r'("\w++": ?)(?:(")[ !#-\[\]-\uffff]*+"|(?:0(?!\d)|[1-9]\d*+)(?:(\.)\d++)?)'
+_PLAIN_MEMBER = r'("\w++": ?)(?:(")[ !#-\[\]-\uffff]*+"|(?:0|[1-9]\d{0,14}+)(?!\d)(?:(\.)\d++)?)'
+# An integer that 64 bits surely hold, but a double may not.
+_LONG_MEMBER = r'("\w++": ?)(?:[1-9]\d{15,17}|[1-8]\d{18})(?!\d)'
 
 
 def outline(line: Column | str) -> Column:
@@ -46,7 +55,8 @@ def outline(line: Column | str) -> Column:
 
     Keys and kinds of value stay as they are, and so does whatever makes a line malformed.
     """
-    return F.regexp_replace(line, _PLAIN_MEMBER, r"$1$2\1$3\1$2")
+    plain = F.regexp_replace(line, _PLAIN_MEMBER, r"$1$2\1$3\1$2")
+    return F.regexp_replace(plain, _LONG_MEMBER, "$1\\" + "1" * 16)
 
 
 def _marked_line() -> Column:
@@ -56,15 +66,14 @@ def _marked_line() -> Column:
     value tells its kind.
     """
     line = F.col("raw_line")
-    marked = F.regexp_replace(line, _STRING, f'"{_STRING_MARK}$1"')
-    return F.when(is_lone_value(line), marked)
+    return F.when(is_lone_value(line), mark_strings(line))
 
 
 def _kind(value: Column) -> Column:
     first = F.left(value, F.lit(1))
     return (
         F.when(value.isNull(), "json_null")
-        .when(first == _STRING_MARK, "string")
+        .when(first == STRING_MARK, "string")
         .when(first == "{", "object")
         .when(first == "[", "array")
         .when(first.isin("t", "f"), "boolean")
@@ -85,7 +94,7 @@ def _members(rows: DataFrame, marked_object: Column) -> DataFrame:
         .where(~(F.col("_repeats") & F.array_contains(later_keys, F.col("_key"))))
         .select(
             *rows.columns,
-            F.substr("_key", F.lit(len(_STRING_MARK) + 1)).alias("field_name"),
+            F.substr("_key", F.lit(len(STRING_MARK) + 1)).alias("field_name"),
             _kind(F.col("marked_value")).alias("value_kind"),
             "marked_value",
         )
@@ -101,17 +110,22 @@ def top_level_fields(lines: DataFrame) -> DataFrame:
     return _members(lines, _marked_line()).drop("marked_value")
 
 
-def _one_level_down(values: DataFrame) -> DataFrame:
-    """The members of the objects and the items of the lists among some values."""
+def _as_frame(like: DataFrame, paths: Collection[Path]) -> DataFrame:
+    return literal_frame(like.sparkSession, [(list(path),) for path in paths], "path array<string>")
+
+
+def _one_level_down(values: DataFrame, parents: Collection[Path]) -> DataFrame:
+    """The members of the objects and the items of the lists at some paths."""
     text, is_list = F.col("text"), F.col("value_kind") == "array"
     items = F.transform(
         F.from_json(text, "array<string>"),
         lambda item: F.struct(F.lit(None).cast("string").alias("key"), item.alias("value")),
     )
     members = F.map_entries(F.from_json(text, "map<string, string>"))
-    name = F.substr("key", F.lit(len(_STRING_MARK) + 1))
+    name = F.substr("key", F.lit(len(STRING_MARK) + 1))
     return (
         values.where(F.col("value_kind").isin("object", "array"))
+        .join(F.broadcast(_as_frame(values, parents)), "path", "left_semi")
         .select("path", F.inline(F.when(is_list, items).otherwise(members)))
         .select(
             F.array_append("path", name).alias("path"),
@@ -121,34 +135,100 @@ def _one_level_down(values: DataFrame) -> DataFrame:
     )
 
 
-def take_census(lines: DataFrame, max_fields: int = MAX_FIELDS) -> Census:
-    """The kinds of value at every path in the well-formed lines, from one pass over them."""
+def field_values(lines: DataFrame) -> DataFrame:
+    """`path`, `text` and `value_kind` of the top-level members of the lines' distinct outlines."""
     outlines = lines.select(outline("raw_line").alias("raw_line")).distinct()
-    values = materialize(
+    return materialize(
         _members(outlines, _marked_line()).select(
             F.array("field_name").alias("path"), F.col("marked_value").alias("text"), "value_kind"
         )
     )
-    census = set()
-    for _ in range(MAX_DEPTH):
-        found = values.select("path", "value_kind").distinct().take(max_fields + 1)
-        census |= {(tuple(path), kind) for path, kind in found}
-        if len(census) > max_fields:
-            raise ValueError(f"the lines have over {max_fields} fields; declare a schema instead")
-        if not any(kind in ("object", "array") for _, kind in found):
-            break
-        values = _one_level_down(values)
+
+
+def top_level_types(values: DataFrame) -> DataFrame:
+    """Each `field_name` among some `field_values`, however many, and its general `data_type`."""
+    kinds = F.collect_set(F.nullif("value_kind", F.lit("json_null")))
+    data_type = """CASE array_join(sort_array(kinds), ' ')
+        WHEN 'integer' THEN 'bigint' WHEN 'decimal' THEN 'double'
+        WHEN 'decimal integer' THEN 'double' WHEN 'boolean' THEN 'boolean'
+        WHEN 'object' THEN 'struct' WHEN 'array' THEN 'array' ELSE 'string' END AS data_type"""
+    fields = values.groupBy(F.col("path")[0].alias("field_name")).agg(kinds.alias("kinds"))
+    return fields.selectExpr("field_name", data_type)
+
+
+def _kinds_by_path(values: DataFrame) -> DataFrame:
+    """Each `path` with its `kinds` and `uses`. Integers too long for a double are kinds apart."""
+    kind = """CASE WHEN value_kind != 'integer' OR length(text) < 16 THEN value_kind
+        WHEN try_cast(text AS bigint) IS NULL THEN 'huge_integer' ELSE 'long_integer' END"""
+    kinds = F.collect_set(F.expr(kind)).alias("kinds")
+    return values.groupBy("path").agg(kinds, F.count("*").alias("uses"))
+
+
+def _entries(rows: Collection) -> set[tuple[Path, str]]:
+    return {(tuple(row.path), kind) for row in rows for kind in row.kinds}
+
+
+def _top_level(values: DataFrame, known: Census, max_fields: int) -> set[tuple[Path, str]]:
+    """The kinds of the known fields, and of as many new ones as fit, the commonest first."""
+    names = {path[0] for path, _ in known}
+    is_new = ~F.col("path")[0].isin(names)
+    rows = _kinds_by_path(values).orderBy(is_new, F.desc("uses"), "path").take(max_fields)
+    old_rows = sum(row.path[0] in names for row in rows)
+    return _entries(rows[: old_rows + max(max_fields - len(names), 0)])
+
+
+def _too_wide(widths: Counter, max_fields: int) -> set[Path]:
+    """The widest objects, as many as must become maps for the others' fields to fit."""
+    narrow_first = sorted(widths, key=lambda path: (widths[path], str(path)))
+    totals = accumulate(map(widths.get, narrow_first))
+    return {path for path, total in zip(narrow_first, totals, strict=True) if total > max_fields}
+
+
+def census_of(
+    values: DataFrame, known: Census = frozenset(), max_fields: int = MAX_NAMED_FIELDS
+) -> Census:
+    """A `known` census with the kinds of some `field_values` added, down to any depth.
+
+    A level of nesting names at most `max_fields` fields. Objects with more keys than that leaves
+    room for, such as those keyed by ids, get the kind `map`; at the top, that is the empty path.
+    """
+    found = _top_level(values, known - {_OVERFLOW}, max_fields)
+    census = {*known, *found}
+    if len({path[0] for path, _ in census if path}) >= max_fields:
+        census.add(_OVERFLOW)
+    while parents := {p for p, kind in found if kind in _NESTED and (p, "map") not in census}:
+        depth = len(next(iter(parents)))
+        values = materialize(_one_level_down(values, parents))
+        children = _kinds_by_path(values).withColumn("parent", F.slice("path", 1, depth))
+        rows, maps = children.take(max_fields + 1), set()
+        if len(rows) > max_fields:
+            widths = children.groupBy("parent").count().collect()
+            maps = _too_wide(Counter({tuple(path): width for path, width in widths}), max_fields)
+            rows = children.join(_as_frame(values, maps).toDF("parent"), "parent", "anti").collect()
+        census |= (found := _entries(rows))
+        named = {path for path, _ in census if len(path) == depth + 1 and path[:depth] not in maps}
+        maps |= _too_wide(Counter(path[:depth] for path in named), max_fields)
+        census = {(p, kind) for p, kind in census if len(p) <= depth or p[:depth] not in maps}
+        census |= {(path, "map") for path in maps}
+        found &= census
     return frozenset(census)
 
 
+def take_census(
+    lines: DataFrame, known: Census = frozenset(), max_fields: int = MAX_NAMED_FIELDS
+) -> Census:
+    """The `census_of` the well-formed lines, from one pass over them."""
+    return census_of(field_values(lines), known, max_fields)
+
+
 def schema_of(census: Census) -> StructType:
     """The narrowest schema that holds every value of a census, with fields in name order.
 
-    Integers and decimals together are doubles. Any other mix of kinds is text, and so is a field
-    that was only ever null. An object below `MAX_DEPTH` levels of nesting has no fields.
+    Decimals together with integers that a double holds exactly are doubles. Any other mix of kinds
+    is text, and so is a field that was only ever null or has an integer beyond 64 bits.
     """
     kinds, steps = defaultdict(set), defaultdict(set)
-    for path, kind in census:
+    for path, kind in census - {_OVERFLOW}:
         kinds[path].add(kind)
         steps[path[:-1]].add(path[-1])
 
@@ -157,7 +237,7 @@ def schema_of(census: Census) -> StructType:
 
     def type_at(path: Path) -> DataType:
         match sorted(kinds[path] - {"json_null"}):
-            case ["integer"]:
+            case ["integer"] | ["long_integer"] | ["integer", "long_integer"]:
                 return LongType()
             case ["decimal"] | ["decimal", "integer"]:
                 return DoubleType()
@@ -167,9 +247,11 @@ def schema_of(census: Census) -> StructType:
                 return ArrayType(type_at((*path, None)))
             case ["object"]:
                 return StructType(fields_at(path))
+            case ["map", "object"]:
+                return _TEXT_MAP
         return StringType()
 
-    return StructType(fields_at(()))
+    return StructType(fields_at(()) + [StructField(RESCUED, _TEXT_MAP)] * (_OVERFLOW in census))
 
 
 def storable(
@@ -177,31 +259,25 @@ def storable(
 ) -> StructType:
     """A schema that a table can have: no two names that differ only by case, none reserved.
 
-    Fields of the `known` schema come first and win such a clash. An object without fields becomes
-    text, which keeps its JSON whole.
+    Fields of the `known` schema come first and win such a clash; the losers' values go to the
+    `RESCUED` column. A nested object with such names becomes a map, and one without fields text.
     """
-    return StructType(list(_storable_fields(schema, known, reserved)))
-
-
-def _storable_fields(
-    schema: StructType, known: DataType | None, reserved: Collection[str]
-) -> Iterator[StructField]:
-    earlier = {f.name: f.dataType for f in known} if isinstance(known, StructType) else {}
     types = {field.name: field.dataType for field in schema}
-    taken = {name.lower() for name in reserved}
-    for name in [name for name in earlier | types if name in types]:
-        if not name or name.lower() in taken:
-            log.warning("the JSON field %r cannot be a column, since its name is taken", name)
-            continue
-        taken.add(name.lower())
-        yield StructField(name, _storable_type(types[name], earlier.get(name)))
+    in_order = dict.fromkeys([*(known.names if known else ()), *types])
+    taken, fields = {"", RESCUED, *(name.lower() for name in reserved)}, []
+    for name in filter(types.__contains__, in_order):
+        if name.lower() not in taken:
+            taken.add(name.lower())
+            fields.append(StructField(name, _storable_type(types[name])))
+    return StructType(fields + [StructField(RESCUED, _TEXT_MAP)] * (len(fields) < len(types)))
 
 
-def _storable_type(data_type: DataType, known: DataType | None) -> DataType:
+def _storable_type(data_type: DataType) -> DataType:
     if isinstance(data_type, ArrayType):
-        known_item = known.elementType if isinstance(known, ArrayType) else None
-        return ArrayType(_storable_type(data_type.elementType, known_item))
-    if isinstance(data_type, StructType):
-        fields = list(_storable_fields(data_type, known, ()))
-        return StructType(fields) if fields else StringType()
-    return data_type
+        return ArrayType(_storable_type(data_type.elementType))
+    if not isinstance(data_type, StructType):
+        return data_type
+    if len({name.lower() for name in data_type.names} - {""}) < len(data_type):
+        return _TEXT_MAP
+    fields = [StructField(field.name, _storable_type(field.dataType)) for field in data_type]
+    return StructType(fields) if fields else StringType()

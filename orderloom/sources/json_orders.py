@@ -1,6 +1,8 @@
 """Strict parsing of JSON lines that loses no line: what does not fit is kept as text."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,10 +12,19 @@ from orderloom.operators.frames import with_fixed_columns
 from orderloom.sources.schemas import JSON_ORDER_SCHEMA
 
 BAD_LINE = "bad_line"
+# A schema's optional column for the fields that have none of their own, as a map to their text.
+RESCUED = "rescued_fields"
 
 # Spark accepts single quotes and bare NaN unless told otherwise; JSON does not.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+STRING_MARK = "s"
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_NEXT_NUMBER = rf'\G((?:"{_STRING_BODY}"|[^"\d-]++)*+)(-?\d[\d.eE+-]*+)'
+_MARKED_VALUE = rf'"(?:n([^"]*+)"|{STRING_MARK}({_STRING_BODY})("))'
+# How the text begins that Spark makes of a value with a number which it may have rewritten.
+_MAYBE_REWRITTEN = r'\A(?:-?(?:\d++\.|0\z|Infinity)|["\[{])'
+
 
 def is_blank(line: Column) -> Column:
     """Whether a line is empty or all white space."""
@@ -34,23 +45,77 @@ def is_lone_value(line: Column) -> Column:
     return items("]").eqNullSafe(1) & (~line.contains("]") | items(",0]").eqNullSafe(2))
 
 
+def mark_strings(line: Column) -> Column:
+    """A line with `STRING_MARK` put in front of every string, keys included."""
+    return F.regexp_replace(line, f'"({_STRING_BODY})"', f'"{STRING_MARK}$1"')
+
+
+def _marked_members(line: Column) -> Column:
+    """The `key` and `value` of each member, last first, with every string and number marked.
+
+    Numbers are turned into strings that start with `n`, so that the parser leaves them as written.
+    """
+    marked = F.regexp_replace(mark_strings(line), _NEXT_NUMBER, '$1"n$2"')
+    return F.reverse(F.map_entries(F.from_json(marked, "map<string, string>", STRICT_JSON)))
+
+
+def _unmarked(value: Column) -> Column:
+    is_nested = F.left(value, F.lit(1)).isin("{", "[")
+    as_json = F.regexp_replace(value, _MARKED_VALUE, "$1$3$2$3")
+    return F.when(is_nested, as_json).otherwise(F.substr(value, F.lit(2)))
+
+
+def _member_text(members: Column, name: str) -> Column:
+    place = F.array_position(members["key"], STRING_MARK + name).cast("int")
+    return _unmarked(F.get(members, place - 1)["value"])
+
+
+def _other_members(members: Column, names: Sequence[str]) -> Column:
+    def is_other(member: Column, place: Column) -> Column:
+        is_last = F.array_position(members["key"], member["key"]) == place + 1
+        return is_last & ~member["key"].isin([STRING_MARK + name for name in names])
+
+    def as_written(member: Column) -> Column:
+        return F.struct(_unmarked(member["key"]), _unmarked(member["value"]))
+
+    others = F.transform(F.filter(members, is_other), as_written)
+    return F.when(F.size(others) > 0, F.map_from_entries(others))
+
+
 def parse_json_lines(
     lines: DataFrame, schema: StructType = JSON_ORDER_SCHEMA, keep: Sequence[str] = ()
 ) -> DataFrame:
     """The columns in `keep`, the schema's fields and `bad_line` of each non-blank `raw_line`.
 
     A value of the wrong type makes only its own field null; a line that is not one JSON object
-    makes all of them null. In both cases `bad_line` keeps the line. Unknown fields are ignored.
-    Takes a table or a stream.
+    makes all of them null. In both cases `bad_line` keeps the line. A text field takes any value,
+    with its numbers exactly as written. Unknown fields go to the `RESCUED` column, if the schema
+    has one. Takes a table or a stream; a flat line that fits the schema is parsed only once.
     """
-    line, record = F.col("raw_line"), F.col("_record")
+    line, record, members = F.col("raw_line"), F.col("_record"), F.col("_members")
+    fields = [field for field in schema if field.name != RESCUED]
     parsed = F.from_json(
-        F.when(is_lone_value(line), line),
-        StructType([*schema, StructField(BAD_LINE, StringType())]),
+        line,
+        StructType([*fields, StructField(BAD_LINE, StringType())]),
         STRICT_JSON | {"columnNameOfCorruptRecord": BAD_LINE},
     )
-    return with_fixed_columns(lines.where(~is_blank(line)), _record=parsed).select(
+    ends_at_first_brace = line.startswith("{") & (F.instr(line, "}") == F.length(line))
+    whole = (ends_at_first_brace & record[BAD_LINE].isNull()) | is_lone_value(line)
+    texts = [field.name for field in fields if field.dataType == StringType()]
+    rewritten = (record[name].rlike(_MAYBE_REWRITTEN) for name in texts)
+    needs_source = reduce(or_, rewritten, F.lit(RESCUED in schema.names))
+
+    def value_of(name: str) -> Column:
+        if name == RESCUED:
+            return _other_members(members, [field.name for field in fields])
+        if name in texts:
+            return F.when(members.isNull(), record[name]).otherwise(_member_text(members, name))
+        return record[name]
+
+    rows = with_fixed_columns(lines.where(~is_blank(line)), _record=parsed)
+    source = F.when(needs_source, _marked_members(line))
+    return with_fixed_columns(rows, _whole=whole & record.isNotNull(), _members=source).select(
         *keep,
-        *(record[name].alias(name) for name in schema.names),
-        F.when(record.isNull() | record[BAD_LINE].isNotNull(), line).alias(BAD_LINE),
+        *(F.when(F.col("_whole"), value_of(name)).alias(name) for name in schema.names),
+        F.when(~F.col("_whole") | record[BAD_LINE].isNotNull(), line).alias(BAD_LINE),
     )

@@ -4,7 +4,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from orderloom.sources.json_fields import schema_of, storable, take_census
 from orderloom.sources.json_orders import BAD_LINE, parse_json_lines
@@ -12,15 +12,19 @@ from orderloom.sources.schemas import FEED_SCHEMA, JSON_ORDER_SCHEMA
 from orderloom.sources.text_files import LINE_OPTIONS, raw_line, read_lines
 from orderloom.tables.partitioned import RESERVED_COLUMNS
 
+# Columns that the jobs add themselves. A JSON field of such a name is rescued, not overwritten.
+TAKEN_NAMES = (BAD_LINE, "total_amount", "order_date", "product_category", *RESERVED_COLUMNS)
 
-def bronze_schema(inferred: StructType) -> StructType:
-    """The order fields, followed by all other inferred fields that a table can hold.
 
-    The order fields keep their declared types: one quantity sent as text must not turn the whole
-    column into text.
+def bronze_schema(inferred: StructType, *, text_numbers: bool = False) -> StructType:
+    """The order fields, followed by all other inferred fields in a form that a table can hold.
+
+    The order fields keep their declared types, so that one quantity sent as text does not turn the
+    whole column into text. With `text_numbers` it does: a field that was inferred as text stays so.
     """
-    taken = [*JSON_ORDER_SCHEMA.names, BAD_LINE, *RESERVED_COLUMNS]
-    return StructType([*JSON_ORDER_SCHEMA, *storable(inferred, reserved=taken)])
+    as_text = [field for field in inferred if text_numbers and field.dataType == StringType()]
+    fields = {field.name: field for field in [*inferred, *JSON_ORDER_SCHEMA, *as_text]}
+    return storable(StructType([*fields.values()]), JSON_ORDER_SCHEMA, TAKEN_NAMES)
 
 
 def _file_stream(spark: SparkSession, max_files: int | None) -> DataStreamReader:
@@ -35,28 +39,31 @@ class JsonLanding:
     """A growing folder of JSON-lines files.
 
     `max_files` splits a large backlog into micro-batches of that many files, each committed by
-    itself. A refresh still works through all of them.
+    itself. A refresh still works through all of them. With `text_numbers`, an id, quantity or price
+    that is inferred as text is stored as text, and its quoted numbers count in silver.
     """
 
     folder: str
     schema: StructType | None = None
     max_files: int | None = None
+    text_numbers: bool = False
 
-    def initial_schema(self, spark: SparkSession) -> StructType:
-        """The declared schema, or else one that holds every field in the files so far."""
+    def initial_schema(self, spark: SparkSession) -> StructType | None:
+        """The declared schema, or one that holds every field landed so far; None if none has."""
         if self.schema is not None:
             return self.schema
-        return bronze_schema(schema_of(take_census(read_lines(spark, self.folder))))
+        inferred = schema_of(take_census(read_lines(spark, self.folder)))
+        return bronze_schema(inferred, text_numbers=self.text_numbers) if inferred else None
 
     def lines(self, spark: SparkSession) -> DataFrame:
         """The stream of `raw_line` values."""
         reader = _file_stream(spark, self.max_files).options(**LINE_OPTIONS)
         return reader.text(self.folder).select(raw_line())
 
-    def stream(self, spark: SparkSession, schema: StructType) -> DataFrame:
+    def stream(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
         """The stream of decoded rows, with `bad_line` for what does not fit the schema."""
-        fields = StructType([column for column in schema if column.name != BAD_LINE])
-        return parse_json_lines(self.lines(spark), fields)
+        fields = [field for field in schema or JSON_ORDER_SCHEMA if field.name != BAD_LINE]
+        return parse_json_lines(self.lines(spark), StructType(fields))
 
 
 @dataclass(frozen=True)

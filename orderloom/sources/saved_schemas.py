@@ -15,11 +15,16 @@ def _locate(spark: SparkSession, schema_file: str) -> tuple[Folder, str]:
     return Folder(spark, folder or "."), name
 
 
+def save_schema(spark: SparkSession, schema: StructType, schema_file: str) -> None:
+    """Save a schema in a new file."""
+    target, name = _locate(spark, schema_file)
+    target.write_text(name, json.dumps(schema.jsonValue(), indent=2))
+
+
 def infer_and_save_schema(spark: SparkSession, folder: str, schema_file: str) -> StructType:
     """Infer a schema from every line of a JSON folder and save it in a new file."""
     schema = schema_of(take_census(read_lines(spark, folder)))
-    target, name = _locate(spark, schema_file)
-    target.write_text(name, json.dumps(schema.jsonValue(), indent=2))
+    save_schema(spark, schema, schema_file)
     return schema
 
 

@@ -37,6 +37,7 @@ JSON_ORDER_SCHEMA = _schema(
     unit_price=DoubleType(),
     order_timestamp=StringType(),
 )
+JSON_ORDER_NUMBERS = {f.name: f.dataType for f in JSON_ORDER_SCHEMA if f.dataType != StringType()}
 
 # Archived text files, one row per line.
 CSV_LINES_SCHEMA = _schema(file_name=StringType(), line_no=LongType(), raw_line=StringType())

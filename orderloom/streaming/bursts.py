@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from orderloom.functions.calendar import floor_instant, utc_date
 from orderloom.operators.frames import empty_frame
 from orderloom.operators.quality import keep_known
-from orderloom.streaming.merging import find_overlap
+from orderloom.streaming.merging import stored_partners
 from orderloom.streaming.refresh import follow
-from orderloom.tables import Namespace, TableSpec
-from orderloom.tables.partitioned import by_month
+from orderloom.tables import Layout, Namespace, TableSpec
+from orderloom.tables.partitioned import month_of
 
 ACTIVITY = TableSpec("silver_order_activity", "Who placed which order when", "silver")
 ALERTS = TableSpec("gold_order_bursts", "Customers with many orders in ten minutes", "gold")
@@ -27,6 +27,14 @@ MIN_ORDERS = 5
 _COLUMNS = ("customer_id", "order_id", "order_timestamp")
 _WINDOW = ("customer_id", "window_start")
 
+# A window only gains orders, so its widest alert is its latest.
+_WIDEST_WINS = Layout(
+    fold="""
+    SELECT customer_id, window_start, max(distinct_orders) AS distinct_orders,
+           min(first_order_at) AS first_order_at, max(last_order_at) AS last_order_at
+    FROM {rows} GROUP BY customer_id, window_start"""
+)
+
 
 def _window_starts() -> list[Column]:
     latest = floor_instant("order_timestamp", STEP)
@@ -40,6 +48,7 @@ def _filed_by_day(deliveries: DataFrame) -> DataFrame:
 
 
 def _bursts(activity: DataFrame) -> DataFrame:
+    """The alerts of the windows in which some row `is_new`."""
     return (
         activity.withColumn("window_start", F.explode(F.array(*_window_starts())))
         .where(utc_date("window_start") == F.col("window_day"))
@@ -48,33 +57,27 @@ def _bursts(activity: DataFrame) -> DataFrame:
             F.count_distinct("order_id").alias("distinct_orders"),
             F.min("order_timestamp").alias("first_order_at"),
             F.max("order_timestamp").alias("last_order_at"),
+            F.bool_or("is_new").alias("is_new"),
         )
-        .where(F.col("distinct_orders") >= MIN_ORDERS)
-    )
-
-
-def _latest_alerts(alerts: DataFrame) -> DataFrame:
-    """One alert per window. A window only gains orders, so its widest alert is its latest."""
-    return alerts.groupBy(*_WINDOW).agg(
-        F.max("distinct_orders").alias("distinct_orders"),
-        F.min("first_order_at").alias("first_order_at"),
-        F.max("last_order_at").alias("last_order_at"),
+        .where(F.col("is_new") & (F.col("distinct_orders") >= MIN_ORDERS))
+        .drop("is_new")
     )
 
 
 def refresh_order_bursts(deliveries: DataFrame, namespace: Namespace) -> None:
     """Keep one alert per customer and window with at least `MIN_ORDERS` different order ids."""
     stream = _filed_by_day(deliveries)
-    activity = namespace.partitioned_table(ACTIVITY, by_month(F.col("window_day")))
-    alerts = namespace.table(ALERTS)
+    activity = namespace.partitioned_table(ACTIVITY, Layout(month_of("window_day")))
+    alerts = namespace.partitioned_table(ALERTS, _WIDEST_WINS)
     if alerts.current() is None:
-        alerts.clear(_bursts(empty_frame(namespace.spark, stream.schema)).schema)
+        no_rows = empty_frame(namespace.spark, stream.schema)
+        alerts.clear(_bursts(no_rows.withColumn("is_new", F.lit(True))).schema)
 
     def write(rows: DataFrame, bookmark: dict) -> None:
-        same_days = find_overlap(activity, rows, ["customer_id", "window_day"]).affected
-        raised = _bursts(same_days.unionByName(rows))
-        # Alerts go first: should the batch be repeated, merging them again changes nothing.
-        alerts.replace(_latest_alerts(alerts.read().unionByName(raised)), keep_schema=True)
+        same_days = stored_partners(activity, rows, ["customer_id", "window_day"])
+        both = same_days.unionByName(rows.withColumn("is_new", F.lit(True)), True)
+        # Alerts go first: should the batch be repeated, appending them again changes nothing.
+        alerts.append(_bursts(both))
         activity.append(rows, bookmark)
 
     follow(stream, activity, write)

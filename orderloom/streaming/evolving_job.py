@@ -1,96 +1,120 @@
 """Ingestion without a declared schema: bronze and silver widen as producers change their JSON.
 
-A new field becomes a new column, and a field that arrives in a new kind gets the narrowest type
-that holds both. Stored files are not rewritten and landed files are not read again; older rows are
-converted when they are read.
+Each field is stored in a column of its own, as the text it was sent as, and the table's view shows
+it in the narrowest type that holds every value so far. A new field adds a column and a retyped one
+only changes the view. No file is rewritten, no value is rounded on the way, and the result does not
+depend on how the lines were split into refreshes.
 """
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from dataclasses import replace
 
-from orderloom.operators.enrich import to_cleaned_silver
-from orderloom.operators.frames import empty_frame
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    ArrayType,
+    AtomicType,
+    DataType,
+    DoubleType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
+
+from orderloom.functions.categories import BUILT_IN_CATEGORIES
+from orderloom.functions.quoting import identifier, literal
+from orderloom.operators.enrich import Categorization, to_cleaned_silver, with_numbers
 from orderloom.operators.quality import ORDER_RULES, Rules
 from orderloom.sources.json_fields import Census, schema_of, storable, take_census
-from orderloom.sources.json_orders import BAD_LINE, parse_json_lines
-from orderloom.sources.landing import JsonLanding
+from orderloom.sources.json_orders import BAD_LINE, RESCUED, parse_json_lines
+from orderloom.sources.landing import TAKEN_NAMES, JsonLanding
 from orderloom.sources.schemas import JSON_ORDER_SCHEMA, ORDER_FIELDS
 from orderloom.streaming.refresh import follow
-from orderloom.tables import Namespace, PartitionedTable, TableSpec
-from orderloom.tables.partitioned import RESERVED_COLUMNS, by_month
+from orderloom.tables import Layout, Namespace, PartitionedTable, TableSpec
+from orderloom.tables.partitioned import ADDED, BY_ORDER_MONTH
 
 BRONZE = TableSpec("bronze_orders_evolving", "Raw orders with inferred columns", "bronze")
 SILVER = TableSpec("silver_orders_evolving", "Cleaned orders with inferred columns", "silver")
 TABLES = (BRONZE.name, SILVER.name)
 
-INGEST_BATCH = "ingest_batch"
-
-_BATCHES_PER_PARTITION = 100
+# The rules need these to be numbers in silver, whatever bronze has widened them to.
+_SILVER_NUMBERS = {"order_id": LongType(), "quantity": DoubleType(), "unit_price": DoubleType()}
 
 # The order fields are columns from the start, even before any value has shown their type.
 _NO_VALUES_YET: Census = frozenset(((name,), "json_null") for name in ORDER_FIELDS)
 
 
-def _bronze_table(namespace: Namespace) -> PartitionedTable:
-    label = F.floor(F.col(INGEST_BATCH) / _BATCHES_PER_PARTITION).cast("string")
-    return namespace.partitioned_table(BRONZE, label)
+def _bronze_table(namespace: Namespace, casts: dict[str, str]) -> PartitionedTable:
+    return namespace.partitioned_table(BRONZE, Layout(f"{ADDED} div 100", casts=casts))
 
 
-def _decode(lines: DataFrame, census: Census, bronze: PartitionedTable, batch: int) -> DataFrame:
-    version = bronze.current()
-    known = version.schema if version else JSON_ORDER_SCHEMA
-    schema = storable(schema_of(census), known, [BAD_LINE, INGEST_BATCH, *RESERVED_COLUMNS])
-    return parse_json_lines(lines, schema).withColumn(INGEST_BATCH, F.lit(batch))
+def _sql_type(data_type: DataType) -> str:
+    if isinstance(data_type, ArrayType):
+        return f"array<{_sql_type(data_type.elementType)}>"
+    if isinstance(data_type, StructType):
+        fields = (f"{identifier(field.name)}: {_sql_type(field.dataType)}" for field in data_type)
+        return f"struct<{', '.join(fields)}>"
+    return data_type.simpleString()
 
 
-def _as_number(rows: DataFrame, name: str) -> Column:
-    if isinstance(rows.schema[name].dataType, NumericType):
-        return F.col(name)
-    return F.col(name).cast("string").try_cast("double")
+def _from_text(field: StructField) -> str:
+    column, wanted = identifier(field.name), _sql_type(field.dataType)
+    if isinstance(field.dataType, AtomicType):
+        return f"CAST({column} AS {wanted})"
+    return f"from_json({column}, {literal(wanted)})"
+
+
+def _decode(lines: DataFrame, census: Census, known: StructType) -> tuple[DataFrame, dict]:
+    """The lines' fields as text, and the SQL that gives each the type that the census calls for."""
+    typed = storable(schema_of(census), known, TAKEN_NAMES)
+    casts = {field.name: _from_text(field) for field in typed if field.name != RESCUED}
+    stored = [StructField(f.name, StringType()) if f.name in casts else f for f in typed]
+    return parse_json_lines(lines, StructType(stored)), casts
 
 
 def refresh_bronze(landing: JsonLanding, namespace: Namespace) -> None:
     """Append newly landed lines to bronze, widening it to hold every field they have."""
-    bronze, lines = _bronze_table(namespace), landing.lines(namespace.spark)
-    if bronze.current() is None:
-        no_lines = empty_frame(namespace.spark, lines.schema)
-        bronze.clear(_decode(no_lines, _NO_VALUES_YET, bronze, 0).schema)
+    bronze, lines = _bronze_table(namespace, {}), landing.lines(namespace.spark)
 
     def write(new_lines: DataFrame, bookmark: dict) -> None:
-        seen = {(tuple(path), kind) for path, kind in bronze.bookmark().get("census", ())}
-        census = _NO_VALUES_YET | seen | take_census(new_lines)
-        rows = _decode(new_lines, census, bronze, bookmark["batch"])
-        bronze.append(rows, bookmark | {"census": sorted(census, key=str)})
+        version = bronze.require()
+        seen = {(tuple(path), kind) for path, kind in version.bookmark.get("census", ())}
+        census = take_census(new_lines, _NO_VALUES_YET | seen)
+        rows, casts = _decode(new_lines, census, version.schema)
+        _bronze_table(namespace, casts).append(rows, bookmark | {"census": sorted(census, key=str)})
 
-    follow(lines, bronze, write)
+    no_fields_yet, _ = _decode(lines, _NO_VALUES_YET, JSON_ORDER_SCHEMA)
+    follow(lines, bronze, write, columns=no_fields_yet.schema)
 
 
-def refresh_silver(namespace: Namespace, rules: Rules = ORDER_RULES) -> None:
-    """Append the valid orders of the bronze batches that silver lacks, in bronze's columns.
+def refresh_silver(
+    namespace: Namespace,
+    rules: Rules = ORDER_RULES,
+    categories: Categorization = BUILT_IN_CATEGORIES,
+) -> None:
+    """Append the valid orders of the bronze rows that silver lacks, in bronze's columns.
 
-    Quantity and price stay numbers in silver. Once bronze holds one as text, values that read as
-    a number count and the others fail their rule.
+    Id, quantity and price have fixed types. A value counts only if it is written as such a number,
+    in quotes or not; `NaN`, `1d` or a fractional id fail their rule.
     """
-    bronze = _bronze_table(namespace)
-    silver = namespace.partitioned_table(SILVER, by_month(F.col("order_date")))
-    version = bronze.require()
-    first, last = silver.bookmark().get("batch", -1) + 1, version.bookmark.get("batch", -1)
-    if first > last and silver.current():
-        return
-    labels = range(first // _BATCHES_PER_PARTITION, last // _BATCHES_PER_PARTITION + 1)
-    rows = bronze.read_partitions([*map(str, labels)], version).where(F.col(INGEST_BATCH) >= first)
-    numbers = {
-        "quantity": _as_number(rows, "quantity"),
-        "unit_price": _as_number(rows, "unit_price").cast("double"),
-    }
-    orders = rows.drop(BAD_LINE, INGEST_BATCH).withColumns(numbers)
-    silver.append(to_cleaned_silver(orders, rules), {"batch": last})
+    bronze = _bronze_table(namespace, {})
+    version = bronze.sync()
+    casts = {name: cast for name, cast in version.layout.casts.items() if name not in ORDER_FIELDS}
+    silver = namespace.partitioned_table(SILVER, replace(BY_ORDER_MONTH, casts=casts))
+    done = silver.bookmark().get(BRONZE.name, 0)
+    if done < version.number:
+        grown = [partition for partition, number in version.changed.items() if number > done]
+        rows = bronze.read_partitions(grown, version).where(F.col(ADDED) > done)
+        orders = with_numbers(rows.drop(BAD_LINE, ADDED, Layout.partition), _SILVER_NUMBERS)
+        silver.append(to_cleaned_silver(orders, rules, categories), {BRONZE.name: version.number})
 
 
 def run_evolving_job(
-    landing: JsonLanding, namespace: Namespace, rules: Rules = ORDER_RULES
+    landing: JsonLanding,
+    namespace: Namespace,
+    rules: Rules = ORDER_RULES,
+    categories: Categorization = BUILT_IN_CATEGORIES,
 ) -> None:
     """Take what has landed through bronze and silver, then stop."""
     refresh_bronze(landing, namespace)
-    refresh_silver(namespace, rules)
+    refresh_silver(namespace, rules, categories)

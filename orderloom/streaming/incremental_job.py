@@ -6,16 +6,25 @@ Each layer keeps its own progress, so a refresh that is stopped anywhere is fini
 import logging
 
 from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
 
-from orderloom.operators.enrich import with_order_facts
-from orderloom.operators.quality import ORDER_RULES, Inspection, Rules, keep_valid, rule_gates
+from orderloom.functions.categories import BUILT_IN_CATEGORIES
+from orderloom.operators.enrich import Categorization, with_numbers, with_order_facts
+from orderloom.operators.quality import (
+    ORDER_RULES,
+    Inspection,
+    Rules,
+    inspect,
+    keep_valid,
+    rule_gates,
+)
 from orderloom.operators.reports import daily_revenue
 from orderloom.sources.json_orders import BAD_LINE
-from orderloom.sources.landing import Landing
+from orderloom.sources.landing import JsonLanding, Landing
+from orderloom.sources.schemas import JSON_ORDER_NUMBERS
 from orderloom.streaming.refresh import follow, refresh_summary, sink_stream
+from orderloom.streaming.restatements import counted_orders, restatements
 from orderloom.tables import Namespace, PartitionedTable, TableSpec
-from orderloom.tables.partitioned import by_month
+from orderloom.tables.partitioned import BY_ORDER_MONTH
 
 log = logging.getLogger(__name__)
 
@@ -27,26 +36,33 @@ TABLES = (BRONZE.name, SILVER.name, GOLD.name)
 
 
 def silver_table(namespace: Namespace) -> PartitionedTable:
-    """Cleaned silver, kept by order month so that a late order touches only its own month."""
-    return namespace.partitioned_table(SILVER, by_month(F.col("order_date")))
+    """Cleaned silver, kept by `order_month` so that a late order touches only its own month."""
+    return namespace.partitioned_table(SILVER, BY_ORDER_MONTH)
 
 
 def refresh_bronze(landing: Landing, namespace: Namespace, *, full_refresh: bool = False) -> None:
     """Append each newly landed file to bronze, once.
 
-    The first refresh fixes the schema and later ones keep it. A full refresh starts over with a
-    new schema, checkpoint and folder, all in one step, and reads every landed file again.
+    The first refresh with anything to infer from fixes the schema, and later ones keep it. A full
+    refresh starts over with a new schema, checkpoint and folder, all in one step, and reads every
+    landed file again.
     """
     spark, bronze = namespace.spark, namespace.table(BRONZE)
     version = None if full_refresh else bronze.current()
-    rows = landing.stream(spark, version.schema if version else landing.initial_schema(spark))
-    if version is None:
-        bronze.clear(rows.schema)
-    sink_stream(rows, bronze)
+    if version is None or version.bookmark["provisional"]:
+        schema = landing.initial_schema(spark)
+        if version is None or schema:
+            columns = landing.stream(spark, schema).schema
+            version = bronze.clear(columns, {"provisional": schema is None})
+    sink_stream(landing.stream(spark, version.schema), bronze)
 
 
 def append_silver(
-    orders: DataFrame, namespace: Namespace, rules: Rules = ORDER_RULES, generation: int = 0
+    orders: DataFrame,
+    namespace: Namespace,
+    rules: Rules = ORDER_RULES,
+    categories: Categorization = BUILT_IN_CATEGORIES,
+    generation: int = 0,
 ) -> Inspection:
     """Enrich a stream of orders and append those that pass the rules to silver.
 
@@ -59,37 +75,58 @@ def append_silver(
         nonlocal judged
         observation = Observation()
         counted = rows.observe(observation, *Inspection.aggregates(gates))
-        silver.append(keep_valid(counted, rules), bookmark)
-        judged += Inspection.of(observation.get)
+        version = silver.append(keep_valid(counted, rules), bookmark)
+        # Spark discards what it observed below a shuffle that turns out empty.
+        any_passed = version.number in version.changed.values()
+        judged += Inspection.of(observation.get) if any_passed else inspect(rows, gates)
 
-    follow(with_order_facts(orders), silver, write, generation)
+    follow(with_order_facts(orders, categories), silver, write, generation)
     log.info("%s judged %d rows and dropped %s", silver.name, judged.row_count, judged.violations)
     return judged
 
 
-def refresh_silver(namespace: Namespace, rules: Rules = ORDER_RULES) -> Inspection:
+def refresh_silver(
+    namespace: Namespace,
+    rules: Rules = ORDER_RULES,
+    categories: Categorization = BUILT_IN_CATEGORIES,
+) -> Inspection:
     """Bring silver level with stored bronze, starting over if bronze has."""
     bronze = namespace.table(BRONZE)
-    generation = bronze.sync().number
-    orders = namespace.spark.readStream.table(bronze.name).drop(BAD_LINE)
-    return append_silver(orders, namespace, rules, generation)
+    version = bronze.sync()
+    stored = namespace.spark.readStream.table(bronze.files_table(version)).drop(BAD_LINE)
+    orders = with_numbers(stored, JSON_ORDER_NUMBERS)
+    return append_silver(orders, namespace, rules, categories, version.number)
 
 
 def refresh_gold(namespace: Namespace) -> None:
-    """Make daily revenue match all of silver by recomputing the months that changed."""
+    """Make daily revenue match silver and the backfills, by recomputing the months that changed."""
     silver = silver_table(namespace)
-    refresh_summary(silver, namespace.table(GOLD), daily_revenue, silver.partition)
+    version = silver.sync()
+    restated = {month: n for n, it in enumerate(restatements(namespace)) for month in it.months}
+    marks = {m: [version.changed.get(m), restated.get(m)] for m in version.changed | restated}
+
+    def summarize(months: set[str]) -> DataFrame:
+        streamed = silver.read_partitions(months, version)
+        return daily_revenue(counted_orders(namespace, streamed, months))
+
+    refresh_summary(namespace.table(GOLD), marks, summarize, silver.layout)
 
 
 def run_incremental_job(
     landing: Landing,
     namespace: Namespace,
     rules: Rules = ORDER_RULES,
+    categories: Categorization = BUILT_IN_CATEGORIES,
     *,
     full_refresh: bool = False,
 ) -> Inspection:
     """Take what has landed through all three layers, then stop. Returns what the rules found."""
     refresh_bronze(landing, namespace, full_refresh=full_refresh)
-    judged = refresh_silver(namespace, rules)
+    judged = refresh_silver(namespace, rules, categories)
     refresh_gold(namespace)
     return judged
+
+
+def run_inferred_job(folder: str, namespace: Namespace) -> Inspection:
+    """The incremental job on a JSON folder, with no declared types: the first load decides them."""
+    return run_incremental_job(JsonLanding(folder, text_numbers=True), namespace)

@@ -6,44 +6,42 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.calendar import HOUR, floor_instant, microseconds, utc_date
+from orderloom.functions.calendar import HOUR, floor_instant, microseconds
 from orderloom.operators.enrich import to_cleaned_silver
 from orderloom.operators.quality import fails
 from orderloom.session import run_together
 from orderloom.streaming.refresh import append_stream, merge_stream
-from orderloom.tables import Namespace, TableSpec
-from orderloom.tables.partitioned import by_month
+from orderloom.tables import Layout, Namespace, TableSpec
+from orderloom.tables.partitioned import utc_month_of
 
 CUSTOMER_LTV = TableSpec("gold_customer_ltv_stream", "Lifetime value per customer", "gold")
 HOURLY_REVENUE = TableSpec("gold_hourly_category_revenue", "Revenue per hour and category", "gold")
 LATE_ORDERS = TableSpec("late_orders", "Valid orders left out of hourly revenue", "silver")
 
+LTV_LAYOUT = Layout(
+    fold="""
+    SELECT customer_id, sum(total_orders) AS total_orders, sum(lifetime_value) AS lifetime_value,
+           min(first_order_date) AS first_order_date, max(last_order_date) AS last_order_date,
+           sum(lifetime_value) / sum(total_orders) AS avg_order_value
+    FROM {rows} GROUP BY customer_id"""
+)
 
-def _as_customer_totals(orders: DataFrame) -> DataFrame:
-    return orders.select(
+
+def as_customer_totals(deliveries: DataFrame) -> DataFrame:
+    """Each valid order as the lifetime value of a customer with that one order."""
+    return to_cleaned_silver(deliveries).select(
         "customer_id",
         F.lit(1).alias("total_orders"),
         F.col("total_amount").alias("lifetime_value"),
         F.col("order_date").alias("first_order_date"),
         F.col("order_date").alias("last_order_date"),
-        F.col("total_amount").alias("avg_order_value"),
-    )
-
-
-def _add_up_customers(totals: DataFrame) -> DataFrame:
-    return totals.groupBy("customer_id").agg(
-        F.sum("total_orders").alias("total_orders"),
-        F.sum("lifetime_value").alias("lifetime_value"),
-        F.min("first_order_date").alias("first_order_date"),
-        F.max("last_order_date").alias("last_order_date"),
-        (F.sum("lifetime_value") / F.sum("total_orders")).alias("avg_order_value"),
     )
 
 
 def refresh_customer_ltv(deliveries: DataFrame, namespace: Namespace) -> None:
-    """Add the stream's new valid orders to each customer's stored totals."""
-    orders = to_cleaned_silver(deliveries).select("customer_id", "total_amount", "order_date")
-    merge_stream(orders, namespace.table(CUSTOMER_LTV), _as_customer_totals, _add_up_customers)
+    """Append the totals of the stream's new valid orders; the table shows each customer's sum."""
+    table = namespace.partitioned_table(CUSTOMER_LTV, LTV_LAYOUT)
+    append_stream(as_customer_totals(deliveries), table)
 
 
 def _as_hourly_totals(orders: DataFrame) -> DataFrame:
@@ -76,7 +74,7 @@ def refresh_hourly_revenue(
         "order_timestamp", "product_category", "quantity", "total_amount"
     )
     hourly = namespace.table(HOURLY_REVENUE)
-    late = namespace.partitioned_table(LATE_ORDERS, by_month(utc_date("arrived_at")))
+    late = namespace.partitioned_table(LATE_ORDERS, Layout(utc_month_of("arrived_at")))
     run_together(
         namespace.spark,
         [

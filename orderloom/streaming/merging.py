@@ -1,79 +1,37 @@
-"""Merging new rows into a partitioned table without shuffling all that it holds.
+"""Finding the stored rows that new ones can affect, without shuffling all that a table holds.
 
 A load typically has most of its rows in one or two partitions and a thin tail of late ones in many
 others. The tail's keys are sent to the stored rows, so that only those with the same key move.
-Partitions that the load cannot affect are neither read nor written.
+Partitions that the load cannot affect are not read.
 """
 
-from collections import Counter
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.frames import empty_frame, total_bytes
+from orderloom.operators.frames import total_bytes
 from orderloom.session import broadcast_limit
 from orderloom.tables import PartitionedTable
+from orderloom.tables.partitioned import ADDED
 
 
-@dataclass(frozen=True)
-class Overlap:
-    """The partitions that some new rows reach, and those partitions' stored rows in two parts.
+def stored_partners(table: PartitionedTable, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """At least all stored rows that share their partition and key, never null, with new ones.
 
-    `affected` has at least every row that a new one can affect; `untouched` has the rest.
+    The new rows may name the partition to look in; by default it is their own. Keys are broadcast
+    for the partitions with fewest new rows, as far as the broadcast limit goes. The remaining
+    partitions are returned whole.
     """
-
-    labels: list[str]
-    affected: DataFrame
-    untouched: DataFrame
-
-
-def _key_bytes_by_label(rows: DataFrame, key: Sequence[str], reach: Column) -> Counter:
-    sizes = Counter()
-    for labels, size in rows.groupBy(reach).agg(total_bytes(rows.select(*key).schema)).collect():
-        sizes.update(dict.fromkeys(labels, size))
-    return sizes
-
-
-def find_overlap(
-    table: PartitionedTable, rows: DataFrame, key: Sequence[str], reach: Column | None = None
-) -> Overlap:
-    """Look up the stored rows that share their key, which must not be null, with new ones.
-
-    `reach` lists the labels of the partitions a row can affect; by default that is its own. Keys
-    are broadcast for the partitions with fewest new rows, as far as the broadcast limit goes. The
-    remaining partitions count as affected throughout.
-    """
-    reach = F.array(table.partition) if reach is None else reach
-    sizes = _key_bytes_by_label(rows, key, reach)
-    labels = sorted(sizes, key=sizes.get)
-    if table.current() is None:
-        nothing = empty_frame(table.spark, rows.schema)
-        return Overlap(labels, nothing, nothing)
-
+    version, name = table.sync(), table.layout.partition
+    partition = F.expr(name if name in rows.columns else table.layout.partition_by).cast("string")
+    sizes = dict(rows.groupBy(partition).agg(total_bytes(rows.select(*key).schema)).collect())
+    by_size = sorted(sizes.keys() & version.changed, key=sizes.get)
     limit = broadcast_limit(table.spark)
-    fitting = sum(total <= limit for total in accumulate(map(sizes.get, labels)))
-    light, heavy = labels[:fitting], labels[fitting:]
-    in_tail = F.exists(reach, lambda label: label.isin(light))
-    keys, stored = F.broadcast(rows.where(in_tail).select(*key)), table.read_partitions(light)
-    matching, others = (stored.join(keys, [*key], how) for how in ("left_semi", "left_anti"))
-    return Overlap(labels, table.read_partitions(heavy).unionByName(matching), others)
-
+    fitting = sum(total <= limit for total in accumulate(map(sizes.get, by_size)))
+    light, heavy = by_size[:fitting], by_size[fitting:]
 
-def merge_by_key(
-    table: PartitionedTable,
-    rows: DataFrame,
-    key: Sequence[str],
-    combine: Callable[[DataFrame], DataFrame],
-    bookmark: dict | None = None,
-    reach: Column | None = None,
-) -> None:
-    """Replace stored rows by what `combine` makes of them together with the new rows.
-
-    `combine` must treat each key by itself, and leave rows that it produced earlier as they are.
-    """
-    overlap = find_overlap(table, rows, key, reach)
-    merged = table.clustered(combine(overlap.affected.unionByName(rows)), overlap.labels)
-    table.replace_partitions(overlap.labels, merged.unionByName(overlap.untouched), bookmark)
+    keys = F.broadcast(rows.where(partition.isin(light)).select(*key))
+    matching = table.read_partitions(light, version).join(keys, [*key], "left_semi")
+    return table.read_partitions(heavy, version).unionByName(matching).drop(name, ADDED)

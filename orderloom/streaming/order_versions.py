@@ -7,21 +7,24 @@ stored table itself, not streaming state that executors would have to hold.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.calendar import utc_date
+from orderloom.operators.enrich import to_bronze
 from orderloom.operators.quality import keep_known, keep_valid
-from orderloom.operators.versions import newest_versions
+from orderloom.operators.versions import PRECEDENCE
 from orderloom.sources.schemas import FEED_SCHEMA, ORDER_FIELDS
-from orderloom.streaming.merging import find_overlap, merge_by_key
-from orderloom.streaming.refresh import follow
-from orderloom.tables import Namespace, PartitionedTable, TableSpec
-from orderloom.tables.partitioned import by_month
+from orderloom.streaming.merging import stored_partners
+from orderloom.streaming.refresh import append_stream, follow
+from orderloom.tables import Layout, Namespace, TableSpec
+from orderloom.tables.partitioned import utc_month_of
 
 DISTINCT_ORDERS = TableSpec("silver_orders_distinct", "Valid orders without redeliveries", "silver")
 CURRENT_ORDERS = TableSpec("silver_orders_current", "The newest version of each order", "silver")
 
-# Together these span a trillion rising ids before a partition gets its second range.
-_ID_RANGE_BITS = 30
-_ID_PARTITIONS = 1024
+_NEWEST_WINS = Layout(
+    fold=f"""
+    SELECT order_id, {", ".join(f"winner.{name}" for name in FEED_SCHEMA.names[1:])} FROM (
+        SELECT order_id, max(struct({", ".join(PRECEDENCE)})) AS winner
+        FROM {{rows}} GROUP BY order_id)"""
+)
 
 
 def refresh_distinct_orders(deliveries: DataFrame, namespace: Namespace) -> None:
@@ -30,45 +33,35 @@ def refresh_distinct_orders(deliveries: DataFrame, namespace: Namespace) -> None
     A copy has its original's timestamp, so only the months of the new rows are looked at. Grouping
     instead of joining collapses any number of copies before the shuffle.
     """
-    table = namespace.partitioned_table(DISTINCT_ORDERS, by_month(utc_date("order_timestamp")))
+    table = namespace.partitioned_table(DISTINCT_ORDERS, Layout(utc_month_of("order_timestamp")))
 
     def write(orders: DataFrame, bookmark: dict) -> None:
-        overlap = find_overlap(table, orders, ["order_id"])
         unseen = (
-            overlap.affected.withColumn("seen", F.lit(True))
+            stored_partners(table, orders, ["order_id"])
+            .withColumn("seen", F.lit(True))
             .unionByName(orders.withColumn("seen", F.lit(False)))
             .groupBy(*ORDER_FIELDS)
             .agg(F.bool_or("seen").alias("seen"))
             .where(~F.col("seen"))
         )
-        table.append(table.clustered(unseen.drop("seen"), overlap.labels), bookmark)
+        table.append(unseen.drop("seen"), bookmark)
 
     follow(keep_valid(deliveries).select(*ORDER_FIELDS), table, write)
 
 
-def _current_orders(namespace: Namespace) -> PartitionedTable:
-    """Ranges of ids are dealt out to a fixed number of partitions.
-
-    Ids that rise over time leave old ranges untouched by a refresh; any others spread as by a hash.
-    """
-    id_range = F.shiftright("order_id", _ID_RANGE_BITS)
-    label = F.pmod(id_range, _ID_PARTITIONS).cast("string")
-    return namespace.partitioned_table(CURRENT_ORDERS, label)
-
-
 def seed_current_orders(extract: DataFrame, namespace: Namespace) -> None:
     """Merge in an extract. Its rows have no arrival time, so any delivery beats them."""
-    versions = keep_known(extract, "order_id").select(
+    versions = keep_known(to_bronze(extract), "order_id").select(
         *ORDER_FIELDS, F.lit(None).cast("timestamp").alias("arrived_at")
     )
-    merge_by_key(_current_orders(namespace), versions, ["order_id"], newest_versions)
+    namespace.partitioned_table(CURRENT_ORDERS, _NEWEST_WINS).append(versions)
 
 
 def refresh_current_orders(deliveries: DataFrame, namespace: Namespace) -> None:
-    """Insert the new order ids of a stream, and update those for which it has a newer version."""
-    table = _current_orders(namespace)
-
-    def write(versions: DataFrame, bookmark: dict) -> None:
-        merge_by_key(table, versions, ["order_id"], newest_versions, bookmark)
+    """Insert the new order ids of a stream, and update those for which it has a newer version.
 
-    follow(keep_known(deliveries, "order_id").select(*FEED_SCHEMA.names), table, write)
+    A refresh appends its own newest version of each id and reads nothing stored. The table shows
+    each id's winner, and compaction drops the losers.
+    """
+    versions = keep_known(deliveries, "order_id").select(*FEED_SCHEMA.names)
+    append_stream(versions, namespace.partitioned_table(CURRENT_ORDERS, _NEWEST_WINS))

@@ -12,17 +12,21 @@ from pyspark.sql.types import StructType
 
 from orderloom.functions.calendar import month_start
 from orderloom.functions.quoting import identifier
-from orderloom.operators.frames import literal_frame, stack
+from orderloom.operators.frames import materialize, stack
 from orderloom.sources.datasets import read_extract, read_feed, read_json_lines
+from orderloom.sources.json_fields import census_of, field_values, schema_of, top_level_types
 from orderloom.sources.landing import JsonLanding
-from orderloom.sources.saved_schemas import infer_and_save_schema
+from orderloom.sources.saved_schemas import save_schema
 from orderloom.sources.schemas import JSON_ORDER_SCHEMA
+from orderloom.sources.text_files import read_lines
 from orderloom.streaming import (
     bursts,
+    erasure,
     evolving_job,
     incremental_job,
     live_totals,
     order_versions,
+    recovery,
     rule_outcomes,
     sessions,
 )
@@ -30,6 +34,7 @@ from orderloom.streaming.incremental_job import BRONZE, GOLD, SILVER
 from orderloom.streaming.replay import replay_feed, replay_lines
 from orderloom.tables import Namespace, TableSpec
 from orderloom.tables.folder import Folder
+from orderloom.tables.partitioned import ORDER_MONTH
 
 MID_2024 = dt.date(2024, 7, 1)
 NEW_YEAR_2025 = dt.date(2025, 1, 1)
@@ -76,7 +81,7 @@ def stream_silver_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     for landing in replay_feed(read_feed(spark, data_dir), TWO_REFRESHES):
         incremental_job.refresh_bronze(landing, namespace)
         incremental_job.refresh_silver(namespace)
-    return namespace.read(SILVER.name)
+    return namespace.read(SILVER.name).drop(ORDER_MONTH)
 
 
 def stream_gold_late_correction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,20 +177,28 @@ def stream_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
         for name in evolving_job.TABLES:
             table = namespace.read(name)
             labels = F.lit(number).alias("refresh_no"), F.lit(name).alias("table_name")
-            history.append(_column_history(table, types[name]).select(*labels, "*"))
+            history.append(materialize(_column_history(table, types[name]).select(*labels, "*")))
             types[name] = dict(table.dtypes)
     return stack(history)
 
 
 def json_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer and save the schema of the first load and of all files; return each field's type."""
-    saved, fields = Folder.scratch(spark), []
+    saved, types = Folder.scratch(spark), []
     landed = replay_lines(read_json_lines(spark, data_dir), TWO_REFRESHES)
     for scope, folder in zip(("first_load", "all_files"), landed, strict=True):
-        schema = infer_and_save_schema(spark, folder, f"{saved.path}/{scope}.json")
-        fields += [(scope, f.name, f.dataType.simpleString().partition("<")[0]) for f in schema]
-    columns = "inferred_from string, field_name string, data_type string"
-    return literal_frame(spark, fields, columns)
+        values = field_values(read_lines(spark, folder))
+        save_schema(spark, schema_of(census_of(values)), f"{saved.path}/{scope}.json")
+        types.append(top_level_types(values).select(F.lit(scope).alias("inferred_from"), "*"))
+    return stack(types)
+
+
+def inferred_schema_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Infer and save types from the first JSON files and reuse them on restart; return gold."""
+    namespace = Namespace.scratch(spark)
+    for folder in replay_lines(read_json_lines(spark, data_dir), TWO_REFRESHES):
+        incremental_job.run_inferred_job(folder, namespace.reopened())
+    return namespace.read(GOLD.name)
 
 
 def table_catalog_listing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,7 +219,7 @@ def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
         incremental_job.append_silver(landing.stream(spark), namespace)
         if until == NEW_YEAR_2025:
             silver.compact()
-    months = silver.read().groupBy(month_start("order_date").alias("order_month"))
+    months = silver.read().drop(ORDER_MONTH).groupBy(month_start("order_date").alias("order_month"))
     return months.agg(
         F.count("*").alias("total_orders"),
         F.count_distinct("order_id").alias("distinct_orders"),
@@ -226,6 +239,42 @@ def stream_quarantine_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return _after_replay(Namespace.scratch(spark), data_dir, refresh, rule_outcomes.QUARANTINE)
 
 
+def quarantine_recovery_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair quarantined orders from the extract; return daily revenue and its recovered part."""
+    namespace = Namespace.scratch(spark)
+    for landing in replay_feed(read_feed(spark, data_dir), TWO_REFRESHES):
+        rule_outcomes.refresh_quarantine(landing.stream(spark), namespace)
+        recovery.refresh_recovered_revenue(namespace)
+    recovery.recover_orders(read_extract(spark, data_dir), namespace)
+    return namespace.read(recovery.RECOVERED_REVENUE.name)
+
+
+def dormant_customer_erasure_job(
+    spark: SparkSession, data_dir: str, retention_date: dt.date = dt.date(2024, 4, 1)
+) -> DataFrame:
+    """Stream, erase the dormant customers and stream on; return what each layer holds of each."""
+    namespace = Namespace.scratch(spark)
+    landed = replay_feed(read_feed(spark, data_dir), [dt.date(2025, 4, 1)])
+    erasure.refresh_retained_orders(next(landed).stream(spark), namespace)
+    erasure.erase_dormant_customers(namespace, retention_date)
+    erasure.refresh_retained_orders(next(landed).stream(spark), namespace)
+
+    bronze, silver, customers = (
+        namespace.read(spec.name) for spec in (erasure.BRONZE, erasure.SILVER, erasure.CUSTOMERS)
+    )
+    layers = (
+        customers.select("customer_id", "lifetime_value", "first_order_date")
+        .unionByName(bronze.selectExpr("customer_id", "true AS in_bronze"), True)
+        .unionByName(silver.selectExpr("customer_id", "true AS in_silver"), True)
+    )
+    return layers.groupBy("customer_id").agg(
+        F.count("in_bronze").alias("bronze_rows"),
+        F.count("in_silver").alias("silver_rows"),
+        F.max("lifetime_value").alias("lifetime_value"),
+        F.max("first_order_date").alias("first_order_date"),
+    )
+
+
 def stream_dedup_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's valid orders without redeliveries, however late a copy arrives."""
     refresh, table = order_versions.refresh_distinct_orders, order_versions.DISTINCT_ORDERS

@@ -6,14 +6,15 @@ it already holds. No watermark is set anywhere: an order counts however late it
 """
 
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderloom.operators.frames import empty_frame
-from orderloom.tables import PartitionedTable, Table
+from orderloom.tables import Layout, PartitionedTable, Table
 from orderloom.tables.folder import Folder
-from orderloom.tables.partitioned import folders_by_label
 from orderloom.tables.versions import VersionedTable
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -58,15 +59,17 @@ def follow(
     table: VersionedTable,
     write: Callable[[DataFrame, dict], object],
     generation: int = 0,
+    columns: StructType | None = None,
 ) -> None:
     """Call `write(rows, bookmark)` for each micro-batch that the table lacks, then stop.
 
     `write` has to save the bookmark with the rows. `generation` counts the rebuilds of the source:
-    when it rises, the table starts again from empty with a new checkpoint.
+    when it rises, the table starts again from empty with a new checkpoint. An empty table has the
+    given `columns`, or else the stream's.
     """
     version = table.current()
     if version is None or version.bookmark.get("generation", 0) < generation:
-        version = table.clear(stream.schema, {"generation": generation})
+        version = table.clear(columns or stream.schema, {"generation": generation})
     if version.bookmark.get("generation", 0) != generation:
         raise MissingProgressError(table)
     progress = _checked_progress(table, generation, has_data="batch" in version.bookmark)
@@ -92,8 +95,8 @@ def sink_stream(stream: DataFrame, table: Table) -> None:
     has_data = _has_batches(table.data_folder(version) / "_spark_metadata")
     progress = _checked_progress(table, version.number, has_data=has_data)
     writer = stream.writeStream.format("parquet").trigger(availableNow=True)
-    writer.toTable(table.name, checkpointLocation=progress).awaitTermination()
-    table.spark.catalog.refreshTable(table.name)
+    writer.toTable(table.files_table(version), checkpointLocation=progress).awaitTermination()
+    table.spark.catalog.refreshTable(table.files_table(version))
 
 
 def append_stream(stream: DataFrame, table: PartitionedTable, generation: int = 0) -> None:
@@ -101,8 +104,29 @@ def append_stream(stream: DataFrame, table: PartitionedTable, generation: int =
     follow(stream, table, table.append, generation)
 
 
+def append_to_all(stream: DataFrame, tables: Mapping[PartitionedTable, Transform]) -> None:
+    """Append to each of several tables what its function makes of the rows that have arrived.
+
+    The tables share the last one's checkpoint, and a repeated batch skips those that hold it.
+    """
+    *others, last = tables
+
+    def write(rows: DataFrame, bookmark: dict) -> None:
+        for table, prepare in tables.items():
+            held = table.bookmark().get("batch", -1)
+            if held == bookmark["batch"] - 1:
+                table.append(prepare(rows), bookmark)
+            elif held != bookmark["batch"]:
+                raise MissingProgressError(table)
+
+    for table in others:
+        if table.current() is None:
+            table.clear(tables[table](stream).schema)
+    follow(stream, last, write, columns=tables[last](stream).schema)
+
+
 def merge_stream(stream: DataFrame, table: Table, prepare: Transform, combine: Transform) -> None:
-    """Fold what has arrived into a summary table, without reading earlier input again.
+    """Fold what has arrived into a small summary table, without reading earlier input again.
 
     `prepare` gives new rows the table's columns, and `combine` reduces stored and new rows
     together to the new state.
@@ -118,18 +142,15 @@ def merge_stream(stream: DataFrame, table: Table, prepare: Transform, combine: T
 
 
 def refresh_summary(
-    source: PartitionedTable, summary: Table, summarize: Transform, partition: Column
+    summary: Table, marks: dict, summarize: Callable[[set[str]], DataFrame], layout: Layout
 ) -> None:
-    """Make `summary` equal to `summarize` over all of `source`, reading only what changed.
+    """Keep a summary of a partitioned source current, recomputing only the partitions that changed.
 
-    Each summary row must depend on one partition of the source, the one that `partition` gives
-    for it. The summary remembers each partition's newest folder and recomputes those that differ.
+    `marks` has a value for each partition that changes whenever its rows do, and `summarize` gives
+    the summary of some partitions. The layout must give each summary row its source's partition.
     """
-    version = source.require()
-    newest = {label: folders[-1] for label, folders in folders_by_label(version).items()}
-    changed = {label for label, _ in newest.items() ^ summary.bookmark().items()}
-    if changed:
-        rows = summarize(source.read_partitions(changed, version))
-        summary.replace_where(partition.isin(*changed), rows, newest)
-    elif summary.current() is None:
-        summary.clear(summarize(empty_frame(source.spark, version.schema)).schema)
+    seen = summary.bookmark()
+    changed = {value for value in marks | seen if marks.get(value) != seen.get(value)}
+    if changed or summary.current() is None:
+        outdated = F.expr(layout.partition_by).isin(changed)
+        summary.replace_where(outdated, summarize(changed), marks)

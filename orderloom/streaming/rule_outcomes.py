@@ -11,8 +11,8 @@ from orderloom.operators.quality import ORDER_RULES, Rules, count_by_rule, keep_
 from orderloom.session import run_together
 from orderloom.streaming.incremental_job import append_silver
 from orderloom.streaming.refresh import append_stream, merge_stream
-from orderloom.tables import Namespace, TableSpec
-from orderloom.tables.partitioned import by_month
+from orderloom.tables import Layout, Namespace, PartitionedTable, TableSpec
+from orderloom.tables.partitioned import utc_month_of
 
 METRICS = TableSpec("silver_rule_metrics", "Rows passing and failing each rule per day", "silver")
 QUARANTINE = TableSpec("quarantined_orders", "Dropped orders and the rules they failed", "bronze")
@@ -42,11 +42,16 @@ def refresh_rule_metrics(
     )
 
 
+def quarantine_table(namespace: Namespace) -> PartitionedTable:
+    """The quarantine, kept by month of arrival."""
+    return namespace.partitioned_table(QUARANTINE, Layout(utc_month_of("arrived_at")))
+
+
 def refresh_quarantine(
     deliveries: DataFrame, namespace: Namespace, rules: Rules = ORDER_RULES
 ) -> None:
     """Append valid orders to silver and all others, with `failed_rules`, to the quarantine."""
-    quarantine = namespace.partitioned_table(QUARANTINE, by_month(utc_date("arrived_at")))
+    quarantine = quarantine_table(namespace)
     dropped = keep_invalid(with_order_facts(deliveries), rules)
     run_together(
         namespace.spark,

@@ -2,7 +2,8 @@
 
 Spark's `session_window` either forgets old sessions behind a watermark or rewrites all of them at
 each refresh. Here a new order is a session of its own that is merged with the stored ones near it,
-so an order of any age can extend a session or join two.
+so an order of any age can extend a session or join two. A refresh appends only the difference: the
+sessions it makes with a `change` of 1, and those it supersedes with -1.
 """
 
 import datetime as dt
@@ -10,20 +11,34 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.calendar import floor_instant, microseconds, month_start, utc_date
+from orderloom.functions.calendar import floor_instant, microseconds, utc_date
 from orderloom.operators.enrich import to_cleaned_silver
+from orderloom.operators.frames import materialize
 from orderloom.operators.quality import keep_known
-from orderloom.streaming.merging import merge_by_key
+from orderloom.streaming.merging import stored_partners
 from orderloom.streaming.refresh import follow
-from orderloom.tables import Namespace, TableSpec
-from orderloom.tables.partitioned import by_month
+from orderloom.tables import Layout, Namespace, TableSpec
+from orderloom.tables.partitioned import utc_month_of
 
 SESSIONS = TableSpec("gold_shopping_sessions", "Each customer's shopping sessions", "gold")
 
 MAX_PAUSE = dt.timedelta(minutes=30)
 
-# The partition of the few sessions that run past a month's end. Every refresh reads it.
-_ACROSS_MONTHS = "across"
+# Stands for the day of a session that runs past midnight, and for the month of one that runs past
+# a month's end. Every refresh looks among those few.
+_ACROSS = "DATE '1999-12-31'"
+
+_NET_CHANGES = Layout(
+    f"if({utc_month_of('session_start')} = {utc_month_of('session_end')}, "
+    f"{utc_month_of('session_start')}, {_ACROSS})",
+    hidden=[Layout.partition, "day", "change"],
+    fold="""
+    SELECT * FROM (
+        SELECT customer_id, session_start, session_end, total_orders, max(revenue) AS revenue,
+               day, sum(change) AS change
+        FROM {rows} GROUP BY ALL)
+    WHERE change <> 0""",
+)
 
 
 def _session_totals() -> list[Column]:
@@ -66,24 +81,33 @@ def _as_sessions(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def _partition() -> Column:
-    first, last = (month_start(utc_date(end)) for end in ("session_start", "session_end"))
-    return F.when(first == last, by_month(first)).otherwise(_ACROSS_MONTHS)
+def _as_changes(sessions: DataFrame, change: int) -> DataFrame:
+    first, last = utc_date("session_start"), utc_date("session_end")
+    day = F.when(first == last, first).otherwise(F.expr(_ACROSS))
+    return sessions.withColumns({"day": day, "change": F.lit(change)})
 
 
-def _partitions_in_reach() -> Column:
-    """The partitions of all stored sessions that a new order could join."""
+def _in_reach(orders: DataFrame) -> DataFrame:
+    """The customer, `day` and partition of all stored sessions that new orders could join."""
     instant, pause = F.unix_micros("session_start"), microseconds(MAX_PAUSE)
-    ends = (by_month(utc_date(F.timestamp_micros(instant + shift))) for shift in (-pause, pause))
-    return F.array(*ends, F.lit(_ACROSS_MONTHS))
+    edges = F.array(*(F.timestamp_micros(instant + shift) for shift in (-pause, pause)))
+    day, month, across = utc_date("edge"), F.expr(utc_month_of("edge")), F.expr(_ACROSS)
+    places = (
+        F.struct(on.alias("day"), within.alias(Layout.partition))
+        for on, within in ((day, month), (across, month), (across, across))
+    )
+    reached = orders.withColumn("edge", F.explode(edges))
+    return materialize(reached.select("customer_id", F.inline(F.array(*places))).distinct())
 
 
 def refresh_sessions(deliveries: DataFrame, namespace: Namespace) -> None:
-    """Merge the stream's new valid orders into the stored sessions, replacing superseded ones."""
-    table = namespace.partitioned_table(SESSIONS, _partition())
+    """Merge the stream's new valid orders into the stored sessions, withdrawing superseded ones."""
+    table, stream = namespace.partitioned_table(SESSIONS, _NET_CHANGES), _as_sessions(deliveries)
 
-    def write(sessions: DataFrame, bookmark: dict) -> None:
-        reach = _partitions_in_reach()
-        merge_by_key(table, sessions, ["customer_id"], merge_sessions, bookmark, reach)
+    def write(orders: DataFrame, bookmark: dict) -> None:
+        changes = stored_partners(table, _in_reach(orders), ["customer_id", "day"])
+        nearby = table.spark.sql(_NET_CHANGES.fold, rows=changes).select(*orders.columns)
+        merged = merge_sessions(nearby.unionByName(orders))
+        table.append(_as_changes(merged, 1).unionByName(_as_changes(nearby, -1)), bookmark)
 
-    follow(_as_sessions(deliveries), table, write)
+    follow(stream, table, write, columns=_as_changes(stream, 1).schema)

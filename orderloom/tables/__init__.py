@@ -1,16 +1,17 @@
 """Named Parquet tables that change all at once or not at all.
 
-A write goes to a new folder. A small numbered record then says which folders make up the table,
-and the catalog name is pointed at them. Nothing is overwritten or deleted, so a failed write
-leaves the table as it was and a running reader keeps its files. A table has one writer at a time.
+A write goes to a new folder. One small record then names the folders that count, and the table's
+name, a view, is pointed at them. Nothing is overwritten, so a failed write leaves the table as it
+was and a running reader keeps its files. A table has one writer at a time.
 """
 
 from orderloom.tables.namespace import Namespace
 from orderloom.tables.partitioned import PartitionedTable
 from orderloom.tables.table import SchemaChangeError, Table
-from orderloom.tables.versions import MissingTableError, TableSpec
+from orderloom.tables.versions import Layout, MissingTableError, TableSpec
 
 __all__ = [
+    "Layout",
     "MissingTableError",
     "Namespace",
     "PartitionedTable",

@@ -80,6 +80,10 @@ class Folder:
         """Drop the leading underscore that keeps Spark from seeing an entry."""
         self.rename(hidden, hidden.removeprefix("_"))
 
+    def remove(self) -> None:
+        """Delete the folder with all it holds. Only for one that this run has made."""
+        self._files.delete(self._location, True)
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._child(name))

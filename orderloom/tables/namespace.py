@@ -3,7 +3,7 @@
 import re
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.quoting import identifier, literal
@@ -11,12 +11,10 @@ from orderloom.operators.frames import stack
 from orderloom.tables.folder import Folder, unique_name
 from orderloom.tables.partitioned import PartitionedTable
 from orderloom.tables.table import Table
-from orderloom.tables.versions import TableSpec, VersionedTable, read_version
+from orderloom.tables.versions import Layout, TableSpec, VersionedTable, read_version
 
 SESSION_CATALOG = "spark_catalog"
 
-_TABLE_KINDS = {kind.KIND: kind for kind in (Table, PartitionedTable)}
-
 
 def _checked(name: str) -> str:
     """A name that is safe as a folder name too. Catalogs ignore case, so folders must as well."""
@@ -75,9 +73,9 @@ class Namespace:
         """A handle on a table that is replaced as a whole; it need not exist yet."""
         return Table(self.name, spec, self.folder / _checked(spec.name))
 
-    def partitioned_table(self, spec: TableSpec, partition: Column) -> PartitionedTable:
-        """A handle on a table that is kept in partitions; it need not exist yet."""
-        return PartitionedTable(self.name, spec, self.folder / _checked(spec.name), partition)
+    def partitioned_table(self, spec: TableSpec, layout: Layout) -> PartitionedTable:
+        """A handle on a table that grows by appends; it need not exist yet."""
+        return PartitionedTable(self.name, spec, self.folder / _checked(spec.name), layout)
 
     def read(self, table: str) -> DataFrame:
         """A table by its name in the catalog."""
@@ -85,11 +83,10 @@ class Namespace:
 
     def stored_tables(self) -> list[VersionedTable]:
         """Every table that has been written here, found from the files alone."""
-        found = ((name, read_version(self.folder / name)) for name in self.folder.names())
+        found = filter(None, (read_version(self.folder / name) for name in self.folder.names()))
         return [
-            _TABLE_KINDS[version.kind](self.name, version.spec, self.folder / name)
-            for name, version in found
-            if version
+            self.partitioned_table(it.spec, it.layout) if it.layout else self.table(it.spec)
+            for it in found
         ]
 
     def row_counts(self, tables: Iterable[str]) -> DataFrame:

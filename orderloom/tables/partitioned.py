@@ -1,50 +1,56 @@
-"""A table too large to rewrite: it grows by appends and is replaced partition by partition.
+"""A table too large to rewrite: it grows by appends, and is compacted now and then.
 
-Every write adds new partitions to an external Parquet table. Readers use a view of that table which
-selects the partitions that count, so replacing the view publishes a whole write in one step.
+The files form an ordinary partitioned Parquet table. Its first partition column names the write,
+and the view selects the writes that count, so altering the view publishes a whole write at once.
 """
 
-import hashlib
 import logging
-from collections import defaultdict
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom.functions.quoting import identifier, literal
-from orderloom.tables.folder import Folder
-from orderloom.tables.versions import TableSpec, Version, VersionedTable
-from orderloom.tables.widening import widening
+from orderloom.operators.frames import empty_frame
+from orderloom.tables.versions import Layout, Version, VersionedTable
 
 log = logging.getLogger(__name__)
 
 SMALL_FILE_BYTES = 16 * 2**20
 
-# The partition columns. A data folder is named `_write=<unique name>/_label=<label>`.
-_WRITE, _LABEL = RESERVED_COLUMNS = ("_write", "_label")
-_FOLDER = f"concat('{_WRITE}=', {_WRITE}, '/{_LABEL}=', {_LABEL})"
+ORDER_MONTH = "order_month"
+# In tables that do not fold: the number of the version that added the row.
+ADDED = "_added"
+_WRITE = "_write"
+RESERVED_COLUMNS = (_WRITE, ADDED, Layout.partition, ORDER_MONTH)
 
-_FILES_PER_TASK = 4
+_WRITES_BETWEEN_FOLDS = 32
+_UNDATED = "1970-01-01"
 
 
-def by_month(day: Column) -> Column:
-    """Partition label `yyyyMM` for dates of this century, and `other` for null and all the rest.
+def month_of(day: str) -> str:
+    """SQL for the first of a date's month; 1970-01-01 for null and for other centuries.
 
-    However wrong a sender's clock is, a table therefore has at most 1,201 labels.
+    However wrong a sender's clock is, a table therefore has at most 1,201 partitions.
     """
-    month = (F.year(day) * 100 + F.month(day)).cast("string")
-    return F.when(F.year(day).between(2000, 2099), month).otherwise("other")
+    return f"if(year({day}) div 100 = 20, trunc({day}, 'month'), DATE '{_UNDATED}')"
 
 
-def folders_by_label(version: Version) -> dict[str, list[str]]:
-    """The data folders of each label, oldest first. They change whenever the label's rows do."""
-    partitions = defaultdict(list)
-    for folder in version.folders:
-        partitions[folder.rpartition("=")[2]].append(folder)
-    return dict(partitions)
+def months_between(first: str, last: str) -> set[str]:
+    """The values that `month_of` takes from one ISO date to another."""
+    months = (f"{year}-{month:02}-01" for year in range(2000, 2100) for month in range(1, 13))
+    within = {month for month in months if first[:7] <= month[:7] <= last[:7]}
+    return within if first[:2] == last[:2] == "20" else within | {_UNDATED}
+
+
+def utc_month_of(instant: str) -> str:
+    """SQL for the `month_of` a timestamp's UTC date."""
+    return month_of(f"date_from_unix_date(int(floor(unix_seconds({instant}) / 86400)))")
+
+
+BY_ORDER_MONTH = Layout(month_of("order_date"), ORDER_MONTH)
 
 
 @dataclass(frozen=True)
@@ -56,156 +62,137 @@ class Compaction:
     files_after: int
 
 
-class PartitionedTable(VersionedTable):
-    """A view over Parquet folders, each holding one write's rows of one partition.
+def _among(column: str, values: Collection[str]) -> str:
+    return f"{column} IN ({', '.join(map(literal, values))})" if values else "false"
 
-    `partition` gives a row's label: letters and digits, never null, and one of a bounded set. Only
-    adding rows needs it.
-    """
 
-    KIND = "VIEW"
-    DATA_PREFIX = f"{_WRITE}=data"
+def _value(folder: str) -> str:
+    return folder.partition("=")[2]
 
-    def __init__(
-        self, schema_name: str, spec: TableSpec, folder: Folder, partition: Column | None = None
-    ):
-        super().__init__(schema_name, spec, folder)
-        self.partition = partition
 
-    def clustered(self, rows: DataFrame, labels: Collection[str]) -> DataFrame:
-        """Shuffled rows of some partitions, arranged so that not every task writes to all of them.
+def _next_number(base: Version | None) -> int:
+    return base.number + 1 if base else 1
 
-        The rebalance merges the rows of small partitions and splits those of large ones.
-        """
-        if len(labels) <= _FILES_PER_TASK:
-            return rows
-        return rows.withColumn(_LABEL, self.partition).hint("rebalance", _LABEL).drop(_LABEL)
 
-    def read_partitions(self, labels: Collection[str], version: Version | None = None) -> DataFrame:
-        """The rows of some partitions. The files of the others are not even listed."""
-        version = version or self.require()
-        return self.spark.sql(self._query(version, _folders_of(version, labels)))
+class PartitionedTable(VersionedTable):
+    """Parquet files under `_write=<name>/<partition>=<value>`, arranged by a `Layout`."""
 
-    def append(self, rows: DataFrame, bookmark: dict | None = None) -> Version:
-        """Add rows. They may have more or wider columns; stored rows are then widened on read."""
-        return self.replace_partitions((), rows, bookmark)
+    DATA_PREFIX = f"{_WRITE}=data"
 
-    def replace_partitions(
-        self, labels: Collection[str], rows: DataFrame, bookmark: dict | None = None
-    ) -> Version:
-        """Drop the stored rows of some partitions and add `rows`, in one step."""
+    def read_partitions(self, values: Collection[str], version: Version | None = None) -> DataFrame:
+        """Some partitions' rows as stored, neither folded nor cast. No other file is listed."""
+        version = version or self.sync()
+        return self._stored(version, version.folders).where(_among(self.layout.partition, values))
+
+    def append(self, rows: DataFrame, bookmark: dict | None = None) -> Version:
+        """Add rows. They may have more columns than the stored ones, which are null in those."""
         base = self.current()
-        replaced = _folders_of(base, labels) if base else ()
-        return self._exchange(base, replaced, rows.withColumn(_LABEL, self.partition), bookmark)
+        version = self._write(base, self._numbered(rows, base), (), bookmark)
+        if self.layout.fold and len(version.folders) > _WRITES_BETWEEN_FOLDS:
+            self.compact()
+        return version
+
+    def rewrite(self, transform: Callable[[DataFrame], DataFrame]) -> Version:
+        """Replace all stored rows by what a function makes of them; the bookmark stays."""
+        base = self.sync()
+        rows = transform(self._stored(base, base.folders))
+        return self._write(base, rows.select(*map(identifier, base.schema.names)), base.folders)
 
     def clear(self, schema: StructType, bookmark: dict | None = None) -> Version:
-        return self._commit(self.current(), [schema.toNullable().jsonValue()], {}, bookmark)
+        base = self.current()
+        stored = self._as_stored(self._numbered(empty_frame(self.spark, schema), base))
+        return self._commit(base, stored.schema, [], bookmark)
 
     def compact(self, small_file_bytes: int = SMALL_FILE_BYTES) -> Compaction:
-        """Rewrite each partition's folders of small files into fewer, larger files.
+        """Merge the writes of small files into one, folding their rows if the layout says how.
 
-        Folders of large files stay as they are. So do the rows and the bookmark, so readers and the
-        feeding stream notice nothing.
+        What readers see stays the same, and no partition counts as changed.
         """
-        before = after = self.require()
-        scraps = [
-            folder
-            for folders in folders_by_label(before).values()
-            for folder in self._worth_merging(folders, small_file_bytes)
-        ]
-        if scraps:
-            labelled = self.spark.sql(self._query(before, scraps, _LABEL))
-            after = self._exchange(before, scraps, labelled.hint("rebalance", _LABEL))
+        before = after = self.sync()
+        if scraps := self._worth_merging(before, small_file_bytes):
+            after = self._write(before, self._stored(before, scraps), scraps, is_change=False)
         file_counts = [sum(map(self._file_count, version.folders)) for version in (before, after)]
         log.info("%s went from %d files to %d", self.name, *file_counts)
         return Compaction(self.spec.name, *file_counts)
 
-    def register(self, version: Version) -> None:
-        query = self._query(version, version.folders)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} {version.spec.clauses()} AS {query}")
-
-    def unregister(self) -> None:
-        super().unregister()
-        for written in map(StructType.fromJson, self.require().schemas):
-            self.spark.sql(f"DROP TABLE IF EXISTS {self._files_table(written)}")
-
-    def _files_table(self, written: StructType) -> str:
-        """The name of the external table over this table's files of one schema."""
-        digest = hashlib.sha256(f"{self.folder.path} {written.json()}".encode()).hexdigest()
-        return f"{self.schema_name}.{identifier(f'{self.spec.name}_files_{digest[:12]}')}"
-
-    def _register_files(self, written: StructType, folders: Collection[str]) -> str:
-        """Make sure that the catalog knows some folders, and return the table they belong to."""
-        table = self._files_table(written)
-        if not self.spark.catalog.tableExists(table):
-            self.spark.sql(
-                f"CREATE TABLE {table} ({written.toDDL()}) USING parquet "
-                f"PARTITIONED BY ({_WRITE} string, {_LABEL} string) "
-                f"LOCATION {literal(self.folder.path)} "
-                f"COMMENT 'Includes replaced rows; read {self.spec.name} instead'"
-            )
-        known = {folder for (folder,) in self.spark.sql(f"SHOW PARTITIONS {table}").collect()}
-        missing = " ".join(_partition_clause(folder) for folder in folders if folder not in known)
-        if missing:
-            self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {missing}")
-        return table
-
-    def _query(self, version: Version, folders: Collection[str], *more_columns: str) -> str:
-        """SQL for the rows of some folders in the version's schema."""
-        selects = [
-            f"SELECT {', '.join([*widening(written, version.schema), *more_columns])} "
-            f"FROM {self._register_files(written, alike)} "
-            f"WHERE {_FOLDER} IN ({', '.join(map(literal, alike))})"
-            for written, alike in _by_schema(version, folders)
-        ]
-        no_rows = f"SELECT {', '.join(widening(StructType(), version.schema))} WHERE false"
-        return " UNION ALL ".join(selects) or no_rows
-
-    def _exchange(
+    def _register_files(self, version: Version, folders: Sequence[str]) -> str:
+        table, layout = self.files_table(version), version.layout
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {table} ({version.schema.toDDL()}, {_WRITE} string) "
+            f"USING parquet PARTITIONED BY ({_WRITE}, {layout.partition}) "
+            f"LOCATION {literal(self.folder.path)} COMMENT 'Read {self.spec.name} instead'"
+        )
+        partitions = " ".join(
+            f"PARTITION ({_WRITE} = '{_value(folder)}', {layout.partition} = '{value}')"
+            for folder in folders
+            for value in self._partitions_in(folder)
+        )
+        if partitions:
+            self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partitions}")
+
+        counted = _among(_WRITE, [*map(_value, version.folders)])
+        if layout.partition not in layout.hidden:
+            # Always true; it lets Spark turn a filter on one day into one on its partition.
+            counted += f" AND {layout.partition} = {layout.partition_by}"
+        rows = f"(SELECT * FROM {table} WHERE {counted})"
+        shown = (
+            f"{layout.casts.get(name, identifier(name))} AS {identifier(name)}"
+            for name in version.schema.names
+            if name not in (ADDED, *layout.hidden)
+        )
+        return f"SELECT {', '.join(shown)} FROM ({(layout.fold or '{rows}').format(rows=rows)})"
+
+    def _stored(self, version: Version, folders: Collection[str]) -> DataFrame:
+        files = self.spark.table(self.files_table(version))
+        return files.where(_among(_WRITE, [*map(_value, folders)])).drop(_WRITE)
+
+    def _numbered(self, rows: DataFrame, base: Version | None) -> DataFrame:
+        return rows if self.layout.fold else rows.withColumn(ADDED, F.lit(_next_number(base)))
+
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        if self.layout.fold:
+            rows = rows.sparkSession.sql(self.layout.fold, rows=rows)
+        return rows.withColumn(self.layout.partition, F.expr(self.layout.partition_by))
+
+    def _write(
         self,
         base: Version | None,
+        rows: DataFrame,
         replaced: Collection[str],
-        labelled: DataFrame,
         bookmark: dict | None = None,
+        *,
+        is_change: bool = True,
     ) -> Version:
-        """Write labelled rows to new folders, and publish those in place of the `replaced` ones."""
-        schemas, folders = ([*base.schemas], {**base.folders}) if base else ([], {})
-        for folder in replaced:
-            del folders[folder]
-        schema = labelled.drop(_LABEL).schema.toNullable().jsonValue()
-        if schemas[-1:] != [schema]:
-            schemas.append(schema)
-
-        name = self._new_data_folder(base)
-        target = self.folder / name
-        labelled.write.partitionBy(_LABEL).parquet(target.path)
-        folders |= {f"{name}/{part}": len(schemas) - 1 for part in target.names(f"{_LABEL}=*")}
-        return self._commit(base, schemas, folders, bookmark)
-
-    def _file_count(self, folder: str) -> int:
-        return self.folder.count(f"{folder}/*.parquet")
-
-    def _worth_merging(self, folders: Collection[str], small_file_bytes: int) -> list[str]:
-        """The folders whose files are small on average, if fewer files could hold them all."""
-        files = {folder: self._file_count(folder) for folder in folders}
-        needed = {folder: (self.folder / folder).size() / small_file_bytes for folder in folders}
-        small = [folder for folder in folders if files[folder] > needed[folder]]
-        spare_files = sum(files[folder] - needed[folder] for folder in small)
-        return small if spare_files >= 1 else []
-
-
-def _partition_clause(folder: str) -> str:
-    values = (part.split("=") for part in folder.split("/"))
-    return f"PARTITION ({', '.join(f'{column} = {literal(value)}' for column, value in values)})"
-
-
-def _folders_of(version: Version, labels: Collection[str]) -> list[str]:
-    partitions = folders_by_label(version)
-    return [folder for label in sorted(labels) for folder in partitions.get(label, ())]
+        """Write rows to a new folder, and publish that in place of the `replaced` ones.
 
+        The rebalance gathers the thin tail of late rows into one file per partition, and splits
+        large partitions over many tasks.
+        """
+        rows, name = self._as_stored(rows), self._new_data_folder()
+        if self.layout.partition_by != Layout.partition_by or not self.layout.fold:
+            rows = rows.hint("rebalance", self.layout.partition)
+        rows.write.partitionBy(self.layout.partition).parquet((self.folder / name).path)
+
+        folders, changed = (base.folders, base.changed) if base else ([], {})
+        written = self._partitions_in(name)
+        folders = [folder for folder in folders if folder not in replaced] + [name] * bool(written)
+        if is_change:
+            touched = [*written, *changed] if replaced else written
+            changed = changed | dict.fromkeys(touched, _next_number(base))
+        return self._commit(base, rows.schema, folders, bookmark, changed)
+
+    def _partitions_in(self, folder: str) -> list[str]:
+        return [*map(_value, (self.folder / folder).names("*=*"))]
 
-def _by_schema(version: Version, folders: Collection[str]) -> list[tuple[StructType, list[str]]]:
-    groups = defaultdict(list)
-    for folder in folders:
-        groups[version.folders[folder]].append(folder)
-    return [(StructType.fromJson(version.schemas[i]), group) for i, group in groups.items()]
+    def _file_count(self, folder: str) -> int:
+        return self.folder.count(f"{folder}/*/*.parquet")
+
+    def _worth_merging(self, version: Version, small_file_bytes: int) -> list[str]:
+        """The writes of small files; in a table that folds, all but one that outweighs the rest."""
+        sizes = {folder: (self.folder / folder).size() for folder in version.folders}
+        spare = {f: self._file_count(f) - size / small_file_bytes for f, size in sizes.items()}
+        foldable = sum(sizes.values()) / 2 if self.layout.fold else 0
+        chosen = [folder for folder, size in sizes.items() if spare[folder] > 0 or size <= foldable]
+        if len(chosen) == 1 and spare[chosen[0]] <= len(self._partitions_in(chosen[0])):
+            return []
+        return chosen

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql.types import StructType
 
 from orderloom.functions.quoting import identifier, literal
-from orderloom.operators.quality import Gate, Inspection, fails
+from orderloom.operators.quality import Gate, Inspection, fails, inspect
 from orderloom.tables.folder import Folder
 from orderloom.tables.versions import Version, VersionedTable
 
@@ -45,9 +45,7 @@ class Staged:
 
 
 class Table(VersionedTable):
-    """An external Parquet table whose location moves to a new folder with each write."""
-
-    KIND = "TABLE"
+    """Parquet files in one folder; each write moves the table to a new one."""
 
     def stage(
         self, rows: DataFrame, gates: Sequence[Gate] = (), *, keep_schema: bool = False
@@ -56,18 +54,35 @@ class Table(VersionedTable):
         base = self.current()
         if keep_schema and base:
             rows = self._in_stored_schema(rows, base)
-        folder, observation = self._new_data_folder(base), Observation()
+        folder, observation = self._new_data_folder(), Observation()
         observed = rows.observe(observation, *Inspection.aggregates(gates))
         observed.write.parquet(f"{self.folder.path}/{folder}")
         return Staged(base, folder, rows.schema.toNullable(), Inspection.of(observation.get))
 
+    def stage_where(
+        self, rows: DataFrame, wanted: str, columns: Sequence[str], gates: Sequence[Gate]
+    ) -> tuple[Staged, DataFrame]:
+        """Stage some columns of the rows where the column `wanted` is true, and return the others.
+
+        Both parts are written in one pass, so rows that are costly to compute are computed once.
+        """
+        base, folder = self.current(), self._new_data_folder()
+        rows.write.partitionBy(wanted).parquet(f"{self.folder.path}/{folder}")
+        reader = self.spark.read.schema(rows.drop(wanted).schema)
+        kept, others = (
+            reader.parquet((self.folder / f"{folder}/{wanted}={value}").create().path)
+            for value in ("true", "false")
+        )
+        kept = kept.select(*columns)
+        return Staged(base, f"{folder}/{wanted}=true", kept.schema, inspect(kept, gates)), others
+
     def read_staged(self, staged: Staged) -> DataFrame:
         """Staged rows, for example to see why they failed a gate."""
         return self.spark.read.schema(staged.schema).parquet(f"{self.folder.path}/{staged.folder}")
 
     def publish(self, staged: Staged, bookmark: dict | None = None) -> int:
         """Make staged rows the table, and return how many they are."""
-        self._commit(staged.base, [staged.schema.jsonValue()], {staged.folder: 0}, bookmark)
+        self._commit(staged.base, staged.schema, [staged.folder], bookmark)
         log.info("%s now holds %d rows", self.name, staged.inspection.row_count)
         return staged.inspection.row_count
 
@@ -88,28 +103,22 @@ class Table(VersionedTable):
         return self.replace(rows, bookmark)
 
     def clear(self, schema: StructType, bookmark: dict | None = None) -> Version:
-        base = self.current()
-        folder = self._new_data_folder(base)
+        folder = self._new_data_folder()
         (self.folder / folder).create()
-        return self._commit(base, [schema.toNullable().jsonValue()], {folder: 0}, bookmark)
+        return self._commit(self.current(), schema, [folder], bookmark)
 
     def data_folder(self, version: Version) -> Folder:
         """Where a version's files are."""
         (folder,) = version.folders
         return self.folder / folder
 
-    def register(self, version: Version) -> None:
-        location = literal(self.data_folder(version).path)
-        if self.spark.catalog.tableExists(self.name):
-            self._refuse_managed_table()
-            if self.spark.table(self.name).schema == version.schema:
-                self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {location}")
-                return
-            self.unregister()
+    def _register_files(self, version: Version, folders: Sequence[str]) -> str:
+        table, location = self.files_table(version), literal(self.data_folder(version).path)
         self.spark.sql(
-            f"CREATE TABLE {self.name} ({version.schema.toDDL()}) "
-            f"USING parquet LOCATION {location} {version.spec.clauses()}"
+            f"CREATE TABLE IF NOT EXISTS {table} ({version.schema.toDDL()}) "
+            f"USING parquet LOCATION {location} COMMENT 'Read {self.spec.name} instead'"
         )
+        return f"SELECT * FROM {table}"
 
     def _in_stored_schema(self, rows: DataFrame, stored: Version) -> DataFrame:
         differences = schema_differences(stored.schema, rows.schema)

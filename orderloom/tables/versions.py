@@ -1,8 +1,9 @@
-"""What all tables share: a description, a catalog name and a numbered record of each change."""
+"""What all tables share: a pointer record, and a view over an ordinary external Parquet table."""
 
 import json
 from abc import ABC, abstractmethod
-from dataclasses import asdict, dataclass
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -11,6 +12,10 @@ from orderloom.functions.quoting import identifier, literal
 from orderloom.tables.folder import Folder, unique_name
 
 _RECORDS = "_versions"
+_SHOWN = "orderloom.shows"
+
+# The data folders that this run has made, and so may remove.
+_OWN_FOLDERS: set[str] = set()
 
 
 class MissingTableError(LookupError):
@@ -25,31 +30,47 @@ class TableSpec:
     comment: str
     quality: str
 
-    def clauses(self) -> str:
-        """The `COMMENT` and `TBLPROPERTIES` clauses that put the description in the catalog."""
-        return f"COMMENT {literal(self.comment)} TBLPROPERTIES (quality = {literal(self.quality)})"
+
+@dataclass(frozen=True)
+class Layout:
+    """How a growing table is stored, and how its view shows it.
+
+    partition_by: SQL for a row's partition; a date or integer from a bounded set, never null.
+    partition: the column for that value. Readers see it unless it is `hidden`.
+    fold: SQL that reduces any part of the stored `{rows}` to fewer rows with the same columns. The
+        view applies it to all rows, so a change is stored by appending it.
+    casts: SQL for the columns that are shown in another type than they are stored in.
+    """
+
+    partition_by: str = "0"
+    partition: str = "_part"
+    hidden: list[str] = field(default_factory=lambda: ["_part"])
+    fold: str | None = None
+    casts: dict[str, str] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table.
+    """The pointer record: one state of a table.
 
-    `folders` maps each data folder, relative to the table, to the position in `schemas` of the
-    schema it was written with; the last schema is the table's. `bookmark` is the writer's own
-    note of how much input this state reflects, saved in the same step as the state itself.
+    files_tables: the external table over the `folders`, and the one before, for running readers.
+    bookmark: the writer's own note of how much input this state reflects.
+    changed: for each partition, the `number` of the last version that changed its rows.
     """
 
     number: int
-    kind: str
     spec: TableSpec
-    schemas: list[dict]
-    folders: dict[str, int]
+    columns: dict
+    folders: list[str]
+    files_tables: list[str]
     bookmark: dict
+    layout: Layout | None = None
+    changed: dict[str, int] = field(default_factory=dict)
 
     @property
     def schema(self) -> StructType:
-        """The table's columns."""
-        return StructType.fromJson(self.schemas[-1])
+        """The stored columns."""
+        return StructType.fromJson(self.columns)
 
 
 def read_version(table_folder: Folder) -> Version | None:
@@ -59,31 +80,33 @@ def read_version(table_folder: Folder) -> Version | None:
     if newest is None:
         return None
     record = json.loads(records.read_text(newest))
-    return Version(**record | {"spec": TableSpec(**record["spec"])})
+    layout = record["layout"] and Layout(**record["layout"])
+    return Version(**record | {"spec": TableSpec(**record["spec"]), "layout": layout})
 
 
 class VersionedTable(ABC):
     """A table whose catalog name follows its newest record."""
 
-    # What the table is to the catalog: `TABLE` or `VIEW`.
-    KIND: str
     DATA_PREFIX = "data"
 
-    def __init__(self, schema_name: str, spec: TableSpec, folder: Folder):
+    def __init__(
+        self, schema_name: str, spec: TableSpec, folder: Folder, layout: Layout | None = None
+    ):
         self.spark = folder.spark
         self.schema_name = schema_name
-        self.name = f"{schema_name}.{identifier(spec.name)}"
+        self.name = self._qualified(spec.name)
         self.spec = spec
         self.folder = folder
-
-    @abstractmethod
-    def register(self, version: Version) -> None:
-        """Point the catalog name at a version."""
+        self.layout = layout
 
     @abstractmethod
     def clear(self, schema: StructType, bookmark: dict | None = None) -> Version:
         """Make the table an empty one with these columns, creating it if need be."""
 
+    @abstractmethod
+    def _register_files(self, version: Version, folders: Sequence[str]) -> str:
+        """Make the `files_table` exist and know some folders; return the query of the view."""
+
     def current(self) -> Version | None:
         """The newest version; None if the table was never written."""
         return read_version(self.folder)
@@ -111,43 +134,88 @@ class VersionedTable(ABC):
         self.sync()
         return self.spark.table(self.name)
 
+    def files_table(self, version: Version) -> str:
+        """The full name of the external table under the view."""
+        return self._qualified(version.files_tables[0])
+
+    def register(self, version: Version) -> None:
+        """Point the name at a version. The view is altered in place, so it is never absent."""
+        files, shown = version.files_tables[0], ""
+        if exists := self.spark.catalog.tableExists(self.name):
+            shown = self.spark.sql(f"SHOW TBLPROPERTIES {self.name} ('{_SHOWN}')").first()["value"]
+        if shown == (wanted := f"{files} {len(version.folders)}"):
+            return
+        known = int(shown.split()[1]) if shown.startswith(files) else 0
+        query = self._register_files(version, version.folders[known:])
+        properties = f"('{_SHOWN}' = '{wanted}', quality = {literal(version.spec.quality)})"
+        if exists:
+            self.spark.sql(f"ALTER VIEW {self.name} AS {query}")
+            self.spark.sql(f"ALTER VIEW {self.name} SET TBLPROPERTIES {properties}")
+        else:
+            clauses = f"COMMENT {literal(version.spec.comment)} TBLPROPERTIES {properties}"
+            self.spark.sql(f"CREATE VIEW {self.name} {clauses} AS {query}")
+
+    def unregister(self) -> None:
+        """Take the table's names out of the catalog. No file is touched."""
+        self.spark.sql(f"DROP VIEW IF EXISTS {self.name}")
+        self._drop_files_tables(self.require().files_tables)
+
     def unused_folders(self) -> list[str]:
         """Data folders of older versions and failed writes, for a retention job to expire."""
         version = self.current()
-        used, unused = {*version.folders} if version else set(), []
-        for write in self.folder.names(f"{self.DATA_PREFIX}_*"):
-            partitions = {f"{write}/{name}" for name in (self.folder / write).names("*=*")}
-            unused += (partitions if partitions & used else {write}) - used
-        return [f"{self.folder.path}/{folder}" for folder in sorted(unused)]
+        used = {folder.partition("/")[0] for folder in version.folders} if version else set()
+        written = self.folder.names(f"{self.DATA_PREFIX}_*")
+        return [f"{self.folder.path}/{name}" for name in written if name not in used]
 
-    def unregister(self) -> None:
-        """Take the name out of the catalog. No file is touched."""
-        self._refuse_managed_table()
-        self.spark.sql(f"DROP {self.KIND} IF EXISTS {self.name}")
+    def remove_own_unused_folders(self) -> list[str]:
+        """Delete the unused folders that this run made; return those of other runs, which stay."""
+        for path in _OWN_FOLDERS.intersection(self.unused_folders()):
+            Folder(self.spark, path).remove()
+        self._drop_files_tables(self.require().files_tables[1:])
+        return self.unused_folders()
 
-    def _refuse_managed_table(self) -> None:
-        """Dropping somebody's managed table would delete its files, so its name is left alone."""
+    def _qualified(self, name: str) -> str:
+        return f"{self.schema_name}.{identifier(name)}"
+
+    def _drop_files_tables(self, names: Sequence[str]) -> None:
+        for name in names:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self._qualified(name)}")
+
+    def _refuse_foreign_table(self) -> None:
         catalog = self.spark.catalog
-        if catalog.tableExists(self.name) and catalog.getTable(self.name).tableType == "MANAGED":
-            raise ValueError(f"{self.name} is a managed table; use a schema without it")
+        kind = catalog.getTable(self.name).tableType if catalog.tableExists(self.name) else "VIEW"
+        if kind != "VIEW":
+            raise ValueError(f"{self.name} is a {kind.lower()} table; use a schema without it")
 
-    def _new_data_folder(self, base: Version | None) -> str:
-        if base is None:
-            self._refuse_managed_table()
-        return unique_name(self.DATA_PREFIX)
+    def _new_data_folder(self) -> str:
+        name = unique_name(self.DATA_PREFIX)
+        _OWN_FOLDERS.add(f"{self.folder.path}/{name}")
+        return name
 
     def _commit(
         self,
         base: Version | None,
-        schemas: list[dict],
-        folders: dict[str, int],
+        schema: StructType,
+        folders: list[str],
         bookmark: dict | None,
+        changed: dict[str, int] | None = None,
     ) -> Version:
-        """Record the successor of `base`, which fails if another writer got there first."""
-        if bookmark is None:
-            bookmark = base.bookmark if base else {}
-        number = base.number + 1 if base else 1
-        version = Version(number, self.KIND, self.spec, schemas, folders, bookmark)
-        (self.folder / _RECORDS).write_text(f"{number:010d}.json", json.dumps(asdict(version)))
+        """Record the successor of `base`, which fails if another writer got there first.
+
+        Anything but an append starts a new external table, so replaced files leave the catalog.
+        """
+        if base is None:
+            self._refuse_foreign_table()
+            base = Version(0, self.spec, {}, [], [], {})
+        columns, names = schema.toNullable().jsonValue(), base.files_tables
+        grown = base.folders == folders[: len(base.folders)]
+        if not (grown and base.columns == columns and base.layout == self.layout):
+            names = [unique_name(f"{self.spec.name}_files"), *names]
+        bookmark = base.bookmark if bookmark is None else bookmark
+        state = columns, folders, names[:2], bookmark, self.layout, changed or {}
+        version = Version(base.number + 1, self.spec, *state)
+        record = json.dumps(asdict(version))
+        (self.folder / _RECORDS).write_text(f"{version.number:010d}.json", record)
         self.register(version)
+        self._drop_files_tables(names[2:])
         return version

@@ -3,9 +3,10 @@
 import pytest
 
 from orderloom.session import SHARED_FOLDER_SETTING, build_session
+from orderloom.sources.landing import ParquetLanding
 from orderloom.tables import Namespace
 from tests.made_up_tables import EXTREME_DELIVERIES, write_odd_tables, write_tables
-from tests.support import data_folder
+from tests.support import data_folder, frame
 
 
 @pytest.fixture(scope="session")
@@ -30,6 +31,18 @@ def namespace(spark):
     return Namespace.scratch(spark)
 
 
+@pytest.fixture
+def deliver(spark, namespace, tmp_path):
+    """Lands each load in turn, and refreshes after each as a newly started job would."""
+
+    def refresh_after_each(refresh, *loads):
+        for orders in loads:
+            frame(spark, orders).coalesce(1).write.mode("append").parquet(str(tmp_path))
+            refresh(ParquetLanding(str(tmp_path)).stream(spark), namespace.reopened())
+
+    return refresh_after_each
+
+
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory):
     """Data folders by name: the shared tables, and odd, extreme and empty ones made up here."""

@@ -1,20 +1,18 @@
 """The batch job: its gates, its reruns, and the jobs around it."""
 
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from orderloom.operators.reports import CUSTOMER_LTV, DAILY_REVENUE
 from orderloom.plans import batch_job
-from orderloom.plans.backfill import backfill_daily_revenue, sourced_daily_revenue
 from orderloom.plans.batch_job import BatchSettings, GateError, resume_batch_job, run_batch_job
 from orderloom.plans.control_totals import control_totals
-from orderloom.plans.queries import RESTATED_REVENUE, dev_customer_sample
+from orderloom.plans.queries import dev_customer_sample
 from orderloom.plans.sampling import sample_customers
 from orderloom.sources.datasets import read_extract
 from orderloom.tables import SchemaChangeError
 from tests.sample_orders import SAMPLE
-from tests.support import assert_rows, data_folder, day, frame, order, rows_of, select
+from tests.support import assert_rows, data_folder, frame, order, rows_of, select
 
 SAMPLE_COUNTS = {
     "bronze_orders": 10,
@@ -109,40 +107,12 @@ def test_csv_lines_are_accepted_rejected_or_skipped(namespace, tmp_path):
     assert_rows(namespace.read("silver_orders").select("product_name"), [('Cable, 2" wide',)] * 2)
 
 
-@pytest.fixture
-def published_days(spark, namespace):
-    table = namespace.table(RESTATED_REVENUE)
-    placed = ["2025-02-01", "2025-02-02", "2025-02-03", "2025-02-05", None]
-    table.replace(sourced_daily_revenue(frame(spark, [order(placed=p) for p in placed]), "feed"))
-    return table
-
-
-def test_a_backfill_replaces_only_its_range_and_can_be_repeated(spark, published_days):
-    placed = ["2025-02-01 23:59:59", "2025-02-02", "2025-02-04 23:59:59", "2025-02-05"]
-    extract = frame(spark, [order(quantity=2, placed=instant) for instant in placed])
-    for _ in range(2):
-        backfill_daily_revenue(published_days, extract, "fix", day("2025-02-02"), day("2025-02-04"))
-    assert_rows(
-        published_days.read().select("order_date", "source_table", "daily_revenue"),
-        [
-            (None, "feed", 10.0),
-            (day("2025-02-01"), "feed", 10.0),
-            (day("2025-02-02"), "fix", 20.0),
-            (day("2025-02-04"), "fix", 20.0),
-            (day("2025-02-05"), "feed", 10.0),
-        ],
-    )
-
-
-def test_a_failed_backfill_changes_nothing(spark, published_days):
-    before, first, last = rows_of(published_days.read()), day("2025-02-01"), day("2025-02-05")
-    fault = F.raise_error("made-up failure").cast("int")
-    broken = frame(spark, [order()]).repartition(2).withColumn("quantity", fault)
-    with pytest.raises(PySparkException):
-        backfill_daily_revenue(published_days, broken, "fix", first, last)
-    with pytest.raises(ValueError, match="lies after"):
-        backfill_daily_revenue(published_days, broken, "fix", last, first)
-    assert_rows(published_days.read(), before)
+def test_a_fraction_in_an_integer_field_fails_the_load_by_name(spark, namespace):
+    orders = frame(spark, [order(7), order(8)]).withColumn("order_id", F.expr("double(order_id)"))
+    orders = orders.withColumn("quantity", F.expr("if(order_id = 7, 2.9D, 2D)"))
+    with pytest.raises(GateError, match=r"gates: null_quantity \(1\)") as stop:
+        run_batch_job(orders, namespace)
+    assert_rows(stop.value.held_back.select("order_id", "quantity"), [(7, None), (8, 2)])
 
 
 def test_a_sample_holds_a_tenth_of_the_customers_whole(spark):

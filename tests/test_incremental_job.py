@@ -189,3 +189,40 @@ def test_inferred_tables_take_any_field_name_and_change_of_kind(namespace, land)
         namespace.read(evolving_job.SILVER.name).select("box", "`a.b ``c``, d`"),
         [('{"n":1}', [1.0]), ("none", [2.5])],
     )
+
+
+@pytest.mark.parametrize("lines_per_refresh", [1, 6])
+def test_retyping_loses_no_digit_and_admits_no_junk(namespace, land, lines_per_refresh):
+    # Made-up damage from the third line on.
+    ids = [5000000001, 2**53 + 1, 7.5, "n/a"]
+    lines = [*map(line, ids), line(8, quantity="NaN"), line(9, unit_price="1d")]
+    for start in range(0, len(lines), lines_per_refresh):
+        run_evolving_job(land(*lines[start : start + lines_per_refresh]), namespace)
+        stored = namespace.read(evolving_job.BRONZE.name).selectExpr("string(order_id)")
+        assert_rows(stored, [(str(n),) for n in [*ids, 8, 9][: start + lines_per_refresh]])
+    silver = namespace.read(evolving_job.SILVER.name)
+    assert_rows(silver.select("order_id", "total_amount"), [(n, 10.0) for n in ids[:2]])
+
+
+@pytest.mark.parametrize("job", [incremental_job, evolving_job], ids=["fixed", "evolving"])
+def test_fields_whose_names_clash_survive_under_a_custom_mapping(namespace, land, job):
+    run = run_evolving_job if job is evolving_job else run_incremental_job
+    landing = land(line(1, Channel="shop", channel="web", total_amount=1.5), line(2, Channel="app"))
+    run(landing, namespace, categories={"Rodents": ["Mouse"]})
+    columns = "Channel", "rescued_fields.channel", "rescued_fields.total_amount", "product_category"
+    assert_rows(
+        namespace.read(job.SILVER.name).select(*columns).toDF(*"abcd"),
+        [("shop", "web", "1.5", "Rodents"), ("app", None, None, "Rodents")],
+    )
+
+
+@pytest.mark.parametrize(("first", "quantities"), [("2", [1, 2, 3]), (2.5, [1])])
+def test_quoted_numbers_count_only_if_the_first_objects_made_their_field_text(
+    namespace, land, first, quantities
+):
+    # The first load is made-up damage, with nothing to infer from.
+    quoted = [line(quantity=text) for text in ("3", "4.0", "x")]
+    for lines in (["{cut"], [line(), line(quantity=first)], quoted):
+        incremental_job.run_inferred_job(land(*lines).folder, namespace.reopened())
+    assert namespace.read(BRONZE.name).count() == 6
+    assert_rows(namespace.read(SILVER.name).select("quantity"), [(n,) for n in quantities])

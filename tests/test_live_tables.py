@@ -1,23 +1,36 @@
 """Tables that merge a stream into what they hold, however late or often an order arrives."""
 
 import random
+from functools import partial
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from orderloom.operators.reports import daily_revenue
 from orderloom.registry import expected_sql, named_queries
-from orderloom.session import BROADCAST_LIMIT_SETTING
+from orderloom.session import BROADCAST_LIMIT_SETTING, run_together
 from orderloom.sources.datasets import read_extract, read_feed, read_orders
 from orderloom.sources.landing import ParquetLanding
 from orderloom.streaming import bursts, live_totals, order_versions, rule_outcomes, sessions
 from orderloom.streaming.incremental_job import GOLD, SILVER, append_silver, refresh_gold
-from orderloom.streaming.merging import find_overlap
+from orderloom.streaming.merging import stored_partners
 from orderloom.streaming.refresh import MissingProgressError
-from orderloom.tables import PartitionedTable, TableSpec
+from orderloom.streaming.replay import replay_feed
+from orderloom.tables import Layout, Namespace, PartitionedTable, TableSpec
 from tests.sample_orders import EDGE_CASES
-from tests.support import assert_rows, at, day, frame, order, rows_of, run_sql, session_settings
+from tests.support import (
+    assert_rows,
+    at,
+    data_folder,
+    day,
+    frame,
+    order,
+    rows_of,
+    run_sql,
+    session_settings,
+)
 
 # The refresh and the table behind each query.
 LIVE_TABLES = {
@@ -29,18 +42,6 @@ LIVE_TABLES = {
 }
 
 
-@pytest.fixture
-def deliver(spark, namespace, tmp_path):
-    """Lands each load in turn, and refreshes after each as a newly started job would."""
-
-    def refresh_after_each(refresh, *loads):
-        for orders in loads:
-            frame(spark, orders).coalesce(1).write.mode("append").parquet(str(tmp_path))
-            refresh(ParquetLanding(str(tmp_path)).stream(spark), namespace.reopened())
-
-    return refresh_after_each
-
-
 @pytest.fixture(params=["1000000", "0"], ids=["small_load", "large_load"])
 def either_load_size(spark, request):
     with session_settings(spark, {BROADCAST_LIMIT_SETTING: request.param}):
@@ -131,7 +132,7 @@ def test_lifetime_value_grows_without_the_earlier_files(namespace, deliver, tmp_
 def test_a_catalog_that_missed_another_sessions_refresh_loses_nothing(
     spark, namespace, deliver, tmp_path
 ):
-    table = namespace.table(live_totals.CUSTOMER_LTV)
+    table = namespace.partitioned_table(live_totals.CUSTOMER_LTV, live_totals.LTV_LAYOUT)
     deliver(live_totals.refresh_customer_ltv, [order()])
     outdated = table.require()
     deliver(live_totals.refresh_customer_ltv, [order()])
@@ -144,7 +145,7 @@ def test_a_catalog_that_missed_another_sessions_refresh_loses_nothing(
 
 def test_progress_without_its_data_is_refused(namespace, deliver):
     deliver(live_totals.refresh_customer_ltv, [order()])
-    table = namespace.table(live_totals.CUSTOMER_LTV)
+    table = namespace.partitioned_table(live_totals.CUSTOMER_LTV, live_totals.LTV_LAYOUT)
     table.clear(table.require().schema, bookmark={})
     with pytest.raises(MissingProgressError):
         deliver(live_totals.refresh_customer_ltv, [order()])
@@ -184,14 +185,29 @@ def test_a_stop_between_alerts_and_activity_counts_nothing_twice(namespace, deli
 
 
 def test_only_the_late_rows_partners_move_in_old_partitions(spark, namespace):
-    table = namespace.partitioned_table(TableSpec("ids", "", "gold"), F.expr("string(id div 100)"))
+    table = namespace.partitioned_table(TableSpec("ids", "", "gold"), Layout("id div 100"))
     table.append(spark.range(300))
     load = spark.range(200, 250).union(spark.range(7, 8))
     with session_settings(spark, {BROADCAST_LIMIT_SETTING: "100"}):
-        overlap = find_overlap(table, load, ["id"])
-    assert overlap.labels == ["0", "2"]
-    assert_rows(overlap.affected, [(n,) for n in (7, *range(200, 300))])
-    assert_rows(overlap.untouched, [(n,) for n in range(100) if n != 7])
+        partners = stored_partners(table, load, ["id"])
+    assert_rows(partners, [(n,) for n in (7, *range(200, 300))])
+
+
+@pytest.mark.parametrize("name", LIVE_TABLES)
+def test_one_days_refresh_writes_as_little_on_a_long_history_as_on_a_short_one(spark, name):
+    def rows_written(history_from):
+        feed = read_feed(spark, data_folder("sf0.01"))
+        feed = feed.where(feed.arrived_at.between(at(history_from), at("2025-06-25")))
+        namespace = Namespace.scratch(spark)
+        for landing in replay_feed(feed, [day("2025-06-24")]):
+            before = {*Path(namespace.root).rglob("*.parquet")}
+            LIVE_TABLES[name][0](landing.stream(spark), namespace)
+        added = {*Path(namespace.root).rglob("*.parquet")} - before
+        return sum(pq.read_metadata(file).num_rows for file in added)
+
+    starts = ("2025-06-22", "2024-01-01")
+    short, long = run_together(spark, (partial(rows_written, start) for start in starts))
+    assert 0 < long <= 1.2 * short
 
 
 def test_each_row_lands_in_silver_or_in_quarantine(spark, namespace, deliver):

@@ -87,9 +87,10 @@ def test_evolving_bronze_ends_with_every_line_field_and_value(spark, folders):
         ((lines,),) = select("count(*) FROM json_lines", folder)
         sent = select(
             "field_name, count(*) FILTER (value_kind <> 'json_null') FROM json_values "
-            "WHERE field_name = lower(field_name) GROUP BY ALL",
+            "GROUP BY ALL",
             folder,
         )
+        sent = [(name if name == name.lower() else "rescued_fields", n) for name, n in sent]
         history = stream_schema_evolution(spark, folder)
         final = history.where("refresh_no = 3 AND table_name = 'bronze_orders_evolving'")
         stored = rows_of(final.select("column_name", "non_null_rows", "table_rows"))

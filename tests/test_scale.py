@@ -14,8 +14,9 @@ from orderloom.session import BROADCAST_LIMIT_SETTING, SHARED_FOLDER_SETTING, sh
 from orderloom.sources.csv_orders import accepted_records
 from orderloom.sources.datasets import read_csv_lines, read_extract, read_json_lines, read_orders
 from orderloom.sources.json_orders import parse_json_lines
+from orderloom.streaming.incremental_job import SILVER, append_silver
 from orderloom.tables.folder import Folder
-from tests.support import assert_rows, data_folder, rows_of, session_settings
+from tests.support import assert_rows, data_folder, order, rows_of, session_settings
 
 ROW_BY_ROW = {"Scan", "ColumnarToRow", "Filter", "Project", "Generate"}
 NO_BROADCASTS = {BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -47,7 +48,16 @@ def test_parsing_and_enriching_need_no_shuffle_and_no_python(spark, plan_of):
 
 def test_a_filter_on_decoded_fields_does_not_decode_again(spark, plan_of):
     parsed = parse_json_lines(read_json_lines(spark, data_folder("sf0.001")))
-    assert plan_of(parsed.where("quantity > 0 AND unit_price > 0")).count("from_json") == 1
+    filtered = parsed.where("quantity > 0 AND unit_price > 0 AND customer_id <> ''")
+    assert re.findall(r"from_json\((\w+)", plan_of(filtered)) == ["StructField", "MapType"]
+
+
+def test_a_filter_on_a_day_or_month_of_silver_prunes_its_partitions(namespace, deliver, plan_of):
+    deliver(append_silver, [order(placed=f"2024-{month:02}-05") for month in range(1, 7)])
+    for wanted in ("order_date = DATE '2024-03-05'", "order_month = DATE '2024-03-01'"):
+        rows = namespace.read(SILVER.name).where(wanted)
+        assert re.search(r"PartitionFilters: .*order_month#\d+ = 2024-03-01", plan_of(rows))
+        assert rows.count() == 1
 
 
 @pytest.mark.parametrize(

@@ -6,16 +6,18 @@ All damaged lines here are made up for the tests.
 import json
 import random
 
-import pytest
 from pyspark.sql.types import StructType
 
 from orderloom.sources.csv_orders import accepted_records, rejected_lines
 from orderloom.sources.json_fields import (
+    census_of,
+    field_values,
     outline,
     schema_of,
     storable,
     take_census,
     top_level_fields,
+    top_level_types,
 )
 from orderloom.sources.json_orders import parse_json_lines
 from orderloom.sources.saved_schemas import infer_and_save_schema, load_schema
@@ -128,16 +130,54 @@ def test_a_saved_schema_holds_every_value_at_any_depth(spark, tmp_path):
     )
 
 
-def test_values_used_as_keys_stop_the_inference(spark):
-    lines = lines_of(spark, [json.dumps({f"id_{number}": 1}) for number in range(30)])
-    with pytest.raises(ValueError, match="declare a schema"):
-        take_census(lines, max_fields=20)
+def test_twelve_levels_are_typed_to_the_bottom(spark):
+    line = '{"a":' * 12 + "1.5" + "}" * 12
+    inferred = schema_of(take_census(lines_of(spark, [line])))
+    assert inferred.simpleString() == "struct<a:" * 12 + "double" + ">" * 12
+
+
+def test_an_object_keyed_by_ids_becomes_a_map_and_the_other_fields_keep_their_types(spark):
+    records = [{"n": n, "attrs": {f"k{n}": 1}, "box": {"fee": 1}} for n in range(20_000)]
+    values = field_values(lines_of(spark, map(json.dumps, records)))
+    assert_rows(top_level_types(values), [("n", "bigint"), ("attrs", "struct"), ("box", "struct")])
+    inferred = schema_of(census_of(values)).simpleString()
+    assert inferred == "struct<attrs:map<string,string>,box:struct<fee:bigint>,n:bigint>"
+
+
+def test_keys_that_pile_up_over_several_loads_end_in_a_map_too(spark):
+    census = frozenset()
+    for load in range(3):
+        line = json.dumps({"attrs": {f"k{load}": 1, f"j{load}": {"deep": 1}}})
+        census = take_census(lines_of(spark, [line]), census, max_fields=3)
+    assert census == {(("attrs",), "object"), (("attrs",), "map")}
+
+
+def test_top_level_fields_beyond_the_named_ones_are_rescued(spark):
+    lines = lines_of(spark, [json.dumps({"usual": n, f"id_{n:02}": n}) for n in range(30)])
+    schema = storable(schema_of(take_census(lines, max_fields=2)))
+    rescued = [(None, n, [(f"id_{n:02}", str(n))]) for n in range(1, 30)]
+    assert_rows(parse_json_lines(lines, schema).drop("bad_line"), [(0, 0, None), *rescued])
 
 
 def test_a_storable_schema_has_no_clashing_names_or_empty_objects(spark):
-    inferred = StructType.fromDDL("NOTE string, box struct<>, note bigint, taken string")
+    inferred = StructType.fromDDL(
+        "NOTE string, box struct<>, note bigint, taken string, pair struct<a: int, A: int>"
+    )
     schema = storable(inferred, StructType.fromDDL("note bigint"), reserved=["Taken"])
-    assert schema == StructType.fromDDL("note bigint, box string")
+    assert schema == StructType.fromDDL(
+        "note bigint, box string, pair map<string, string>, rescued_fields map<string, string>"
+    )
+
+
+def test_numbers_in_text_fields_keep_their_digits(spark):
+    values = ["1717171717.123", "12.50", "1e2", "-0", "1E+999", "9" * 30, '{"a":[1.10,"2.0"]}']
+    others = '"product_name": "\\": 1.0", "customer_id": 0'
+    lines = [f'{{{others}, "customer_id": {value}}}' for value in values]
+    parsed = parse_json_lines(lines_of(spark, lines))
+    assert_rows(
+        parsed.select("customer_id", "product_name", "bad_line"),
+        [(value, '": 1.0', None) for value in values],
+    )
 
 
 def test_csv_can_be_checked_against_any_declared_schema(spark):

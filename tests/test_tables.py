@@ -1,12 +1,20 @@
 """Tables change all at once or not at all, and can be found again from their files."""
 
+import re
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from orderloom.tables import MissingTableError, Namespace, SchemaChangeError, TableSpec
+from orderloom.tables import (
+    Layout,
+    MissingTableError,
+    Namespace,
+    SchemaChangeError,
+    TableSpec,
+    partitioned,
+)
 from orderloom.tables.folder import unique_name
 from tests.support import assert_rows, files_of, frame
 
@@ -24,7 +32,7 @@ def failing_rows(spark):
 
 
 def by_tens(namespace):
-    return namespace.partitioned_table(SPEC, F.expr("string(n div 10)"))
+    return namespace.partitioned_table(SPEC, Layout("n div 10"))
 
 
 def test_a_replace_changes_rows_and_columns_but_not_earlier_reads(spark, namespace):
@@ -136,14 +144,51 @@ def test_a_table_that_was_never_written_says_so(namespace):
         namespace.table(SPEC).require()
 
 
-def test_replacing_partitions_keeps_the_files_of_the_others(spark, namespace):
+def test_an_append_keeps_stored_files_and_marks_only_its_partitions(spark, namespace):
     table = by_tens(namespace)
     table.append(numbers(spark, 1, 11, 21))
-    kept = files_of(table.read_partitions(["0"]))
-    table.replace_partitions(["1", "2"], numbers(spark, 12, 31))
-    assert_rows(table.read(), [(1,), (12,), (31,)])
-    assert kept < files_of(table.read())
-    assert [Path(folder).name for folder in table.unused_folders()] == ["_label=1", "_label=2"]
+    earlier = table.read()
+    table.append(numbers(spark, 12, 31))
+    assert files_of(earlier) < files_of(table.read())
+    table.compact()
+    assert table.require().changed == {"0": 1, "1": 2, "2": 1, "3": 2}
+    assert_rows(earlier, [(1,), (11,), (21,)])
+    assert len(table.unused_folders()) == 2
+
+
+def test_replaced_files_leave_the_catalog_but_the_name_never_does(spark, namespace, monkeypatch):
+    table, whole = by_tens(namespace), namespace.table(TableSpec("whole", "", "gold"))
+    table.append(numbers(spark, 1, 11))
+    whole.replace(numbers(spark, 1))
+    statements, run = [], spark.sql
+    monkeypatch.setattr(spark, "sql", lambda text: statements.append(text) or run(text))
+    for column in "abc":
+        table.rewrite(lambda rows: rows.withColumn("n", F.col("n") + 1))
+        whole.replace(numbers(spark, 1).toDF(column))
+    assert_rows(table.read(), [(4,), (14,)])
+    assert not [s for s in statements if re.match("DROP VIEW|CREATE .*VIEW|SHOW PARTITIONS", s)]
+    assert run(f"SHOW PARTITIONS {table.files_table(table.require())}").count() == 2
+    assert run(f"SHOW TABLES IN {namespace.name}").count() == 6
+
+
+def test_a_folding_table_shows_its_sums_and_compacts_itself(spark, namespace, monkeypatch):
+    monkeypatch.setattr(partitioned, "_WRITES_BETWEEN_FOLDS", 3)
+    table = namespace.partitioned_table(SPEC, Layout(fold="SELECT sum(n) AS n FROM {rows}"))
+    stored_rows = []
+    for appended in range(1, 6):
+        table.append(numbers(spark, 1, 2))
+        assert_rows(table.read(), [(3 * appended,)])
+        stored_rows.append(table.read_partitions(["0"]).count())
+    assert stored_rows == [1, 2, 3, 1, 2]
+
+
+def test_only_folders_of_this_run_are_ever_removed(spark, namespace):
+    table = namespace.table(SPEC)
+    for value in (1, 2):
+        table.replace(numbers(spark, value))
+    foreign = (table.folder / "data_of_another_run").create()
+    assert table.remove_own_unused_folders() == [foreign.path]
+    assert_rows(table.read(), [(2,)])
 
 
 def test_a_failed_append_adds_nothing(spark, namespace):
@@ -161,7 +206,7 @@ def test_compaction_keeps_rows_partitions_and_bookmark(spark, namespace):
     (table,) = namespace.stored_tables()
     compaction = table.compact()
     assert (compaction.files_before, compaction.files_after) == (6, 2)
-    assert_rows(table.read_partitions(["1"]), [(11,)] * 3)
+    assert_rows(table.read_partitions(["1"]).select("n"), [(11,)] * 3)
     assert table.read().count() == 6
     assert table.bookmark() == {"batch": 2}
 
@@ -171,7 +216,7 @@ def test_compaction_keeps_rows_partitions_and_bookmark(spark, namespace):
 
 
 def test_compaction_leaves_large_files_alone(spark, namespace):
-    table = namespace.partitioned_table(SPEC, F.lit("all"))
+    table = namespace.partitioned_table(SPEC, Layout())
     table.append(spark.range(50_000, numPartitions=1).toDF("n"))
     large = files_of(table.read())
     for value in (1, 2):
@@ -182,11 +227,13 @@ def test_compaction_leaves_large_files_alone(spark, namespace):
 
 
 def test_older_rows_are_read_in_the_wider_schema(spark, namespace):
-    table = by_tens(namespace)
-    table.append(frame(spark, [(1, 5, {"b": 2})], "n bigint, size bigint, box struct<b: bigint>"))
-    wider = "n bigint, size double, box struct<a: string, b: double>, note string"
-    table.append(frame(spark, [(2, 0.5, {"a": "x", "b": 2.5}, "new")], wider))
+    narrow = "n bigint, size string, box string"
+    by_tens(namespace).append(frame(spark, [(1, "5", '{"b": 2}')], narrow))
+    casts = {"size": "double(size)", "box": "from_json(box, 'a string, b double')"}
+    table = namespace.partitioned_table(SPEC, Layout("n div 10", casts=casts))
+    wider = f"{narrow}, note string"
+    table.append(frame(spark, [(2, "0.5", '{"a": "x", "b": 2.5}', "new")], wider))
     expected = [(1, 5.0, {"a": None, "b": 2.0}, None), (2, 0.5, {"a": "x", "b": 2.5}, "new")]
     assert_rows(table.read(), expected)
     table.compact()
-    assert_rows(table.read(), expected)
+    assert_rows(namespace.reopened().read("numbers"), expected)

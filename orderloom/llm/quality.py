@@ -23,6 +23,7 @@ _FEATURES = 2**_FEATURE_BITS
 _LONGEST_WORD_GRAM = 2
 _LONGEST_SHAPE_GRAM = 8
 _FOLDS = 4
+_PRIOR_SLOPE = 4.0
 _MAX_PASSES = 200
 _TOLERANCE = 0.02
 
@@ -114,9 +115,12 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
 
 
 def _fit_sigmoid(margins: np.ndarray, signs: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept by damped Newton steps, drawn towards 4 and 0 where examples are few."""
+    """Slope and intercept by damped Newton steps.
+
+    Where the examples leave them open, a margin of zero keeps the odds between the two classes.
+    """
     inputs = np.column_stack([margins, np.ones(len(margins))]) * signs[:, None]
-    fitted = prior = np.array([4.0, 0.0])
+    fitted = prior = np.array([_PRIOR_SLOPE, np.log((signs > 0).sum() / (signs < 0).sum())])
 
     def loss(line: np.ndarray) -> float:
         return np.logaddexp(0, -inputs @ line).sum() + ((line - prior) ** 2).sum() / 2

@@ -12,6 +12,7 @@ from orderloom.functions.quoting import identifier
 from orderloom.session import broadcast_limit, shared_folder
 
 _WORD_BYTES = 8
+_MOST_PARTITIONS_PER_TASK = 32
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -42,6 +43,13 @@ def with_fixed_columns(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline_outer(F.array(fields)))
 
 
+def in_one_wave(rows: DataFrame) -> DataFrame:
+    """A narrow, aggregated result in about one task per core, so that it is stored in few files."""
+    spark = rows.sparkSession
+    fewest = int(spark.conf.get("spark.sql.shuffle.partitions")) // _MOST_PARTITIONS_PER_TASK
+    return rows.coalesce(max(spark.sparkContext.defaultParallelism, fewest))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder, where they outlive a lost executor."""
     spark = rows.sparkSession

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderloom.operators.frames import (
     as_lookup,
     broadcast_if_small,
+    in_one_wave,
     lookup_with,
     materialize,
     materialize_with,
@@ -27,19 +28,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     high, low = F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")
     while True:
-        edges = materialize(links.where(F.col("a") != F.col("b")).select(high, low).distinct())
+        edges = materialize(in_one_wave(links.where("a != b").select(high, low).distinct()))
         nodes, measured = materialize_with(
             edges.select(F.explode(F.array("high", "low")).alias("node"), "low")
             .groupBy("node")
-            .agg(F.min("low").alias("component"), F.count("*").alias("degree")),
+            .agg(F.min("low").alias("component"), F.count("*").alias("degree"))
+            .transform(in_one_wave),
             unsettled=F.count_if((F.col("component") < F.col("node")) & (F.col("degree") > 1)),
         )
         if not measured["unsettled"]:
             return nodes.drop("degree")
 
         lifted = edges.join(nodes, F.col("low") == F.col("node")).select("high", "component")
-        lowest = broadcast_if_small(lifted.groupBy("high").agg(F.min("component").alias("b")))
-        links = lifted.join(lowest, "high").select(
+        lowest = in_one_wave(lifted.groupBy("high").agg(F.min("component").alias("b")))
+        links = lifted.join(broadcast_if_small(lowest), "high").select(
             F.explode(F.array("high", "component")).alias("a"), "b"
         )
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.frames import lookup_with, materialize_with, total_bytes
+from orderloom.operators.frames import in_one_wave, lookup_with, materialize_with, total_bytes
 from orderloom.operators.hot_keys import find_hot, join_salted
 from orderloom.session import broadcast_limit
 
@@ -32,7 +32,7 @@ def content_key(*columns: Column | str) -> Column:
 
 def store_lookup(table: DataFrame) -> tuple[DataFrame, bool]:
     """The table materialized, and whether its measured size allows a broadcast."""
-    stored, measured = materialize_with(table, size=total_bytes(table.schema))
+    stored, measured = materialize_with(in_one_wave(table), size=total_bytes(table.schema))
     return stored, measured["size"] <= broadcast_limit(table.sparkSession)
 
 
@@ -53,7 +53,8 @@ def drop_surplus(rows: DataFrame, key: Column, surplus: DataFrame) -> DataFrame:
     The rows are not shuffled while the surplus keys fit a broadcast. Beyond that they are shuffled
     once by key, and adaptive execution splits the partition of a row that repeats very often.
     """
-    verdicts, measured = lookup_with(surplus.distinct(), spared=F.count_if("spare_one"))
+    verdicts = in_one_wave(surplus.distinct())
+    verdicts, measured = lookup_with(verdicts, spared=F.count_if("spare_one"))
     judged = pack(rows, key=key).join(verdicts, "key", "left")
     kept = unpack(judged.where(F.isnull("spare_one")))
     if measured["spared"]:

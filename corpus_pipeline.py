@@ -4,6 +4,8 @@ Each stage takes what the one before kept. All but the last return the columns t
 any extra ones untouched, and every stage turns an empty table into an empty one.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from orderloom.llm.pii import sanitize
 from orderloom.llm.quality import fit_quality_model, score_quality
 from orderloom.llm.rows import pack, unpack
 from orderloom.llm.simhash import SimHash, drop_near_duplicates
+from orderloom.session import build_session
 from orderloom.tables.folder import Folder
 
 
@@ -76,3 +79,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the tokenized mix, as Parquet")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir).write.parquet(arguments.output)

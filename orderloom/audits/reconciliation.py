@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.money import sum_where
-from orderloom.operators.frames import broadcast_if_small
+from orderloom.operators.frames import broadcast_if_small, materialize
 from orderloom.sources.schemas import ORDER_FIELDS
 
 HALF_A_CENT = 0.005
@@ -52,15 +52,18 @@ def order_differences(batch: DataFrame, stream: DataFrame) -> DataFrame:
     """
     rows, in_batch = _both_sides(batch, stream, *ORDER_FIELDS), F.col("in_batch")
     batch_copies, stream_copies = F.col("batch_copies"), F.col("stream_copies")
-    uneven = (
+    uneven = materialize(
         rows.groupBy(*ORDER_FIELDS)
         .agg(
             F.count_if(in_batch).alias("batch_copies"), F.count_if(~in_batch).alias("stream_copies")
         )
         .where(batch_copies != stream_copies)
     )
+    same_id = F.col("order_id").eqNullSafe(F.col("lone_id"))
+    in_question = broadcast_if_small(uneven.select(F.col("order_id").alias("lone_id")).distinct())
     lone_ids = (
-        rows.groupBy(F.col("order_id").alias("lone_id"))
+        rows.join(in_question, same_id, "left_semi")
+        .groupBy(F.col("order_id").alias("lone_id"))
         .agg((F.min(in_batch) == F.max(in_batch)).alias("one_sided"))
         .where("one_sided")
     )
@@ -70,7 +73,6 @@ def order_differences(batch: DataFrame, stream: DataFrame) -> DataFrame:
         .when(batch_copies > 0, "batch_only")
         .otherwise("stream_only")
     )
-    same_id = F.col("order_id").eqNullSafe(F.col("lone_id"))
     return uneven.join(broadcast_if_small(lone_ids), same_id, "left").select(
         *uneven.columns, difference.alias("difference")
     )

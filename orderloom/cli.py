@@ -37,7 +37,7 @@ from orderloom.streaming.refresh import MissingProgressError
 from orderloom.tables import MissingTableError, Namespace, PartitionedTable, SchemaChangeError
 from orderloom.tables.namespace import SESSION_CATALOG
 
-_LIVE_TABLES = {
+LIVE_TABLES = {
     "distinct-orders": order_versions.refresh_distinct_orders,
     "current-orders": order_versions.refresh_current_orders,
     "customer-ltv": live_totals.refresh_customer_ltv,
@@ -165,7 +165,7 @@ def _seed(args: Arguments) -> None:
 def _follow(args: Arguments) -> None:
     """Bring a live table up to date with a landing folder of Parquet deliveries."""
     deliveries = ParquetLanding(args.landing, max_files=args.max_files).stream(_spark(args))
-    _LIVE_TABLES[args.table](deliveries, _namespace(args))
+    LIVE_TABLES[args.table](deliveries, _namespace(args))
 
 
 def _backfill(args: Arguments) -> None:
@@ -297,7 +297,7 @@ def build_parser() -> ArgumentParser:
     command(_evolve, _landing_options, _namespace_options, _category_options)
     command(_seed, _source_options, _namespace_options)
     follow = command(_follow, _landing_options, _namespace_options)
-    follow.add_argument("--table", choices=_LIVE_TABLES, required=True)
+    follow.add_argument("--table", choices=LIVE_TABLES, required=True)
 
     backfill = command(_backfill, _source_options, _namespace_options)
     for end in ("--first", "--last"):

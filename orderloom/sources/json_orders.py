@@ -60,9 +60,9 @@ def _marked_members(line: Column) -> Column:
 
 
 def _unmarked(value: Column) -> Column:
-    is_nested = F.left(value, F.lit(1)).isin("{", "[")
+    is_marked = F.left(value, F.lit(1)).isin(STRING_MARK, "n")
     as_json = F.regexp_replace(value, _MARKED_VALUE, "$1$3$2$3")
-    return F.when(is_nested, as_json).otherwise(F.substr(value, F.lit(2)))
+    return F.when(is_marked, F.substr(value, F.lit(2))).otherwise(as_json)
 
 
 def _member_text(members: Column, name: str) -> Column:

@@ -170,7 +170,8 @@ def test_a_storable_schema_has_no_clashing_names_or_empty_objects(spark):
 
 
 def test_numbers_in_text_fields_keep_their_digits(spark):
-    values = ["1717171717.123", "12.50", "1e2", "-0", "1E+999", "9" * 30, '{"a":[1.10,"2.0"]}']
+    values = ["1717171717.123", "12.50", "1e2", "-0", "1E+999", "9" * 30, "false"]
+    values.append('{"a":[1.10,"2.0",null]}')
     others = '"product_name": "\\": 1.0", "customer_id": 0'
     lines = [f'{{{others}, "customer_id": {value}}}' for value in values]
     parsed = parse_json_lines(lines_of(spark, lines))

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.pii_patterns import (
+    KINDS,
     digits,
     find_identifiers,
     find_spans,
@@ -140,7 +141,7 @@ def _replacements(disclosing: DataFrame, policy: Policy) -> DataFrame:
 
 
 def _all_spans(text: Column, identifiers: Column, replacements: Column) -> Column:
-    """The identifiers, and the occurrences of terms in a map that no identifier covers."""
+    """The identifiers, and the run-on numbers and mapped terms that no other span covers."""
 
     def masked(span: Column) -> Column:
         return span.withField("replacement", F.format_string("[%s]", F.upper(span["kind"])))
@@ -151,15 +152,16 @@ def _all_spans(text: Column, identifiers: Column, replacements: Column) -> Colum
     words = find_spans(F.when(replacements.isNotNull(), text), TERM, f"{_LETTER}+")
     terms = F.filter(F.transform(words, looked_up), lambda span: span["replacement"].isNotNull())
     ordered = in_text_order(F.concat(F.transform(identifiers, masked), terms))
-    return F.filter(ordered, lambda span: (span["kind"] != TERM) | (span["end"] > span["covered"]))
+    return F.filter(ordered, lambda it: it["kind"].isin(*KINDS) | (it["end"] > it["covered"]))
 
 
 def sanitize(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Add `sanitized`, the text without personal data, and the `spans` that were replaced in it.
 
     `spans` lists `kind`, `start`, `end` and `replacement` in the order of the text. Identifiers
-    become `[EMAIL]`, `[IP]`, `[CARD]` or `[PHONE]`; disclosing terms have the kind `term`. Term
-    counts cover every whole `text`, but documents without identifiers are never shuffled.
+    become `[EMAIL]`, `[IP]`, `[CARD]` or `[PHONE]`, or `[NUMBER]` where they run into other digits;
+    disclosing terms have the kind `term`. Term counts cover every whole `text`, but documents
+    without identifiers are never shuffled.
 
     A null or empty text has no spans and stays as it is. Ids may be null or repeated, and repeated
     rows stay repeated. Input columns named like the results are replaced, and an empty table gives

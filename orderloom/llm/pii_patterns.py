@@ -5,6 +5,7 @@ steps take time about linear in a text's length, however many spans it has.
 """
 
 from collections.abc import Callable
+from itertools import starmap
 from operator import add
 from typing import NamedTuple
 
@@ -67,6 +68,14 @@ KINDS = {
     ),
 }
 
+# A card or phone number that stands right beside other digits is too long for its own kind.
+RUN_ON = "number"
+_RUN_ON_KIND = Kind(
+    r"(?<![0-9])(?:[0-9]{16,19}|[0-9]{4}(?:[ -][0-9]{4}){3})(?![0-9])"
+    r"|\+[0-9](?:[ ().-]*+[0-9]){7,14}(?= [0-9])",
+    lambda value: value.startswith("+") | _is_card(value),
+)
+
 
 def _running(values: Column, combine: _Binary) -> Column:
     """Running sums or maxima of an array of counts, by doubling strides."""
@@ -98,20 +107,21 @@ def find_spans(text: Column, kind: str, pattern: str) -> Column:
 
 
 def find_identifiers(text: Column) -> Column:
-    """The valid spans of all `KINDS`, by kind and then by start. A null text has none."""
+    """The valid spans of all `KINDS` and of `RUN_ON`, by kind and start. A null text has none."""
 
     def of_kind(name: str, kind: Kind) -> Column:
         spans = find_spans(F.when(text.contains(kind.marker), text), name, kind.pattern)
         return F.filter(spans, lambda span: kind.is_valid(span["value"]))
 
-    return F.concat(*(of_kind(name, kind) for name, kind in KINDS.items()))
+    return F.concat(*starmap(of_kind, KINDS.items()), of_kind(RUN_ON, _RUN_ON_KIND))
 
 
 def in_text_order(spans: Column) -> Column:
     """The spans by start, longest first, each with `covered`: how far those before it reach."""
 
-    def keyed(span: Column) -> Column:
-        return F.struct(span["start"].alias("from"), (-span["end"]).alias("to"), span.alias("span"))
+    def keyed(span: Column, place: Column) -> Column:
+        extent = span["start"].alias("from"), (-span["end"]).alias("to")
+        return F.struct(*extent, place.alias("place"), span.alias("span"))
 
     def mark(ordered: Column) -> Column:
         reach = F.array_prepend(_running(ordered["end"], F.greatest), 0)

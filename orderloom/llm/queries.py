@@ -8,7 +8,7 @@ from orderloom.llm.bpe import WordBpe, encode_and_decode
 from orderloom.llm.embedding_dedup import near_duplicate_vectors
 from orderloom.llm.main_text import extract_main_text
 from orderloom.llm.pii import TERM, sanitize
-from orderloom.llm.pii_patterns import KINDS
+from orderloom.llm.pii_patterns import KINDS, RUN_ON
 from orderloom.llm.quality import fit_quality_model, score_quality
 from orderloom.llm.settings import read_table, tokenizer_path
 from orderloom.llm.simhash import SimHash, near_duplicate_groups
@@ -29,7 +29,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id",
         *(F.size(listed(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS),
         F.sha2(F.concat_ws(",", *identifiers), 256).alias("base_sha256"),
-        F.concat_ws(",", *identifiers, listed(TERM)).alias("spans"),
+        F.concat_ws(",", *identifiers, listed(RUN_ON), listed(TERM)).alias("spans"),
     )
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom.llm.pii import Policy, disclosures, sanitize
-from orderloom.llm.pii_patterns import find_identifiers
+from orderloom.llm.pii_patterns import RUN_ON, find_identifiers
 from orderloom.llm.queries import personal_data_spans
 from tests.llm.corpus import documents, odd_rows, prose, shared_rows, with_clashing_columns
 from tests.support import assert_rows, data_folder, rows_of
@@ -60,7 +60,7 @@ def test_identifiers_are_those_of_the_plain_patterns(spark, draw):
     )
     expected = [(n, *span) for n, text in enumerate(texts) for span in plain_spans(text)]
     assert {kind for _, kind, *_ in expected} == PLAIN_PATTERNS.keys()
-    assert_rows(found.drop("value"), expected)
+    assert_rows(found.where(F.col("kind") != RUN_ON).drop("value"), expected)
 
 
 def test_long_runs_and_many_spans_are_searched_whole(spark):
@@ -107,6 +107,7 @@ def test_odd_rows_keep_their_columns_and_overlapping_spans_go_together(spark, ca
         f"\U0001f5b1 {CARD.replace(' ', '')}@pay.example﻿!": "\U0001f5b1 [EMAIL]﻿!",
         "+1.20.30.40 55 and 10.0.0.1": "[PHONE] and [IP]",
         CARD: "[CARD]",
+        f"{CARD} {CARD}, +1 (202) 555-0100 190.137.223.204": "[NUMBER] [NUMBER], [NUMBER] [IP]",
     }
     rows = [*odd_rows(*masked), (None, CARD), (None, CARD)]
     result = sanitize(with_clashing_columns(documents(spark, rows)))
@@ -127,6 +128,6 @@ def test_the_query_counts_and_digests_the_plain_spans(spark):
 
     result = personal_data_spans(spark, data_folder("sf0.01"))
     assert_rows(
-        result.withColumn("spans", F.regexp_replace("spans", r",term:\d+:\d+", "")),
+        result.withColumn("spans", F.regexp_replace("spans", r",?(term|number):\d+:\d+", "")),
         [expected(*row) for row in shared_rows("documents", "doc_id", "text")],
     )

@@ -68,8 +68,10 @@ def _terms(text: Column) -> Column:
 def _concepts(rows: DataFrame, text: Column, policy: Policy, *kept: Column | str) -> DataFrame:
     """One row per distinct `term` of a text or generalisation of one; both are judged alike."""
     broader = F.array_compact(F.transform("terms", lambda term: _generalisation(term, policy)))
-    concept = F.explode(F.array_union("terms", broader)).alias("term")
-    return with_fixed_columns(rows, terms=_terms(text)).select(*kept, concept)
+    has_broader = F.lit(bool(policy.broader)) | (F.ascii(F.array_min("terms")) <= ord("9"))
+    concepts = F.when(has_broader, F.array_union("terms", broader)).otherwise(F.col("terms"))
+    split = with_fixed_columns(rows, terms=_terms(text))
+    return split.select(*kept, F.explode(concepts).alias("term"))
 
 
 def _mentions(exposed: DataFrame, policy: Policy) -> DataFrame:

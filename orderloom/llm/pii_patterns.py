@@ -113,7 +113,9 @@ def find_identifiers(text: Column) -> Column:
         spans = find_spans(F.when(text.contains(kind.marker), text), name, kind.pattern)
         return F.filter(spans, lambda span: kind.is_valid(span["value"]))
 
-    return F.concat(*starmap(of_kind, KINDS.items()), of_kind(RUN_ON, _RUN_ON_KIND))
+    spans = F.concat(*starmap(of_kind, KINDS.items()), of_kind(RUN_ON, _RUN_ON_KIND))
+    # One possessive pass rules most texts out faster than a search for each kind would.
+    return F.when(text.rlike(r"\A[^0-9@]*+."), spans).otherwise(F.array())
 
 
 def in_text_order(spans: Column) -> Column:

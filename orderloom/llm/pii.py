@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from orderloom.llm.pii_patterns import (
     KINDS,
+    RUN_ON,
     digits,
     find_identifiers,
     find_spans,
@@ -77,12 +78,12 @@ def _concepts(rows: DataFrame, text: Column, policy: Policy, *kept: Column | str
 def _mentions(exposed: DataFrame, policy: Policy) -> DataFrame:
     """For each identifier: its `document`, the `entity` and the whole words of its `passage`."""
     surrounded = with_surroundings(F.col("row.text"), F.col("identifiers"), policy.window + 1)
-    value = F.when(F.col("kind").isin("card", "phone"), digits(F.col("value")))
+    value = F.when(F.col("kind").isin("card", "phone", RUN_ON), digits(F.col("value")))
     before = F.regexp_replace("before", f"^{_LETTER}+", "")
     after = F.regexp_replace("after", rf"{_LETTER}++\z", "")
     return exposed.select("document", F.inline(surrounded)).select(
         "document",
-        F.concat_ws(":", "kind", value.otherwise(F.lower("value"))).alias("entity"),
+        value.otherwise(F.lower("value")).alias("entity"),
         F.concat_ws(" ", before, after).alias("passage"),
     )
 

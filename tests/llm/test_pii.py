@@ -78,7 +78,7 @@ def test_disclosure_is_mutual_information_over_information_content(corpus):
     information = math.log(206 / 5)
     shares = {"quuxton": 1.0, "94110": 1.0, "zorblat": 1 + math.log(5 / 6) / information}
     shares |= {"in": 1.0, "at": 1.0}
-    assert_rows(disclosures(corpus), [("email:zq@mail.example", *pair) for pair in shares.items()])
+    assert_rows(disclosures(corpus), [("zq@mail.example", *pair) for pair in shares.items()])
 
 
 @pytest.mark.usefixtures("either_join")

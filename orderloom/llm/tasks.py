@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 _SLICE_SIZE = 2 * 2**20
 _LONGEST_CACHED_KEY = 64
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class _ByValue:
@@ -60,8 +61,12 @@ def in_slices(values: pa.Array, sizes: pa.Array) -> Iterator[pa.Array]:
 def map_texts(text: Column | str, function: Callable[[list[bytes]], pa.Array], kind: str) -> Column:
     """A column of type `kind`, made by a function from whole UTF-8 texts to one value for each.
 
-    A null text is passed as an empty one.
+    A null text is passed as an empty one. Spark's default of 10,000 rows a batch is a lot of text
+    to hold several copies of, so a session that sets no limit in bytes is given one.
     """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, 2 * _SLICE_SIZE)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:

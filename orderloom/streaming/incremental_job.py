@@ -49,12 +49,12 @@ def refresh_bronze(landing: Landing, namespace: Namespace, *, full_refresh: bool
     """
     spark, bronze = namespace.spark, namespace.table(BRONZE)
     version = None if full_refresh else bronze.current()
-    if version is None or version.bookmark["provisional"]:
-        schema = landing.initial_schema(spark)
-        if version is None or schema:
-            columns = landing.stream(spark, schema).schema
-            version = bronze.clear(columns, {"provisional": schema is None})
-    sink_stream(landing.stream(spark, version.schema), bronze)
+    settled = version is not None and not version.bookmark["provisional"]
+    schema = version.schema if settled else landing.initial_schema(spark)
+    rows = landing.stream(spark, schema)
+    if version is None or (schema and not settled):
+        bronze.clear(rows.schema, {"provisional": schema is None})
+    sink_stream(rows, bronze)
 
 
 def append_silver(

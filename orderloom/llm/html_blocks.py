@@ -16,8 +16,10 @@ BLOCK_TAGS = frozenset(
 LAYOUT_TAGS = frozenset("article aside body dialog div footer form header main nav td".split())
 # Inline elements whose text is no part of the page's prose.
 CONTROL_TAGS = frozenset("audio button canvas label object select svg template video".split())
-# Words that mark a span as no part of the sentence around it.
-_SKIPPED_SPANS = frozenset("ad ads advert advertisement hidden sponsored".split())
+SUBHEADING_TAGS = frozenset("h2 h3 h4 h5 h6".split())
+# Inline elements, and the words that mark one as no part of the sentence around it.
+_PHRASE_TAGS = frozenset("a b em font i ins small span strong sub sup u".split())
+_SKIPPED_PHRASES = frozenset("ad ads advert advertisement hidden sponsored".split())
 # For a start tag: the open elements that it ends, and those beyond which it does not look for them.
 _IMPLIED_ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -39,7 +41,14 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_STATE_CLASS = re.compile(r"\b(?:has|no|with|without)[-_]\S*")
+_STATE_CLASS = re.compile(r"\b(?:has|no|with|without)[-_]\S*|(?<=\s)(?:tag|category)-\S*")
+_SELF_CLOSING = ("/", " /", "\n/", "\t/", '"/', "'/")
+# Captions that say what a part of the page is, and that no section of an article would have.
+_CAPTION = re.compile(
+    r"\W*(?:\d+ )?(?:(?:reader )?comments|replies|leave a (?:comment|reply)|advertisement"
+    r"|related (?:articles|posts|stories))[\W\d]*",
+    re.IGNORECASE,
+)
 _LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -63,17 +72,24 @@ class Block:
     linked: int
 
 
+def _words(name: str) -> set[str]:
+    return {part.lower() for part in _NAME_PART.findall(name)}
+
+
 def _naming_words(attributes: str) -> frozenset[str]:
-    """The words of an element's class, id and role, and `hidden` if it is not shown.
+    """The words of an element's class, id, role and caption, and `hidden` if it is not shown.
 
-    A class such as `has-sidebar` says what an element holds, not what it is, and is left out.
+    A class such as `has-sidebar`, or a further one such as `tag-social`, says what an element holds
+    or is about, not what it is, and is left out.
     """
     words = set()
     for name, *quoted in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(quoted)
-        if name in ("class", "id", "role"):
-            words.update(map(str.lower, _NAME_PART.findall(_STATE_CLASS.sub("", value))))
-        elif name == "hidden" or (name == "style" and _INVISIBLE.search(value)):
+        is_caption = name == "aria-label" and _CAPTION.fullmatch(value)
+        is_invisible = name == "style" and _INVISIBLE.search(value)
+        if is_caption or name in ("class", "id", "role", "itemprop"):
+            words.update(_words(_STATE_CLASS.sub("", value)))
+        elif is_invisible or name == "hidden" or (name, value) == ("aria-hidden", "true"):
             words.add("hidden")
     return frozenset(words)
 
@@ -88,11 +104,12 @@ class Page:
 
 @dataclass(eq=False)
 class _Element:
-    """A block element or control, and the number of blocks and line breaks below it."""
+    """A block element or control, the number of its first block, and the lines below it."""
 
     parent: "_Element | None"
     tag: str
     words: frozenset[str] = frozenset()
+    first_block: int = 0
     lines: int = 0
 
 
@@ -107,18 +124,25 @@ class _Reader:
     def __init__(self):
         self.elements, self.texts = [_Element(None, "body")], []
         self.open, self.depths = [*self.elements], defaultdict(list)
-        self.pieces, self.linked, self.link_depth, self.skipped_spans = [], 0, 0, 0
+        self.pieces, self.linked, self.link_depth, self.skipped = [], 0, 0, []
 
     def add_text(self, raw: str) -> None:
-        if not self.skipped_spans:
+        if not self.skipped:
             self.pieces.append(_decode(raw))
             self.linked += len(self.pieces[-1].strip()) if self.link_depth else 0
 
     def end_block(self) -> None:
         if text := " ".join("".join(self.pieces).split()):
+            self._name_by_caption(self.open[-1], text)
             self.texts.append((self.open[-1], text, min(self.linked, len(text))))
             self.open[-1].lines += 1
-        self.pieces, self.linked, self.skipped_spans = [], 0, 0
+        self.pieces, self.linked, self.skipped = [], 0, []
+
+    def _name_by_caption(self, heading: _Element, text: str) -> None:
+        """A heading such as "3 comments" names the element that it opens, as a class would."""
+        if heading.tag in SUBHEADING_TAGS and _CAPTION.fullmatch(text):
+            if heading.parent.parent and heading.parent.first_block == len(self.texts):
+                heading.parent.words |= _words(text)
 
     def _innermost(self, tags: Iterable[str]) -> int:
         return max([self.depths[tag][-1] for tag in tags if self.depths[tag]], default=0)
@@ -137,7 +161,7 @@ class _Reader:
         if tag in _IMPLIED_ENDS:
             self.close(*_IMPLIED_ENDS[tag])
         self.depths[tag].append(len(self.open))
-        self.open.append(_Element(self.open[-1], tag, _naming_words(attributes)))
+        self.open.append(_Element(self.open[-1], tag, _naming_words(attributes), len(self.texts)))
         self.elements.append(self.open[-1])
 
     def pass_inline(self, tag: str, attributes: str, is_end: bool) -> None:
@@ -146,10 +170,13 @@ class _Reader:
         elif tag in ("br", "hr"):
             self.add_text(" ")
             self.open[-1].lines += 1
-        elif tag == "span" and self.skipped_spans:
-            self.skipped_spans += -1 if is_end else 1
-        elif tag == "span" and not is_end and _naming_words(attributes) & _SKIPPED_SPANS:
-            self.skipped_spans = 1
+        if not self.skipped:
+            if tag in _PHRASE_TAGS and attributes and _naming_words(attributes) & _SKIPPED_PHRASES:
+                self.skipped.append(tag)
+        elif tag == self.skipped[-1] and is_end:
+            self.skipped.pop()
+        elif tag == self.skipped[-1]:
+            self.skipped.append(tag)
 
     def page(self) -> Page:
         """Elements with the same steps share a path.
@@ -184,7 +211,7 @@ def read_page(html: str) -> Page:
             reader.end_block()
             if markup["slash"]:
                 reader.close([tag])
-            elif not markup["attributes"].endswith("/"):
+            elif markup["attributes"][-2:] not in _SELF_CLOSING:
                 reader.start(tag, markup["attributes"])
         elif tag:
             reader.pass_inline(tag, markup["attributes"], is_end=bool(markup["slash"]))

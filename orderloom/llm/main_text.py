@@ -9,12 +9,21 @@ above a threshold are the content.
 
 import re
 from collections import Counter, defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from orderloom.llm.html_blocks import CONTROL_TAGS, LAYOUT_TAGS, Block, Page, TagPath, read_page
+from orderloom.llm.html_blocks import (
+    CONTROL_TAGS,
+    LAYOUT_TAGS,
+    SUBHEADING_TAGS,
+    Block,
+    Page,
+    TagPath,
+    read_page,
+)
 from orderloom.llm.tasks import map_texts
 
 _PUNCTUATION = re.compile("[.,;:!?…、。，；：！？،؟।]")
@@ -29,11 +38,15 @@ _FURNITURE_WORDS = frozenset(
     share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar
     widget""".split()
 )
-# Elements and words by which a page marks its article.
+# Those that keep their meaning when run together with another word, as in `commentlist`.
+_FURNITURE_STEM = re.compile("advert|comment(?!ar)|cookie|footer|menu|newsletter|sidebar")
+# Elements and words by which a page marks its article itself, or the wider area that holds it.
+_STORY_WORDS = frozenset("article entry post story".split())
 _ARTICLE_TAGS = frozenset({"article", "main"})
-_ARTICLE_WORDS = frozenset("article content entry main post story".split())
+_ARTICLE_WORDS = _STORY_WORDS | {"content", "main"}
 
 _MAX_LINKED_SHARE = 0.5
+_LONGEST_SIGNATURE = 40
 _MARKED_ARTICLE_BONUS = 3.0
 _HEADLINE_BONUS = 3.0
 _FADE_PER_BOX = 0.3
@@ -66,70 +79,144 @@ def _aggregate(page: Page) -> dict[TagPath, _Totals]:
     return dict(totals)
 
 
-def _furniture(page: Page, totals: dict[TagPath, _Totals]) -> set[TagPath]:
-    """The paths at or below an element that is marked as no part of the article.
+def _at_or_below(page: Page, test: Callable[[TagPath], object]) -> set[TagPath]:
+    found = set()
+    for path in page.paths:
+        if path.parent in found or test(path):
+            found.add(path)
+    return found
 
-    A mark is void on a wrapper, such as a form around the whole page: an element that holds
-    `main`, or the page's only headline together with most of its paragraphs and text.
-    """
-    length, inside = Counter(), defaultdict(Counter)
+
+def _marks(path: TagPath) -> set[str]:
+    """The names by which a path's last element says that it is no part of the article."""
+    stems = _FURNITURE_STEM.findall(" ".join(path.words))
+    return {path.tag} & _FURNITURE_TAGS | path.words & _FURNITURE_WORDS | {*stems}
+
+
+def _is_article(path: TagPath) -> bool:
+    return path.tag in _ARTICLE_TAGS or bool(path.words & _ARTICLE_WORDS)
+
+
+def _headline(page: Page) -> TagPath | None:
+    """The path of the only `h1` in what the page marks as a story, if there is one."""
+    in_story = _at_or_below(page, lambda path: path.tag == "article" or path.words & _STORY_WORDS)
+    found = [path for path in in_story if path.tag == "h1"]
+    return found[0] if sum(path.elements for path in found) == 1 else None
+
+
+def _contents(page: Page, totals: dict[TagPath, _Totals]) -> dict[TagPath | None, Counter]:
+    """What lies at or below each path, and under None in the whole page."""
+    inside = defaultdict(Counter)
     for path in reversed(page.paths):
+        held = inside[path]
         if path in totals:
-            length[path] += totals[path].length - totals[path].linked
+            held["plain"] += totals[path].length - totals[path].linked
+            held["linked"] += totals[path].linked
         if path.tag in ("main", "h1", "p"):
-            inside[path][path.tag] += path.elements
-        length[path.parent] += length[path]
-        inside[path.parent].update(inside[path])
+            held[path.tag] += path.elements
+        if _is_article(path) and not _marks(path):
+            held["article"] += path.elements
+        inside[path.parent].update(held)
+    return inside
+
+
+def _is_wrapper(path: TagPath, held: Counter, whole: Counter) -> bool:
+    """Whether an element holds `main`, or most of the page with all signs of its article."""
+    most = 2 * held["plain"] > whole["plain"] and 2 * held["p"] > whole["p"]
+    sign = "h1" if whole["h1"] or "comment" in _marks(path) else "article"
+    return held["main"] > 0 or (most and held[sign] == whole[sign] > 0)
 
-    furniture, whole = set(), inside[None]
-    for path in page.paths:
-        marked = path.tag in _FURNITURE_TAGS or path.words & _FURNITURE_WORDS
-        held = inside[path]
-        most = 2 * length[path] > length[None] and 2 * held["p"] > whole["p"]
-        wrapper = held["main"] or (most and held["h1"] == whole["h1"] > 0)
-        if path.parent in furniture or (marked and not wrapper):
-            furniture.add(path)
-    return furniture
 
+def _furniture(
+    page: Page, totals: dict[TagPath, _Totals], headline: TagPath | None
+) -> set[TagPath]:
+    """The paths at or below a marked element, and the headings of lists of links.
 
-def _boxes(page: Page) -> dict[TagPath, TagPath]:
-    """For each path, the innermost layout element on it."""
+    A mark is void on a wrapper, such as a form around the whole page. The story's headline stays
+    even in a header.
+    """
+    inside, marks = _contents(page, totals), defaultdict(set)
+    for path in page.paths:
+        around = inside[path.parent]
+        if path.tag in SUBHEADING_TAGS and around["linked"] > around["plain"] and not around["p"]:
+            marks[path] = {"menu"}
+        elif (found := _marks(path)) and not _is_wrapper(path, inside[path], inside[None]):
+            marks[path] = found
+    furniture = _at_or_below(page, marks.get)
+    if headline in _at_or_below(page, lambda path: marks[path] - {"header"}):
+        return furniture
+    return furniture - {headline}
+
+
+def _boxes(page: Page, furniture: set[TagPath]) -> dict[TagPath, TagPath]:
+    """For each path, the innermost layout element on it that is no furniture."""
     boxes = {}
     for path in page.paths:
-        boxes[path] = path if path.tag in LAYOUT_TAGS else boxes[path.parent]
+        is_box = path.tag in LAYOUT_TAGS and path not in furniture
+        boxes[path] = path if is_box else boxes[path.parent]
     return boxes
 
 
-def _pooled(page: Page, prose: dict[TagPath, _Totals], boxes: dict[TagPath, TagPath]) -> Counter:
+def _signed_cards(prose: dict[TagPath, _Totals]) -> dict[TagPath, int]:
+    """Repeated elements that each open with a short line and go on with prose, and their number.
+
+    That is the shape of reader comments, whatever they are called: a name or date, then a text.
+    """
+    signed, cards = {}, {}
+    for path, totals in prose.items():
+        is_short = totals.length <= _LONGEST_SIGNATURE * totals.blocks
+        for card in (path, path.parent):
+            if card and card.tag in ("div", "li") and card.elements > 2:
+                signs = is_short and path.tag not in SUBHEADING_TAGS
+                is_signed = signed.setdefault(card, signs and totals.blocks >= card.elements)
+                if is_signed and not is_short:
+                    cards[card] = card.elements
+    return cards
+
+
+def _pooled(
+    page: Page,
+    prose: dict[TagPath, _Totals],
+    boxes: dict[TagPath, TagPath],
+    cards: dict[TagPath, int],
+) -> Counter:
     """The fused scores of each box's paths together.
 
-    A box that repeats, as comments and teasers do, counts for less; one that holds the headline or
-    lies in what the page marks as its article counts for more.
+    A box or list item that repeats, as teasers do, counts for less, and signed cards count as one.
+    A box that holds the headline or lies in what the page marks as its article counts for more.
     """
-    marked, scores = set(), Counter()
-    for path in page.paths:
-        if path.parent in marked or path.tag in _ARTICLE_TAGS or path.words & _ARTICLE_WORDS:
-            marked.add(path)
+    marked, scores = _at_or_below(page, _is_article), Counter()
     for path, totals in prose.items():
         bonus = _MARKED_ARTICLE_BONUS if path in marked else 1
-        scores[boxes[path]] += bonus * totals.fused() / boxes[path].elements ** 0.5
+        unit = path.parent if path.parent and path.parent.tag == "li" else boxes[path]
+        repeats = cards.get(path.parent) or cards.get(path) or unit.elements**0.5
+        scores[boxes[path]] += bonus * totals.fused() / repeats
     for box in {boxes[path] for path in prose if path.tag == "h1"}:
         scores[box] *= _HEADLINE_BONUS
     return scores
 
 
-def _smoothed(page: Page, scores: Counter, boxes: dict[TagPath, TagPath]) -> Counter:
-    """Each box's highest score from any box, faded for every boundary between the two."""
-    scores, in_article, fades = scores.copy(), set(), {}
+def _smoothed(
+    page: Page, scores: Counter, boxes: dict[TagPath, TagPath], cards: dict[TagPath, int]
+) -> Counter:
+    """Each box's highest score from any box, faded for every boundary between the two.
+
+    Boundaries count for little inside an article, around table cells that hold data, and on the
+    way up from boxes that serve as paragraphs.
+    """
+    scores, fades = scores.copy(), {}
+    in_article = _at_or_below(page, lambda path: path.tag == "article")
+    parents = {path.parent for path in page.paths}
     for path in page.paths[1:]:
-        if path.parent in in_article or path.tag == "article":
-            in_article.add(path)
         if boxes[path] is path:
-            inner = path.parent in in_article and path.tag != "article"
+            apart = path.tag == "article" or (path in cards and path.parent.tag != "article")
+            inner = path.parent in in_article and not apart
             is_data_cell = path.tag == "td" and scores[path] < scores[boxes[path.parent]]
             fades[path] = _FADE_INSIDE_ARTICLE if inner or is_data_cell else _FADE_PER_BOX
     for box, fade in reversed(fades.items()):
-        scores[boxes[box.parent]] = max(scores[boxes[box.parent]], fade * scores[box])
+        are_paragraphs = box.tag == "div" and box.elements > 2 and box not in parents
+        upwards = _FADE_INSIDE_ARTICLE if are_paragraphs else fade
+        scores[boxes[box.parent]] = max(scores[boxes[box.parent]], upwards * scores[box])
     for box, fade in fades.items():
         scores[box] = max(scores[box], fade * scores[boxes[box.parent]])
     return scores
@@ -144,16 +231,19 @@ def main_text(html: str, threshold: float = 0.5) -> str:
     """The blocks, joined by spaces, on paths that score at least `threshold` times the best."""
     page = read_page(html)
     totals = _aggregate(page)
-    furniture, boxes = _furniture(page, totals), _boxes(page)
+    headline = _headline(page)
+    furniture = _furniture(page, totals, headline)
     prose = {path: found for path, found in totals.items() if path not in furniture}
-    scores = _smoothed(page, _pooled(page, prose, boxes), boxes)
+    boxes, cards = _boxes(page, furniture), _signed_cards(prose)
+    scores = _smoothed(page, _pooled(page, prose, boxes, cards), boxes, cards)
     bar = threshold * max(scores.values(), default=0)
     bars = {"h1": bar / _HEADLINE_BONUS}
     content = {path for path in prose if scores[boxes[path]] >= bars.get(path.tag, bar)}
     return " ".join(
         block.text
         for block in page.blocks
-        if block.path in content and not _is_menu_entry(block, prose[block.path])
+        if block.path in content
+        and (block.path is headline or not _is_menu_entry(block, prose[block.path]))
     )
 
 

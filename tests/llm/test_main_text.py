@@ -71,6 +71,72 @@ def test_text_is_decoded_and_joined(page, text):
     assert main_text(page) == (everything if text is None else text)
 
 
+# In each, the article is the headline `Title`, then `{first}` and `{rest}`.
+TRAPS = {
+    "headline in a header": "<article><header><h1>Title</h1><p>By Ann</header>{first}{rest}",
+    "headline in a named header": """<div class=post><div class=entry-header><h1>Title</h1></div>
+        <div class=entry-content>{first}{rest}</div></div>""",
+    "site name in a story's wrapper": """<div class=post-page><header><h1>Site</h1></header>
+        <div class=x><h1>Title</h1>{first}{rest}</div></div>""",
+    "linked headline": "<article><h1><a href=/self>Title</a></h1>{first}{rest}</article>",
+    "topics as classes": '<div class="post tag-social category-legal"><h2>Title</h2>{first}{rest}',
+    "wrapper named after its sidebar": """<div class=sidebar-right><div class=content>
+        <h2>Title</h2>{first}{rest}</div><div class=sidebar>{first}</div></div>""",
+    "form around a page without h1": "<form><article><h2>Title</h2>{first}{rest}</article></form>",
+    "comments as articles": """<div class=x><h2>Title</h2>{first}{rest}</div>
+        <div id=comments><article>{cards}</article></div>""",
+    "comments in a list": "<div class=x><h1>Title</h1>{first}{rest}</div><div><ul>{items}</div>",
+    "nameless comments": "<div class=x><h1>Title</h1>{first}{rest}</div><div class=y>{cards}</div>",
+    "nameless comments inside": "<article><h1>Title</h1>{first}{rest}<div>{cards}</div></article>",
+    "comments by heading": """<section><h1>Title</h1>{first}{rest}</section>
+        <section><h3>2 Comments</h3>{first}{rest}</section>""",
+    "comments by label": "<h1>Title</h1>{first}{rest}<section aria-label=Comments>{rest}</section>",
+    "run-together name": "<h1>Title</h1>{first}{rest}<ol class=commentlist>{items}</ol>",
+    "heading of links": """<article><h1>Title</h1>{first}{rest}<div class=x><h3>More</h3>
+        <ul><li><a href=/1>One story</a><li><a href=/2>Another</a></ul></div></article>""",
+    "inline advert": "<h1>Title</h1>{first}<ins class=ad-slot>Buy <b>it</b> now.</ins>{rest}",
+    "hidden parts": '<h1>Title<b hidden>x</b></h1>{first}<p aria-hidden="true">Wait</p>{rest}',
+    "slash in a bare value": "<h1>Title</h1>{first}<div class=ad data-to=/x/>Buy.</div>{rest}",
+}
+
+
+@pytest.mark.parametrize("trap", TRAPS)
+def test_misleading_markup_neither_loses_nor_adds_text(draw, trap):
+    for _ in range(20):
+        first, *rest = (prose(draw, draw.randint(30, 80)) for _ in range(3))
+        remarks = [f"<b>user</b><p>{prose(draw, 40)}</p>" for _ in range(40)]
+        page = TRAPS[trap].format(
+            first=f"<p>{first}</p>",
+            rest="".join(f"<p>{text}</p>" for text in rest),
+            cards="".join(f"<div class=z>{remark}</div>" for remark in remarks),
+            items="".join(f"<li>{remark}" for remark in remarks),
+        )
+        assert main_text(page) == " ".join(["Title", first, *rest])
+
+
+@pytest.mark.parametrize(
+    "part",
+    [
+        "<h2>{heading}</h2><div>{text}</div>",
+        "<div class=part><h2>{heading}</h2><p>{text}</p></div>",
+        "<section><h2>{heading}</h2><p>{text}</p></section>",
+        "<ol><li><b>{heading}</b><p>{text}</p></ol>",
+    ],
+)
+def test_an_article_of_repeated_parts_keeps_them_all(draw, part):
+    parts = [(heading, prose(draw, 50)) for heading in ("Search", "Discussion", "Related work")]
+    body = "".join(part.format(heading=heading, text=text) for heading, text in parts)
+    page = f"<div class=x><h1>Title</h1>{body}</div><div class=y><p>{prose(draw, 15)}</div>"
+    assert main_text(page) == " ".join(["Title", *map(" ".join, parts)])
+
+
+def test_labelled_steps_of_an_article_are_not_taken_for_comments(draw):
+    intro, steps = prose(draw, 80), [(f"Step {n}", prose(draw, 30)) for n in range(5)]
+    body = "".join(f"<div class=x><b>{label}</b><p>{text}</p></div>" for label, text in steps)
+    page = f"<article><h1>Title</h1><p>{intro}</p>{body}</article>"
+    assert main_text(page) == " ".join(["Title", intro, *map(" ".join, steps)])
+
+
 def test_deep_and_long_pages_are_read_whole():
     assert main_text("<div>" * 20_000 + "deep" + "</p>" * 20_000) == "deep"
     assert main_text("<article>" + "<p>Go on." * 50_000) == " ".join(["Go on."] * 50_000)

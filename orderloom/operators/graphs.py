@@ -63,7 +63,8 @@ def _moves(numbered: DataFrame, links: DataFrame, node_count: int, damping: floa
     """What each `target` gets in a step: `chance` times the score of `id`, plus a fixed `jump`.
 
     Dead ends pass their score to all nodes by way of one extra node. That keeps the moves as sparse
-    as the links and needs no total per step; it scales all final scores by the same factor.
+    as the links and needs no total per step; it scales all final scores by the same factor. Every
+    node also has an empty move to itself, which shows a step the score that it started from.
     """
     relay, node, nothing = F.lit(_RELAY).cast("long"), F.col("id"), F.lit(0.0)
     followed = (
@@ -75,40 +76,47 @@ def _moves(numbered: DataFrame, links: DataFrame, node_count: int, damping: floa
         followed,
         numbered.where(F.isnull("outgoing")).select(node, relay, F.lit(damping), nothing),
         numbered.select(relay, node, *(F.lit(p / node_count) for p in (damping, 1 - damping))),
+        numbered.select(node, node, nothing, nothing),
         numbered.sparkSession.range(1).select(relay, relay, nothing, nothing),
     )
     return stack(part.toDF("id", "target", "chance", "jump") for part in parts).hint("rebalance")
 
 
+def _step(scored_moves: DataFrame) -> DataFrame:
+    """Each `id` with its next `score` and the one `before`, from moves that carry a `score`."""
+    return scored_moves.groupBy(F.expr("target AS id")).agg(
+        F.expr("sum(score * chance + jump) AS score"),
+        F.expr("max(if(id = target, score, NULL)) AS before"),
+    )
+
+
 def pagerank(
     nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-10
 ) -> DataFrame:
     """`node` and its weighted PageRank `score`; the scores add up to 1.
 
     Takes `node` values, and links among them with `source`, `target` and a positive `weight`. A
-    node without outgoing links always jumps. Steps are taken until the scores, all together, move
-    by less than `tolerance`, or until the damping alone guarantees that accuracy.
+    node without outgoing links always jumps. Steps are taken until one moves the scores, all
+    together, so little that they are within `tolerance` of their limit, or until the damping alone
+    guarantees that accuracy.
     """
     numbered, node_count = _numbered(nodes, links)
     if not node_count:
         return numbered.select("node", F.lit(0.0).alias("score"))
     moves = materialize(_moves(numbered, links, node_count, damping))
-    target, inflow = F.expr("target AS id"), F.expr("sum(score * chance + jump) AS score")
 
-    scores = numbered.select("id", F.lit(1 / node_count).alias("score"))
-    scores = scores.union(nodes.sparkSession.range(1).select(F.lit(_RELAY), F.lit(0.0)))
+    scores = _step(moves.withColumn("score", F.expr(f"if(id = {_RELAY}, 0, 1D / {node_count})")))
     enough_steps = math.ceil(math.log(tolerance / 2, damping))
     for _ in range(0, enough_steps, _STEPS_PER_CHECKPOINT):
-        before = scores.select("id", F.col("score").alias("before"))
         for _ in range(_STEPS_PER_CHECKPOINT):
             lookup = as_lookup(scores.select("id", "score"), (node_count + 1) * _SCORE_BYTES)
-            scores = moves.join(lookup, "id").groupBy(target).agg(inflow)
+            scores = _step(moves.join(lookup, "id"))
         scores, measured = materialize_with(
-            scores.join(before, "id"),
+            scores,
             moved=F.expr("sum(abs(score - before))"),
             on_nodes=F.expr(f"sum(if(id = {_RELAY}, 0, score))"),
         )
-        if measured["moved"] < tolerance:
+        if measured["moved"] * damping / (1 - damping) < tolerance:
             break
     score = (F.col("score") / measured["on_nodes"]).alias("score")
     return numbered.join(scores, "id").select("node", score)

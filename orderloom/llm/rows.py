@@ -40,7 +40,13 @@ def join_lookup(
     rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left"
 ) -> DataFrame:
     """Join rows that may have hot keys: by broadcast if the table is small, else with salt."""
-    stored, small = store_lookup(table)
+    return join_stored(rows, *store_lookup(table), key, how)
+
+
+def join_stored(
+    rows: DataFrame, stored: DataFrame, small: bool, key: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """`join_lookup` with a table that has been through `store_lookup` already."""
     if small:
         return rows.join(F.broadcast(stored), list(key), how)
     (hot,) = find_hot(rows, key)

@@ -3,34 +3,86 @@
 Pairs exist only inside a task. What leaves it is a spanning forest: one row per linked member.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.rows import join_lookup
+from orderloom.llm.rows import join_lookup, join_stored, store_lookup
+from orderloom.operators.frames import materialize, stack
 from orderloom.operators.graphs import connected_components
 
+_SLICES_PER_KEY = 4
 
-def deal_into_tiles(members: DataFrame, slice_rows: int) -> DataFrame:
+
+def _with_slices(members: DataFrame, slice_rows: int, clique: Column) -> tuple[DataFrame, int]:
+    """Add the bucket's `slices`, the row's `own` one and how many it `meets`; and the most slices.
+
+    A bucket's largest clique fills its last slices, which meet only those before them.
+    """
+    largest = F.max(F.when(F.isnotnull("clique"), F.struct("count", "clique")))
+    bound = F.zeroifnull(largest["count"])
+    loose_slices = F.ceil((F.sum("count") - bound) / slice_rows)
+    crowded, small = store_lookup(
+        members.groupBy("bucket", clique.alias("clique"))
+        .count()
+        .groupBy("bucket")
+        .agg(
+            F.sum("count").alias("rows"),
+            largest["clique"].alias("largest"),
+            loose_slices.alias("loose"),
+            (loose_slices + F.ceil(bound / slice_rows)).alias("slices"),
+        )
+        .where(F.col("rows") > slice_rows)
+    )
+    slices, loose, lot = F.col("slices"), F.col("loose"), F.xxhash64("node")
+    is_bound = clique == F.col("largest")
+    own = F.when(is_bound, loose + F.pmod(lot, slices - loose)).otherwise(F.pmod(lot, loose))
+    sliced = join_stored(members, crowded, small, ["bucket"]).fillna(1, ["slices", "loose"])
+    sliced = sliced.withColumns({"own": own, "meets": F.when(is_bound, loose).otherwise(slices)})
+    return sliced, crowded.agg(F.max("slices")).first()[0] or 1
+
+
+def deal_into_tiles(
+    members: DataFrame,
+    slice_rows: int,
+    *,
+    clique: str | None = None,
+    refinements: Iterable[Sequence[Column]] = (),
+) -> DataFrame:
     """Arrange rows with a `bucket` and a `node` so that any two of a bucket meet in a `tile`.
 
     A bucket of up to `slice_rows` distinct nodes is one tile. A larger one is cut into slices of
     about that size, and each slice and each pair of slices is a tile that any task may get. `side`
     is 0 in the tile of one slice, and tells the two slices of a pair apart as -1 and 1.
+
+    That takes a copy of each row per slice, which a caller can spare a huge bucket in two ways.
+    `clique` names a column whose equal values mark rows that need not meet. Each of `refinements`
+    lists keys of which any two rows that must meet share one; a bucket that is still huge is split
+    by the next list.
     """
-    crowded = members.groupBy("bucket").agg(F.ceil(F.count("*") / slice_rows).alias("slices"))
-    slices = F.coalesce("slices", F.lit(1))
-    own, other = F.pmod(F.xxhash64("node"), slices), F.col("other")
+    marker = F.col(clique) if clique else F.lit(None).cast("int")
+    (sliced, most), settled = _with_slices(members, slice_rows, marker), []
+    for keys in refinements:
+        limit = _SLICES_PER_KEY * len(keys)
+        if most <= limit:
+            break
+        settled.append(sliced.where(F.col("slices") <= limit))
+        huge = materialize(sliced.where(F.col("slices") > limit).select(*members.columns))
+        finer = F.explode(F.array(*(F.xxhash64("bucket", key) for key in keys)))
+        sliced, most = _with_slices(huge.withColumn("bucket", finer), slice_rows, marker)
+
+    own, other = F.col("own"), F.col("other")
     partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        join_lookup(members, crowded.where("slices > 1"), ["bucket"])
-        .withColumn("other", F.explode(F.sequence(F.lit(0), slices - 1)))
+        stack([*settled, sliced])
+        .where("meets > 0")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("meets") - 1)))
         .select(
             *members.columns,
-            (F.least(own, other) * slices + F.greatest(own, other)).alias("tile"),
+            (F.least(own, other) * F.col("slices") + F.greatest(own, other)).alias("tile"),
             F.signum(own - other).cast("byte").alias("side"),
         )
         .repartition(partitions, "bucket", "tile")

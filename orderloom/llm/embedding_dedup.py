@@ -3,6 +3,10 @@
 Between unit vectors a cosine threshold is a distance threshold. Each of several tables projects the
 unit vectors on Gaussian directions and cuts every projection into intervals; vectors that share all
 intervals of a table share a bucket, and only those are compared, by their exact cosine.
+
+A large group of near copies would crowd its buckets in every table. Vectors within half the
+threshold's angle of such a group's centre form a clique: by the triangle inequality they are all
+linked, so their links are counted instead of compared. They still meet everything else as usual.
 """
 
 import math
@@ -27,6 +31,8 @@ _FEWEST_PROJECTIONS = 4
 _EXPECTED_BUCKET_ROWS = 512
 _TABLE_BITS = 16
 _FIXED_POINT = 2.0**18
+_FEWEST_SIGHTINGS = 4
+_ROUNDING_SLACK = 1e-9
 
 
 def collision_chance(distance: float, interval: float) -> float:
@@ -79,6 +85,43 @@ class HashTables:
         return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
+def _crowd_centres(units: np.ndarray, threshold: float, fewest: float) -> np.ndarray:
+    """The directions of groups of at least `fewest` linked unit vectors, the largest first."""
+    close, centres = units @ units.T >= threshold, []
+    sizes = close.sum(axis=1)
+    while sizes.max(initial=0) >= fewest:
+        members = close[sizes.argmax()].copy()
+        total = units[members].sum(axis=0)
+        centres.append(total / np.linalg.norm(total))
+        sizes -= close[:, members].sum(axis=1)
+        close[:, members] = False
+    return np.array(centres)
+
+
+def _with_cliques(
+    nodes: DataFrame, centres: np.ndarray, tables: HashTables, threshold: float
+) -> DataFrame:
+    """Add `clique`: the first centre within half the threshold's angle, or null if none is."""
+    if not len(centres):
+        return nodes.withColumn("clique", F.lit(None).cast("int"))
+    near_enough = math.sqrt((1 + threshold) / 2) + _ROUNDING_SLACK
+
+    @F.arrow_udf("int")
+    def clique(vectors: pa.Array) -> pa.Array:
+        near = tables.units(vectors) @ centres.T >= near_enough
+        return pa.array(near.argmax(axis=1), pa.int32(), mask=~near.any(axis=1))
+
+    return materialize(nodes.withColumn("clique", clique("vector")))
+
+
+def _clique_links(nodes: DataFrame) -> DataFrame:
+    """The links within cliques, in the form of `_link_tiles`. The sample bounds their number."""
+    members = nodes.where(F.isnotnull("clique"))
+    cliques = members.groupBy("clique").agg(F.min("node").alias("b"), F.sum("copies").alias("size"))
+    joined = members.join(F.broadcast(cliques), "clique")
+    return joined.selectExpr("node AS a", "b", "size - copies AS partners")
+
+
 def _new_links(
     units: np.ndarray, sides: np.ndarray, table: int, tables: HashTables, threshold: float
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -105,13 +148,15 @@ def _link_tiles(
         nodes, copies, buckets, sides = (
             rows[name].to_numpy() for name in ("node", "copies", "bucket", "side")
         )
-        units = tables.units(rows["vector"])
+        units, cliques = tables.units(rows["vector"]), rows["clique"].fill_null(-1).to_numpy()
         roots, partners = np.arange(len(rows)), np.zeros(len(rows), np.int64)
         for start, end in pairwise(offsets):
             if end - start > 1:
                 table = buckets[start] % 2**_TABLE_BITS
                 found = _new_links(units[start:end], sides[start:end], table, tables, threshold)
                 a, b = found[0] + start, found[1] + start
+                uncounted = (cliques[a] != cliques[b]) | (cliques[a] < 0)
+                a, b = a[uncounted], b[uncounted]
                 np.add.at(partners, a, copies[b])
                 np.add.at(partners, b, copies[a])
                 unite(roots, a, b)
@@ -127,13 +172,16 @@ def near_duplicate_vectors(
     recall: float = 0.99,
     seed: int = 0,
     slice_rows: int = 1024,
+    sample_rows: int = 2048,
 ) -> DataFrame:
     """`vec_id`, `n_links`, `component_id` and `kept` for every row with `vec_id` and `embedding`.
 
     No pair with a cosine below `threshold` is linked. A pair exactly at it is found with a chance
     of at least `recall` at any table size, closer ones more surely, and equal vectors always.
     `component_id` is the smallest id that links reach, and that row is `kept`. Equal vectors are
-    compared once, and a crowded bucket is spread over tiles of `slice_rows` by `slice_rows`.
+    compared once, and a crowded bucket is spread over tiles of `slice_rows` by `slice_rows`. The
+    centres of cliques come from a sample of `sample_rows` vectors; a group that it misses goes
+    through the tiles, so no link depends on the sample to be found.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing.
     Shorter vectors count as filled up with zeros. Repeated rows link with each other and get equal
@@ -157,6 +205,12 @@ def near_duplicate_vectors(
         width=F.max(F.size("vector")),
     )
     tables = HashTables.draw(measured["nodes"], measured["width"] or 1, threshold, recall, seed)
+    share = min(1.0, sample_rows / max(measured["nodes"], 1))
+    drawn = nodes.where(F.xxhash64("key") / 2.0**64 + 0.5 <= share)
+    sample = drawn.orderBy("key").limit(sample_rows).select("vector").toArrow()
+    fewest = max(_FEWEST_SIGHTINGS, slice_rows * share)
+    centres = _crowd_centres(tables.units(sample["vector"]), threshold, fewest)
+    nodes = _with_cliques(nodes, centres, tables, threshold)
 
     @F.arrow_udf("array<long>")
     def buckets(vectors: pa.Array) -> pa.Array:
@@ -164,10 +218,12 @@ def near_duplicate_vectors(
         keys = np.column_stack([tables.buckets(units, table) for table in range(len(tables))])
         return list_array(np.full(len(units), len(tables)), keys.ravel())
 
-    members = nodes.select("node", "copies", "vector", F.explode(buckets("vector")).alias("bucket"))
-    link = partial(_link_tiles, tables=tables, threshold=threshold)
-    forest = deal_into_tiles(members, slice_rows).mapInArrow(link, "a long, b long, partners long")
-    forest = materialize(forest)
+    bucket = F.explode(buckets("vector")).alias("bucket")
+    members = nodes.select("node", "copies", "clique", "vector", bucket)
+    forest = deal_into_tiles(members, slice_rows, clique="clique").mapInArrow(
+        partial(_link_tiles, tables=tables, threshold=threshold), "a long, b long, partners long"
+    )
+    forest = materialize(forest.union(_clique_links(nodes)))
 
     degrees = forest.groupBy(F.col("a").alias("node")).agg(F.sum("partners").alias("partners"))
     linked = (

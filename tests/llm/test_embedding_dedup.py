@@ -21,22 +21,33 @@ def pairs_at(cosine, count, seed):
     return first, cosine * first + math.sqrt(1 - cosine**2) * across
 
 
-@pytest.mark.usefixtures("either_join")
-def test_crowded_buckets_and_copies_count_every_link_once(spark):
-    random = np.random.default_rng(4)
-    centres = np.repeat(random.normal(size=(43, 32)), [300, 40, 2, *[1] * 40], axis=0)
-    near = (centres + random.normal(0, 0.05, centres.shape)) * random.uniform(1, 9, (382, 1))
-    vectors = random.permutation(np.vstack([near, near[[0] * 100 + [-1] * 3]])).astype(np.float32)
+def assert_all_links(spark, vectors, **settings):
     linked = unit(vectors.astype(float)) @ unit(vectors.astype(float)).T >= 0.9
     lowest = brute_force.components(range(len(vectors)), np.argwhere(linked).tolist())
-
     rows = frame(spark, enumerate(vectors.tolist()), EMBEDDINGS)
     assert_rows(
-        near_duplicate_vectors(rows, slice_rows=64),
+        near_duplicate_vectors(rows, slice_rows=64, **settings),
         [(n, int(linked[n].sum()) - 1, first, n == first) for n, first in lowest.items()],
     )
 
 
+@pytest.mark.usefixtures("either_join")
+@pytest.mark.parametrize("sample_rows", [0, 2048], ids=["tiles", "cliques"])
+def test_crowded_buckets_and_copies_count_every_link_once(spark, sample_rows):
+    random = np.random.default_rng(4)
+    centres = np.repeat(random.normal(size=(43, 32)), [300, 40, 2, *[1] * 40], axis=0)
+    near = (centres + random.normal(0, 0.05, centres.shape)) * random.uniform(1, 9, (382, 1))
+    vectors = random.permutation(np.vstack([near, near[[0] * 100 + [-1] * 3]])).astype(np.float32)
+    assert_all_links(spark, vectors, sample_rows=sample_rows)
+
+
+def test_cliques_keep_their_links_with_each_other_and_their_fringe(spark):
+    random = np.random.default_rng(9)
+    centres = np.repeat(np.vstack(pairs_at(0.88, 1, seed=3)), 250, axis=0)
+    noise = random.normal(size=centres.shape) * random.uniform(0.005, 0.05, (500, 1))
+    assert_all_links(spark, (centres + noise).astype(np.float32), recall=1 - 1e-8)
+
+
 def test_pairs_just_above_the_threshold_are_found_and_none_below(spark):
     vectors = np.vstack([*pairs_at(0.9001, 500, seed=5), *pairs_at(0.8999, 500, seed=6)])
     rows = frame(spark, enumerate(vectors.tolist()), EMBEDDINGS)

@@ -4,7 +4,8 @@ Each fingerprint gets a row of Hamming distances to fixed reference fingerprints
 triangle inequality two fingerprints are at least as far apart as their rows differ in any
 coordinate (Micó, Oncina and Vidal, 1994), so most pairs are discarded by the table and only the
 survivors are verified. One table of the whole corpus would need all pairs, so it is sharded by
-blocks of bits in a way that leaves any two close fingerprints together in some shard.
+blocks of bits in a way that leaves any two close fingerprints together in some shard. A shard that
+a large group of near copies crowds is sharded again, by other blocks.
 """
 
 from collections.abc import Iterator
@@ -26,6 +27,7 @@ from orderloom.operators.frames import materialize, materialize_with
 _BITS = 64
 _SHINGLES_PER_VOTE = 2**15
 _EXPECTED_SHARD_ROWS = 64
+_RESHARDINGS = 4
 
 
 @dataclass(frozen=True)
@@ -80,6 +82,19 @@ def shard_masks(fingerprints: int, max_distance: int) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
+def _finer_masks(settings: SimHash) -> Iterator[list[int]]:
+    """Further lists like `shard_masks`, each of which deals the bits into other blocks."""
+    random, bits = np.random.default_rng(settings.seed), 1 << np.arange(_BITS, dtype=np.int64)
+    for _ in range(_RESHARDINGS):
+        blocks = np.array_split(random.permutation(bits), settings.max_distance + 1)
+        yield [int(np.bitwise_or.reduce(block)) for block in blocks]
+
+
+def _shard_keys(masks: list[int]) -> list[Column]:
+    constants = [F.lit(mask).cast("long") for mask in masks]
+    return [F.xxhash64(mask, F.col("node").bitwiseAND(mask)) for mask in constants]
+
+
 def _link_tiles(batches: Iterator[pa.RecordBatch], settings: SimHash) -> Iterator[pa.RecordBatch]:
     """A spanning forest of each tile's close fingerprints.
 
@@ -109,6 +124,14 @@ def _link_tiles(batches: Iterator[pa.RecordBatch], settings: SimHash) -> Iterato
         yield pa.record_batch({"a": signed[linked], "b": signed[roots[linked]]})
 
 
+def deal_fingerprints(nodes: DataFrame, node_count: int, settings: SimHash) -> DataFrame:
+    """Arrange distinct fingerprints, each a `node`, so that any two close ones share a tile."""
+    shards = F.array(*_shard_keys(shard_masks(node_count, settings.max_distance)))
+    sharded = nodes.select("node", F.explode(shards).alias("bucket"))
+    finer = map(_shard_keys, _finer_masks(settings))
+    return deal_into_tiles(sharded, settings.slice_rows, refinements=finer)
+
+
 def group_fingerprints(members: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
     """Add `leader`, the smallest `member` reachable by links, to rows with a `fingerprint`.
 
@@ -120,10 +143,7 @@ def group_fingerprints(members: DataFrame, settings: SimHash = SimHash()) -> Dat
         ),
         nodes=F.count("*"),
     )
-    masks = [F.lit(m).cast("long") for m in shard_masks(measured["nodes"], settings.max_distance)]
-    shards = F.array(*(F.xxhash64(mask, F.col("node").bitwiseAND(mask)) for mask in masks))
-    sharded = nodes.select("node", F.explode(shards).alias("bucket"))
-    links = deal_into_tiles(sharded, settings.slice_rows).mapInArrow(
+    links = deal_fingerprints(nodes, measured["nodes"], settings).mapInArrow(
         partial(_link_tiles, settings=settings), "a long, b long"
     )
     shared = (

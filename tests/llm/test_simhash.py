@@ -76,3 +76,18 @@ def test_the_query_finds_the_groups_of_the_shared_documents(spark):
         simhash_groups(spark, data_folder("sf0.01")),
         [(rows[n][0], f"{fingerprints[n]:016x}", rows[first][0]) for n, first in lowest.items()],
     )
+
+
+def test_resharding_a_crowd_of_near_copies_loses_no_link(spark, draw):
+    loose_bits = [1 << bit for bit in range(63) if bit % 4]
+    values = sorted({sum(draw.sample(loose_bits, draw.randint(3, 5))) for _ in range(900)})
+    members = frame(spark, enumerate(values), "member long, fingerprint long")
+    groups = simhash.group_fingerprints(members, SimHash(slice_rows=16))
+    assert_rows(groups.select("member", "leader"), lowest_reachable(values).items())
+
+
+def test_a_crowded_shard_is_not_copied_once_per_slice(spark):
+    rows = 20_000
+    first_block, *_ = simhash.shard_masks(rows, 3)
+    nodes = spark.range(rows).selectExpr(f"xxhash64(id) & {~first_block} AS node")
+    assert simhash.deal_fingerprints(nodes, rows, SimHash(slice_rows=16)).count() < 20 * rows

@@ -118,14 +118,16 @@ def _running_hour_by_hour(orders: DataFrame, hot_checkout: Column) -> DataFrame:
 def running_value(orders: DataFrame) -> DataFrame:
     """Each order with its customer's orders and value up to that instant, and the instant before.
 
-    Ordinary customers take one window. The few very large accounts are cut into hours instead.
+    Ordinary customers take one window. The few very large accounts are cut into hours instead,
+    which takes several passes, so their orders are set aside once.
     """
     columns = ["order_id", "customer_id", "order_timestamp", "total_amount"]
     known = keep_known(orders, "customer_id", "order_timestamp").select(*columns)
     hot_customer, hot_checkout = find_hot(known, ["customer_id"], _CHECKOUT)
+    of_large_accounts = materialize(known.where(hot_customer))
     return (
         _running_in_one_window(known.where(~hot_customer))
-        .unionByName(_running_hour_by_hour(known.where(hot_customer), hot_checkout))
+        .unionByName(_running_hour_by_hour(of_large_accounts, hot_checkout))
         .select(*columns, "orders_so_far", "value_so_far", "previous_order_at")
     )
 

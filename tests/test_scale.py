@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from orderloom.analytics.customer_value import running_value
 from orderloom.operators.enrich import to_bronze, to_silver
 from orderloom.operators.frames import broadcast_if_small, materialize
 from orderloom.operators.reports import category_summary, customer_ltv, daily_revenue
@@ -76,6 +77,11 @@ def test_reports_filter_prune_and_combine_first(spark, plan_of, report, shuffles
     assert unread not in plan
 
 
+def test_large_accounts_add_no_scans_to_the_running_values_plan(spark, plan_of):
+    plan = plan_of(running_value(read_orders(spark, data_folder("sf0.001"))))
+    assert len(re.findall(r"^\(\d+\) Scan parquet", plan, re.MULTILINE)) == 1
+
+
 def test_a_side_is_broadcast_by_its_measured_bytes_not_its_rows(spark, plan_of):
     def join_steps(text_length):
         side = spark.range(10).withColumn("texts", F.array(F.repeat(F.lit("x"), text_length)))

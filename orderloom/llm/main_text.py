@@ -196,6 +196,34 @@ def _pooled(
     return scores
 
 
+def _sections(
+    prose: dict[TagPath, _Totals], boxes: dict[TagPath, TagPath], cards: dict[TagPath, int]
+) -> dict[TagPath, set[TagPath]]:
+    """For each story, the nameless boxes over which its paragraphs are spread.
+
+    A story is a box that is named as one or holds the only headline. Where the headline is in one
+    of the nameless boxes, that box is the story and the others merely stand beside it.
+    """
+    headed = {boxes[path] for path in prose if path.tag == "h1"}
+    sections = defaultdict(set)
+    for box in {path.parent for path in prose if path.tag == "p"} - cards.keys():
+        if box.tag == "div" and not box.words:
+            story = boxes[box.parent]
+            if story.words & _STORY_WORDS or (story.parent and headed == {story}):
+                sections[story].add(box)
+    return {story: parts for story, parts in sections.items() if not parts & headed}
+
+
+def _levelled(scores: Counter, sections: dict[TagPath, set[TagPath]]) -> Counter:
+    """The scores, with each story and all its sections raised to the best of those sections."""
+    levelled = scores.copy()
+    for story, parts in sections.items():
+        best = max(scores[part] for part in parts)
+        for box in (story, *parts):
+            levelled[box] = max(levelled[box], best)
+    return levelled
+
+
 def _smoothed(
     page: Page, scores: Counter, boxes: dict[TagPath, TagPath], cards: dict[TagPath, int]
 ) -> Counter:
@@ -207,10 +235,12 @@ def _smoothed(
     scores, fades = scores.copy(), {}
     in_article = _at_or_below(page, lambda path: path.tag == "article")
     parents = {path.parent for path in page.paths}
+    told = {boxes[path] for path in page.paths if path.tag == "p" and path.parent not in cards}
+    card_lists = {boxes[card] for card in cards if card.tag == "li"} - told
+    threads = card_lists | {card for card in cards if card.parent.tag != "article"}
     for path in page.paths[1:]:
         if boxes[path] is path:
-            apart = path.tag == "article" or (path in cards and path.parent.tag != "article")
-            inner = path.parent in in_article and not apart
+            inner = path.parent in in_article and path.tag != "article" and path not in threads
             is_data_cell = path.tag == "td" and scores[path] < scores[boxes[path.parent]]
             fades[path] = _FADE_INSIDE_ARTICLE if inner or is_data_cell else _FADE_PER_BOX
     for box, fade in reversed(fades.items()):
@@ -235,7 +265,8 @@ def main_text(html: str, threshold: float = 0.5) -> str:
     furniture = _furniture(page, totals, headline)
     prose = {path: found for path, found in totals.items() if path not in furniture}
     boxes, cards = _boxes(page, furniture), _signed_cards(prose)
-    scores = _smoothed(page, _pooled(page, prose, boxes, cards), boxes, cards)
+    pooled = _levelled(_pooled(page, prose, boxes, cards), _sections(prose, boxes, cards))
+    scores = _smoothed(page, pooled, boxes, cards)
     bar = threshold * max(scores.values(), default=0)
     bars = {"h1": bar / _HEADLINE_BONUS}
     content = {path for path in prose if scores[boxes[path]] >= bars.get(path.tag, bar)}

@@ -88,6 +88,7 @@ TRAPS = {
     "comments in a list": "<div class=x><h1>Title</h1>{first}{rest}</div><div><ul>{items}</div>",
     "nameless comments": "<div class=x><h1>Title</h1>{first}{rest}</div><div class=y>{cards}</div>",
     "nameless comments inside": "<article><h1>Title</h1>{first}{rest}<div>{cards}</div></article>",
+    "listed comments inside": "<article><h1>Title</h1>{first}{rest}<div><ul>{items}</article>",
     "comments by heading": """<section><h1>Title</h1>{first}{rest}</section>
         <section><h3>2 Comments</h3>{first}{rest}</section>""",
     "comments by label": "<h1>Title</h1>{first}{rest}<section aria-label=Comments>{rest}</section>",
@@ -130,6 +131,30 @@ def test_an_article_of_repeated_parts_keeps_them_all(draw, part):
     assert main_text(page) == " ".join(["Title", *map(" ".join, parts)])
 
 
+@pytest.mark.parametrize(
+    "story",
+    [
+        "<div class=x><h1>Title</h1>{parts}<div>{cards}</div><div class=z><p>Buy it.</div></div>",
+        "<div class=post><h2>Title</h2>{parts}</div>",
+        "<div class=post><h1>Title</h1><div class=entry-content>{parts}</div></div>",
+    ],
+)
+def test_short_sections_in_nameless_boxes_stay_with_their_story(draw, story):
+    lead, sizes = prose(draw, 12), [(6, 5), (90, 80, 70), (8,), (10, 4)]
+    sections = [[prose(draw, words) for words in section] for section in sizes]
+    parts = "".join(f"<div><p>{'<p>'.join(section)}</div>" for section in sections)
+    cards = "".join(f"<div><b>user</b><p>{prose(draw, 30)}</div>" for _ in range(5))
+    page = story.format(parts=f"<p>{lead}</p>{parts}", cards=cards)
+    page += f"<div><p>{prose(draw, 15)}<p>{prose(draw, 15)}</div>"
+    assert main_text(page) == " ".join(["Title", lead, *map(" ".join, sections)])
+
+
+def test_a_nameless_box_beside_the_one_with_the_headline_is_no_section(draw):
+    text, note = prose(draw, 80), prose(draw, 15)
+    page = f"<div class=post-page><div><h1>Title</h1><p>{text}</div><div><p>{note}</div></div>"
+    assert main_text(page) == f"Title {text}"
+
+
 def test_labelled_steps_of_an_article_are_not_taken_for_comments(draw):
     intro, steps = prose(draw, 80), [(f"Step {n}", prose(draw, 30)) for n in range(5)]
     body = "".join(f"<div class=x><b>{label}</b><p>{text}</p></div>" for label, text in steps)
@@ -137,6 +162,14 @@ def test_labelled_steps_of_an_article_are_not_taken_for_comments(draw):
     assert main_text(page) == " ".join(["Title", intro, *map(" ".join, steps)])
 
 
+def test_a_body_with_a_list_of_steps_stays_with_its_lead(draw):
+    lead, intro = prose(draw, 10), prose(draw, 200)
+    steps = [(f"Step {n}", prose(draw, 30)) for n in range(5)]
+    items = "".join(f"<li><b>{label}</b><p>{text}</p>" for label, text in steps)
+    page = f"<article><p>{lead}</p><div class=x><p>{intro}</p><ol>{items}</ol></div></article>"
+    assert main_text(page) == " ".join([lead, intro, *map(" ".join, steps)])
+
+
 def test_deep_and_long_pages_are_read_whole():
     assert main_text("<div>" * 20_000 + "deep" + "</p>" * 20_000) == "deep"
     assert main_text("<article>" + "<p>Go on." * 50_000) == " ".join(["Go on."] * 50_000)

@@ -8,7 +8,9 @@ archives may lie on any file system it knows, and a retried task leaves no stray
 import datetime as dt
 import gzip
 import io
+import zlib
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,6 +40,7 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 _GZIP_MAGIC = b"\x1f\x8b"
 _GZIP_LEVEL = 1
 _BATCH_BYTES = 4 * 2**20
+_RENAMES_AT_ONCE = 32
 
 
 def _record_id(*identity: Column | str) -> Column:
@@ -94,8 +97,9 @@ def _save(records: DataFrame, path: str, records_per_file: int) -> None:
     members = records.select(map_texts("record", _gzip_members, "binary").cast("string"))
     members.write.options(lineSep="\0", maxRecordsPerFile=records_per_file).text(path, "none")
     folder = Folder(records.sparkSession, path)
-    for name in folder.names("part-*.txt"):
-        folder.rename(name, name.removesuffix(".txt") + ".warc.gz")
+    names = {name: name.removesuffix(".txt") + ".warc.gz" for name in folder.names("part-*.txt")}
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(folder.rename, names, names.values()))
 
 
 def write_archives(
@@ -200,7 +204,7 @@ def _parse_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     if end - sent_up_to > _BATCH_BYTES:
                         yield pa.RecordBatch.from_pylist(records, RECORD_SCHEMA)
                         records, sent_up_to = [], end
-            except (ValueError, EOFError, OSError) as error:
+            except (ValueError, EOFError, OSError, zlib.error) as error:
                 raise ValueError(f"{path} is damaged: {error}") from error
             yield pa.RecordBatch.from_pylist(records, RECORD_SCHEMA)
 

@@ -83,14 +83,29 @@ def test_plain_archives_of_other_writers_are_read(spark, tmp_path):
     assert_rows(resolved.select("record_type", "payload"), [("warcinfo", b"hi"), ("revisit", None)])
 
 
-def test_a_damaged_archive_is_named(spark, tmp_path):
-    # Made-up damage: the record is shorter than its header says.
-    record = b"WARC/1.1\r\nContent-Length: 9\r\n\r\nab"
-    (tmp_path / "cut.warc.gz").write_bytes(gzip.compress(record))
+# Made-up damage of each kind that a reader can meet.
+DAMAGED = {
+    "short record": gzip.compress(b"WARC/1.1\r\nContent-Length: 9\r\n\r\nab"),
+    "no header": gzip.compress(b"<html>\r\n"),
+    "cut-off member": gzip.compress(b"WARC/1.1\r\nContent-Length: 2\r\n\r\nab")[:-12],
+    "garbled member": gzip.compress(b"")[:10] + b"\xff" * 40,
+}
+
+
+@pytest.mark.parametrize("damage", DAMAGED)
+def test_a_damaged_archive_is_named(spark, tmp_path, damage):
+    (tmp_path / "cut.warc.gz").write_bytes(DAMAGED[damage])
     with pytest.raises(PySparkException, match="cut.warc.gz is damaged"):
         read_records(spark, str(tmp_path)).collect()
 
 
+def test_every_one_of_many_files_is_named_as_an_archive(spark, tmp_path):
+    pages, folder = [(n, URL, f"<p>{n}") for n in range(100)], tmp_path / "archives"
+    write_archives(frame(spark, pages, PAGES), str(folder), records_per_file=1)
+    assert len([*folder.glob("part-*.warc.gz")]) >= 100 and not [*folder.glob("*.txt")]
+    assert_rows(read_records(spark, str(folder)).select("page_id"), [(n,) for n in range(100)])
+
+
 def test_the_query_matches_its_sql(spark):
     folder = data_folder("sf0.01")
     expected = run_sql(expected_sql(archive_revisits), "pages", folder)

@@ -122,7 +122,8 @@ def plan_mixes(
 
     Each share is a budget, as a multiple of all words, that is split by weight. No target exceeds
     `max_epochs` times its source's size; the excess is reshared among the others. The words that a
-    plan takes from a source miss its target by at most half of one document.
+    plan takes from a source miss its target by at most half of one document, where all rows with
+    the same `doc_id` and `text` count as one.
     """
     sources = measured.groupBy("source").agg(F.sum("size").alias("source_size"))
     sources = materialize(weights(sources))

@@ -6,12 +6,18 @@ discloses an entity to the degree that their pointwise mutual information, estim
 co-occurrence in the corpus, approaches the entity's own information content. A term over the
 threshold is generalised if its generalisation stays under it, and removed otherwise.
 
+Any rare word would seem to give its one neighbour away, so a pair must also be too frequent to be
+chance, by the log-likelihood ratio test (Dunning, 1993). Each kind of identifier is an entity too,
+which pools the evidence about identifiers that are too rare to be judged one by one.
+
 Only built-in DataFrame functions are used; no Python runs on the executors.
 """
 
+from bisect import bisect_left
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from itertools import chain
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,8 +32,8 @@ from orderloom.llm.pii_patterns import (
     replace_spans,
     with_surroundings,
 )
-from orderloom.llm.rows import content_key, join_lookup, pack, store_lookup, unpack
-from orderloom.operators.frames import materialize, with_fixed_columns
+from orderloom.llm.rows import content_key, join_lookup, pack, unpack
+from orderloom.operators.frames import in_one_wave, materialize, with_fixed_columns
 
 TERM = "term"
 REMOVED = "[REDACTED]"
@@ -41,8 +47,7 @@ class Policy:
 
     threshold: the share of an entity's information content from which a term discloses it.
     window: how many characters before and after an entity co-occur with it.
-    min_passages: in how many documents and different passages a term must stand by an entity to
-        count at all. Without it, any rare word would seem to give its one neighbour away.
+    significance: the level of the test against chance, shared among the pairs of entity and term.
     broader: generalisations of lower-case terms, such as a town's region; a small, hand-kept list.
         Without an entry, a term that starts with a digit generalises to its first two characters.
     everywhere: also sanitise disclosing terms in documents that hold no entity themselves.
@@ -50,7 +55,7 @@ class Policy:
 
     threshold: float = 0.9
     window: int = 80
-    min_passages: int = 3
+    significance: float = 0.05
     broader: Mapping[str, str] = field(default_factory=dict)
     everywhere: bool = False
 
@@ -62,6 +67,10 @@ def _generalisation(term: Column, policy: Policy) -> Column:
     return F.coalesce(listed[term], F.when(is_code, masked))
 
 
+def _mask(kind: Column) -> Column:
+    return F.format_string("[%s]", F.upper(kind))
+
+
 def _terms(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(f"{_LETTER}+"), 0))
 
@@ -76,46 +85,72 @@ def _concepts(rows: DataFrame, text: Column, policy: Policy, *kept: Column | str
 
 
 def _mentions(exposed: DataFrame, policy: Policy) -> DataFrame:
-    """For each identifier: its `document`, the `entity` and the whole words of its `passage`."""
+    """For each identifier and its kind: the `document`, `entity` and words of the `passage`."""
     surrounded = with_surroundings(F.col("row.text"), F.col("identifiers"), policy.window + 1)
     value = F.when(F.col("kind").isin("card", "phone", RUN_ON), digits(F.col("value")))
     before = F.regexp_replace("before", f"^{_LETTER}+", "")
     after = F.regexp_replace("after", rf"{_LETTER}++\z", "")
     return exposed.select("document", F.inline(surrounded)).select(
         "document",
-        value.otherwise(F.lower("value")).alias("entity"),
+        F.explode(F.array(value.otherwise(F.lower("value")), _mask(F.col("kind")))).alias("entity"),
         F.concat_ws(" ", before, after).alias("passage"),
     )
 
 
-def _document_counts(docs: DataFrame, terms: DataFrame, policy: Policy) -> DataFrame:
-    """For each of some terms, the number of documents `with_term` in the whole corpus."""
-    wanted, small = store_lookup(terms)
-    found, count = _concepts(docs.select("text"), F.col("text"), policy), F.count("*")
-    if small:
-        return found.join(F.broadcast(wanted), "term").groupBy("term").agg(count.alias("with_term"))
-    return found.groupBy("term").agg(count.alias("with_term")).join(wanted, "term")
+def _document_counts(found: DataFrame, key: str) -> DataFrame:
+    """How many documents there are `with_<key>`, given one row per document and key."""
+    return materialize(in_one_wave(found.groupBy(key).agg(F.count("*").alias(f"with_{key}"))))
+
+
+def _evidence(both: Column, entity: Column, term: Column, total: Column) -> Column:
+    """The log-likelihood ratio statistic against independence, from numbers of documents."""
+
+    def weight(*counts: Column) -> Column:
+        return sum(count * F.log(F.greatest(count, F.lit(1))) for count in counts)
+
+    cells = weight(both, entity - both, term - both, total - entity - term + both)
+    return 2 * (cells + weight(total) - weight(entity, total - entity, term, total - term))
+
+
+def _needed_evidence(entities: DataFrame, n_terms: int, policy: Policy) -> float:
+    """The evidence from which a pair is significant, given the `best` that each entity allows.
+
+    The level is shared only among entities that can reach it (Tarone, 1990), so that a mass of
+    identifiers seen once does not hide what is known of the others.
+    """
+    levels = entities.groupBy("best").count().collect()
+
+    def needed(tested: int) -> float:
+        return NormalDist().inv_cdf(policy.significance / max(tested * n_terms, 2)) ** 2
+
+    def suffices(tested: int) -> bool:
+        return sum(count for best, count in levels if best >= needed(tested)) <= tested
+
+    return needed(bisect_left(range(sum(count for _, count in levels)), True, key=suffices))
 
 
 def _disclosures(docs: DataFrame, exposed: DataFrame, policy: Policy) -> DataFrame:
     mentions = _mentions(exposed, policy)
-    passage = F.xxhash64("passage").alias("passage")
-    pairs = materialize(
-        _concepts(mentions, F.col("passage"), policy, "document", "entity", passage)
-        .groupBy("entity", "term")
-        .agg(
-            F.count_distinct("document").alias("with_both"),
-            F.count_distinct("passage").alias("passages"),
-        )
-        .where(F.least("with_both", "passages") >= policy.min_passages)
+    entities = _document_counts(mentions.drop("passage").distinct(), "entity")
+    terms = _document_counts(_concepts(docs.select("text"), F.col("text"), policy), "term")
+    both, entity, term = map(F.col, ("with_both", "with_entity", "with_term"))
+    total = F.lit(docs.count())
+
+    # No term has more evidence than one in exactly the entity's documents, so this loses no pair.
+    best = _evidence(entity, entity, entity, total)
+    needed = _needed_evidence(entities.select(best.alias("best")), terms.count(), policy)
+    provable = entities.where(best >= needed)
+    near = join_lookup(mentions, provable, ["entity"], "inner")
+    counted = (
+        _concepts(near, F.col("passage"), policy, "document", "entity", "with_entity")
+        .groupBy("entity", "with_entity", "term")
+        .agg(F.count_distinct("document").alias("with_both"))
+        .join(terms.hint("merge"), "term")
+        .where(_evidence(both, entity, term, total) >= needed)
     )
-    entities = mentions.groupBy("entity").agg(F.count_distinct("document").alias("with_entity"))
-    entities = entities.where(F.col("with_entity") >= policy.min_passages)
-    terms = _document_counts(docs, pairs.select("term").distinct(), policy)
-    counted = join_lookup(join_lookup(pairs, entities, ["entity"]), terms, ["term"])
 
-    information = -F.log(F.col("with_entity") / docs.count())
-    mutual = information + F.log(F.col("with_both") / F.col("with_term"))
+    information = -F.log(entity / total)
+    mutual = information + F.log(both / term)
     scored = counted.select("entity", "term", F.try_divide(mutual, information).alias("disclosure"))
     return scored.where(F.col("disclosure") >= policy.threshold)
 
@@ -126,11 +161,15 @@ def _scan(docs: DataFrame) -> DataFrame:
 
 
 def disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """Each `entity` and `term` whose `disclosure` reaches the policy's threshold.
+    """Each `entity` and `term` whose `disclosure` reaches the policy's threshold, beyond chance.
 
-    A disclosure of 1 means that every document with the term has it near the entity.
+    A disclosure of 1 means that every document with the term has it near the entity. A term that
+    discloses no single identifier is listed with the kinds that it discloses, such as `[EMAIL]`.
     """
-    return _disclosures(docs, materialize(_scan(docs).where(F.size("identifiers") > 0)), policy)
+    exposed = materialize(_scan(docs).where(F.size("identifiers") > 0))
+    found, is_kind = materialize(_disclosures(docs, exposed, policy)), F.col("entity").like("[%")
+    single = found.where(~is_kind)
+    return single.unionByName(found.where(is_kind).join(single.select("term"), "term", "anti"))
 
 
 def _replacements(disclosing: DataFrame, policy: Policy) -> DataFrame:
@@ -147,7 +186,7 @@ def _all_spans(text: Column, identifiers: Column, replacements: Column) -> Colum
     """The identifiers, and the run-on numbers and mapped terms that no other span covers."""
 
     def masked(span: Column) -> Column:
-        return span.withField("replacement", F.format_string("[%s]", F.upper(span["kind"])))
+        return span.withField("replacement", _mask(span["kind"]))
 
     def looked_up(span: Column) -> Column:
         return span.withField("replacement", replacements[F.lower(span["value"])])

@@ -50,6 +50,13 @@ def corpus(spark, draw):
     return documents(spark, enumerate([*texts, "Zorblat waved."]))
 
 
+@pytest.fixture
+def among_prose(spark, draw):
+    """Makes a corpus of some texts and 200 others without personal data."""
+    others = [prose(draw, 8) for _ in range(200)]
+    return lambda texts: documents(spark, enumerate([*texts, *others]))
+
+
 def test_identifiers_are_those_of_the_plain_patterns(spark, draw):
     parts = [*"a.@-+ ()é\U0001f5b1", "0", "1.", "255", "256", "007"]
     parts += ["b.c", "x@y.z", "1.2.3.4", CARD]
@@ -97,9 +104,21 @@ def test_a_policy_can_name_generalisations_and_reach_every_document(corpus):
     assert "quuxshire" not in texts[0]
 
 
-def test_copies_of_one_passage_disclose_nothing(spark):
+def test_a_shared_passage_counts_once_for_each_document(spark):
     rows = [*((n, "Zorblat is at 10.0.0.1") for n in range(20)), (20, "nothing here")]
-    assert disclosures(documents(spark, rows)).isEmpty()
+    expected = [("10.0.0.1", term, 1.0) for term in ("zorblat", "is", "at")]
+    assert_rows(disclosures(documents(spark, rows)), expected)
+
+
+def test_a_name_discloses_an_address_seen_twice_and_chance_words_do_not(among_prose):
+    hosts = ", ".join(f"10.0.0.{n}" for n in range(200))
+    texts = ["Zorblat zq@mail.example blip", "Zorblat zq@mail.example blop", f"blup {hosts}"]
+    assert_rows(disclosures(among_prose(texts)), [("zq@mail.example", "zorblat", 1.0)])
+
+
+def test_identifiers_seen_once_are_judged_together_by_their_kind(among_prose):
+    texts = [f"Zorblat z{n}@mail.example blip{n}" for n in range(6)]
+    assert_rows(disclosures(among_prose(texts)), [("[EMAIL]", "zorblat", 1.0)])
 
 
 def test_odd_rows_keep_their_columns_and_overlapping_spans_go_together(spark, capsys):

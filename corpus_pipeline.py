@@ -41,7 +41,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace identifiers and the terms that disclose them, and recount `n_chars` where that did.
 
-    No row is dropped, and one without personal data, or with a null text, stays exactly as it is.
+    No row is dropped, and one that holds neither, or has a null text, stays exactly as it is.
     """
     found = sanitize(pack(docs, doc_id=F.col("doc_id"), text=F.col("text")))
     n_chars = F.when(F.size("spans") > 0, F.length("sanitized")).otherwise(F.col("row.n_chars"))

@@ -57,7 +57,7 @@ class Policy:
     window: int = 80
     significance: float = 0.05
     broader: Mapping[str, str] = field(default_factory=dict)
-    everywhere: bool = False
+    everywhere: bool = True
 
 
 def _generalisation(term: Column, policy: Policy) -> Column:
@@ -155,9 +155,12 @@ def _disclosures(docs: DataFrame, exposed: DataFrame, policy: Policy) -> DataFra
     return scored.where(F.col("disclosure") >= policy.threshold)
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    return pack(docs, document=content_key("doc_id", "text"))
+
+
 def _scan(docs: DataFrame) -> DataFrame:
-    packed = pack(docs, document=content_key("doc_id", "text"))
-    return with_fixed_columns(packed, identifiers=find_identifiers(F.col("row.text")))
+    return with_fixed_columns(_keyed(docs), identifiers=find_identifiers(F.col("row.text")))
 
 
 def disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -202,31 +205,30 @@ def sanitize(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     `spans` lists `kind`, `start`, `end` and `replacement` in the order of the text. Identifiers
     become `[EMAIL]`, `[IP]`, `[CARD]` or `[PHONE]`, or `[NUMBER]` where they run into other digits;
-    disclosing terms have the kind `term`. Term counts cover every whole `text`, but documents
-    without identifiers are never shuffled.
+    disclosing terms have the kind `term`. They are replaced wherever they stand, with or without
+    an identifier beside them. Texts are shuffled only if the matches outgrow a broadcast.
 
     A null or empty text has no spans and stays as it is. Ids may be null or repeated, and repeated
     rows stay repeated. Input columns named like the results are replaced, and an empty table gives
     an empty result.
     """
     scanned, text = _scan(docs), F.col("row.text")
-    in_scope = F.lit(policy.everywhere) | (F.size("identifiers") > 0)
-    exposed = materialize(scanned.where(in_scope))
+    exposed = materialize(scanned.where(F.size("identifiers") > 0))
     replacements = _replacements(_disclosures(docs, exposed, policy), policy)
 
-    used_terms = exposed.select("document", F.explode(_terms(text)).alias("term"))
+    in_scope = _keyed(docs) if policy.everywhere else exposed
+    used_terms = in_scope.select("document", F.explode(_terms(text)).alias("term"))
     by_document = (
         join_lookup(used_terms, replacements, ["term"], "inner")
         .groupBy("document")
         .agg(F.map_from_entries(F.collect_set(F.struct("term", "replacement"))).alias("terms"))
     )
     spanned = with_fixed_columns(
-        join_lookup(exposed, by_document, ["document"]),
+        join_lookup(scanned, by_document, ["document"]),
         spans=_all_spans(text, F.col("identifiers"), F.col("terms")),
     )
-    changed = unpack(
+    return unpack(
         spanned,
         sanitized=replace_spans(text, F.col("spans")),
         spans=F.transform("spans", lambda span: span.dropFields("value", "covered")),
     )
-    return changed.union(unpack(scanned.where(~in_scope), sanitized=text, spans=F.array()))

@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import remove_personal_data
 from orderloom.llm.pii import Policy, disclosures, sanitize
 from orderloom.llm.pii_patterns import RUN_ON, find_identifiers
 from orderloom.llm.queries import personal_data_spans
@@ -91,6 +92,7 @@ def test_disclosure_is_mutual_information_over_information_content(corpus):
 @pytest.mark.usefixtures("either_join")
 def test_disclosing_terms_are_generalised_where_that_is_safe_and_else_removed(corpus):
     texts = dict(rows_of(sanitize(corpus).select("text", "sanitized")))
+    assert texts.pop("Zorblat waved.") == "[REDACTED] waved."
     changed = [clean for text, clean in texts.items() if clean != text]
     assert len(changed) == 5
     expected = "contact [REDACTED] [REDACTED] [REDACTED] 94*** [REDACTED] [EMAIL]"
@@ -104,6 +106,14 @@ def test_a_policy_can_name_generalisations_and_reach_every_document(corpus):
     assert "quuxshire" not in texts[0]
 
 
+def test_the_query_and_the_stage_find_a_name_without_its_address(spark, corpus, tmp_path):
+    corpus.write.parquet(f"{tmp_path}/documents.parquet")
+    spans = personal_data_spans(spark, str(tmp_path)).where("doc_id = 205")
+    assert_rows(spans.select("n_email", "spans"), [(0, "term:0:7")])
+    clean = remove_personal_data(spark, corpus, str(tmp_path)).where("doc_id = 205")
+    assert_rows(clean.select("text", "n_chars"), [("[REDACTED] waved.", 17)])
+
+
 def test_a_shared_passage_counts_once_for_each_document(spark):
     rows = [*((n, "Zorblat is at 10.0.0.1") for n in range(20)), (20, "nothing here")]
     expected = [("10.0.0.1", term, 1.0) for term in ("zorblat", "is", "at")]

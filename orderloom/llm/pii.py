@@ -3,7 +3,7 @@
 The protected entities are the e-mail addresses, IP addresses, card numbers and phone numbers in the
 corpus. Masking them is not enough if a name or a postcode still tells whom a text is about. A term
 discloses an entity to the degree that their pointwise mutual information, estimated from their
-co-occurrence in the corpus, approaches the entity's own information content. A term over the
+co-occurrence in documents, approaches the entity's own information content. A term over the
 threshold is generalised if its generalisation stays under it, and removed otherwise.
 
 Any rare word would seem to give its one neighbour away, so a pair must also be too frequent to be
@@ -29,8 +29,8 @@ from orderloom.llm.pii_patterns import (
     find_identifiers,
     find_spans,
     in_text_order,
+    let,
     replace_spans,
-    with_surroundings,
 )
 from orderloom.llm.rows import content_key, join_lookup, pack, unpack
 from orderloom.operators.frames import in_one_wave, materialize, with_fixed_columns
@@ -46,7 +46,6 @@ class Policy:
     """What is sanitised, and how.
 
     threshold: the share of an entity's information content from which a term discloses it.
-    window: how many characters before and after an entity co-occur with it.
     significance: the level of the test against chance, shared among the pairs of entity and term.
     broader: generalisations of lower-case terms, such as a town's region; a small, hand-kept list.
         Without an entry, a term that starts with a digit generalises to its first two characters.
@@ -54,7 +53,6 @@ class Policy:
     """
 
     threshold: float = 0.9
-    window: int = 80
     significance: float = 0.05
     broader: Mapping[str, str] = field(default_factory=dict)
     everywhere: bool = True
@@ -75,26 +73,32 @@ def _terms(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(f"{_LETTER}+"), 0))
 
 
-def _concepts(rows: DataFrame, text: Column, policy: Policy, *kept: Column | str) -> DataFrame:
-    """One row per distinct `term` of a text or generalisation of one; both are judged alike."""
+def _without(text: Column, spans: Column) -> Column:
+    """The text with a space in place of each span."""
+    blanks = F.transform(spans, lambda span: span.withField("replacement", F.lit(" ")))
+    blanked = let(in_text_order(blanks), lambda ordered: replace_spans(text, ordered))
+    return F.when(F.size(spans) > 0, blanked).otherwise(text)
+
+
+def _concepts(scanned: DataFrame, policy: Policy, *kept: str) -> DataFrame:
+    """One row per distinct `term` outside a text's identifiers, or generalisation of one."""
     broader = F.array_compact(F.transform("terms", lambda term: _generalisation(term, policy)))
     has_broader = F.lit(bool(policy.broader)) | (F.ascii(F.array_min("terms")) <= ord("9"))
     concepts = F.when(has_broader, F.array_union("terms", broader)).otherwise(F.col("terms"))
-    split = with_fixed_columns(rows, terms=_terms(text))
+    text = _without(F.col("row.text"), F.col("identifiers"))
+    split = with_fixed_columns(scanned, terms=_terms(text))
     return split.select(*kept, F.explode(concepts).alias("term"))
 
 
-def _mentions(exposed: DataFrame, policy: Policy) -> DataFrame:
-    """For each identifier and its kind: the `document`, `entity` and words of the `passage`."""
-    surrounded = with_surroundings(F.col("row.text"), F.col("identifiers"), policy.window + 1)
-    value = F.when(F.col("kind").isin("card", "phone", RUN_ON), digits(F.col("value")))
-    before = F.regexp_replace("before", f"^{_LETTER}+", "")
-    after = F.regexp_replace("after", rf"{_LETTER}++\z", "")
-    return exposed.select("document", F.inline(surrounded)).select(
-        "document",
-        F.explode(F.array(value.otherwise(F.lower("value")), _mask(F.col("kind")))).alias("entity"),
-        F.concat_ws(" ", before, after).alias("passage"),
-    )
+def _mentions(exposed: DataFrame) -> DataFrame:
+    """One row per distinct `entity` of each `document`: its identifiers and their kinds."""
+
+    def normalised(span: Column) -> Column:
+        number = F.when(span["kind"].isin("card", "phone", RUN_ON), digits(span["value"]))
+        return number.otherwise(F.lower(span["value"]))
+
+    values, kinds = F.transform("identifiers", normalised), F.transform("identifiers.kind", _mask)
+    return exposed.select("document", F.explode(F.array_union(values, kinds)).alias("entity"))
 
 
 def _document_counts(found: DataFrame, key: str) -> DataFrame:
@@ -130,9 +134,9 @@ def _needed_evidence(entities: DataFrame, n_terms: int, policy: Policy) -> float
 
 
 def _disclosures(docs: DataFrame, exposed: DataFrame, policy: Policy) -> DataFrame:
-    mentions = _mentions(exposed, policy)
-    entities = _document_counts(mentions.drop("passage").distinct(), "entity")
-    terms = _document_counts(_concepts(docs.select("text"), F.col("text"), policy), "term")
+    mentions = _mentions(exposed)
+    entities = _document_counts(mentions, "entity")
+    terms = _document_counts(_concepts(_scan(docs), policy), "term")
     both, entity, term = map(F.col, ("with_both", "with_entity", "with_term"))
     total = F.lit(docs.count())
 
@@ -140,11 +144,16 @@ def _disclosures(docs: DataFrame, exposed: DataFrame, policy: Policy) -> DataFra
     best = _evidence(entity, entity, entity, total)
     needed = _needed_evidence(entities.select(best.alias("best")), terms.count(), policy)
     provable = entities.where(best >= needed)
-    near = join_lookup(mentions, provable, ["entity"], "inner")
+    by_document = (
+        join_lookup(mentions, provable, ["entity"], "inner")
+        .groupBy("document")
+        .agg(F.collect_set(F.struct("entity", "with_entity")).alias("entities"))
+    )
     counted = (
-        _concepts(near, F.col("passage"), policy, "document", "entity", "with_entity")
+        _concepts(join_lookup(exposed, by_document, ["document"], "inner"), policy, "entities")
+        .select("term", F.inline("entities"))
         .groupBy("entity", "with_entity", "term")
-        .agg(F.count_distinct("document").alias("with_both"))
+        .agg(F.count("*").alias("with_both"))
         .join(terms.hint("merge"), "term")
         .where(_evidence(both, entity, term, total) >= needed)
     )
@@ -166,7 +175,7 @@ def _scan(docs: DataFrame) -> DataFrame:
 def disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Each `entity` and `term` whose `disclosure` reaches the policy's threshold, beyond chance.
 
-    A disclosure of 1 means that every document with the term has it near the entity. A term that
+    A disclosure of 1 means that every document with the term holds the entity too. A term that
     discloses no single identifier is listed with the kinds that it discloses, such as `[EMAIL]`.
     """
     exposed = materialize(_scan(docs).where(F.size("identifiers") > 0))

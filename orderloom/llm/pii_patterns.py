@@ -146,21 +146,6 @@ def _with_pieces(text: Column, body: Callable[[_Binary], Column]) -> Column:
     return let(F.encode(text, "UTF-32"), from_copy)
 
 
-def with_surroundings(text: Column, spans: Column, width: int) -> Column:
-    """Each span with the `width` characters `before` and `after` it; spaces beyond the text."""
-    margin = F.lit(" " * width)
-
-    def surround(piece: _Binary) -> Column:
-        def widened(span: Column) -> Column:
-            before = piece(span["start"], span["start"] + width)
-            after = piece(span["end"] + width, span["end"] + 2 * width)
-            return span.withField("before", before).withField("after", after)
-
-        return F.transform(spans, widened)
-
-    return _with_pieces(F.concat(margin, text, margin), surround)
-
-
 def replace_spans(text: Column, ordered: Column) -> Column:
     """The text with each span of `in_text_order` swapped for its `replacement`.
 

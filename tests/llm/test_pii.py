@@ -131,6 +131,16 @@ def test_identifiers_seen_once_are_judged_together_by_their_kind(among_prose):
     assert_rows(disclosures(among_prose(texts)), [("[EMAIL]", "zorblat", 1.0)])
 
 
+def test_a_name_at_the_head_of_a_letter_discloses_the_address_at_its_foot(among_prose):
+    letters = [f"Zorblat {f'blip{n} ' * 100}zq@mail.example" for n in range(5)]
+    assert_rows(disclosures(among_prose(letters)), [("zq@mail.example", "zorblat", 1.0)])
+
+
+def test_joint_and_single_counts_treat_repeated_rows_and_parts_of_identifiers_alike(among_prose):
+    docs = among_prose([*["Zorblat zorblat@mail.example"] * 3, *["zorblat@mail.example"] * 3])
+    assert_rows(disclosures(docs.union(docs)), [("zorblat@mail.example", "zorblat", 1.0)])
+
+
 def test_odd_rows_keep_their_columns_and_overlapping_spans_go_together(spark, capsys):
     masked = {
         f"\U0001f5b1 {CARD.replace(' ', '')}@pay.example﻿!": "\U0001f5b1 [EMAIL]﻿!",

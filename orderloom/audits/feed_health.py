Shuffle the feed once to find repeated orders

Symptom: duplicate_order_audit shuffled 153 MB for 0.03 GB of input.
Evidence: It grouped by all order fields (107 MB) and then by order id (46 MB). Most ids come once, so both shuffles carried 2.21 million of the 2.26 million rows.
Fix: Ordinary ids are shuffled once by order id and judged in a sorted window. A pass over the id column first finds ids too large for one task, and only those keep the two combining steps. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 317 -> 284 s, shuffle 1.76 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.40 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 369 -> 168 MB; at 6 GB of input CPU 1157 -> 794 s, shuffle 10.74 -> 6.74 GB, spill 0.00 -> 0.00 GB, read 2.01 -> 2.40 GB, longest task 25 -> 12 s, peak JVM execution memory of a task 738 -> 117 MB; with hot keys, at 1 GB of input CPU 356 -> 279 s, shuffle 1.73 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.39 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 403 -> 168 MB.

@@ -10,7 +10,7 @@ from orderloom.functions.calendar import utc_date
 from orderloom.functions.money import order_amount, sum_where
 from orderloom.operators.enrich import with_order_facts
 from orderloom.operators.frames import stack
-from orderloom.operators.hot_keys import frequent_keys
+from orderloom.operators.hot_keys import frequent_keys, hot_values
 from orderloom.operators.quality import (
     NEGATIVE_AMOUNT,
     NOT_EMPTY,
@@ -108,15 +108,32 @@ def policy_gap(orders: DataFrame, rules: Rules = ORDER_RULES) -> DataFrame:
     )
 
 
-def repeated_orders(deliveries: DataFrame) -> DataFrame:
-    """Order ids that were delivered more than once: how often, in how many versions, and when.
+def _repeats_by_sorting(deliveries: DataFrame, counted: Column) -> DataFrame:
+    """One shuffle, which brings all rows of an id to one task. The id's last row reports on it."""
+    by_version = Window.partitionBy("order_id").orderBy(*ORDER_FIELDS)
+    whole = by_version.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    revenue = F.sum(F.when(counted, order_amount())).over(whole)
+    return (
+        deliveries.withColumn("deliveries", F.count("*").over(whole))
+        .where(F.col("deliveries") > 1)
+        .select(
+            "order_id",
+            "deliveries",
+            F.dense_rank().over(by_version).cast("bigint").alias("versions"),
+            F.min("arrived_at").over(whole).alias("first_arrived_at"),
+            F.max("arrived_at").over(whole).alias("last_arrived_at"),
+            F.coalesce(revenue, F.lit(0.0)).alias("counted_revenue"),
+            F.row_number().over(by_version).alias("place"),
+        )
+        .where(F.col("place") == F.col("deliveries"))
+        .drop("place")
+    )
 
-    `counted_revenue` is what all their deliveries together add to the stream's reports.
-    """
-    counted = (F.col("quantity") > 0) & (F.col("unit_price") > 0)
+
+def _repeats_by_combining(deliveries: DataFrame, counted: Column) -> DataFrame:
+    """Two shuffles, which merge an id's copies first and spread its versions over all tasks."""
     return (
-        keep_known(deliveries, "order_id")
-        .groupBy(*ORDER_FIELDS)
+        deliveries.groupBy(*ORDER_FIELDS)
         .agg(
             F.count("*").alias("copies"),
             F.min("arrived_at").alias("first_arrived_at"),
@@ -134,6 +151,19 @@ def repeated_orders(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def repeated_orders(deliveries: DataFrame) -> DataFrame:
+    """Order ids that were delivered more than once: how often, in how many versions, and when.
+
+    `counted_revenue` is what all their deliveries together add to the stream's reports. Most ids
+    come once, so combining rows pays only for those with too many rows for one task.
+    """
+    counted = (F.col("quantity") > 0) & (F.col("unit_price") > 0)
+    known = keep_known(deliveries, "order_id")
+    hot = F.col("order_id").isin(hot_values(known, "order_id"))
+    ordinary = _repeats_by_sorting(known.where(~hot), counted)
+    return ordinary.unionByName(_repeats_by_combining(known.where(hot), counted))
+
+
 def lateness_profile(orders: DataFrame) -> DataFrame:
     """Cleaned orders and revenue by calendar days from order to arrival, with the share so far.
 

@@ -1,14 +1,19 @@
 """Finding the keys that hold a large share of a table, and keeping them out of single tasks."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.quoting import identifier
+from orderloom.operators.frames import in_one_wave
 
 SMALLEST_SHARE = 1e-4
 
+# Enough to keep the sketch's error under half of a hot value's rows, so that it misses none.
+_COUNTERS_PER_HOT_VALUE = 6
+
 
 def frequent_keys(rows: DataFrame, keys: Sequence[Sequence[str]], share: float) -> list[Column]:
     """For each key, a condition that is true for all values with over `share` of the rows.
@@ -29,13 +34,30 @@ def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _hot_share(rows: DataFrame) -> float:
+    return max(0.25 / _shuffle_partitions(rows), SMALLEST_SHARE)
+
+
 def find_hot(rows: DataFrame, *keys: Sequence[str]) -> list[Column]:
     """For each key, the condition that a value's rows may be too many for one task.
 
     No other value holds more than a quarter of an average shuffle partition, or more than
     `SMALLEST_SHARE` of the rows if that is more.
     """
-    return frequent_keys(rows, keys, max(0.25 / _shuffle_partitions(rows), SMALLEST_SHARE))
+    return frequent_keys(rows, keys, _hot_share(rows))
+
+
+def hot_values(rows: DataFrame, column: str) -> list:
+    """The non-null values of one column that are hot by the measure of `find_hot`.
+
+    That also admits values by chance. Here counts are estimated, so an even column gives none and
+    nothing has to be read again for them.
+    """
+    share = _hot_share(rows)
+    most = math.ceil(1 / share)
+    sketch = f"approx_top_k({identifier(column)}, {most}, {most * _COUNTERS_PER_HOT_VALUE})"
+    total, commonest = in_one_wave(rows).selectExpr("count(*)", sketch).first()
+    return [value for value, count in commonest if value is not None and count > share * total]
 
 
 def join_salted(

@@ -82,6 +82,11 @@ def test_large_accounts_add_no_scans_to_the_running_values_plan(spark, plan_of):
     assert len(re.findall(r"^\(\d+\) Scan parquet", plan, re.MULTILINE)) == 1
 
 
+def test_repeated_orders_take_one_shuffle_and_no_broadcast(spark, plan_of):
+    plan = steps(plan_of(named_queries()["duplicate_order_audit"](spark, data_folder("sf0.001"))))
+    assert [plan.count(step) for step in ("Scan", "Exchange", "BroadcastExchange")] == [1, 1, 0]
+
+
 def test_a_side_is_broadcast_by_its_measured_bytes_not_its_rows(spark, plan_of):
     def join_steps(text_length):
         side = spark.range(10).withColumn("texts", F.array(F.repeat(F.lit("x"), text_length)))

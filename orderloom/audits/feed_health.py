Multiply a repeated order's copies instead of adding them

Symptom: With the single shuffle, counted_revenue of duplicate_order_audit moved in its last bit for a few ids.
Evidence: The window added every delivery in turn, so ten copies of 0.1 did not come to exactly 1.
Fix: Each version contributes its amount times its copies again, as it does for very large ids.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 317 -> 284 s, shuffle 1.76 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.40 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 369 -> 168 MB; at 6 GB of input CPU 1157 -> 794 s, shuffle 10.74 -> 6.74 GB, spill 0.00 -> 0.00 GB, read 2.01 -> 2.40 GB, longest task 25 -> 12 s, peak JVM execution memory of a task 738 -> 117 MB; with hot keys, at 1 GB of input CPU 356 -> 279 s, shuffle 1.73 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.39 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 403 -> 168 MB.

@@ -109,13 +109,18 @@ def policy_gap(orders: DataFrame, rules: Rules = ORDER_RULES) -> DataFrame:
 
 
 def _repeats_by_sorting(deliveries: DataFrame, counted: Column) -> DataFrame:
-    """One shuffle, which brings all rows of an id to one task. The id's last row reports on it."""
+    """One shuffle, which brings all rows of an id to one task.
+
+    The first row of a version stands for all its `copies`, and the id's last row reports on it.
+    """
     by_version = Window.partitionBy("order_id").orderBy(*ORDER_FIELDS)
     whole = by_version.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    revenue = F.sum(F.when(counted, order_amount())).over(whole)
+    place, first, last = (it.over(by_version) for it in (F.row_number(), F.rank(), F.count("*")))
+    revenue = F.sum(F.when(counted, order_amount() * F.col("copies"))).over(whole)
     return (
         deliveries.withColumn("deliveries", F.count("*").over(whole))
         .where(F.col("deliveries") > 1)
+        .withColumns({"place": place, "copies": F.when(place == first, last - first + 1)})
         .select(
             "order_id",
             "deliveries",
@@ -123,7 +128,7 @@ def _repeats_by_sorting(deliveries: DataFrame, counted: Column) -> DataFrame:
             F.min("arrived_at").over(whole).alias("first_arrived_at"),
             F.max("arrived_at").over(whole).alias("last_arrived_at"),
             F.coalesce(revenue, F.lit(0.0)).alias("counted_revenue"),
-            F.row_number().over(by_version).alias("place"),
+            "place",
         )
         .where(F.col("place") == F.col("deliveries"))
         .drop("place")

@@ -6,7 +6,7 @@ import pytest
 
 from orderloom.audits.feed_health import repeated_orders
 from orderloom.operators.hot_keys import hot_values
-from tests.support import assert_rows, at, frame, order
+from tests.support import assert_rows, at, frame, order, rows_of
 
 ARRIVED = at("2025-02-01 10:00")
 
@@ -39,6 +39,11 @@ def test_odd_repeats_count_alike_for_hot_and_ordinary_ids(spark, singles, hot):
     assert_rows(repeated_orders(deliveries), REPEATS)
 
 
+def test_copies_are_multiplied_so_that_rounding_does_not_build_up(spark):
+    deliveries = frame(spark, [*[order(price=0.1)] * 10, *(order(100 + n) for n in range(500))])
+    assert rows_of(repeated_orders(deliveries).select("counted_revenue")) == [(1.0,)]
+
+
 @pytest.mark.parametrize("deliveries", [[], [order(1)], [order(None)] * 2])
 def test_nothing_is_reported_without_a_repeated_id(spark, deliveries):
     assert_rows(repeated_orders(frame(spark, deliveries)), [])
